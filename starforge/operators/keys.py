@@ -13,7 +13,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from starforge.operators.sizing import Sized, materialize, measure
+from starforge.operators.sizing import Sized, materialize
 from starforge.session import shuffle_partitions
 
 
@@ -38,27 +38,22 @@ def assign_dense_keys(df: DataFrame, order_by: list[str], key: str,
     # Range bounds are sampled, so freeze the layout before counting partitions.
     frozen = materialize(ordered)
     # One row per non-empty partition: bounded by the partition count, safe to collect.
-    counts = sorted((r["_part"], r["_n"]) for r in
-                    frozen.groupBy("_part").agg(F.count(F.lit(1)).alias("_n")).collect())
-    offset_rows, total = [], 0
-    for part, rows in counts:
+    text = [F.coalesce(F.octet_length(c), F.lit(0)) + 16 for c, t in df.dtypes if t == "string"]
+    text_bytes = sum(text[1:], text[0]) if text else F.lit(0)
+    counts = sorted((r["_part"], r["_n"], r["_b"]) for r in frozen.groupBy("_part").agg(
+        F.count(F.lit(1)).alias("_n"), F.sum(text_bytes).alias("_b")).collect())
+    offset_rows, total, size = [], 0, 0
+    for part, rows, text_size in counts:
         offset_rows.append((part, total))
         total += rows
+        size += int(text_size or 0) + rows * 8 * (len(df.columns) + 1)
     offset_df = spark.createDataFrame(offset_rows, "_part int, _offset bigint")
     keyed = (frozen.join(F.broadcast(offset_df), "_part")
              .withColumn(key, F.col("_offset") + (F.col("_pos") - F.shiftleft(F.col("_part").cast("bigint"), 33)) + 1)
              .select(key, *df.columns))
-    keyed = materialize(keyed)
-    _, size = measure(keyed)
     return Sized(keyed, total, size)
 
 
-def null_safe_condition(left: DataFrame, right: DataFrame, on: list[tuple[str, str]],
-                        null_safe: bool = True) -> Column:
-    conds = [(left[lc].eqNullSafe(right[rc]) if null_safe else left[lc] == right[rc]) for lc, rc in on]
-    return reduce(lambda a, b: a & b, conds)
-
-
 def lookup_key(df: DataFrame, dim: Sized | DataFrame, on: list[str] | dict[str, str], key: str,
                null_safe: bool = True, keep: bool = False) -> DataFrame:
     """Attach the dimension key whose natural tuple equals the row's.

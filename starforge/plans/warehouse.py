@@ -4,6 +4,7 @@ orders fact, keyed densely in natural-key order and checked before publication."
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import DataFrame, functions as F
 
@@ -125,11 +126,15 @@ class Dimension:
         return self.keyed.df.select(*self.spec.stored_columns)
 
 
+def any_present(cols: list[str]):
+    """True when at least one of ``cols`` is not NULL (types may differ)."""
+    return reduce(lambda a, b: a | b, [F.col(c).isNotNull() for c in cols])
+
+
 def distinct_members(transformed: DataFrame, spec: DimensionSpec) -> DataFrame:
     members = transformed.select(*[F.col(s).alias(t) for s, t in spec.columns.items()]).distinct()
     if spec.drop_all_null:
-        members = members.filter(F.coalesce(*[F.col(c) for c in spec.natural]).isNotNull()
-                                 if len(spec.natural) > 1 else F.col(spec.natural[0]).isNotNull())
+        members = members.filter(any_present(spec.natural))
     return members
 
 
@@ -163,14 +168,15 @@ def build_fact(transformed: DataFrame, dims: dict[str, Dimension]) -> DataFrame:
     finds at most one member; a wholly NULL tuple gets a NULL key. Small
     dimensions are broadcast by checked size; large ones shuffle-join.
     """
-    df = transformed
+    # The raw car_id is an extract row counter; the fact's car_id is the dimension key.
+    df = transformed.drop("car_id")
     # Broadcastable lookups first, the shuffled ones last.
     ordered = sorted(FACT_LOOKUPS, key=lambda l: (dims[l[0]].rows, l[0]))
     for dim_name, key, on, null_safe in ordered:
         dim = dims[dim_name]
         lookup_df = dim.keyed
         if null_safe and len(on) > 1:
-            marker = F.coalesce(*[F.col(c) for c in on]).isNotNull()
+            marker = any_present(list(on))
             df = df.withColumn("_has_tuple", marker)
             on = {**on, "_has_tuple": "_true"}
             lookup_df = Sized(dim.keyed.df.withColumn("_true", F.lit(True)), dim.keyed.rows)
