@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starforge.schemas import STAGES
 
-AUDIT_SCHEMA = ("log_id bigint, run_id bigint, process_name string, start_time timestamp, "
-                "end_time timestamp, status string, error_message string, file_name string, "
+AUDIT_SCHEMA = ("log_id bigint, run_id bigint, process_name string, start_time timestamp_ntz, "
+                "end_time timestamp_ntz, status string, error_message string, file_name string, "
                 "records_processed bigint, remarks string")
 
 

@@ -45,7 +45,7 @@ EXTRACT_FIELDS = [
 EXTRACT_COLUMNS = [name for name, _ in EXTRACT_FIELDS]
 
 # Lineage columns the landing process adds to every raw record.
-LINEAGE_FIELDS = [("source_file", T.StringType()), ("ingested_at", T.TimestampType())]
+LINEAGE_FIELDS = [("source_file", T.StringType()), ("ingested_at", T.TimestampNTZType())]
 
 RAW_FIELDS = EXTRACT_FIELDS + LINEAGE_FIELDS
 RAW_COLUMNS = [name for name, _ in RAW_FIELDS]

@@ -50,7 +50,7 @@ class TableStore:
         """Publish ``version`` of each table by appending to the commit log."""
         now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         rows = [(t, version, now) for t in tables]
-        (self.spark.createDataFrame(rows, "table string, version string, committed_at timestamp")
+        (self.spark.createDataFrame(rows, "table string, version string, committed_at timestamp_ntz")
          .coalesce(1).write.mode("append").parquet(self.commits_path))
 
     def current_version(self, table: str) -> str | None:
