@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from starforge.operators.audit import AuditLog
 from starforge.operators.quality import check_column_constraints, check_foreign_keys, check_primary_keys
 from starforge.plans import warehouse as W
-from starforge.plans.sales import cleaning_stage, read_raw, transformation_stage, transformed_sales, validate
+from starforge.plans.sales import (cleaning_stage, read_raw, transformation_stage, transformed_sales,
+                                   validation_stage)
 from starforge.session import new_run_folder
 from starforge.sources.files import publish_dataset
 from starforge.sources.store import TableStore
@@ -149,13 +150,7 @@ def run_build(spark: SparkSession, raw: DataFrame, root: str, publish_to: str,
     with audit.stage("Data Reading") as st:
         st.records = raw.count()
         input_rows = st.records
-    from starforge.plans.sales import REJECT_CSV_OPTIONS
-    kept, rejected = validate(raw)
-    with audit.stage("Price Validation") as st:
-        n_rejected = store.write("rejects", rejected, version, fmt="csv", **REJECT_CSV_OPTIONS)
-        st.records = input_rows - n_rejected
-        st.remarks = f"kept={st.records} rejected={n_rejected}"
-        store.commit(["rejects"], version)
+    kept = validation_stage(raw, store, audit, version, input_rows)
     cleaned = cleaning_stage(kept, store, audit, version)
     transformed = transformation_stage(cleaned, store, audit, version)
     with audit.stage("Dimension Creation") as st:
@@ -331,3 +326,18 @@ SELECT c.customer_id, c.customer_name, c.customer_age, c.customer_email, c.custo
 FROM (""" + _dense("customer_id", ["customer_name", "customer_age", "customer_email", "customer_phone",
                                    "customer_address", "gender", "marital_status"], "transformed") + """) c
 LEFT JOIN d_gender g ON c.gender = g.gender LEFT JOIN d_marital m ON c.marital_status = m.marital_status""")
+
+
+def publish_transformed_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write transformed sales, then publish its Parquet files to a target location."""
+    from starforge.plans.sales import clean, validate
+    root = new_run_folder(spark, "publication")
+    store = TableStore(spark, f"{root}/warehouse")
+    audit = AuditLog(spark, f"{root}/process_log")
+    version = store.new_version()
+    valid, _ = validate(read_raw(spark, data_dir))
+    transformation_stage(clean(valid), store, audit, version)
+    with audit.stage("S3 Upload") as st:
+        published = publish_dataset(spark, store.version_path("transformed", version), f"{root}/published")
+        st.file_name = f"{root}/published"
+    return published

@@ -71,17 +71,21 @@ def transformed_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 REJECT_CSV_OPTIONS = {"header": "true", "escape": '"', "quote": '"', "multiLine": "true"}
 
 
-def validation_stage(raw: DataFrame, store: TableStore, audit: AuditLog, version: str) -> DataFrame:
-    """Write the rejects as headed CSV (always, so none linger), log kept and rejected."""
+def validation_stage(raw: DataFrame, store: TableStore, audit: AuditLog, version: str,
+                     input_rows: int | None = None) -> DataFrame:
+    """Write the rejects as headed CSV (always, so none linger) and log kept and rejected.
+
+    The kept count is the input count less the rejected count (valid plus
+    invalid rows equal the input), so the kept rows are not scanned twice.
+    """
     kept, rejected = validate(raw)
     with audit.stage("Price Validation") as st:
+        total = raw.count() if input_rows is None else input_rows
         n_rejected = store.write("rejects", rejected, version, fmt="csv", **REJECT_CSV_OPTIONS)
         store.commit(["rejects"], version)
-        kept_written = store.write("validated", kept, version)
-        store.commit(["validated"], version)
-        st.records = kept_written
-        st.remarks = f"kept={kept_written} rejected={n_rejected}"
-    return store.read("validated")
+        st.records = total - n_rejected
+        st.remarks = f"kept={st.records} rejected={n_rejected}"
+    return kept
 
 
 def cleaning_stage(valid: DataFrame, store: TableStore, audit: AuditLog, version: str) -> DataFrame:
@@ -154,3 +158,40 @@ FROM cleaned
 def with_transformed(sql: str) -> str:
     """Prefix a query over ``transformed`` with the transformed-sales CTE."""
     return f"WITH transformed AS ({TRANSFORMED_SALES_SQL})\n{sql}"
+
+
+def _stage_store(spark: SparkSession, purpose: str) -> tuple[TableStore, AuditLog, str]:
+    from starforge.session import new_run_folder
+    store = TableStore(spark, new_run_folder(spark, purpose))
+    return store, AuditLog(spark, f"{store.root}/process_log"), store.new_version()
+
+
+def validate_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Price-valid raw rows; rejects are written as CSV and the outcome is audited."""
+    store, audit, version = _stage_store(spark, "price-validation")
+    return validation_stage(read_raw(spark, data_dir), store, audit, version)
+
+
+def clean_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned sales, written as a new table version and audited."""
+    store, audit, version = _stage_store(spark, "clean-sales")
+    valid, _ = validate(read_raw(spark, data_dir))
+    return cleaning_stage(valid, store, audit, version)
+
+
+def transform_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transformed sales, written as a new table version and audited."""
+    store, audit, version = _stage_store(spark, "transform-sales")
+    valid, _ = validate(read_raw(spark, data_dir))
+    return transformation_stage(clean(valid), store, audit, version)
+
+
+VALIDATE_PRICES_SQL = "SELECT * EXCLUDE (sales_rep_experience_years, order_amount) FROM car_sales_raw WHERE price >= 0"
+CLEAN_SALES_SQL = with_transformed("""
+SELECT car_id, make, model, year, color, price, discounted_price, vin, engine_type, mileage, fuel_type, order_id,
+  order_date, expected_delivery_date AS delivery_date, showroom_name, showroom_address, showroom_pincode,
+  showroom_phone, sales_rep_name, sales_rep_phone, sales_rep_email, commission_obtained, sales_rep_department,
+  customer_name, customer_age, customer_email, customer_phone, customer_address, gender AS customer_gender,
+  marital_status AS customer_marital_status, order_status, payment_method, warranty_period, source_file, ingested_at
+FROM transformed""")
+TRANSFORM_SALES_SQL = with_transformed("SELECT * FROM transformed")
