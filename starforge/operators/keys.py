@@ -11,9 +11,9 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from starforge.operators.sizing import Sized, materialize
+from starforge.operators.sizing import Sized, materialize_table, sized
 from starforge.session import shuffle_partitions
 
 
@@ -21,14 +21,36 @@ def natural_order(cols: list[str]) -> list[Column]:
     return [F.col(c).asc_nulls_first() for c in cols]
 
 
+# Above this many members, numbering is spread over range partitions.
+SINGLE_TASK_MAX_ROWS = 200_000
+
+
 def assign_dense_keys(df: DataFrame, order_by: list[str], key: str,
                       partitions: int | None = None) -> Sized:
     """Number the rows of ``df`` (already distinct) 1..n by ``order_by``, NULLs first.
 
-    Returns the keyed rows, materialised, with the exact member count. Equal
-    input gives equal keys under any partitioning because the key is the rank of
-    the row in a total order over distinct rows.
+    The members are materialised and measured first. A table proven small
+    (at most ``SINGLE_TASK_MAX_ROWS`` rows and within the broadcast bound) is
+    numbered by one ordered window; anything larger is range partitioned so no
+    task holds more than its share. Equal input gives equal keys under any
+    partitioning because the key is the rank of a row in a total order over
+    distinct rows.
     """
+    return dense_keys_of_materialized(sized(df), order_by, key, partitions)
+
+
+def dense_keys_of_materialized(members: Sized, order_by: list[str], key: str,
+                               partitions: int | None = None) -> Sized:
+    """Dense keys for distinct members that are already materialised and measured."""
+    if members.rows <= SINGLE_TASK_MAX_ROWS and members.small():
+        keyed = members.df.select(F.row_number().over(Window.orderBy(*natural_order(order_by)))
+                                  .cast("bigint").alias(key), *members.df.columns)
+        return Sized(keyed, members.rows, members.size_bytes + 8 * members.rows)
+    return _range_dense_keys(members.df, order_by, key, partitions)
+
+
+def _range_dense_keys(df: DataFrame, order_by: list[str], key: str, partitions: int | None) -> Sized:
+    """Dense keys over range partitions: per-partition positions plus running offsets."""
     spark = df.sparkSession
     n = partitions or shuffle_partitions(spark)
     ordered = (df.repartitionByRange(n, *natural_order(order_by))
@@ -36,17 +58,14 @@ def assign_dense_keys(df: DataFrame, order_by: list[str], key: str,
                .withColumn("_part", F.spark_partition_id())
                .withColumn("_pos", F.monotonically_increasing_id()))
     # Range bounds are sampled, so freeze the layout before counting partitions.
-    frozen = materialize(ordered)
+    frozen, _, size = materialize_table(ordered, "ranked")
     # One row per non-empty partition: bounded by the partition count, safe to collect.
-    text = [F.coalesce(F.octet_length(c), F.lit(0)) + 16 for c, t in df.dtypes if t == "string"]
-    text_bytes = sum(text[1:], text[0]) if text else F.lit(0)
-    counts = sorted((r["_part"], r["_n"], r["_b"]) for r in frozen.groupBy("_part").agg(
-        F.count(F.lit(1)).alias("_n"), F.sum(text_bytes).alias("_b")).collect())
-    offset_rows, total, size = [], 0, 0
-    for part, rows, text_size in counts:
+    counts = sorted((r["_part"], r["_n"]) for r in frozen.groupBy("_part").agg(
+        F.count(F.lit(1)).alias("_n")).collect())
+    offset_rows, total = [], 0
+    for part, rows in counts:
         offset_rows.append((part, total))
         total += rows
-        size += int(text_size or 0) + rows * 8 * (len(df.columns) + 1)
     offset_df = spark.createDataFrame(offset_rows, "_part int, _offset bigint")
     keyed = (frozen.join(F.broadcast(offset_df), "_part")
              .withColumn(key, F.col("_offset") + (F.col("_pos") - F.shiftleft(F.col("_part").cast("bigint"), 33)) + 1)

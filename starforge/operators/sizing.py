@@ -1,33 +1,35 @@
-"""Size-checked materialisation: broadcast a side only when its size is proven."""
+"""Materialisation with measured size: broadcast a side only when its size is proven.
+
+A derived table (an aggregate, a dimension) is written once as Parquet under
+the session's shared checkpoint folder and read back: lineage is cut, a lost
+executor cannot change it, and its exact row count and text bytes are observed
+during that same write, so proving it small costs no extra pass.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+import uuid
+
+from pyspark.sql import DataFrame, Observation, SparkSession, functions as F
 from pyspark.sql import types as T
 
 from starforge.session import checkpoint_dir
 
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
-_VARIABLE = (T.StringType, T.BinaryType, T.ArrayType, T.MapType, T.StructType)
+_TEXT = (T.StringType, T.BinaryType)
 
 
 def broadcast_limit_bytes(spark: SparkSession) -> int:
     return int(spark.conf.get("starforge.broadcast.maxBytes", str(DEFAULT_BROADCAST_BYTES)))
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the shared checkpoint folder and cut its lineage."""
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 class Sized:
     """A materialised DataFrame with its exact row count and byte size."""
 
-    def __init__(self, df: DataFrame, rows: int, size_bytes: int | None = None):
+    def __init__(self, df: DataFrame, rows: int, size_bytes: int):
         self.df = df
         self.rows = rows
-        self.size_bytes = size_bytes if size_bytes is not None else rows * 16 * max(1, len(df.columns))
+        self.size_bytes = size_bytes
 
     def small(self) -> bool:
         return self.size_bytes <= broadcast_limit_bytes(self.df.sparkSession)
@@ -37,21 +39,53 @@ class Sized:
         return F.broadcast(self.df) if self.small() else self.df
 
 
-def measure(df: DataFrame) -> tuple[int, int]:
-    """Exact rows and an upper bound of bytes: fixed-width columns plus text lengths."""
-    fixed = sum(8 for f in df.schema.fields if not isinstance(f.dataType, _VARIABLE)) + 8
-    variable = [F.coalesce(F.octet_length(F.col(f.name)), F.lit(0)) for f in df.schema.fields
-                if isinstance(f.dataType, (T.StringType, T.BinaryType))]
-    aggs = [F.count(F.lit(1)).alias("rows")]
-    if variable:
-        aggs.append(F.sum(sum(variable[1:], variable[0]) + 16 * len(variable)).alias("text"))
-    row = df.agg(*aggs).first()
-    rows = int(row["rows"])
-    return rows, rows * fixed + int((row["text"] if variable else 0) or 0)
+def _size_expr(df: DataFrame):
+    fixed = 8 * (len(df.schema.fields) + 1)
+    text = [F.coalesce(F.octet_length(F.col(f.name)), F.lit(0)) for f in df.schema.fields
+            if isinstance(f.dataType, _TEXT)]
+    return F.lit(fixed) + (sum(text[1:], text[0]) if text else F.lit(0))
+
+
+def materialize_table(df: DataFrame, name: str = "table") -> tuple[DataFrame, int, int]:
+    """Write ``df`` under the shared checkpoint folder, read it back; returns (df, rows, bytes)."""
+    table, stats = materialize_grouped(df, None, name)
+    return table, stats[None][0], stats[None][1]
+
+
+def materialize_grouped(df: DataFrame, group_col: str | None, name: str = "table",
+                        groups: list | None = None) -> tuple[DataFrame, dict]:
+    """Write ``df`` once and observe rows and bytes per value of ``group_col``.
+
+    ``groups`` lists the values to observe (the observation is a fixed set of
+    aggregates, one pair per value). Returns the table read back and
+    ``{value: (rows, bytes)}``; with no ``group_col`` the key is None.
+    """
+    spark = df.sparkSession
+    path = f"{checkpoint_dir(spark)}/starforge-materialized/{name}-{uuid.uuid4().hex}"
+    obs = Observation(f"materialize_{uuid.uuid4().hex[:8]}")
+    size = _size_expr(df)
+    keys = [None] if group_col is None else list(groups or [])
+    aggs = []
+    for i, g in enumerate(keys):
+        hit = F.lit(True) if g is None else (F.col(group_col) == F.lit(g))
+        aggs += [F.count_if(hit).alias(f"r{i}"), F.coalesce(F.sum(F.when(hit, size)), F.lit(0)).alias(f"b{i}")]
+    df.observe(obs, *aggs).write.parquet(path)
+    stats = obs.get
+    return spark.read.parquet(path), {g: (int(stats[f"r{i}"]), int(stats[f"b{i}"])) for i, g in enumerate(keys)}
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared folder and cut its lineage."""
+    return materialize_table(df)[0]
 
 
 def sized(df: DataFrame) -> Sized:
-    """Materialise a derived table (an aggregate, a dimension) and measure it."""
-    m = materialize(df)
-    rows, size = measure(m)
-    return Sized(m, rows, size)
+    """Materialise a derived table and measure it in the same pass."""
+    table, rows, size = materialize_table(df)
+    return Sized(table, rows, size)
+
+
+def measure(df: DataFrame) -> tuple[int, int]:
+    """Exact rows and bytes of an existing table, in one aggregate."""
+    row = df.agg(F.count(F.lit(1)).alias("rows"), F.coalesce(F.sum(_size_expr(df)), F.lit(0)).alias("b")).first()
+    return int(row["rows"]), int(row["b"])

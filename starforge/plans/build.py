@@ -67,10 +67,9 @@ def dim_showroom(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _snowflaked(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    transformed = transformed_sales(spark, data_dir)
-    parents = [d for _, d, _ in W.SPECS[name].lookups]
-    simple = W.build_simple_dimensions(transformed, parents)
-    return W.build_snowflaked_dimensions(transformed, simple, [name])[name].stored()
+    parents = [W.SPECS[d] for _, d, _ in W.SPECS[name].lookups]
+    dims = W.build_dimensions(transformed_sales(spark, data_dir), parents + [W.SPECS[name]])
+    return dims[name].stored()
 
 
 def dim_sales_rep(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,13 +90,14 @@ def dim_customer(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---- the warehouse as plans ------------------------------------------------------------------
 
 def build_dimensions(transformed: DataFrame) -> dict[str, W.Dimension]:
-    simple = W.build_simple_dimensions(transformed)
-    return {**simple, **W.build_snowflaked_dimensions(transformed, simple)}
+    return W.build_all_dimensions(transformed)
 
 
 def warehouse_tables(transformed: DataFrame) -> dict[str, DataFrame]:
+    """The ten dimensions and the fact; the fact is materialised once for its many readers."""
+    from starforge.operators.sizing import materialize
     dims = build_dimensions(transformed)
-    return W.fact_lookup_tables(dims, W.build_fact(transformed, dims))
+    return W.fact_lookup_tables(dims, materialize(W.build_fact(transformed, dims)))
 
 
 def simple_members(dims: dict[str, W.Dimension]) -> DataFrame:
@@ -136,13 +136,32 @@ def warehouse_key_report(tables: dict[str, DataFrame]) -> DataFrame:
 
 # ---- the whole build --------------------------------------------------------------------------
 
+def integrity_report(tables: dict[str, DataFrame]) -> DataFrame:
+    """Key, reference and column-constraint violations of a warehouse in one result.
+
+    Rows: kind (``primary_key``, ``foreign_key`` or ``column``), table_name,
+    column_name, detail and violations; only violations appear.
+    """
+    keys = warehouse_key_report(tables).select(
+        F.lit("primary_key").alias("kind"), "table_name", F.col("key_columns").alias("column_name"),
+        F.coalesce(F.col("key_value"), F.lit("NULL")).alias("detail"), F.col("occurrences").alias("violations"))
+    refs = foreign_key_report(tables).filter(F.col("orphans") > 0).select(
+        F.lit("foreign_key").alias("kind"), F.col("child_table").alias("table_name"),
+        F.col("child_column").alias("column_name"), F.col("parent_table").alias("detail"),
+        F.col("orphans").alias("violations"))
+    cols = column_constraint_report(tables).select(
+        F.lit("column").alias("kind"), "table_name", "column_name", F.col("rule").alias("detail"), "violations")
+    return keys.unionByName(refs).unionByName(cols)
+
+
 def run_build(spark: SparkSession, raw: DataFrame, root: str, publish_to: str,
               audit: AuditLog | None = None) -> AuditLog:
     """Raw sales to rejects, ten dimensions, fact, publication and audit rows.
 
     Every stage logs Success with its row count, or Failed with the error, after
-    which the build stops and raises. Tables become visible to readers only
-    after the primary-key and foreign-key checks pass.
+    which the build stops and raises. All tables of the run are committed
+    together, and only after the primary-key and foreign-key checks pass, so
+    readers never see a partial or inconsistent warehouse.
     """
     store = TableStore(spark, f"{root}/warehouse")
     audit = audit or AuditLog(spark, f"{root}/process_log")
@@ -150,31 +169,32 @@ def run_build(spark: SparkSession, raw: DataFrame, root: str, publish_to: str,
     with audit.stage("Data Reading") as st:
         st.records = raw.count()
         input_rows = st.records
-    kept = validation_stage(raw, store, audit, version, input_rows)
-    cleaned = cleaning_stage(kept, store, audit, version)
-    transformed = transformation_stage(cleaned, store, audit, version)
+    kept = validation_stage(raw, store, audit, version, input_rows, commit=False)
+    cleaned = cleaning_stage(kept, store, audit, version, commit=False)
+    transformed = transformation_stage(cleaned, store, audit, version, commit=False)
     with audit.stage("Dimension Creation") as st:
-        simple = W.build_simple_dimensions(transformed)
-        st.records = sum(store.write(n, d.stored(), version) for n, d in simple.items())
+        dims = W.build_all_dimensions(transformed)
+        simple = [s.name for s in W.SIMPLE_DIMENSIONS]
+        st.records = sum(store.write(n, dims[n].stored(), version) for n in simple)
     with audit.stage("Custom Dimension Creation") as st:
-        snow = W.build_snowflaked_dimensions(transformed, simple)
-        st.records = sum(store.write(n, d.stored(), version) for n, d in snow.items())
-    dims = {**simple, **snow}
+        snow = [s.name for s in W.SNOWFLAKED_DIMENSIONS]
+        st.records = sum(store.write(n, dims[n].stored(), version) for n in snow)
     with audit.stage("Fact Creation") as st:
         st.records = store.write("fact_orders", W.build_fact(transformed, dims), version)
-        written = {n: store.spark.read.parquet(store.version_path(n, version)) for n in list(dims) + ["fact_orders"]}
-        bad_keys = warehouse_key_report(written).collect()
-        orphans = foreign_key_report(written).filter(F.col("orphans") > 0).collect()
-        if bad_keys or orphans:
-            raise IntegrityError(f"key violations: {bad_keys[:5]}; orphaned references: {orphans[:5]}")
-        columns = column_constraint_report(written).collect()
-        st.remarks = "column constraint violations: " + (
-            "; ".join(f"{r['table_name']}.{r['column_name']} {r['rule']}={r['violations']}" for r in columns)
-            if columns else "none")
-        store.commit(list(written), version)
+        written = {n: store.read_version(n, version) for n in list(dims) + ["fact_orders"]}
+        problems = integrity_report(written).collect()
+        fatal = [r for r in problems if r["kind"] != "column"]
+        if fatal:
+            raise IntegrityError("; ".join(f"{r['kind']} {r['table_name']}.{r['column_name']} "
+                                           f"{r['detail']}: {r['violations']}" for r in fatal[:10]))
+        st.remarks = "column constraint violations: " + ("; ".join(
+            f"{r['table_name']}.{r['column_name']} {r['detail']}={r['violations']}"
+            for r in problems) if problems else "none")
+        store.commit(["rejects", "cleaned", "transformed", *written], version)
     with audit.stage("S3 Upload") as st:
-        published = publish_dataset(spark, store.version_path("transformed", version), publish_to)
-        st.records = published.count()
+        published, rows = publish_dataset(spark, store.version_path("transformed", version), publish_to,
+                                          with_count=True)
+        st.records = rows
         st.file_name = publish_to
     return audit
 
@@ -204,10 +224,9 @@ def load_snowflaked_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
     audit = AuditLog(spark, f"{store.root}/process_log")
     version = store.new_version()
     transformed = transformed_sales(spark, data_dir)
-    simple = W.build_simple_dimensions(transformed, ["dim_color", "dim_gender", "dim_marital_status",
-                                                     "dim_department"])
     with audit.stage("Custom Dimension Creation") as st:
-        snow = W.build_snowflaked_dimensions(transformed, simple)
+        dims = W.build_all_dimensions(transformed)
+        snow = {s.name: dims[s.name] for s in W.SNOWFLAKED_DIMENSIONS}
         st.records = sum(store.write(n, d.stored(), version) for n, d in snow.items())
         store.commit(list(snow), version)
     return snowflaked_summary(snow)
@@ -338,6 +357,7 @@ def publish_transformed_dataset(spark: SparkSession, data_dir: str) -> DataFrame
     valid, _ = validate(read_raw(spark, data_dir))
     transformation_stage(clean(valid), store, audit, version)
     with audit.stage("S3 Upload") as st:
-        published = publish_dataset(spark, store.version_path("transformed", version), f"{root}/published")
+        published, st.records = publish_dataset(spark, store.version_path("transformed", version),
+                                                f"{root}/published", with_count=True)
         st.file_name = f"{root}/published"
     return published

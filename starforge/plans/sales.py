@@ -72,7 +72,7 @@ REJECT_CSV_OPTIONS = {"header": "true", "escape": '"', "quote": '"', "multiLine"
 
 
 def validation_stage(raw: DataFrame, store: TableStore, audit: AuditLog, version: str,
-                     input_rows: int | None = None) -> DataFrame:
+                     input_rows: int | None = None, commit: bool = True) -> DataFrame:
     """Write the rejects as headed CSV (always, so none linger) and log kept and rejected.
 
     The kept count is the input count less the rejected count (valid plus
@@ -82,26 +82,33 @@ def validation_stage(raw: DataFrame, store: TableStore, audit: AuditLog, version
     with audit.stage("Price Validation") as st:
         total = raw.count() if input_rows is None else input_rows
         n_rejected = store.write("rejects", rejected, version, fmt="csv", **REJECT_CSV_OPTIONS)
-        store.commit(["rejects"], version)
+        if commit:
+            store.commit(["rejects"], version)
         st.records = total - n_rejected
         st.remarks = f"kept={st.records} rejected={n_rejected}"
     return kept
 
 
-def cleaning_stage(valid: DataFrame, store: TableStore, audit: AuditLog, version: str) -> DataFrame:
+def cleaning_stage(valid: DataFrame, store: TableStore, audit: AuditLog, version: str,
+                   commit: bool = True) -> DataFrame:
+    """Write the cleaned table as a new version (committed unless the caller commits later)."""
     with audit.stage("Data Cleaning") as st:
         st.records = store.write("cleaned", clean(valid), version)
-        store.commit(["cleaned"], version)
         st.file_name = store.version_path("cleaned", version)
-    return store.read("cleaned")
+        if commit:
+            store.commit(["cleaned"], version)
+    return store.read_version("cleaned", version)
 
 
-def transformation_stage(cleaned: DataFrame, store: TableStore, audit: AuditLog, version: str) -> DataFrame:
+def transformation_stage(cleaned: DataFrame, store: TableStore, audit: AuditLog, version: str,
+                         commit: bool = True) -> DataFrame:
+    """Write the transformed table as a new version (committed unless the caller commits later)."""
     with audit.stage("Data Transformation") as st:
         st.records = store.write("transformed", transform(cleaned), version)
-        store.commit(["transformed"], version)
         st.file_name = store.version_path("transformed", version)
-    return store.read("transformed")
+        if commit:
+            store.commit(["transformed"], version)
+    return store.read_version("transformed", version)
 
 
 def read_rejects(store: TableStore) -> DataFrame:

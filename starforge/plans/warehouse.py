@@ -8,9 +8,9 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, functions as F
 
-from starforge.operators.keys import assign_dense_keys, lookup_key
+from starforge.operators.keys import dense_keys_of_materialized, lookup_key
 from starforge.operators.quality import ForeignKey
-from starforge.operators.sizing import Sized
+from starforge.operators.sizing import Sized, materialize_grouped
 from starforge.schemas import FACT_COLUMNS
 
 
@@ -141,24 +141,66 @@ def distinct_members(transformed: DataFrame, spec: DimensionSpec) -> DataFrame:
 def build_dimension(transformed: DataFrame, spec: DimensionSpec,
                     built: dict[str, Dimension] | None = None) -> Dimension:
     """Distinct members, keys of referenced dimensions, dense keys in natural order."""
-    members = distinct_members(transformed, spec)
-    for column, dim_name, key in spec.lookups:
-        parent = built[dim_name]
-        members = lookup_key(members, parent.keyed, {column: parent.spec.natural[0]}, key,
-                             null_safe=False, keep=True)
-    keyed = assign_dense_keys(members, spec.natural, spec.key)
-    return Dimension(spec, keyed)
+    return build_dimensions(transformed, [spec], built)[spec.name]
+
+
+def dimension_members(transformed: DataFrame, specs: list[DimensionSpec]) -> dict[str, Sized]:
+    """Distinct members of several dimensions from one scan, materialised once.
+
+    A grouping set per dimension computes every dimension's distinct tuples in
+    a single aggregation (partial aggregation collapses repeated tuples before
+    the shuffle); members are written once, with each dimension's row count
+    and size observed during that write.
+    """
+    sources = []
+    for spec in specs:
+        for src in spec.columns:
+            if src not in sources:
+                sources.append(src)
+    sets = [list(spec.columns) for spec in specs]
+    bit_of = {c: len(sources) - 1 - i for i, c in enumerate(sources)}
+    gids = [sum(1 << bit_of[c] for c in sources if c not in spec.columns) for spec in specs]
+    members = transformed.groupingSets(sets, *sources).agg(F.grouping_id().alias("_gid"))
+    table, stats = materialize_grouped(members, "_gid", "dimension-members", gids)
+    out = {}
+    for spec, gid in zip(specs, gids):
+        rows = table.filter(F.col("_gid") == gid).select(*[F.col(s).alias(t) for s, t in spec.columns.items()])
+        if spec.drop_all_null:
+            rows = rows.filter(any_present(spec.natural))
+        out[spec.name] = Sized(rows, *stats[gid])
+    return out
+
+
+def build_dimensions(transformed: DataFrame, specs: list[DimensionSpec],
+                     built: dict[str, Dimension] | None = None) -> dict[str, Dimension]:
+    """Key several dimensions; parents named in ``lookups`` must be in ``built`` or ``specs``."""
+    members = dimension_members(transformed, specs)
+    done = dict(built or {})
+    order = [s for s in specs if not s.lookups] + [s for s in specs if s.lookups]
+    for spec in order:
+        keyed = dense_keys_of_materialized(members[spec.name], spec.natural, spec.key)
+        df = keyed.df
+        for column, dim_name, key in spec.lookups:
+            parent = done[dim_name]
+            df = lookup_key(df, parent.keyed, {column: parent.spec.natural[0]}, key, null_safe=False, keep=True)
+        done[spec.name] = Dimension(spec, Sized(df, keyed.rows, keyed.size_bytes + 8 * keyed.rows))
+    return {s.name: done[s.name] for s in specs}
 
 
 def build_simple_dimensions(transformed: DataFrame, names: list[str] | None = None) -> dict[str, Dimension]:
     wanted = names or [s.name for s in SIMPLE_DIMENSIONS]
-    return {s.name: build_dimension(transformed, s) for s in SIMPLE_DIMENSIONS if s.name in wanted}
+    return build_dimensions(transformed, [s for s in SIMPLE_DIMENSIONS if s.name in wanted])
 
 
 def build_snowflaked_dimensions(transformed: DataFrame, simple: dict[str, Dimension],
                                 names: list[str] | None = None) -> dict[str, Dimension]:
     wanted = names or [s.name for s in SNOWFLAKED_DIMENSIONS]
-    return {s.name: build_dimension(transformed, s, simple) for s in SNOWFLAKED_DIMENSIONS if s.name in wanted}
+    return build_dimensions(transformed, [s for s in SNOWFLAKED_DIMENSIONS if s.name in wanted], simple)
+
+
+def build_all_dimensions(transformed: DataFrame) -> dict[str, Dimension]:
+    """All ten dimensions from one scan of the transformed sales."""
+    return build_dimensions(transformed, SIMPLE_DIMENSIONS + SNOWFLAKED_DIMENSIONS)
 
 
 def build_fact(transformed: DataFrame, dims: dict[str, Dimension]) -> DataFrame:
@@ -179,7 +221,8 @@ def build_fact(transformed: DataFrame, dims: dict[str, Dimension]) -> DataFrame:
             marker = any_present(list(on))
             df = df.withColumn("_has_tuple", marker)
             on = {**on, "_has_tuple": "_true"}
-            lookup_df = Sized(dim.keyed.df.withColumn("_true", F.lit(True)), dim.keyed.rows)
+            lookup_df = Sized(dim.keyed.df.withColumn("_true", F.lit(True)), dim.keyed.rows,
+                              dim.keyed.size_bytes + dim.keyed.rows)
         df = lookup_key(df, lookup_df, on, key, null_safe=null_safe, keep=True)
         if "_has_tuple" in df.columns:
             df = df.drop("_has_tuple")

@@ -72,16 +72,19 @@ def is_sales_extract(path: F.Column) -> F.Column:
         path, r"([^/]*)$", 1).startswith("_")
 
 
-def publish_dataset(spark: SparkSession, source: str, target: str, table: str = "published") -> DataFrame:
+def publish_dataset(spark: SparkSession, source: str, target: str, table: str = "published",
+                    with_count: bool = False):
     """Copy every Parquet file under ``source`` (any subfolder) to ``target`` as a new
-    publication, replacing the previous one for readers; returns the rows read back."""
+    publication, replacing the previous one for readers; returns the rows read back
+    (and the published row count, observed during the copy, when asked)."""
     data = (spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", "*.parquet")
             .parquet(source))
     store = TableStore(spark, target)
     version = store.new_version()
-    store.write(table, data, version, count=False)
+    rows = store.write(table, data, version, count=with_count)
     store.commit([table], version)
-    return store.read(table)
+    published = store.read(table)
+    return (published, rows) if with_count else published
 
 
 def landing_file_manifest(spark: SparkSession, data_dir: str) -> DataFrame:

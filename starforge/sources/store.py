@@ -73,5 +73,9 @@ class TableStore:
             reader = reader.option(k, v)
         return reader.load(self.version_path(table, version))
 
+    def read_version(self, table: str, version: str, fmt: str = "parquet") -> DataFrame:
+        """A written, possibly not yet committed, version (for checks before a commit)."""
+        return self.spark.read.format(fmt).load(self.version_path(table, version))
+
     def exists(self, table: str) -> bool:
         return self.current_version(table) is not None
