@@ -68,7 +68,9 @@ def transformed_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---- stages with writes and audit rows ------------------------------------------------
 
-REJECT_CSV_OPTIONS = {"header": "true", "escape": '"', "quote": '"', "multiLine": "true"}
+# Headed CSV that reads back unchanged: quoted fields may span lines, white space is kept.
+REJECT_CSV_OPTIONS = {"header": "true", "escape": '"', "quote": '"', "multiLine": "true",
+                      "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
 def validation_stage(raw: DataFrame, store: TableStore, audit: AuditLog, version: str,
