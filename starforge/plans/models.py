@@ -7,7 +7,7 @@ trend forecast.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -70,11 +70,24 @@ def predict_cancellation_of(valid: DataFrame) -> DataFrame:
     labelled = cars.filter(F.col("order_status").isin(LABELLED_STATUSES)).withColumn(
         "label", (F.col("order_status") == "Cancelled").cast("double"))
     train = labelled.filter(~is_holdout())
-    model = cancellation_pipeline(train).fit(train)
+    fitted = cancellation_pipeline(train).fit(train)
+    features = PipelineModel(stages=fitted.stages[:-1])
     to_score = cars.filter(F.col("order_status").isNull() | (
         F.col("order_status").isin(LABELLED_STATUSES) & is_holdout()))
-    scored = model.transform(to_score)
-    return scored.select("car_id", vector_to_array("probability")[1].alias("p_cancelled"))
+    return features.transform(to_score).select(
+        "car_id", logistic_score(fitted.stages[-1], "features").alias("p_cancelled"))
+
+
+def logistic_score(model, features: str) -> F.Column:
+    """P(label = 1) of a fitted binary logistic model as a column expression.
+
+    Scoring from the learnt coefficients keeps the work in SQL expressions and
+    ships no fitted model object to the executors.
+    """
+    coefficients = F.array(*[F.lit(float(c)) for c in model.coefficients.toArray()])
+    products = F.zip_with(vector_to_array(features), coefficients, lambda x, w: x * w)
+    margin = F.aggregate(products, F.lit(0.0), lambda acc, v: acc + v) + F.lit(float(model.intercept))
+    return F.lit(1.0) / (F.lit(1.0) + F.exp(-margin))
 
 
 def predict_order_cancellation(spark: SparkSession, data_dir: str) -> DataFrame:

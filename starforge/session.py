@@ -8,6 +8,8 @@ when a deployment sets it explicitly.
 
 from __future__ import annotations
 
+import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -34,7 +36,12 @@ def build_session(master: str = "local[*]", app_name: str = "starforge",
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session; raises when none is set."""
+    """The shared checkpoint folder of the session.
+
+    On a cluster it must be set (``spark.checkpoint.dir``); only a local-mode
+    session without one gets a fresh scratch folder, since there every task
+    runs on this machine.
+    """
     conf_dir = spark.conf.get("spark.checkpoint.dir", None)
     if conf_dir:
         if spark.sparkContext.getCheckpointDir() is None:
@@ -43,6 +50,11 @@ def checkpoint_dir(spark: SparkSession) -> str:
     ctx_dir = spark.sparkContext.getCheckpointDir()
     if ctx_dir:
         return ctx_dir.rstrip("/")
+    if spark.sparkContext.master.startswith("local"):
+        scratch = os.path.join(tempfile.mkdtemp(prefix="starforge-local-"), "checkpoints")
+        spark.conf.set("spark.checkpoint.dir", scratch)
+        spark.sparkContext.setCheckpointDir(scratch)
+        return scratch
     raise RuntimeError(
         "spark.checkpoint.dir is not set: name a shared folder (HDFS, object store "
         "or a mount every executor sees) before running starforge jobs")

@@ -37,7 +37,7 @@ def test_mileage_holdout_error_and_bounds(spark, sf01):
 
 
 def test_auc_of_known_ranking(spark):
-    df = spark.createDataFrame([(0.1, 0.0), (0.4, 1.0), (0.35, 0.0), (0.8, 1.0)], "score double, label double")
+    df = spark.createDataFrame([(0.1, 0.0), (0.4, 1.0), (0.5, 0.0), (0.8, 1.0)], "score double, label double")
     assert abs(M.roc_auc(df) - 0.75) < 1e-9
 
 
