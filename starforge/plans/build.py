@@ -15,7 +15,8 @@ from starforge.operators.audit import AuditLog
 from starforge.operators.quality import check_column_constraints, check_foreign_keys, check_primary_keys
 from starforge.plans import warehouse as W
 from starforge.plans.sales import (cleaning_stage, read_raw, transformation_stage, transformed_sales,
-                                   validation_stage)
+                                   validate, validation_stage)
+from starforge.schemas import STAGES
 from starforge.session import new_run_folder
 from starforge.sources.files import publish_dataset
 from starforge.sources.store import TableStore
@@ -155,45 +156,87 @@ def integrity_report(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def run_build(spark: SparkSession, raw: DataFrame, root: str, publish_to: str,
-              audit: AuditLog | None = None) -> AuditLog:
+              audit: AuditLog | None = None, resume_stage: str | None = None,
+              resume_version: str | None = None) -> AuditLog:
     """Raw sales to rejects, ten dimensions, fact, publication and audit rows.
 
     Every stage logs Success with its row count, or Failed with the error, after
     which the build stops and raises. All tables of the run are committed
     together, and only after the primary-key and foreign-key checks pass, so
     readers never see a partial or inconsistent warehouse.
+
+    A restart passes ``resume_stage`` (see ``resume_failed_run``) and the
+    ``resume_version`` the failed run wrote under the same root: stages before
+    ``resume_stage`` are not run again and their tables are taken from that
+    version; the restart logs under its own new run id. Keys are a function of
+    the input, so rebuilt dimensions equal those of the failed run.
     """
     store = TableStore(spark, f"{root}/warehouse")
     audit = audit or AuditLog(spark, f"{root}/process_log")
     version = store.new_version()
-    with audit.stage("Data Reading") as st:
-        st.records = raw.count()
-        input_rows = st.records
-    kept = validation_stage(raw, store, audit, version, input_rows, commit=False)
-    cleaned = cleaning_stage(kept, store, audit, version, commit=False)
-    transformed = transformation_stage(cleaned, store, audit, version, commit=False)
-    with audit.stage("Dimension Creation") as st:
-        dims = W.build_all_dimensions(transformed)
-        simple = [s.name for s in W.SIMPLE_DIMENSIONS]
-        st.records = sum(store.write(n, dims[n].stored(), version) for n in simple)
-    with audit.stage("Custom Dimension Creation") as st:
-        snow = [s.name for s in W.SNOWFLAKED_DIMENSIONS]
-        st.records = sum(store.write(n, dims[n].stored(), version) for n in snow)
-    with audit.stage("Fact Creation") as st:
-        st.records = store.write("fact_orders", W.build_fact(transformed, dims), version)
-        written = {n: store.read_version(n, version) for n in list(dims) + ["fact_orders"]}
-        problems = integrity_report(written).collect()
-        fatal = [r for r in problems if r["kind"] != "column"]
-        if fatal:
-            raise IntegrityError("; ".join(f"{r['kind']} {r['table_name']}.{r['column_name']} "
-                                           f"{r['detail']}: {r['violations']}" for r in fatal[:10]))
-        st.remarks = "column constraint violations: " + ("; ".join(
-            f"{r['table_name']}.{r['column_name']} {r['detail']}={r['violations']}"
-            for r in problems) if problems else "none")
-        store.commit(["rejects", "cleaned", "transformed", *written], version)
+    start_at = STAGES.index(resume_stage) if resume_stage else 0
+    if start_at and not resume_version:
+        raise ValueError("a restart needs the version written by the failed run")
+    reused: dict[str, str] = {}
+
+    def runs(stage: str) -> bool:
+        return STAGES.index(stage) >= start_at
+
+    def reuse(table: str) -> DataFrame:
+        reused[table] = resume_version
+        return store.read_version(table, resume_version)
+
+    input_rows = None
+    if runs("Data Reading"):
+        with audit.stage("Data Reading") as st:
+            st.records = input_rows = raw.count()
+    if runs("Price Validation"):
+        kept = validation_stage(raw, store, audit, version, input_rows, commit=False)
+    else:
+        kept = validate(raw)[0]
+        reused["rejects"] = resume_version
+    if runs("Data Cleaning"):
+        cleaned = cleaning_stage(kept, store, audit, version, commit=False)
+    elif runs("Data Transformation"):
+        cleaned = reuse("cleaned")
+    if runs("Data Transformation"):
+        transformed = transformation_stage(cleaned, store, audit, version, commit=False)
+    else:
+        reuse("cleaned")
+        transformed = reuse("transformed")
+    dims = W.build_all_dimensions(transformed)
+    simple = [s.name for s in W.SIMPLE_DIMENSIONS]
+    snow = [s.name for s in W.SNOWFLAKED_DIMENSIONS]
+    for stage, names in (("Dimension Creation", simple), ("Custom Dimension Creation", snow)):
+        if runs(stage):
+            with audit.stage(stage) as st:
+                st.records = sum(store.write(n, dims[n].stored(), version) for n in names)
+        else:
+            for n in names:
+                reuse(n)
+    if runs("Fact Creation"):
+        with audit.stage("Fact Creation") as st:
+            st.records = store.write("fact_orders", W.build_fact(transformed, dims), version)
+            written = {n: store.read_version(n, reused.get(n, version)) for n in list(dims) + ["fact_orders"]}
+            problems = integrity_report(written).collect()
+            fatal = [r for r in problems if r["kind"] != "column"]
+            if fatal:
+                raise IntegrityError("; ".join(f"{r['kind']} {r['table_name']}.{r['column_name']} "
+                                               f"{r['detail']}: {r['violations']}" for r in fatal[:10]))
+            st.remarks = "column constraint violations: " + ("; ".join(
+                f"{r['table_name']}.{r['column_name']} {r['detail']}={r['violations']}"
+                for r in problems) if problems else "none")
+    else:
+        reuse("fact_orders")
+    tables = ["rejects", "cleaned", "transformed", *dims, "fact_orders"]
+    fresh = [t for t in tables if t not in reused]
+    if reused:
+        store.commit([t for t in tables if t in reused], resume_version)
+    if fresh:
+        store.commit(fresh, version)
     with audit.stage("S3 Upload") as st:
-        published, rows = publish_dataset(spark, store.version_path("transformed", version), publish_to,
-                                          with_count=True)
+        source = store.version_path("transformed", reused.get("transformed", version))
+        published, rows = publish_dataset(spark, source, publish_to, with_count=True)
         st.records = rows
         st.file_name = publish_to
     return audit

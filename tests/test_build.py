@@ -68,3 +68,30 @@ def test_publication_replaces_previous(spark, scratch):
     assert first.count() == 15
     second = publish_dataset(spark, f"{src}/a", f"{scratch}/pub-target")
     assert second.count() == 10
+
+
+def test_restart_skips_completed_stages(spark, odd, scratch, monkeypatch):
+    from starforge.plans import warehouse as W
+    raw = read_raw(spark, odd)
+    root = f"{scratch}/build-restart"
+    audit = AuditLog(spark, f"{root}/process_log", run_id=1)
+
+    def broken_fact(*_args, **_kwargs):
+        raise RuntimeError("fact load interrupted")
+    with monkeypatch.context() as m:
+        m.setattr(W, "build_fact", broken_fact)
+        with pytest.raises(RuntimeError):
+            B.run_build(spark, raw, root, f"{root}/pub", audit=audit)
+    from starforge.plans.auditlog import resume_failed_run_of
+    resume = resume_failed_run_of(audit.read()).first()
+    assert (resume["run_id"], resume["resume_stage"], resume["failed_stage"]) == (1, "Fact Creation", "Fact Creation")
+    failed_version = TableStore(spark, f"{root}/warehouse").version_path("transformed", "x").rsplit("/", 1)[0]
+    import os
+    version = sorted(os.listdir(failed_version))[0]
+    restart = AuditLog(spark, f"{root}/process_log", run_id=2)
+    B.run_build(spark, raw, root, f"{root}/pub", audit=restart, resume_stage=resume["resume_stage"],
+                resume_version=version)
+    assert [r[2] for r in restart.rows] == ["Fact Creation", "S3 Upload"]
+    full = f"{scratch}/build-full-for-restart"
+    B.run_build(spark, raw, full, f"{full}/pub")
+    assert _tables(TableStore(spark, f"{root}/warehouse")) == _tables(TableStore(spark, f"{full}/warehouse"))
