@@ -21,19 +21,34 @@ class ForeignKey:
 
 def check_foreign_keys(tables: dict[str, DataFrame], relationships: list[ForeignKey]) -> DataFrame:
     """One row per relationship: orphans (child rows whose non-NULL key has no parent)
-    and distinct orphan keys. Each check is an anti join on the key alone."""
-    parts = []
+    and distinct orphan keys.
+
+    All relationships of one child table are checked in a single scan of that
+    table: each parent's key set is left-joined (Spark broadcasts the small
+    ones by size) and orphans are counted in one aggregate. Distinct orphan
+    keys need a second pass, run only for relationships that have orphans.
+    """
+    spark = next(iter(tables.values())).sparkSession
+    rows = []
+    by_child: dict[str, list[ForeignKey]] = {}
     for fk in relationships:
-        child = tables[fk.child_table].select(F.col(fk.child_column).alias("_k")).filter(F.col("_k").isNotNull())
-        parent = tables[fk.parent_table].select(F.col(fk.parent_column).alias("_k"))
-        orphans = child.join(parent, "_k", "left_anti")
-        parts.append(orphans.agg(F.count(F.lit(1)).alias("orphans"),
-                                 F.count_distinct("_k").alias("distinct_orphan_keys"))
-                     .select(F.lit(fk.child_table).alias("child_table"),
-                             F.lit(fk.child_column).alias("child_column"),
-                             F.lit(fk.parent_table).alias("parent_table"),
-                             "orphans", "distinct_orphan_keys"))
-    return reduce(DataFrame.unionByName, parts)
+        by_child.setdefault(fk.child_table, []).append(fk)
+    for child_name, fks in by_child.items():
+        marked = tables[child_name].select(*{fk.child_column for fk in fks})
+        for i, fk in enumerate(fks):
+            parent = tables[fk.parent_table].select(F.col(fk.parent_column).alias(f"_p{i}"),
+                                                    F.lit(True).alias(f"_m{i}")).dropDuplicates([f"_p{i}"])
+            marked = marked.join(parent, F.col(fk.child_column) == F.col(f"_p{i}"), "left")
+        orphan = [F.col(fk.child_column).isNotNull() & F.col(f"_m{i}").isNull() for i, fk in enumerate(fks)]
+        counts = marked.agg(*[F.count_if(o).alias(f"o{i}") for i, o in enumerate(orphan)]).first()
+        for i, fk in enumerate(fks):
+            n = int(counts[f"o{i}"])
+            distinct = 0
+            if n:
+                distinct = (marked.filter(orphan[i]).select(fk.child_column).distinct().count())
+            rows.append((fk.child_table, fk.child_column, fk.parent_table, n, distinct))
+    return spark.createDataFrame(rows, "child_table string, child_column string, parent_table string, "
+                                       "orphans bigint, distinct_orphan_keys bigint")
 
 
 def check_column_constraints(tables: dict[str, DataFrame], not_null: dict[str, list[str]],
