@@ -95,10 +95,9 @@ def build_dimensions(transformed: DataFrame) -> dict[str, W.Dimension]:
 
 
 def warehouse_tables(transformed: DataFrame) -> dict[str, DataFrame]:
-    """The ten dimensions and the fact; the fact is materialised once for its many readers."""
-    from starforge.operators.sizing import materialize
+    """The ten dimensions and the fact, as plans; each check scans the fact once."""
     dims = build_dimensions(transformed)
-    return W.fact_lookup_tables(dims, materialize(W.build_fact(transformed, dims)))
+    return W.fact_lookup_tables(dims, W.build_fact(transformed, dims))
 
 
 def simple_members(dims: dict[str, W.Dimension]) -> DataFrame:
