@@ -403,3 +403,91 @@ def publish_transformed_dataset(spark: SparkSession, data_dir: str) -> DataFrame
                                                 f"{root}/published", with_count=True)
         st.file_name = f"{root}/published"
     return published
+
+
+def _dims_ctes() -> str:
+    """CTEs of all ten dimensions (natural columns kept) over ``transformed``."""
+    ctes = {
+        "d_color": _dense("color_id", ["color"], "transformed", "WHERE color IS NOT NULL"),
+        "d_gender": _dense("gender_id", ["gender"], "transformed", "WHERE gender IS NOT NULL"),
+        "d_marital": _dense("marital_status_id", ["marital_status"], "transformed", "WHERE marital_status IS NOT NULL"),
+        "d_department": _dense("department_id", ["sales_rep_department"], "transformed",
+                               "WHERE sales_rep_department IS NOT NULL"),
+        "d_payment": _dense("payment_method_id", ["payment_method"], "transformed", "WHERE payment_method IS NOT NULL"),
+        "d_status": _dense("order_status_id", ["order_status"], "transformed", "WHERE order_status IS NOT NULL"),
+        "d_showroom": _dense("showroom_id", ["showroom_name", "showroom_address", "showroom_pincode", "showroom_phone"],
+                             "transformed", "WHERE coalesce(showroom_name, showroom_address, "
+                             "CAST(showroom_pincode AS VARCHAR), showroom_phone) IS NOT NULL"),
+        "d_rep": _dense("sales_rep_id", ["sales_rep_name", "sales_rep_phone", "sales_rep_email", "sales_rep_department"],
+                        "transformed"),
+        "d_car": _dense("car_id", ["make", "model", "engine_type", "mileage", "fuel_type", "price", "color"],
+                        "transformed"),
+        "d_customer": _dense("customer_id", ["customer_name", "customer_age", "customer_email", "customer_phone",
+                                             "customer_address", "gender", "marital_status"], "transformed"),
+    }
+    return "".join(f", {n} AS ({q})\n" for n, q in ctes.items())
+
+
+def _tuple_join(alias: str, cols: list[str]) -> str:
+    match = " AND ".join(f"t.{c} IS NOT DISTINCT FROM {alias}.{c}" for c in cols)
+    present = " OR ".join(f"t.{c} IS NOT NULL" for c in cols)
+    return f"({match}) AND ({present})"
+
+
+def _fact_sql() -> str:
+    from starforge.plans.sales import with_transformed
+    car = ["make", "model", "engine_type", "mileage", "fuel_type", "price", "color"]
+    cust = ["customer_name", "customer_age", "customer_email", "customer_phone", "customer_address", "gender",
+            "marital_status"]
+    rep = ["sales_rep_name", "sales_rep_phone", "sales_rep_email", "sales_rep_department"]
+    room = ["showroom_name", "showroom_address", "showroom_pincode", "showroom_phone"]
+    return with_transformed(_dims_ctes() + f"""
+SELECT t.order_id, c.car_id, cu.customer_id, s.order_status_id, r.sales_rep_id, p.payment_method_id,
+  sh.showroom_id, t.discounted_price, t.order_date, t.expected_delivery_date, t.commission_obtained,
+  CAST(t.warranty_period AS VARCHAR) AS warranty_period, t.warranty_expiration_date, t.profit_margin, t.vin
+FROM transformed t
+LEFT JOIN d_car c ON {_tuple_join("c", car)}
+LEFT JOIN d_customer cu ON {_tuple_join("cu", cust)}
+LEFT JOIN d_status s ON t.order_status = s.order_status
+LEFT JOIN d_rep r ON {_tuple_join("r", rep)}
+LEFT JOIN d_payment p ON t.payment_method = p.payment_method
+LEFT JOIN d_showroom sh ON {_tuple_join("sh", room)}""")
+
+
+LOAD_FACT_ORDERS_SQL = _fact_sql()
+
+
+def _simple_members_sql() -> str:
+    from starforge.plans.sales import with_transformed
+    parts = [
+        ("dim_showroom", "showroom_id", "showroom_name", "d_showroom"),
+        ("dim_payment_method", "payment_method_id", "payment_method", "d_payment"),
+        ("dim_order_status", "order_status_id", "order_status", "d_status"),
+        ("dim_color", "color_id", "color", "d_color"),
+        ("dim_gender", "gender_id", "gender", "d_gender"),
+        ("dim_marital_status", "marital_status_id", "marital_status", "d_marital"),
+        ("dim_department", "department_id", "sales_rep_department", "d_department"),
+    ]
+    union = "\nUNION ALL\n".join(
+        f"SELECT '{name}' AS dimension, {key} AS member_id, CAST({col} AS VARCHAR) AS member FROM {cte}"
+        for name, key, col, cte in parts)
+    return with_transformed(_dims_ctes() + union)
+
+
+LOAD_SIMPLE_DIMENSIONS_SQL = _simple_members_sql()
+
+
+def _snowflaked_summary_sql() -> str:
+    from starforge.plans.sales import with_transformed
+    return with_transformed(_dims_ctes() + """
+SELECT 'dim_sales_rep' AS dimension, count(*) AS members, count_if(d.department_id IS NULL) AS missing_lookups
+FROM d_rep r LEFT JOIN d_department d ON r.sales_rep_department = d.sales_rep_department
+UNION ALL
+SELECT 'dim_car', count(*), count_if(k.color_id IS NULL) FROM d_car c LEFT JOIN d_color k ON c.color = k.color
+UNION ALL
+SELECT 'dim_customer', count(*), count_if(g.gender_id IS NULL OR m.marital_status_id IS NULL)
+FROM d_customer c LEFT JOIN d_gender g ON c.gender = g.gender
+LEFT JOIN d_marital m ON c.marital_status = m.marital_status""")
+
+
+LOAD_SNOWFLAKED_DIMENSIONS_SQL = _snowflaked_summary_sql()

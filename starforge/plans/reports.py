@@ -296,6 +296,26 @@ def data_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile_columns(read_raw(spark, data_dir))
 
 
+# Unicode white space (the characters Java's (?U)\s matches), as an RE2 class.
+_BLANK_RE2 = r"[\t\n\x{0B}\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]*"
+
+
+def _profile_sql() -> str:
+    from starforge.schemas import RAW_FIELDS
+    from pyspark.sql import types as T
+    parts = []
+    for name, dtype in RAW_FIELDS:
+        blanks = (f"count_if(regexp_full_match({name}, '{_BLANK_RE2}'))" if isinstance(dtype, T.StringType)
+                  else "0")
+        parts.append(f"SELECT '{name}' AS column_name, CAST(count(*) - count({name}) AS BIGINT) AS nulls, "
+                     f"CAST({blanks} AS BIGINT) AS blanks, CAST(count(DISTINCT {name}) AS BIGINT) AS distinct_values "
+                     f"FROM car_sales_raw")
+    return "\nUNION ALL\n".join(parts)
+
+
+DATA_QUALITY_PROFILE_SQL = _profile_sql()
+
+
 def duplicate_order_report_of(raw: DataFrame) -> DataFrame:
     """Orders seen more than once: records, distinct records, content versions, ingest span."""
     lineage = {"car_id", "source_file", "ingested_at"}
@@ -314,6 +334,20 @@ def duplicate_order_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return duplicate_order_report_of(read_raw(spark, data_dir))
 
 
+_CONTENT_COLUMNS_SQL = ", ".join(c for c in __import__("starforge.schemas", fromlist=["RAW_COLUMNS"]).RAW_COLUMNS
+                                 if c not in ("car_id", "source_file", "ingested_at"))
+DUPLICATE_ORDER_REPORT_SQL = f"""
+WITH stats AS (
+  SELECT order_id, count(*) AS records, count(DISTINCT car_id) AS distinct_records,
+    min(ingested_at) AS first_ingested, max(ingested_at) AS last_ingested
+  FROM car_sales_raw GROUP BY order_id HAVING count(*) > 1),
+versions AS (
+  SELECT order_id, count(*) AS versions FROM (SELECT DISTINCT {_CONTENT_COLUMNS_SQL} FROM car_sales_raw)
+  GROUP BY order_id)
+SELECT s.order_id, records, distinct_records, versions, first_ingested, last_ingested
+FROM stats s LEFT JOIN versions v ON s.order_id IS NOT DISTINCT FROM v.order_id"""
+
+
 def mean_mileage_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Floor of the mean known mileage per model over price-valid sales."""
     valid, _ = validate(read_raw(spark, data_dir))
