@@ -19,13 +19,13 @@ LANDED_EXTRACT_SCHEMA = struct_of([(n, MONEY if n in MONEY_COLUMNS else t) for n
 
 
 def read_extract_csv(spark: SparkSession, paths: list[str] | str, schema: T.StructType = LANDED_EXTRACT_SCHEMA,
-                     enforce_schema: bool = True) -> DataFrame:
+                     enforce_schema: bool = True, listing: dict[str, str] | None = None) -> DataFrame:
     """Typed read of extract CSVs: fields bind by position, bad fields become NULL.
 
     Missing trailing fields are NULL and surplus fields dropped. With
     ``enforce_schema=False`` a header that does not name the schema's columns fails.
     """
-    reader = spark.read.schema(schema).options(**EXTRACT_CSV_OPTIONS)
+    reader = spark.read.schema(schema).options(**EXTRACT_CSV_OPTIONS).options(**(listing or {}))
     if not enforce_schema:
         reader = reader.option("enforceSchema", "false")
     return reader.csv(paths)

@@ -2,27 +2,29 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from starforge.operators.audit import AuditLog
 from starforge.schemas import EXTRACT_COLUMNS
 from starforge.sources.files import read_extract_csv, with_source_file
 
-# Sales extracts land as landing/sales/<day>/<name>.csv under the landing root.
-SALES_EXTRACT_GLOB = "landing/sales/*/*.csv"
+# Sales extracts are the *.csv objects at any depth under landing/sales/ of the landing root.
+SALES_EXTRACT_FOLDER = "landing/sales"
+EXTRACT_LISTING_OPTIONS = {"recursiveFileLookup": "true", "pathGlobFilter": "*.csv"}
 
 
-def extract_glob(root: str) -> str:
-    return f"{root.rstrip('/')}/{SALES_EXTRACT_GLOB}"
+def extract_folder(root: str) -> str:
+    return f"{root.rstrip('/')}/{SALES_EXTRACT_FOLDER}"
 
 
 def read_landed_extracts(spark: SparkSession, root: str) -> DataFrame:
     """Typed rows of every sales extract under ``root``, with the object path as source_file.
 
-    Temporary (``.tmp``) and marker (``_``-prefixed) objects and other folders
-    do not match the extract pattern; empty files give no rows.
+    Only ``*.csv`` objects under the sales folder are read, at any depth;
+    temporary (``.tmp``) objects, ``_``-prefixed markers and other folders are
+    not, and empty files give no rows.
     """
-    rows = read_extract_csv(spark, extract_glob(root))
+    rows = read_extract_csv(spark, extract_folder(root), listing=EXTRACT_LISTING_OPTIONS)
     return with_source_file(rows, root).select(*EXTRACT_COLUMNS, "source_file")
 
 
@@ -30,6 +32,6 @@ def ingest_landing_extracts(spark: SparkSession, root: str, audit: AuditLog | No
     """Parse the landed extracts and log the Data Reading stage with the rows read."""
     audit = audit or AuditLog(spark, f"{root.rstrip('/')}/_audit/process_log")
     rows = read_landed_extracts(spark, root)
-    with audit.stage("Data Reading", file_name=extract_glob(root)) as st:
+    with audit.stage("Data Reading", file_name=extract_folder(root)) as st:
         st.records = rows.count()
     return rows

@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from starforge.operators.merge import latest_per_key
 from starforge.schemas import EXTRACT_COLUMNS, RAW_SCHEMA
 from starforge.sources.files import LANDED_EXTRACT_SCHEMA, EXTRACT_CSV_OPTIONS, with_source_file
-from starforge.sources.landing import extract_glob
+from starforge.sources.landing import EXTRACT_LISTING_OPTIONS, extract_folder
 from starforge.sources.store import TableStore
 
 
@@ -39,10 +39,11 @@ def _start(df: DataFrame, checkpoint: str, available_now: bool = True, **write)
 
 def landing_stream(spark: SparkSession, root: str, files_per_batch: int | None = None) -> DataFrame:
     """Extract records of objects as they land; each object is read once."""
-    reader = spark.readStream.schema(LANDED_EXTRACT_SCHEMA).options(**EXTRACT_CSV_OPTIONS)
+    reader = (spark.readStream.schema(LANDED_EXTRACT_SCHEMA).options(**EXTRACT_CSV_OPTIONS)
+              .options(**EXTRACT_LISTING_OPTIONS))
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return with_source_file(reader.csv(extract_glob(root)), root).select(*EXTRACT_COLUMNS, "source_file")
+    return with_source_file(reader.csv(extract_folder(root)), root).select(*EXTRACT_COLUMNS, "source_file")
 
 
 def start_landing_ingest(spark: SparkSession, root: str, table_path: str, checkpoint: str,
