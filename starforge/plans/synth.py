@@ -110,7 +110,7 @@ def generate_sales_of(raw: DataFrame, n: int, seed: int, first_order_id: int | N
         .join(firsts.for_join(), "_f").join(lasts.for_join(), "_l"))
     discount = F.when(D.uniform(seed, "_i", F.lit("nodisc")) < 4 / 33, F.lit(0.0)).otherwise(
         F.round(F.col("price") * (1 - (5 + D.below(seed, 21, "_i", F.lit("disc"))) / 100.0), 2))
-    name = F.concat_ws(" ", "first", "last")
+    name = F.lower(F.concat_ws(" ", "first", "last"))
     order_id = F.lit(order0) + F.col("_i")
     car_id = F.lit(car0) + F.col("_i")
     out = rows.select(
