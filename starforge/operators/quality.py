@@ -29,28 +29,40 @@ def check_foreign_keys(tables: dict[str, DataFrame], relationships: list[Foreign
     keys need a second pass, run only for relationships that have orphans.
     """
     spark = next(iter(tables.values())).sparkSession
-    rows = []
     by_child: dict[str, list[ForeignKey]] = {}
     for fk in relationships:
         by_child.setdefault(fk.child_table, []).append(fk)
+    marked_tables, count_parts = {}, []
     for child_name, fks in by_child.items():
         marked = tables[child_name].select(*{fk.child_column for fk in fks})
         for i, fk in enumerate(fks):
             parent = tables[fk.parent_table].select(F.col(fk.parent_column).alias(f"_p{i}"),
                                                     F.lit(True).alias(f"_m{i}")).dropDuplicates([f"_p{i}"])
             marked = marked.join(parent, F.col(fk.child_column) == F.col(f"_p{i}"), "left")
-        orphan = [F.col(fk.child_column).isNotNull() & F.col(f"_m{i}").isNull() for i, fk in enumerate(fks)]
-        counts = marked.agg(*[F.count_if(o).alias(f"o{i}") for i, o in enumerate(orphan)]).first()
-        for i, fk in enumerate(fks):
-            n = int(counts[f"o{i}"])
-            distinct = 0
-            if n:
-                distinct = (marked.filter(orphan[i]).select(fk.child_column).distinct().count())
-            rows.append((fk.child_table, fk.child_column, fk.parent_table, n, distinct))
+        marked_tables[child_name] = marked
+        counts = marked.agg(*[F.count_if(_orphan(fk, i)).alias(f"o{i}") for i, fk in enumerate(fks)])
+        stack = ", ".join(f"'{fk.child_column}', '{fk.parent_table}', o{i}" for i, fk in enumerate(fks))
+        count_parts.append(counts.selectExpr(f"'{child_name}' AS child_table",
+                                             f"stack({len(fks)}, {stack}) AS (child_column, parent_table, orphans)"))
+    # One row per relationship: bounded by the number of relationships.
+    counted = reduce(DataFrame.unionByName, count_parts).collect()
+    rows = []
+    for r in counted:
+        fks = by_child[r["child_table"]]
+        i = next(j for j, fk in enumerate(fks) if fk.child_column == r["child_column"])
+        distinct = 0
+        if r["orphans"]:
+            distinct = (marked_tables[r["child_table"]].filter(_orphan(fks[i], i))
+                        .select(fks[i].child_column).distinct().count())
+        rows.append((r["child_table"], r["child_column"], r["parent_table"], int(r["orphans"]), distinct))
     return spark.createDataFrame(rows, "child_table string, child_column string, parent_table string, "
                                        "orphans bigint, distinct_orphan_keys bigint")
 
 
+def _orphan(fk: ForeignKey, i: int):
+    return F.col(fk.child_column).isNotNull() & F.col(f"_m{i}").isNull()
+
+
 def check_column_constraints(tables: dict[str, DataFrame], not_null: dict[str, list[str]],
                              max_length: dict[str, dict[str, int]],
                              default_length: int | None = None) -> DataFrame:

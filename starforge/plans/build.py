@@ -140,11 +140,15 @@ def integrity_report(tables: dict[str, DataFrame]) -> DataFrame:
     """Key, reference and column-constraint violations of a warehouse in one result.
 
     Rows: kind (``primary_key``, ``foreign_key`` or ``column``), table_name,
-    column_name, detail and violations; only violations appear.
+    column_name, detail and violations; only violations appear. Key violations
+    are summarised per table, so the result is bounded by the number of
+    constraints and safe to collect.
     """
-    keys = warehouse_key_report(tables).select(
-        F.lit("primary_key").alias("kind"), "table_name", F.col("key_columns").alias("column_name"),
-        F.coalesce(F.col("key_value"), F.lit("NULL")).alias("detail"), F.col("occurrences").alias("violations"))
+    keys = (warehouse_key_report(tables).groupBy("table_name", "key_columns")
+            .agg(F.count(F.lit(1)).alias("values"), F.sum("occurrences").alias("violations"))
+            .select(F.lit("primary_key").alias("kind"), "table_name", F.col("key_columns").alias("column_name"),
+                    F.format_string("%d repeated or NULL key values", "values").alias("detail"),
+                    F.col("violations").cast("bigint").alias("violations")))
     refs = foreign_key_report(tables).filter(F.col("orphans") > 0).select(
         F.lit("foreign_key").alias("kind"), F.col("child_table").alias("table_name"),
         F.col("child_column").alias("column_name"), F.col("parent_table").alias("detail"),

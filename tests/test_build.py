@@ -95,3 +95,17 @@ def test_restart_skips_completed_stages(spark, odd, scratch, monkeypatch):
     full = f"{scratch}/build-full-for-restart"
     B.run_build(spark, raw, full, f"{full}/pub")
     assert _tables(TableStore(spark, f"{root}/warehouse")) == _tables(TableStore(spark, f"{full}/warehouse"))
+
+
+def test_integrity_report_finds_planted_violations(spark, sf001):
+    from starforge.plans.sales import transformed_sales
+    tables = B.warehouse_tables(transformed_sales(spark, sf001))
+    color = tables["dim_color"]
+    tables["dim_color"] = color.unionByName(color.limit(1))
+    fact = tables["fact_orders"]
+    tables["fact_orders"] = fact.unionByName(fact.limit(2).withColumn("showroom_id", F.lit(10_000).cast("bigint")))
+    found = {(r["kind"], r["table_name"], r["column_name"]): r["violations"]
+             for r in B.integrity_report(tables).collect()}
+    assert found[("primary_key", "dim_color", "color_id")] == 2
+    assert found[("foreign_key", "fact_orders", "showroom_id")] == 2
+    assert ("column", "dim_customer", "customer_address") in found
