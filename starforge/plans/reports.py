@@ -438,3 +438,39 @@ def approx_distinct_customers_by_month_of(transformed: DataFrame, rsd: float = 0
 def approx_distinct_customers_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct buying customers per month, with exact order counts."""
     return approx_distinct_customers_by_month_of(transformed_sales(spark, data_dir))
+
+
+def commission_by_rep_month_of(transformed: DataFrame) -> DataFrame:
+    """Commission earned per rep and order month on completed orders.
+
+    The sale value is the discounted price when one was recorded, else the
+    list price; the commission is the recorded rate times that value. Each
+    (order, car) counts once, so a re-delivered record is not paid twice.
+    """
+    value = F.when(F.col("discounted_price") > 0, F.col("discounted_price")).otherwise(
+        F.col("price").cast(MONEY))
+    rows = (transformed.filter((F.col("order_status") == "Completed") & F.col("sales_rep_name").isNotNull())
+            .select(C.month_start("order_date").alias("month"), "sales_rep_name", "sales_rep_phone", "order_id",
+                    "car_id", value.alias("value"), F.col("commission_obtained").alias("rate"))
+            .dropDuplicates(["order_id", "car_id"]))
+    return (rows.groupBy("month", "sales_rep_name", "sales_rep_phone")
+            .agg(F.count_distinct("order_id").alias("orders"),
+                 F.sum("value").cast("decimal(20,2)").alias("sales_value"),
+                 F.sum(F.col("value") * F.col("rate")).cast("decimal(20,2)").alias("commission")))
+
+
+def commission_by_rep_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Commission earned per sales rep and month on completed orders."""
+    return commission_by_rep_month_of(transformed_sales(spark, data_dir))
+
+
+COMMISSION_BY_REP_MONTH_SQL = with_transformed("""
+, rows AS (
+  SELECT DISTINCT ON (order_id, car_id) CAST(date_trunc('month', order_date) AS DATE) AS month,
+    sales_rep_name, sales_rep_phone, order_id, car_id,
+    CASE WHEN discounted_price > 0 THEN discounted_price ELSE CAST(price AS DECIMAL(10,2)) END AS value,
+    commission_obtained AS rate
+  FROM transformed WHERE order_status = 'Completed' AND sales_rep_name IS NOT NULL)
+SELECT month, sales_rep_name, sales_rep_phone, count(DISTINCT order_id) AS orders,
+  CAST(sum(value) AS DECIMAL(20,2)) AS sales_value, CAST(sum(value * rate) AS DECIMAL(20,2)) AS commission
+FROM rows GROUP BY ALL""")

@@ -22,6 +22,7 @@ CASES = [
     (R.distinct_car_configurations, R.DISTINCT_CAR_CONFIGURATIONS_SQL),
     (R.align_to_schema_query, R.ALIGN_TO_SCHEMA_SQL),
     (R.preview_rows_query, R.PREVIEW_ROWS_SQL),
+    (R.commission_by_rep_month, R.COMMISSION_BY_REP_MONTH_SQL),
 ]
 
 
