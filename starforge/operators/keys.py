@@ -23,6 +23,7 @@ def natural_order(cols: list[str]) -> list[Column]:
 
 # Above this many members, numbering is spread over range partitions.
 SINGLE_TASK_MAX_ROWS = 200_000
+TARGET_PARTITION_BYTES = 128 * 1024 * 1024
 
 
 def assign_dense_keys(df: DataFrame, order_by: list[str], key: str,
@@ -46,6 +47,9 @@ def dense_keys_of_materialized(members: Sized, order_by: list[str], key: str,
         keyed = members.df.select(F.row_number().over(Window.orderBy(*natural_order(order_by)))
                                   .cast("bigint").alias(key), *members.df.columns)
         return Sized(keyed, members.rows, members.size_bytes + 8 * members.rows)
+    if partitions is None:
+        # About 128 MiB of members per range partition, never fewer than the shuffle default.
+        partitions = max(shuffle_partitions(members.df.sparkSession), -(-members.size_bytes // TARGET_PARTITION_BYTES))
     return _range_dense_keys(members.df, order_by, key, partitions)
 
 
