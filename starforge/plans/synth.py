@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from starforge.functions import draws as D
 from starforge.functions.columns import derive_email
 from starforge.operators.keys import assign_dense_keys
+from starforge.operators.sizing import Sized
 from starforge.plans.sales import read_raw
 from starforge.schemas import RAW_COLUMNS, RAW_SCHEMA
 
@@ -70,6 +71,38 @@ def _pick(values: list[str], seed: int, *parts) -> F.Column:
     return F.element_at(arr, (D.below(seed, len(values), *parts) + 1).cast("int"))
 
 
+def with_people(rows: DataFrame, id_col: str, firsts: Sized, lasts: Sized, seed: int,
+                country_code: str = "+1") -> DataFrame:
+    """Add a person to each row: unique lower-case name and phone, address, gender, status.
+
+    ``firsts`` (first, _f) and ``lasts`` (last, _l) are word lists keyed 1..n.
+    A row's id picks a (first, last) pair by position, and every pass over all
+    pairs adds a base-36 generation suffix, so names are unique; the phone
+    encodes the id. The word lists are joined by key, broadcast when their
+    measured size allows.
+    """
+    if not firsts.rows or not lasts.rows:
+        raise ValueError("word lists must not be empty")
+    pairs = firsts.rows * lasts.rows
+    i = F.col(id_col)
+    keyed = rows.withColumns({
+        "_f": F.pmod(i, F.lit(firsts.rows)) + 1,
+        "_l": F.pmod(F.floor(i / firsts.rows), F.lit(lasts.rows)) + 1,
+        "_g": F.floor(i / pairs)})
+    named = keyed.join(firsts.for_join(), "_f").join(lasts.for_join(), "_l")
+    suffix = F.when(F.col("_g") > 0, F.concat(F.lit(" "), F.lower(F.conv(F.col("_g").cast("string"), 10, 36))))
+    name = F.lower(F.concat(F.col("first"), F.lit(" "), F.col("last"), F.coalesce(suffix, F.lit(""))))
+    return named.withColumns({
+        "customer_name": name,
+        "customer_email": derive_email(name),
+        "customer_phone": F.format_string(f"{country_code}-555-%010d", i),
+        "customer_address": F.format_string("%d Synthetic Street,\nUnit %d",
+                                            D.below(seed, 999, i, F.lit("street")) + 1, i),
+        "customer_gender": _pick(GENDERS, seed, i, F.lit("gender")),
+        "customer_marital_status": _pick(MARITAL, seed, i, F.lit("marital")),
+    }).drop("_f", "_l", "_g", "first", "last")
+
+
 def generate_sales_of(raw: DataFrame, n: int, seed: int, first_order_id: int | None = None,
                       first_car_id: int | None = None) -> DataFrame:
     """``n`` synthetic raw sales from the catalogues of ``raw``.
@@ -88,7 +121,7 @@ def generate_sales_of(raw: DataFrame, n: int, seed: int, first_order_id: int | N
                 "showroom_name", "showroom_address", "showroom_pincode", "showroom_phone"]
     reps = assign_dense_keys(raw.filter(F.col("sales_rep_name").isNotNull()).select(*rep_cols).distinct(),
                              rep_cols, "_rep")
-    words = raw.select(F.split(F.trim("customer_name"), " +").alias("w")).filter(F.size("w") >= 2)
+    words = raw.select(F.split(F.lower(F.trim("customer_name")), " +").alias("w")).filter(F.size("w") >= 2)
     firsts = assign_dense_keys(words.select(F.col("w")[0].alias("first")).distinct(), ["first"], "_f")
     lasts = assign_dense_keys(words.select(F.col("w")[1].alias("last")).distinct(), ["last"], "_l")
     if min(cars.rows, reps.rows, firsts.rows, lasts.rows) == 0:
@@ -103,14 +136,11 @@ def generate_sales_of(raw: DataFrame, n: int, seed: int, first_order_id: int | N
     rows = (ids.withColumns({
         "_car": D.below(seed, cars.rows, "_i", F.lit("car")) + 1,
         "_rep": D.below(seed, reps.rows, "_i", F.lit("rep")) + 1,
-        "_f": D.below(seed, firsts.rows, "_i", F.lit("first")) + 1,
-        "_l": D.below(seed, lasts.rows, "_i", F.lit("last")) + 1,
         "_lag": lag.cast("int"), "year": year})
-        .join(cars.for_join(), "_car").join(reps.for_join(), "_rep")
-        .join(firsts.for_join(), "_f").join(lasts.for_join(), "_l"))
+        .join(cars.for_join(), "_car").join(reps.for_join(), "_rep"))
+    rows = with_people(rows, "_i", firsts, lasts, seed)
     discount = F.when(D.uniform(seed, "_i", F.lit("nodisc")) < 4 / 33, F.lit(0.0)).otherwise(
         F.round(F.col("price") * (1 - (5 + D.below(seed, 21, "_i", F.lit("disc"))) / 100.0), 2))
-    name = F.lower(F.concat_ws(" ", "first", "last"))
     order_id = F.lit(order0) + F.col("_i")
     car_id = F.lit(car0) + F.col("_i")
     out = rows.select(
@@ -125,13 +155,8 @@ def generate_sales_of(raw: DataFrame, n: int, seed: int, first_order_id: int | N
         "sales_rep_name", "sales_rep_phone", "sales_rep_email",
         ((2 + D.below(seed, 9, "_i", F.lit("comm"))) / 100.0).cast("float").alias("commission_obtained"),
         "sales_rep_department", (1 + D.below(seed, 20, "_i", F.lit("exp"))).cast("int").alias("sales_rep_experience_years"),
-        name.alias("customer_name"), (18 + D.below(seed, 63, "_i", F.lit("age"))).cast("int").alias("customer_age"),
-        derive_email(name).alias("customer_email"),
-        F.format_string("+1-555-%010d", F.col("_i")).alias("customer_phone"),
-        F.format_string("%d Synthetic Street,\nUnit %d", D.below(seed, 999, "_i", F.lit("street")) + 1,
-                        F.col("_i")).alias("customer_address"),
-        _pick(GENDERS, seed, "_i", F.lit("gender")).alias("customer_gender"),
-        _pick(MARITAL, seed, "_i", F.lit("marital")).alias("customer_marital_status"),
+        "customer_name", (18 + D.below(seed, 63, "_i", F.lit("age"))).cast("int").alias("customer_age"),
+        "customer_email", "customer_phone", "customer_address", "customer_gender", "customer_marital_status",
         F.col("price").alias("order_amount"),
         F.when(D.uniform(seed, "_i", F.lit("nostatus")) >= 1 / 3,
                _pick(STATUSES, seed, "_i", F.lit("status"))).alias("order_status"),

@@ -44,3 +44,14 @@ def test_generated_sales_are_valid_extracts(spark, sf001):
     assert gen.join(raw.select("model").distinct(), "model", "left_anti").count() == 0
     again = S.generate_sales_of(raw, 2000, seed=4)
     assert gen.exceptAll(again).count() == 0
+
+
+def test_people_have_unique_names_and_phones(spark):
+    from starforge.operators.keys import assign_dense_keys
+    firsts = assign_dense_keys(spark.createDataFrame([("Ana",), ("bo",), ("Cy",)], "first string"), ["first"], "_f")
+    lasts = assign_dense_keys(spark.createDataFrame([("lee",), ("Moss",)], "last string"), ["last"], "_l")
+    people = S.with_people(spark.range(50).withColumnRenamed("id", "i"), "i", firsts, lasts, seed=1)
+    rows = people.collect()
+    assert len({r["customer_name"] for r in rows}) == 50 and len({r["customer_phone"] for r in rows}) == 50
+    assert all(r["customer_name"] == r["customer_name"].lower() for r in rows)
+    assert all(r["customer_email"].endswith("@example.com") for r in rows)
