@@ -26,10 +26,18 @@ def read_raw_stream(spark: SparkSession, folder: str, files_per_batch: int | Non
     return reader.parquet(folder)
 
 
-def _start(df: DataFrame, checkpoint: str, available_now: bool = True, **write) -> StreamingQuery:
-    writer = df.writeStream.option("checkpointLocation", checkpoint)
-    for k, v in write.items():
-        writer = getattr(writer, k)(*v) if isinstance(v, tuple) else getattr(writer, k)(v)
+def _start(df: DataFrame, checkpoint: str, available_now: bool = True, path: str | None = None,
+           output_mode: str = "append", foreach_batch=None) -> StreamingQuery:
+    """Start ``df`` into a Parquet folder (``path``) or a ``foreach_batch`` sink.
+
+    ``available_now`` processes what has arrived, in batches, then stops;
+    otherwise the query keeps running until stopped.
+    """
+    writer = df.writeStream.option("checkpointLocation", checkpoint).outputMode(output_mode)
+    if foreach_batch is not None:
+        writer = writer.foreachBatch(foreach_batch)
+    else:
+        writer = writer.format("parquet").option("path", path)
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
@@ -49,8 +57,7 @@ def landing_stream(spark: SparkSession, root: str, files_per_batch: int | None =
 def start_landing_ingest(spark: SparkSession, root: str, table_path: str, checkpoint: str,
                          files_per_batch: int | None = None, available_now: bool = True) -> StreamingQuery:
     """Append parsed extract rows to the raw sales table (exactly once per object)."""
-    return _start(landing_stream(spark, root, files_per_batch), checkpoint, available_now,
-                  format="parquet", outputMode="append", option=("path", table_path))
+    return _start(landing_stream(spark, root, files_per_batch), checkpoint, available_now, path=table_path)
 
 
 # ---- re-delivered records ------------------------------------------------------------------
@@ -68,8 +75,7 @@ def dedupe_records(stream: DataFrame, key: str = "car_id", event_time: str = "in
 
 
 def start_dedupe(stream: DataFrame, table_path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    return _start(dedupe_records(stream), checkpoint, available_now,
-                  format="parquet", outputMode="append", option=("path", table_path))
+    return _start(dedupe_records(stream), checkpoint, available_now, path=table_path)
 
 
 # ---- merged tables ---------------------------------------------------------------------------
@@ -103,7 +109,7 @@ def start_latest_orders(stream: DataFrame, store: TableStore, checkpoint: str,
                         available_now: bool = True) -> StreamingQuery:
     """Keep the current version of every order: later landing, then greater car_id, wins."""
     return _start(stream, checkpoint, available_now,
-                  foreachBatch=MergeIntoTable(store, "orders", latest_orders_combine))
+                  foreach_batch=MergeIntoTable(store, "orders", latest_orders_combine))
 
 
 def daily_distinct_orders(stream: DataFrame, delay: str = "401 days") -> DataFrame:
@@ -132,8 +138,8 @@ def daily_counts_combine(current: DataFrame | None, batch: DataFrame) -> DataFra
 def start_daily_orders(stream: DataFrame, store: TableStore, checkpoint: str,
                        available_now: bool = True) -> StreamingQuery:
     """Maintain daily order counts per showroom; each batch replaces the counts it changed."""
-    return _start(daily_distinct_orders(stream), checkpoint, available_now, outputMode="update",
-                  foreachBatch=MergeIntoTable(store, "daily_orders", daily_counts_combine))
+    return _start(daily_distinct_orders(stream), checkpoint, available_now, output_mode="update",
+                  foreach_batch=MergeIntoTable(store, "daily_orders", daily_counts_combine))
 
 
 # ---- stage failure alerts -----------------------------------------------------------------
@@ -175,4 +181,4 @@ def start_stage_alerts(stream: DataFrame, store: TableStore, checkpoint: str,
                        available_now: bool = True) -> StreamingQuery:
     """Raise one alert per failed stage of a run as audit rows arrive."""
     return _start(stream, checkpoint, available_now,
-                  foreachBatch=MergeIntoTable(store, "stage_alerts", alerts_combine))
+                  foreach_batch=MergeIntoTable(store, "stage_alerts", alerts_combine))
