@@ -495,3 +495,40 @@ LEFT JOIN d_marital m ON c.marital_status = m.marital_status""")
 
 
 LOAD_SNOWFLAKED_DIMENSIONS_SQL = _snowflaked_summary_sql()
+
+
+def _column_constraints_sql() -> str:
+    """Violated NOT NULL and length constraints of the SQL-built warehouse."""
+    from starforge.plans.sales import with_transformed
+    fact = _fact_sql()
+    fact_body = fact[fact.index(_dims_ctes()) + len(_dims_ctes()):]
+    stored = {
+        "dim_color": ("d_color", {"color": "color"}),
+        "dim_gender": ("d_gender", {"gender": "gender"}),
+        "dim_marital_status": ("d_marital", {"marital_status": "marital_status"}),
+        "dim_order_status": ("d_status", {"order_status": "order_status"}),
+        "dim_payment_method": ("d_payment", {"payment_method": "payment_method"}),
+        "dim_department": ("d_department", {"department_name": "sales_rep_department"}),
+        "dim_showroom": ("d_showroom", {c: c for c in ["showroom_name", "showroom_address", "showroom_phone"]}),
+        "dim_sales_rep": ("d_rep", {c: c for c in ["sales_rep_name", "sales_rep_phone", "sales_rep_email"]}),
+        "dim_car": ("d_car", {c: c for c in ["make", "model", "engine_type", "fuel_type"]}),
+        "dim_customer": ("d_customer", {c: c for c in ["customer_name", "customer_email", "customer_phone",
+                                                        "customer_address"]}),
+        "fact_orders": ("fact", {"warranty_period": "warranty_period", "vin": "vin"}),
+    }
+    extra_not_null = {"dim_showroom": {"showroom_pincode": "showroom_pincode"}}
+    checks = []
+    for table, (cte, cols) in stored.items():
+        for col in W.NOT_NULL.get(table, []):
+            src = {**cols, **extra_not_null.get(table, {})}[col]
+            checks.append(f"SELECT '{table}' AS table_name, '{col}' AS column_name, 'not_null' AS rule, "
+                          f"count_if({src} IS NULL) AS violations FROM {cte}")
+        for col, src in cols.items():
+            limit = W.MAX_LENGTH.get(table, {}).get(col, W.DEFAULT_MAX_LENGTH)
+            checks.append(f"SELECT '{table}', '{col}', 'max_length', count_if(length({src}) > {limit}) FROM {cte}")
+    union = "\nUNION ALL\n".join(checks)
+    return with_transformed(_dims_ctes() + f", fact AS ({fact_body})\n"
+                            f"SELECT * FROM ({union}) WHERE violations > 0")
+
+
+CHECK_COLUMN_CONSTRAINTS_SQL = _column_constraints_sql()

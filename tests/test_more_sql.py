@@ -10,6 +10,7 @@ CASES = [
     (B.load_fact_orders, B.LOAD_FACT_ORDERS_SQL),
     (B.load_simple_dimensions, B.LOAD_SIMPLE_DIMENSIONS_SQL),
     (B.load_snowflaked_dimensions, B.LOAD_SNOWFLAKED_DIMENSIONS_SQL),
+    (B.check_column_constraints_query, B.CHECK_COLUMN_CONSTRAINTS_SQL),
 ]
 
 
