@@ -532,3 +532,33 @@ def _column_constraints_sql() -> str:
 
 
 CHECK_COLUMN_CONSTRAINTS_SQL = _column_constraints_sql()
+
+
+def _foreign_keys_sql() -> str:
+    """Orphaned references of the SQL-built warehouse, one row per relationship."""
+    from starforge.plans.sales import with_transformed
+    fact = _fact_sql()
+    fact_body = fact[fact.index(_dims_ctes()) + len(_dims_ctes()):]
+    stored = """, fact AS ({fact})
+, s_car AS (SELECT c.car_id, k.color_id FROM d_car c LEFT JOIN d_color k ON c.color = k.color)
+, s_customer AS (SELECT c.customer_id, g.gender_id, m.marital_status_id FROM d_customer c
+    LEFT JOIN d_gender g ON c.gender = g.gender LEFT JOIN d_marital m ON c.marital_status = m.marital_status)
+, s_rep AS (SELECT r.sales_rep_id, d.department_id FROM d_rep r
+    LEFT JOIN d_department d ON r.sales_rep_department = d.sales_rep_department)
+""".format(fact=fact_body)
+    ctes = {"fact_orders": "fact", "dim_car": "s_car", "dim_customer": "s_customer", "dim_sales_rep": "s_rep",
+            "dim_order_status": "d_status", "dim_payment_method": "d_payment", "dim_showroom": "d_showroom",
+            "dim_color": "d_color", "dim_gender": "d_gender", "dim_marital_status": "d_marital",
+            "dim_department": "d_department"}
+    parts = []
+    for fk in W.RELATIONSHIPS:
+        child, parent = ctes[fk.child_table], ctes[fk.parent_table]
+        parts.append(
+            f"SELECT '{fk.child_table}' AS child_table, '{fk.child_column}' AS child_column, "
+            f"'{fk.parent_table}' AS parent_table, count(*) AS orphans, count(DISTINCT k) AS distinct_orphan_keys "
+            f"FROM (SELECT {fk.child_column} AS k FROM {child} WHERE {fk.child_column} IS NOT NULL "
+            f"AND {fk.child_column} NOT IN (SELECT {fk.parent_column} FROM {parent}))")
+    return with_transformed(_dims_ctes() + stored + "\nUNION ALL\n".join(parts))
+
+
+CHECK_FOREIGN_KEYS_SQL = _foreign_keys_sql()

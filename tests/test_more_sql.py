@@ -11,6 +11,7 @@ CASES = [
     (B.load_simple_dimensions, B.LOAD_SIMPLE_DIMENSIONS_SQL),
     (B.load_snowflaked_dimensions, B.LOAD_SNOWFLAKED_DIMENSIONS_SQL),
     (B.check_column_constraints_query, B.CHECK_COLUMN_CONSTRAINTS_SQL),
+    (B.check_foreign_keys_query, B.CHECK_FOREIGN_KEYS_SQL),
 ]
 
 
