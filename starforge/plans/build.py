@@ -562,3 +562,40 @@ def _foreign_keys_sql() -> str:
 
 
 CHECK_FOREIGN_KEYS_SQL = _foreign_keys_sql()
+
+
+_TABLE_CTES = {"dim_car": "d_car", "dim_customer": "d_customer", "dim_order_status": "d_status",
+               "dim_payment_method": "d_payment", "dim_sales_rep": "d_rep", "dim_showroom": "d_showroom",
+               "dim_color": "d_color", "dim_gender": "d_gender", "dim_marital_status": "d_marital",
+               "dim_department": "d_department", "fact_orders": "transformed"}
+
+
+def _registry_sql() -> str:
+    """Distinct registry names with their smallest id and the row count of the SQL-built table."""
+    from starforge.plans.sales import with_transformed
+    counts = "\nUNION ALL\n".join(f"SELECT '{t}' AS name, count(*) AS row_count FROM {c}"
+                                   for t, c in _TABLE_CTES.items())
+    return with_transformed(_dims_ctes() + f""", counts AS ({counts})
+SELECT r.table_name, r.first_id, c.row_count
+FROM (SELECT table_name, min(id) AS first_id FROM dim_details GROUP BY table_name) r
+JOIN counts c ON r.table_name = c.name""")
+
+
+REGISTRY_TABLE_SCAN_SQL = _registry_sql()
+
+
+def _build_outcomes_sql() -> str:
+    """The audit rows a successful build writes, from the SQL-built tables."""
+    from starforge.plans.sales import with_transformed
+    simple = " + ".join(f"(SELECT count(*) FROM {_TABLE_CTES[s.name]})" for s in W.SIMPLE_DIMENSIONS)
+    snow = " + ".join(f"(SELECT count(*) FROM {_TABLE_CTES[s.name]})" for s in W.SNOWFLAKED_DIMENSIONS)
+    kept = "(SELECT count(*) FROM transformed)"
+    rows = [("Data Reading", "(SELECT count(*) FROM car_sales_raw)"), ("Price Validation", kept),
+            ("Data Cleaning", kept), ("Data Transformation", kept), ("Dimension Creation", simple),
+            ("Custom Dimension Creation", snow), ("Fact Creation", kept), ("S3 Upload", kept)]
+    body = "\nUNION ALL\n".join(f"SELECT '{n}' AS process_name, 'Success' AS status, "
+                                 f"CAST({v} AS BIGINT) AS records_processed" for n, v in rows)
+    return with_transformed(_dims_ctes() + body)
+
+
+BUILD_WAREHOUSE_SQL = _build_outcomes_sql()

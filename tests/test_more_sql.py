@@ -12,6 +12,8 @@ CASES = [
     (B.load_snowflaked_dimensions, B.LOAD_SNOWFLAKED_DIMENSIONS_SQL),
     (B.check_column_constraints_query, B.CHECK_COLUMN_CONSTRAINTS_SQL),
     (B.check_foreign_keys_query, B.CHECK_FOREIGN_KEYS_SQL),
+    (B.registry_table_scan, B.REGISTRY_TABLE_SCAN_SQL),
+    (B.build_warehouse, B.BUILD_WAREHOUSE_SQL),
 ]
 
 
