@@ -474,3 +474,16 @@ COMMISSION_BY_REP_MONTH_SQL = with_transformed("""
 SELECT month, sales_rep_name, sales_rep_phone, count(DISTINCT order_id) AS orders,
   CAST(sum(value) AS DECIMAL(20,2)) AS sales_value, CAST(sum(value * rate) AS DECIMAL(20,2)) AS commission
 FROM rows GROUP BY ALL""")
+
+
+# One Unicode white-space character, as an RE2 class (the characters Java's (?U)\s matches).
+_WS_CLASS_RE2 = _BLANK_RE2[:-1]
+DERIVE_EMAIL_SQL = f"""
+WITH names AS (SELECT DISTINCT customer_name FROM car_sales_raw WHERE customer_name IS NOT NULL),
+parts AS (SELECT customer_name,
+  regexp_replace(customer_name, '^{_WS_CLASS_RE2}+|{_WS_CLASS_RE2}+$', '', 'g') AS trimmed FROM names)
+SELECT customer_name, CASE WHEN length(trimmed) > 0
+    AND len(regexp_split_to_array(trimmed, '{_WS_CLASS_RE2}+')) >= 2
+  THEN lower(regexp_split_to_array(trimmed, '{_WS_CLASS_RE2}+')[1] || '.'
+    || regexp_split_to_array(trimmed, '{_WS_CLASS_RE2}+')[2] || '@example.com') END AS derived_email
+FROM parts"""

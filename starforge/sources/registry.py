@@ -72,3 +72,16 @@ def dimension_load_order(spark, data_dir: str) -> DataFrame:
     """Load level of every warehouse table from the dependency and fact registries."""
     return dimension_load_order_of(spark.read.parquet(f"{data_dir}/dimension_dependencies.parquet"),
                                    spark.read.parquet(f"{data_dir}/dim_details.parquet"))
+
+
+# Load level of every table as the longest chain of needs below it (DuckDB SQL).
+DIMENSION_LOAD_ORDER_SQL = """
+WITH RECURSIVE edges AS (
+  SELECT DISTINCT dimension_name AS t, dependent_table AS n FROM dimension_dependencies
+  UNION SELECT DISTINCT 'fact_orders', table_name FROM dim_details),
+nodes AS (SELECT t AS name FROM edges UNION SELECT n FROM edges),
+paths(name, depth) AS (
+  SELECT name, 0 FROM nodes
+  UNION ALL
+  SELECT e.t, p.depth + 1 FROM paths p JOIN edges e ON e.n = p.name WHERE p.depth < 1000)
+SELECT name AS table_name, CAST(max(depth) AS INTEGER) AS level FROM paths GROUP BY name"""

@@ -2,6 +2,7 @@ import pytest
 
 from starforge.plans import build as B
 from starforge.plans import reports as R
+from starforge.sources import registry as REG
 from tests.oracle import assert_matches
 
 CASES = [
@@ -14,6 +15,8 @@ CASES = [
     (B.check_foreign_keys_query, B.CHECK_FOREIGN_KEYS_SQL),
     (B.registry_table_scan, B.REGISTRY_TABLE_SCAN_SQL),
     (B.build_warehouse, B.BUILD_WAREHOUSE_SQL),
+    (R.derive_email_query, R.DERIVE_EMAIL_SQL),
+    (REG.dimension_load_order, REG.DIMENSION_LOAD_ORDER_SQL),
 ]
 
 
