@@ -75,3 +75,23 @@ def customer_entity_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customer phones grouped into entities across sales and the loaded dimension."""
     return customer_entities_of(read_raw(spark, data_dir),
                                 spark.read.parquet(f"{data_dir}/loaded_customers.parquet"))
+
+
+def _normalized_sql(col: str) -> str:
+    from starforge.plans.reports import _WS_CLASS_RE2
+    return f"lower(trim(regexp_replace({col}, '{_WS_CLASS_RE2}+', ' ', 'g')))"
+
+
+# Entities by brute-force transitive closure over linked phone pairs (DuckDB SQL, for tests).
+CUSTOMER_ENTITY_RESOLUTION_SQL = f"""
+WITH RECURSIVE recs AS (
+  SELECT customer_phone AS p, {_normalized_sql("customer_name")} AS n, {_normalized_sql("customer_address")} AS a
+  FROM car_sales_raw
+  UNION ALL
+  SELECT customer_phone, {_normalized_sql("customer_name")}, {_normalized_sql("customer_address")}
+  FROM loaded_customers),
+nodes AS (SELECT DISTINCT p FROM recs WHERE p IS NOT NULL),
+memb AS (SELECT DISTINCT p, n, a FROM recs WHERE p IS NOT NULL AND n IS NOT NULL AND a IS NOT NULL),
+links AS (SELECT DISTINCT m1.p AS x, m2.p AS y FROM memb m1 JOIN memb m2 ON m1.n = m2.n AND m1.a = m2.a),
+reach(x, y) AS (SELECT p, p FROM nodes UNION SELECT r.x, l.y FROM reach r JOIN links l ON r.y = l.x)
+SELECT x AS customer_phone, min(y) AS entity, count(DISTINCT y) AS entity_size FROM reach GROUP BY x"""
