@@ -46,3 +46,15 @@ def test_extract_parsing(spark, tmp_path):
     assert rows[3]["make"] == "Make" and rows[3]["model"] == "Model" and rows[3]["warranty_period"] is None
     assert rows[4]["make"] == "M" and rows[4]["warranty_period"] is None
     assert rows[5]["source_file"] == "landing/sales/2024-01-02/deeper/c.csv"
+
+
+def test_object_listing_skips_empty_and_marker_objects(spark, tmp_path):
+    from starforge.sources.files import list_objects
+    root = str(tmp_path / "objects")
+    _write(root, "landing/sales/d/a.csv", "x,y\n1,2\n")
+    _write(root, "landing/sales/d/deep/b.csv", "x\n")
+    _write(root, "landing/sales/d/empty.csv", "")
+    _write(root, "landing/sales/d/_SUCCESS", "")
+    _write(root, "landing/misc/c.txt", "hello")
+    got = sorted((r["path"].rsplit("/objects/", 1)[1], r["size_bytes"]) for r in list_objects(spark, root).collect())
+    assert got == [("landing/misc/c.txt", 5), ("landing/sales/d/a.csv", 8), ("landing/sales/d/deep/b.csv", 2)]
