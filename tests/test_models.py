@@ -46,3 +46,16 @@ def test_forecast_shapes(spark, sf001):
     rooms = transformed_sales(spark, sf001).filter(F.col("order_date").isNotNull()).select("showroom_name").distinct()
     assert out.count() == 2 * rooms.filter(F.col("showroom_name").isNotNull()).count()
     assert out.filter(F.col("forecast_orders") < 0).count() == 0
+
+
+def test_forecast_extrapolates_a_linear_series(spark):
+    import datetime as dt
+    rows, oid = [], 0
+    for month, n in [(1, 1), (2, 2), (3, 3)]:
+        for _ in range(n):
+            oid += 1
+            rows.append((dt.date(2024, month, 5), "North", oid))
+    df = spark.createDataFrame(rows, "order_date date, showroom_name string, order_id long")
+    out = sorted((r["month"], round(r["forecast_orders"], 6), r["history_months"])
+                 for r in M.forecast_monthly_orders_of(df, horizon=2).collect())
+    assert out == [(dt.date(2024, 4, 1), 4.0, 3), (dt.date(2024, 5, 1), 5.0, 3)]
