@@ -100,9 +100,12 @@ def resume_failed_run_of(log: DataFrame) -> DataFrame:
     stages = F.array(*[F.lit(s) for s in STAGES])
     final = len(STAGES) - 1
     resume = F.when(F.col("last_done").isNull(), F.col("first_logged")).otherwise(F.col("last_done") + 1)
+    # Guard the lookups: a NULL position must give NULL, never an element of the array.
+    def stage_at(position: F.Column) -> F.Column:
+        return F.when(position.isNotNull(), F.element_at(stages, position + 1))
     return (per_run.filter(F.col("last_done").isNull() | (F.col("last_done") < final))
-            .select("run_id", F.element_at(stages, resume + 1).alias("resume_stage"),
-                    F.element_at(stages, F.col("last_failed") + 1).alias("failed_stage"), "last_start"))
+            .select("run_id", stage_at(resume).alias("resume_stage"),
+                    stage_at(F.col("last_failed")).alias("failed_stage"), "last_start"))
 
 
 def resume_failed_run(spark: SparkSession, data_dir: str) -> DataFrame:
