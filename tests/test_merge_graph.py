@@ -4,7 +4,7 @@ import datetime as dt
 import itertools
 import random
 
-from starforge.operators.graph import connected_components
+from starforge.operators.graph import connected_components, link_components
 from starforge.operators.merge import latest_per_key, merge_latest, upsert_members
 
 
@@ -72,3 +72,12 @@ def test_components_match_union_find(spark):
     mdf = spark.createDataFrame(memberships, "phone string, grp string")
     got = {r["phone"]: r["component"] for r in connected_components(ndf, mdf, "phone", ["grp"]).collect()}
     assert got == _brute(nodes, memberships)
+
+
+def test_long_chain_is_one_component(spark):
+    order = list(range(300))
+    random.Random(3).shuffle(order)
+    links = spark.createDataFrame([*zip(order, order[1:]), (900, 901), (902, 902), (None, 5)], "a long, b long")
+    got = {r["node"]: r["root"] for r in link_components(links, "a", "b").collect()}
+    assert got == {**{n: 0 for n in range(1, 300)}, 901: 900}
+    assert link_components(links.filter("a = b"), "a", "b").count() == 0
