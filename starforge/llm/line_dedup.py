@@ -11,6 +11,8 @@ import pandas as pd
 import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
+from starforge.operators.sizing import materialize
+
 MIN_WORDS = 50
 LINES = "array<struct<line:int,start:bigint,end:bigint,n_words:int,digest:binary>>"
 
@@ -43,10 +45,10 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     empty texts have no lines. Rows repeated under one doc_id count as one
     document; rows without a doc_id are left alone, as are other columns.
     """
-    lines = docs.filter("doc_id is not null").select("doc_id", F.inline(F.pandas_udf(_lines, LINES)("text")))
+    lines = materialize(docs.filter("doc_id is not null").select("doc_id", F.inline(F.pandas_udf(_lines, LINES)("text"))))
     place = F.struct("doc_id", "start")
-    firsts = lines.groupBy("digest").agg(F.min(place).alias("kept"), F.max(place).alias("last")) \
-        .filter("kept <> last").select("digest", "kept")
+    firsts = materialize(lines.groupBy("digest").agg(F.min(place).alias("kept"), F.max(place).alias("last"))
+                         .filter("kept <> last").select("digest", "kept"))
     later = lines.join(firsts, "digest").filter(place != F.col("kept")).repartition("doc_id") \
         .dropDuplicates(["doc_id", "line"])
     in_doc = Window.partitionBy("doc_id")

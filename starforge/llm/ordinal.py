@@ -13,6 +13,8 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, functions as F
 
+from starforge.llm.sampling import hashed_sample
+
 Features = Callable[[str], tuple[np.ndarray, np.ndarray]]
 SAMPLE_ROWS = 12_000
 STEPS = 200
@@ -101,8 +103,8 @@ def fit_on_labels(docs: DataFrame, labels: DataFrame, features: Features, size:
     def extract(texts: pd.Series) -> pd.DataFrame:
         return pd.DataFrame([features(t or "") for t in texts], columns=["index", "value"])
 
-    drawn = labels.filter("doc_id is not null and grade is not null").groupBy("doc_id") \
-        .agg(F.min("grade").alias("grade")).orderBy(F.xxhash64("doc_id", F.lit(seed)), "doc_id").limit(sample_rows)
+    graded = labels.filter("doc_id is not null and grade is not null").groupBy("doc_id").agg(F.min("grade").alias("grade"))
+    drawn = hashed_sample(graded, "doc_id", sample_rows, graded.count(), seed)
     rows = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id") \
         .select("doc_id", "grade", extract("text").alias("f")).select("doc_id", "grade", "f.*").toPandas() \
         .sort_values("doc_id", kind="stable")

@@ -13,7 +13,8 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from starforge.operators.sizing import materialize
+from starforge.llm.sampling import hashed_sample
+from starforge.operators.sizing import materialize, materialize_table
 
 WHITE = " \t\n\v\f\r"
 SYMBOLS = "#*$%&|<>"
@@ -159,17 +160,17 @@ def judge(docs: DataFrame, labels: DataFrame, trees: int = TREES, tree_rows: int
           min_precision: float = MIN_PRECISION, seed: int = SEED) -> DataFrame:
     """(doc_id, the statistics, base_failed, anomaly, kept) for every row of ``docs``.
 
-    The forest learns from ``trees * tree_rows`` documents drawn by a hash of their
-    id from those that pass the fixed rules; every document is scored. A document
+    The forest learns from those of ``trees * tree_rows`` documents, drawn by a hash
+    of their id, that pass the fixed rules; every document is scored. A document
     is kept when it passes the fixed rules and its anomaly lies below the threshold
     that ``labels`` (doc_id, quality with 0 for bad) set. Without labels, or with
     fewer than two documents to learn from, the fixed rules decide alone. NULL and
     empty texts fail the fixed rules; repeated rows and rows without an id are
     judged like others.
     """
-    stats = materialize(rule_statistics(docs))
-    sample = stats.filter("not base_failed").orderBy(F.xxhash64("doc_id", F.lit(seed)), "doc_id") \
-        .limit(trees * tree_rows).drop("doc_id", "base_failed").toPandas()
+    stats, count, _ = materialize_table(rule_statistics(docs), "rule-statistics")
+    sample = hashed_sample(stats, "doc_id", trees * tree_rows, count, seed).filter("not base_failed") \
+        .drop("doc_id", "base_failed").toPandas()
     if len(sample) < 2:
         return stats.select("*", F.lit(0.0).alias("anomaly"), (~F.col("base_failed")).alias("kept"))
     forest = IsolationForest.fit(_features(sample), trees, tree_rows, seed)

@@ -3,11 +3,10 @@
 from __future__ import annotations
 
 import os
+from array import array
 from functools import lru_cache
 
-import numpy as np
-
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 1_500_000
 
 
 def tokenizer_definition(name: str, folder: str | None = None) -> str:
@@ -40,16 +39,17 @@ class WordEncoder:
         self.known: dict[bytes, bytes] = {}
 
     def encode(self, text: str) -> bytes:
-        """The text's ids as little-endian unsigned 32-bit numbers."""
+        """The text's ids as unsigned 32-bit numbers in the machine's order (little-endian on x86 and ARM)."""
         words = text.encode("utf-8").split()
-        new = [w for w in set(words) if w not in self.known]
-        if new:
+        coded = list(map(self.known.get, words))
+        if None in coded:
+            new = {word for word, ids in zip(words, coded) if ids is None}
             if len(self.known) + len(new) > CACHED_WORDS:
-                self.known = {}
-                new = list(set(words))
-            coded = self.tokenizer.encode_batch_fast([w.decode("utf-8") for w in new], add_special_tokens=False)
-            self.known.update((w, np.array(c.ids, "<u4").tobytes()) for w, c in zip(new, coded))
-        return b"".join(map(self.known.__getitem__, words))
+                self.known, new = {}, set(words)
+            found = self.tokenizer.encode_batch_fast([w.decode("utf-8") for w in new], add_special_tokens=False)
+            self.known.update(zip(new, (array("I", ids.ids).tobytes() for ids in found)))
+            coded = map(self.known.__getitem__, words)
+        return b"".join(coded)
 
 
 @lru_cache(maxsize=4)
