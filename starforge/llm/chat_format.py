@@ -24,17 +24,23 @@ TRAINED_ROLE = "assistant"
 _CONTROL = re.compile("|".join(rf"({re.escape(c[0])})(\\*)({re.escape(c[1:])})" for c in CONTROLS))
 
 
+def _may_hold_control(text: str) -> bool:
+    return "<" in text or "[" in text
+
+
 def escape(text: str) -> str:
     """The text with a backslash after the first sign of every control string.
 
     Control strings that hold backslashes there already get one more, so
     ``unescape`` restores every text exactly.
     """
-    return _CONTROL.sub(lambda m: m[0][0] + "\\" + m[0][1:], text)
+    return _CONTROL.sub(lambda m: m[0][0] + "\\" + m[0][1:], text) if _may_hold_control(text) else text
 
 
 def unescape(text: str) -> str:
     """What ``escape`` was given."""
+    if not _may_hold_control(text):
+        return text
     return _CONTROL.sub(lambda m: m[0][0] + m[0][1:].removeprefix("\\"), text)
 
 
@@ -73,12 +79,11 @@ def format_conversations(turns: DataFrame, definition: str, trained_role: str =
     @F.pandas_udf("ids array<int>, loss_mask array<boolean>")
     def encode(roles: pd.Series, texts: pd.Series) -> pd.DataFrame:
         tokenizer, first_mark = _tokenizer(shared.value)
-        said = [escape(s) for row in zip(roles, texts) for part in row for s in part]
-        coded = iter(tokenizer.encode_batch_fast(said, add_special_tokens=False))
         rows = []
         for names, own in zip(roles, texts):
-            name_ids, text_ids = ([np.array(next(coded).ids, np.int32) for _ in part] for part in (names, own))
-            rows.append(assemble(list(name_ids), list(text_ids), [n == trained_role for n in names], first_mark))
+            said = tokenizer.encode_batch_fast([escape(s) for s in (*names, *own)], add_special_tokens=False)
+            ids = [np.array(s.ids, np.int32) for s in said]
+            rows.append(assemble(ids[:len(names)], ids[len(names):], [n == trained_role for n in names], first_mark))
         return pd.DataFrame(rows, columns=["ids", "loss_mask"])
 
     told = F.struct(F.col("turn").isNull().alias("unnumbered"), "turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
