@@ -20,6 +20,7 @@ SAMPLE_ROWS = 12_000
 STEPS = 200
 RATE = 0.1
 PENALTY = 1e-4
+BLOCK_ROWS = 1_000
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -49,9 +50,9 @@ class OrdinalModel:
         if len(levels) < 2:
             return cls(np.zeros(size, np.float32), np.zeros(0), [int(g) for g in levels] or [0])
         rank = np.searchsorted(levels, grades)
-        lengths = np.array([len(i) for i, _ in rows])
-        starts = np.cumsum(lengths) - lengths
-        index, value = (np.concatenate([r[k] for r in rows]) for k in (0, 1))
+        each = np.arange(len(rank))
+        blocks = [cls._block(rows[i:i + BLOCK_ROWS]) for i in range(0, len(rows), BLOCK_ROWS)]
+        del rows, used
         over = np.array([(rank > k).mean() for k in range(len(levels) - 1)])
         start = np.log((1 - over) / over)
         # The first threshold is free and the gaps between them are exponentials, so they stay in order.
@@ -61,18 +62,21 @@ class OrdinalModel:
         for step in range(1, steps + 1):
             gaps = np.exp(free[size + 1:])
             thresholds = free[size] + np.concatenate([[0.0], np.cumsum(gaps)])
-            score = np.add.reduceat(free[index] * value, starts)
+            score = np.concatenate([np.add.reduceat(free[i] * v, starts) for i, v, starts, _ in blocks])
             tail = _sigmoid(score[:, None] - thresholds)
-            edge = np.column_stack([np.ones(len(rows)), tail, np.zeros(len(rows))])
-            own = np.maximum(edge[np.arange(len(rows)), rank] - edge[np.arange(len(rows)), rank + 1], 1e-12)
+            edge = np.column_stack([np.ones(len(rank)), tail, np.zeros(len(rank))])
+            own = np.maximum(edge[each, rank] - edge[each, rank + 1], 1e-12)
             slope = tail * (1 - tail)
             # Derivative of -log P(own grade) by each tail's argument: the tail above the grade lowers it, the one below raises it.
             by_tail = slope * (at.astype(float) - (rank[:, None] - 1 == np.arange(len(levels) - 1))) / own[:, None]
             by_score = by_tail.sum(axis=1)
             by_threshold = -by_tail.sum(axis=0)
             later = np.cumsum(by_threshold[::-1])[::-1]
-            gradient = np.concatenate([np.bincount(index, np.repeat(by_score, lengths) * value, size), later[:1], later[1:] * gaps])
-            gradient /= len(rows)
+            by_weight = np.zeros(size)
+            for first, (i, v, _, lengths) in zip(range(0, len(rank), BLOCK_ROWS), blocks):
+                by_weight += np.bincount(i, np.repeat(by_score[first:first + BLOCK_ROWS], lengths) * v, size)
+            gradient = np.concatenate([by_weight, later[:1], later[1:] * gaps])
+            gradient /= len(rank)
             gradient[:size] += penalty * free[:size]
             mean = 0.9 * mean + 0.1 * gradient
             square = 0.99 * square + 0.01 * gradient ** 2
@@ -80,6 +84,13 @@ class OrdinalModel:
         thresholds = free[size] + np.concatenate([[0.0], np.cumsum(np.exp(free[size + 1:]))])
         return cls(free[:size].astype(np.float32), thresholds, [int(g) for g in levels])
 
+    @staticmethod
+    def _block(rows: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, ...]:
+        """Feature numbers and values of some rows end to end, with where each row starts and its length."""
+        lengths = np.array([len(i) for i, _ in rows])
+        index, value = (np.concatenate([row[k] for row in rows]) for k in (0, 1))
+        return index.astype(np.int32), value.astype(np.float32), np.cumsum(lengths) - lengths, lengths
+
     def tails(self, index: np.ndarray, value: np.ndarray) -> np.ndarray:
         """P(grade above the k-th lowest) for each threshold."""
         return _sigmoid(float(np.dot(self.weights[index], value)) - self.thresholds)

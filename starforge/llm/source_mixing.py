@@ -68,7 +68,7 @@ def mix_sources(docs: DataFrame, weights: DataFrame | None = None, flattening: f
     Repeated rows draw the same count. An empty table stays empty.
     """
     rates = source_rates(docs, weights, flattening, volume).filter("rate > 0") \
-        .withColumn("parts", F.ceil(F.col("rate") / PART_MEAN).cast("int"))
+        .withColumn("parts", F.greatest(F.ceil(F.col("rate") / PART_MEAN), F.lit(1)).cast("int"))
     rates = rates.select(F.col("source").alias("name"), "parts", _distribution(F.col("rate") / F.col("parts")).alias("below"))
     rows = docs.select(F.struct("*").alias("row"))
     drawn = F.aggregate(
