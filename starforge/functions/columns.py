@@ -63,8 +63,12 @@ def profit_margin(price: str = "price", discounted: str = "discounted_price") ->
 
 
 def add_years(date: str | Column, years: str | Column) -> Column:
-    """Date plus whole years; 29 February clamps to the 28th; NULL propagates."""
-    return F.add_months(col_(date), col_(years) * 12)
+    """Date plus whole years; 29 February clamps to the 28th; NULL propagates.
+
+    A year outside 1 to 9999 can't be represented and gives NULL.
+    """
+    span = F.try_add(F.year(col_(date)), col_(years))
+    return F.when(span.between(1, 9999), F.add_months(col_(date), col_(years) * 12))
 
 
 def normalize_text(c: str | Column) -> Column:

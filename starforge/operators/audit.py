@@ -25,6 +25,7 @@ class StageOutcome:
         self.records: int | None = None
         self.file_name: str | None = None
         self.remarks: str | None = None
+        self.end_time: dt.datetime | None = None  # by default the time when the stage ended
 
 
 class AuditLog:
@@ -59,7 +60,7 @@ class AuditLog:
             self._append((log_id, self.run_id, name, start, _now(), "Failed",
                           f"{type(exc).__name__}: {exc}", outcome.file_name, None, outcome.remarks))
             raise
-        self._append((log_id, self.run_id, name, start, _now(), "Success", None,
+        self._append((log_id, self.run_id, name, start, outcome.end_time or _now(), "Success", None,
                       outcome.file_name, outcome.records, outcome.remarks))
 
     def outcomes(self) -> DataFrame:

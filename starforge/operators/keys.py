@@ -1,80 +1,62 @@
 """Dense surrogate keys and natural-key lookups.
 
-``assign_dense_keys`` numbers the members of a table 1..n in natural-key order,
-NULLs first, without funnelling rows through one task: members are range
-partitioned on the key, sorted within partitions and materialised, and each
-partition adds the row count of the partitions before it. The offsets table has
-one row per partition, so it is broadcast with a proven size bound.
+Members are numbered 1..n in natural-key order, NULLs first, without funnelling
+rows through one task: they are range partitioned on the key, sorted within
+partitions and written, and each partition adds the rows of the partitions before
+it. The offsets table has one row per partition, so it is broadcast with a proven
+size bound.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
-from starforge.operators.sizing import Sized, materialize_table, sized
-from starforge.session import shuffle_partitions
+from starforge.operators.sizing import Sized, materialize, materialize_grouped
 
 
 def natural_order(cols: list[str]) -> list[Column]:
     return [F.col(c).asc_nulls_first() for c in cols]
 
 
-# Above this many members, numbering is spread over range partitions.
-SINGLE_TASK_MAX_ROWS = 200_000
 TARGET_PARTITION_BYTES = 128 * 1024 * 1024
 
 
-def assign_dense_keys(df: DataFrame, order_by: list[str], key: str,
-                      partitions: int | None = None) -> Sized:
-    """Number the rows of ``df`` (already distinct) 1..n by ``order_by``, NULLs first.
+def number_members(members: DataFrame, order_by: list[str], key: str, group: str | None = None,
+                   groups: list | None = None, partitions: int | None = None) -> tuple[DataFrame, dict]:
+    """Number distinct rows 1..n by ``order_by`` within each value of ``group``, all groups in one pass.
 
-    The members are materialised and measured first. A table proven small
-    (at most ``SINGLE_TASK_MAX_ROWS`` rows and within the broadcast bound) is
-    numbered by one ordered window; anything larger is range partitioned so no
-    task holds more than its share. Equal input gives equal keys under any
-    partitioning because the key is the rank of a row in a total order over
-    distinct rows.
+    Returns the rows with ``key`` and ``{group: (rows, bytes)}`` (one entry, None,
+    without a group). Equal input gives equal keys under any partitioning, because
+    a key is a row's rank in a total order. The number of range partitions follows
+    the measured bytes.
     """
-    return dense_keys_of_materialized(sized(df), order_by, key, partitions)
-
-
-def dense_keys_of_materialized(members: Sized, order_by: list[str], key: str,
-                               partitions: int | None = None) -> Sized:
-    """Dense keys for distinct members that are already materialised and measured."""
-    if members.rows <= SINGLE_TASK_MAX_ROWS and members.small():
-        keyed = members.df.select(F.row_number().over(Window.orderBy(*natural_order(order_by)))
-                                  .cast("bigint").alias(key), *members.df.columns)
-        return Sized(keyed, members.rows, members.size_bytes + 8 * members.rows)
-    if partitions is None:
-        # About 128 MiB of members per range partition, never fewer than the shuffle default.
-        partitions = max(shuffle_partitions(members.df.sparkSession), -(-members.size_bytes // TARGET_PARTITION_BYTES))
-    return _range_dense_keys(members.df, order_by, key, partitions)
-
-
-def _range_dense_keys(df: DataFrame, order_by: list[str], key: str, partitions: int | None) -> Sized:
-    """Dense keys over range partitions: per-partition positions plus running offsets."""
-    spark = df.sparkSession
-    n = partitions or shuffle_partitions(spark)
-    ordered = (df.repartitionByRange(n, *natural_order(order_by))
-               .sortWithinPartitions(*natural_order(order_by))
-               .withColumn("_part", F.spark_partition_id())
-               .withColumn("_pos", F.monotonically_increasing_id()))
-    # Range bounds are sampled, so freeze the layout before counting partitions.
-    frozen, _, size = materialize_table(ordered, "ranked")
-    # One row per non-empty partition: bounded by the partition count, safe to collect.
-    counts = sorted((r["_part"], r["_n"]) for r in frozen.groupBy("_part").agg(
-        F.count(F.lit(1)).alias("_n")).collect())
-    offset_rows, total = [], 0
-    for part, rows in counts:
-        offset_rows.append((part, total))
+    table, stats = materialize_grouped(members, group, "members", groups)
+    parts = partitions or max(1, -(-sum(size for _, size in stats.values()) // TARGET_PARTITION_BYTES))
+    order = natural_order([group, *order_by] if group else order_by)
+    # Range bounds are sampled, so the layout is written before partitions are counted.
+    ranked = materialize(table.repartitionByRange(parts, *order).sortWithinPartitions(*order)
+                         .withColumn("_part", F.spark_partition_id()).withColumn("_pos", F.monotonically_increasing_id()))
+    offsets, total = [], 0
+    for part, rows in sorted(map(tuple, ranked.groupBy("_part").count().collect())):
+        offsets.append((part, total))
         total += rows
-    offset_df = spark.createDataFrame(offset_rows, "_part int, _offset bigint")
-    keyed = (frozen.join(F.broadcast(offset_df), "_part")
-             .withColumn(key, F.col("_offset") + (F.col("_pos") - F.shiftleft(F.col("_part").cast("bigint"), 33)) + 1)
-             .select(key, *df.columns))
-    return Sized(keyed, total, size)
+    before, seen = F.lit(0), 0
+    for value in sorted(stats) if group else []:
+        before = F.when(F.col(group) == value, F.lit(seen)).otherwise(before)
+        seen += stats[value][0]
+    place = F.col("_offset") + F.col("_pos") - F.shiftleft(F.col("_part").cast("bigint"), 33) + 1 - before
+    offset_table = members.sparkSession.createDataFrame(offsets, "_part int, _offset bigint")
+    return ranked.join(F.broadcast(offset_table), "_part") \
+        .select(place.cast("bigint").alias(key), *members.columns), stats
+
+
+def assign_dense_keys(df: DataFrame, order_by: list[str], key: str, partitions: int | None = None) -> Sized:
+    """Number the rows of ``df`` (already distinct) 1..n by ``order_by``, NULLs first."""
+    keyed, stats = number_members(df, order_by, key, partitions=partitions)
+    rows, size = stats[None]
+    return Sized(keyed, rows, size + 8 * rows)
 
 
 def lookup_key(df: DataFrame, dim: Sized | DataFrame, on: list[str] | dict[str, str], key: str,
@@ -104,11 +86,3 @@ def lookup_key(df: DataFrame, dim: Sized | DataFrame, on: list[str] | dict[str,
         joined = joined.drop(*[lc for lc, _ in pairs if lc != key])
     return joined
 
-
-def star_join(df: DataFrame, lookups: list[tuple[Sized | DataFrame, list[str] | dict[str, str], str, bool]],
-              keep: bool = True) -> DataFrame:
-    """Fold ``lookup_key`` over several dimensions (key resolution for a fact)."""
-    out = df
-    for dim, on, key, null_safe in lookups:
-        out = lookup_key(out, dim, on, key, null_safe=null_safe, keep=keep)
-    return out

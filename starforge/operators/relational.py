@@ -6,24 +6,6 @@ from pyspark.sql import DataFrame, functions as F
 from pyspark.sql import types as T
 
 
-def drop_columns(df: DataFrame, columns: list[str]) -> DataFrame:
-    return df.drop(*columns)
-
-
-def rename_columns(df: DataFrame, mapping: dict[str, str]) -> DataFrame:
-    return df.withColumnsRenamed(mapping)
-
-
-def project_columns(df: DataFrame, columns: list[str] | None = None,
-                    exclude: list[str] | None = None,
-                    aliases: dict[str, str] | None = None) -> DataFrame:
-    """Ordered selection, optionally "all but these", with output aliases."""
-    cols = columns if columns is not None else df.columns
-    cols = [c for c in cols if c not in set(exclude or [])]
-    aliases = aliases or {}
-    return df.select(*[F.col(c).alias(aliases.get(c, c)) for c in cols])
-
-
 def align_to_schema(df: DataFrame, schema: T.StructType) -> DataFrame:
     """Conform ``df`` to ``schema``: target order and types, typed NULLs for missing
     columns, extra columns dropped, every row kept."""
@@ -33,20 +15,11 @@ def align_to_schema(df: DataFrame, schema: T.StructType) -> DataFrame:
         for f in schema.fields])
 
 
-def distinct_rows(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
-    """Distinct tuples (NULL equals NULL); partial aggregation collapses hot tuples map-side."""
-    return (df.select(*columns) if columns else df).distinct()
-
-
 def distinct_count(df: DataFrame, columns: list[str]) -> DataFrame:
     """Exact number of distinct tuples, a tuple with NULL parts counting like any other."""
     return df.select(*columns).distinct().agg(F.count(F.lit(1)).alias("configurations"))
 
 
-def row_count(df: DataFrame) -> int:
-    return df.count()
-
-
 def preview_rows(df: DataFrame, order_by: list[str], n: int = 20) -> DataFrame:
     """The first ``n`` rows in a fixed order: a repeatable top-n (partial sort per task)."""
     return df.orderBy(*[F.col(c).asc_nulls_first() for c in order_by]).limit(n)

@@ -83,9 +83,3 @@ def sized(df: DataFrame) -> Sized:
     """Materialise a derived table and measure it in the same pass."""
     table, rows, size = materialize_table(df)
     return Sized(table, rows, size)
-
-
-def measure(df: DataFrame) -> tuple[int, int]:
-    """Exact rows and bytes of an existing table, in one aggregate."""
-    row = df.agg(F.count(F.lit(1)).alias("rows"), F.coalesce(F.sum(_size_expr(df)), F.lit(0)).alias("b")).first()
-    return int(row["rows"]), int(row["b"])

@@ -138,33 +138,6 @@ def rows_after(raw: DataFrame, watermark) -> DataFrame:
     return raw if watermark is None else raw.filter(F.col("ingested_at") > F.lit(watermark))
 
 
-def read_increment(raw: DataFrame, log: DataFrame, audit) -> DataFrame:
-    """Select the rows after the log's watermark and log a Data Reading row with the new one.
-
-    The new watermark (greatest landing time read) and the row count are
-    observed while the rows are counted, in one pass.
-    """
-    from pyspark.sql import Observation
-    watermark = read_watermark(log)
-    batch = rows_after(raw, watermark)
-    obs = Observation("increment")
-    with audit.stage("Data Reading") as st:
-        batch.observe(obs, F.count(F.lit(1)).alias("rows"), F.max("ingested_at").alias("new_watermark")) \
-            .write.format("noop").mode("overwrite").save()
-        st.records = int(obs.get["rows"])
-        st.remarks = f"watermark={watermark} new_watermark={obs.get['new_watermark']}"
-    return batch
-
-
-def incremental_extract_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw sales that landed after the last successful read recorded in the audit log."""
-    from starforge.operators.audit import AuditLog
-    from starforge.session import new_run_folder
-    raw = spark.read.parquet(f"{data_dir}/car_sales_raw.parquet")
-    audit = AuditLog(spark, f"{new_run_folder(spark, 'incremental-read')}/process_log")
-    return read_increment(raw, read_log(spark, data_dir), audit)
-
-
 INCREMENTAL_EXTRACT_LOAD_SQL = """
 SELECT * FROM car_sales_raw WHERE ingested_at > coalesce(
   (SELECT max(end_time) FROM process_log WHERE process_name = 'Data Reading' AND status = 'Success'),

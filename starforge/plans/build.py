@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, Row, SparkSession, functions as F
 
 from starforge.operators.audit import AuditLog
 from starforge.operators.quality import check_column_constraints, check_foreign_keys, check_primary_keys
@@ -29,7 +29,7 @@ class IntegrityError(RuntimeError):
 # ---- single dimensions -------------------------------------------------------------------
 
 def _simple(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return W.build_simple_dimensions(transformed_sales(spark, data_dir), [name])[name].stored()
+    return W.build_simple_dimensions(transformed_sales(spark, data_dir, mileage=False), [name])[name].stored()
 
 
 def dim_color(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,7 +69,7 @@ def dim_showroom(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _snowflaked(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     parents = [W.SPECS[d] for _, d, _ in W.SPECS[name].lookups]
-    dims = W.build_dimensions(transformed_sales(spark, data_dir), parents + [W.SPECS[name]])
+    dims = W.build_dimensions(transformed_sales(spark, data_dir, mileage=name == "dim_car"), parents + [W.SPECS[name]])
     return dims[name].stored()
 
 
@@ -115,7 +115,7 @@ def snowflaked_summary(dims: dict[str, W.Dimension]) -> DataFrame:
     for spec in W.SNOWFLAKED_DIMENSIONS:
         keys = [k for _, _, k in spec.lookups]
         missing = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in keys])
-        parts.append(dims[spec.name].keyed.df.agg(
+        parts.append(dims[spec.name].stored().agg(
             F.count(F.lit(1)).alias("members"), F.count_if(missing).alias("missing_lookups"))
             .select(F.lit(spec.name).alias("dimension"), "members", "missing_lookups"))
     return reduce(DataFrame.unionByName, parts)
@@ -158,6 +158,16 @@ def integrity_report(tables: dict[str, DataFrame]) -> DataFrame:
     return keys.unionByName(refs).unionByName(cols)
 
 
+def require_integrity(tables: dict[str, DataFrame]) -> list[Row]:
+    """Raise if keys or references are broken; returns the broken column constraints."""
+    problems = integrity_report(tables).collect()
+    fatal = [r for r in problems if r["kind"] != "column"]
+    if fatal:
+        raise IntegrityError("; ".join(f"{r['kind']} {r['table_name']}.{r['column_name']} "
+                                       f"{r['detail']}: {r['violations']}" for r in fatal))
+    return problems
+
+
 def run_build(spark: SparkSession, raw: DataFrame, root: str, publish_to: str,
               audit: AuditLog | None = None, resume_stage: str | None = None,
               resume_version: str | None = None) -> AuditLog:
@@ -171,8 +181,7 @@ def run_build(spark: SparkSession, raw: DataFrame, root: str, publish_to: str,
     A restart passes ``resume_stage`` (see ``resume_failed_run``) and the
     ``resume_version`` the failed run wrote under the same root: stages before
     ``resume_stage`` are not run again and their tables are taken from that
-    version; the restart logs under its own new run id. Keys are a function of
-    the input, so rebuilt dimensions equal those of the failed run.
+    version; the restart logs under its own new run id.
     """
     store = TableStore(spark, f"{root}/warehouse")
     audit = audit or AuditLog(spark, f"{root}/process_log")
@@ -207,40 +216,39 @@ def run_build(spark: SparkSession, raw: DataFrame, root: str, publish_to: str,
     else:
         reuse("cleaned")
         transformed = reuse("transformed")
-    dims = W.build_all_dimensions(transformed)
-    simple = [s.name for s in W.SIMPLE_DIMENSIONS]
-    snow = [s.name for s in W.SNOWFLAKED_DIMENSIONS]
-    for stage, names in (("Dimension Creation", simple), ("Custom Dimension Creation", snow)):
+    dims: dict[str, W.Dimension] = {}
+    for stage, specs in (("Dimension Creation", W.SIMPLE_DIMENSIONS),
+                         ("Custom Dimension Creation", W.SNOWFLAKED_DIMENSIONS)):
         if runs(stage):
             with audit.stage(stage) as st:
-                st.records = sum(store.write(n, dims[n].stored(), version) for n in names)
+                made = W.build_dimensions(transformed, specs, dims)
+                st.records = sum(store.write(n, d.stored(), version) for n, d in made.items())
+                dims |= made
         else:
-            for n in names:
-                reuse(n)
+            kept_tables = {s.name: reuse(s.name) for s in specs}
+            if runs("Fact Creation"):
+                dims |= W.restored_dimensions(kept_tables, dims)
+    tables = ["rejects", "cleaned", "transformed", *W.SPECS, "fact_orders"]
+
+    def commit() -> None:
+        """Show readers all tables of the run at once."""
+        store.commit_versions({t: reused.get(t, version) for t in tables})
+
     if runs("Fact Creation"):
         with audit.stage("Fact Creation") as st:
             st.records = store.write("fact_orders", W.build_fact(transformed, dims), version)
-            written = {n: store.read_version(n, reused.get(n, version)) for n in list(dims) + ["fact_orders"]}
-            problems = integrity_report(written).collect()
-            fatal = [r for r in problems if r["kind"] != "column"]
-            if fatal:
-                raise IntegrityError("; ".join(f"{r['kind']} {r['table_name']}.{r['column_name']} "
-                                               f"{r['detail']}: {r['violations']}" for r in fatal[:10]))
+            written = {n: store.read_version(n, reused.get(n, version)) for n in [*W.SPECS, "fact_orders"]}
+            problems = require_integrity(written)
             st.remarks = "column constraint violations: " + ("; ".join(
                 f"{r['table_name']}.{r['column_name']} {r['detail']}={r['violations']}"
                 for r in problems) if problems else "none")
-    else:
-        reuse("fact_orders")
-    tables = ["rejects", "cleaned", "transformed", *dims, "fact_orders"]
-    fresh = [t for t in tables if t not in reused]
-    if reused:
-        store.commit([t for t in tables if t in reused], resume_version)
-    if fresh:
-        store.commit(fresh, version)
+            commit()
     with audit.stage("S3 Upload") as st:
+        if not runs("Fact Creation"):
+            reuse("fact_orders")
+            commit()
         source = store.version_path("transformed", reused.get("transformed", version))
-        published, rows = publish_dataset(spark, source, publish_to, with_count=True)
-        st.records = rows
+        _, st.records = publish_dataset(spark, source, publish_to)
         st.file_name = publish_to
     return audit
 
@@ -258,7 +266,7 @@ def load_simple_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
     audit = AuditLog(spark, f"{store.root}/process_log")
     version = store.new_version()
     with audit.stage("Dimension Creation") as st:
-        dims = W.build_simple_dimensions(transformed_sales(spark, data_dir))
+        dims = W.build_simple_dimensions(transformed_sales(spark, data_dir, mileage=False))
         st.records = sum(store.write(n, d.stored(), version) for n, d in dims.items())
         store.commit(list(dims), version)
     return simple_members(dims)
@@ -345,7 +353,7 @@ def publish_transformed_dataset(spark: SparkSession, data_dir: str) -> DataFrame
     transformation_stage(clean(valid), store, audit, version)
     with audit.stage("S3 Upload") as st:
         published, st.records = publish_dataset(spark, store.version_path("transformed", version),
-                                                f"{root}/published", with_count=True)
+                                                f"{root}/published")
         st.file_name = f"{root}/published"
     return published
 

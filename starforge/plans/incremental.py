@@ -2,87 +2,104 @@
 the fact rows of a batch of newly landed sales to an existing warehouse.
 
 Existing members keep their keys; new members are numbered after the greatest
-existing key, in natural-key order among themselves. Dimensions get a new
-version (old members plus new ones); fact rows are appended.
+existing key, in natural-key order among themselves. The extended dimensions and
+the added fact rows become visible in one commit, which also names the batch, so a
+load that failed anywhere and is repeated leaves every fact row exactly once.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from starforge.operators.audit import AuditLog
-from starforge.operators.keys import assign_dense_keys, lookup_key
-from starforge.operators.sizing import sized
+from starforge.operators.keys import assign_dense_keys
+from starforge.operators.sizing import materialize, sized
 from starforge.plans import warehouse as W
-from starforge.plans.auditlog import read_increment
-from starforge.plans.sales import clean, transform, validate
+from starforge.plans.auditlog import read_log, read_watermark, rows_after
+from starforge.plans.build import require_integrity, run_build
+from starforge.plans.sales import REJECT_CSV_OPTIONS, clean, read_raw, transform, validate
+from starforge.session import new_run_folder
 from starforge.sources.store import TableStore
 
 
-def _natural_view(stored: DataFrame, spec: W.DimensionSpec, done: dict[str, W.Dimension]) -> DataFrame:
-    """A stored dimension with the natural values of its parent keys restored."""
-    df = stored
-    for column, dim_name, key in spec.lookups:
-        parent = done[dim_name].keyed.df.select(F.col(key).alias("_pk"),
-                                                 F.col(done[dim_name].spec.natural[0]).alias(column))
-        df = df.join(F.broadcast(parent) if done[dim_name].keyed.small() else parent,
-                     df[key] == parent["_pk"], "left").drop("_pk")
-    return df.select(spec.key, *spec.natural, *[k for _, _, k in spec.lookups])
+def _same_tuple(left: DataFrame, right: DataFrame, columns: list[str]):
+    return reduce(lambda a, b: a & b, [left[c].eqNullSafe(right[c]) for c in columns])
 
 
-def extend_dimension(stored: DataFrame, batch: DataFrame, spec: W.DimensionSpec,
-                     done: dict[str, W.Dimension]) -> W.Dimension:
+def extend_dimension(existing: W.Dimension, batch: DataFrame, done: dict[str, W.Dimension]) -> W.Dimension:
     """Existing members plus the batch's new members, keyed after the greatest existing key."""
-    existing = sized(_natural_view(stored, spec, done))
+    spec = existing.spec
     members = W.distinct_members(batch, spec)
-    cond = None
-    for c in spec.natural:
-        term = members[c].eqNullSafe(existing.df[c])
-        cond = term if cond is None else cond & term
-    new = members.join(existing.for_join(), cond, "left_anti")
-    top = existing.df.agg(F.max(spec.key).alias("m")).first()["m"] or 0
-    keyed_new = assign_dense_keys(new, spec.natural, spec.key).df.withColumn(
-        spec.key, F.col(spec.key) + F.lit(top))
-    for column, dim_name, key in spec.lookups:
-        parent = done[dim_name]
-        keyed_new = lookup_key(keyed_new, parent.keyed, {column: parent.spec.natural[0]}, key,
-                               null_safe=False, keep=True)
-    combined = sized(existing.df.unionByName(keyed_new.select(*existing.df.columns)))
-    return W.Dimension(spec, combined)
-
-
-def append_increment(spark: SparkSession, store: TableStore, batch_raw: DataFrame,
-                     audit: AuditLog) -> dict[str, int]:
-    """Clean and transform a raw batch, extend the dimensions and append its fact rows.
-
-    Returns the number of new members per dimension and the fact rows appended.
+    new = members.join(existing.keyed.for_join(), _same_tuple(members, existing.keyed.df, spec.natural), "left_anti")
+    top = existing.keyed.df.agg(F.max(spec.key)).first()[0] or 0
+    added = assign_dense_keys(new, spec.natural, spec.key).df.withColumn(spec.key, F.col(spec.key) + F.lit(top))
+    return W.Dimension(spec, sized(existing.keyed.df.unionByName(added)), done)
+
+
+def stored_dimensions(store: TableStore) -> dict[str, W.Dimension]:
+    return W.restored_dimensions({name: store.read(name) for name in W.SPECS})
+
+
+def incremental_load(spark: SparkSession, raw: DataFrame, log: DataFrame, root: str,
+                     audit: AuditLog | None = None) -> DataFrame:
+    """Add the rows landed after the log's watermark to the warehouse at ``root``; returns the added fact rows.
+
+    ``Data Reading`` is logged once the facts are stored, and ends at the greatest
+    landing time read, so the next run starts right after this batch.
     """
-    kept, _ = validate(batch_raw)
-    transformed = transform(clean(kept))
+    audit = audit or AuditLog(spark, f"{root}/process_log")
+    store = TableStore(spark, f"{root}/warehouse")
+    watermark = read_watermark(log)
+    batch = materialize(rows_after(raw, watermark))
+    rows, newest = batch.agg(F.count(F.lit(1)), F.max("ingested_at")).first()
+    # A table without rows of its own: its committed version tells where this batch's facts are.
+    marker = f"increment {watermark} to {newest}"
+    if not store.exists(marker):
+        _append(store, batch, marker, audit)
+    with audit.stage("Data Reading") as st:
+        st.records, st.end_time = rows, newest or watermark
+        st.remarks = f"watermark={watermark} new_watermark={newest}"
+    return store.read_version("fact_orders", store.current_versions(marker)[-1])
+
+
+def _append(store: TableStore, batch: DataFrame, marker: str, audit: AuditLog) -> None:
     version = store.new_version()
+    kept, rejected = validate(batch)
+    with audit.stage("Price Validation") as st:
+        st.records = store.write("rejects", rejected, version, fmt="csv", **REJECT_CSV_OPTIONS)
+    transformed = materialize(transform(clean(kept)))
     done: dict[str, W.Dimension] = {}
-    added: dict[str, int] = {}
     with audit.stage("Dimension Creation") as st:
-        for spec in W.SIMPLE_DIMENSIONS + W.SNOWFLAKED_DIMENSIONS:
-            before = store.read(spec.name)
-            done[spec.name] = extend_dimension(before, transformed, spec, done)
-            added[spec.name] = done[spec.name].rows - before.count()
-        st.records = sum(added.values())
-        for name, dim in done.items():
-            store.write(name, dim.stored(), version, count=False)
-        store.commit(list(done), version)
+        before = stored_dimensions(store)
+        for name, dimension in before.items():
+            done[name] = extend_dimension(dimension, transformed, done)
+            store.write(name, done[name].stored(), version, count=False)
+        st.records = sum(done[name].rows - before[name].rows for name in done)
     with audit.stage("Fact Creation") as st:
-        fact = W.build_fact(transformed, done)
-        target = store.version_path("fact_orders", store.current_version("fact_orders"))
-        from pyspark.sql import Observation
-        obs = Observation("appended_fact_rows")
-        fact.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("append").parquet(target)
-        st.records = added["fact_orders"] = int(obs.get["rows"])
-    return added
-
-
-def incremental_load(spark: SparkSession, raw: DataFrame, log: DataFrame, root: str) -> dict[str, int]:
-    """Read the rows landed after the log's watermark and append them to the warehouse at ``root``."""
-    audit = AuditLog(spark, f"{root}/process_log")
-    batch = read_increment(raw, log, audit)
-    return append_increment(spark, TableStore(spark, f"{root}/warehouse"), batch, audit)
+        st.records = store.write("fact_orders", W.build_fact(transformed, done), version)
+        require_integrity({name: store.read_version(name, version) for name in [*W.SPECS, "fact_orders"]})
+        store.commit_versions({**dict.fromkeys([*W.SPECS, marker], version)},
+                              added={"fact_orders": version, "rejects": version})
+
+
+def _load_after_log(spark: SparkSession, data_dir: str) -> tuple[TableStore, DataFrame]:
+    """A warehouse of the sales read before, per the audit log, with the later ones added."""
+    raw, log = read_raw(spark, data_dir), read_log(spark, data_dir)
+    root = new_run_folder(spark, "incremental-load")
+    watermark = read_watermark(log)
+    earlier = raw.limit(0) if watermark is None else raw.filter(F.col("ingested_at") <= F.lit(watermark))
+    run_build(spark, earlier, root, f"{root}/published")
+    return TableStore(spark, f"{root}/warehouse"), incremental_load(spark, raw, log, root)
+
+
+def incremental_extract_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw sales that landed after the last successful read in the audit log, added to the warehouse."""
+    _load_after_log(spark, data_dir)
+    return rows_after(read_raw(spark, data_dir), read_watermark(read_log(spark, data_dir)))
+
+
+def incremental_warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fact rows that an incremental load adds to the existing warehouse."""
+    return _load_after_log(spark, data_dir)[1]

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from starforge.functions.columns import normalize_text
 from starforge.operators.graph import connected_components
-from starforge.operators.merge import latest_per_key, upsert_members
+from starforge.operators.merge import latest_per_key, merge_latest, upsert_members
+from starforge.operators.sizing import materialize
 from starforge.plans.sales import clean, read_raw, validate
 from starforge.session import new_run_folder
 from starforge.sources.store import TableStore
@@ -18,8 +19,19 @@ ORDER_VERSION = ["ingested_at", "car_id"]
 
 
 def upsert_latest_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per order: the record landed last (then the greatest car_id)."""
-    return latest_per_key(read_raw(spark, data_dir), "order_id", ORDER_VERSION)
+    """Merge the extracts into an orders table, where the record landed last (then the greatest car_id) stays."""
+    store = TableStore(spark, new_run_folder(spark, "orders"))
+    merge_orders(store, read_raw(spark, data_dir))
+    return store.read("orders")
+
+
+def merge_orders(store: TableStore, records: DataFrame) -> None:
+    """Update the stored orders that have newer records and insert new ones, in one commit."""
+    merged = merge_latest(store.read("orders"), records, "order_id", ORDER_VERSION) if store.exists("orders") \
+        else latest_per_key(records, "order_id", ORDER_VERSION)
+    version = store.new_version()
+    store.write("orders", merged, version, count=False)
+    store.commit(["orders"], version)
 
 
 UPSERT_LATEST_ORDERS_SQL = """
@@ -38,7 +50,7 @@ def merge_customers(loaded: DataFrame, cleaned: DataFrame, run_time: dt.datetime
     """Upsert each phone's latest cleaned sale into the loaded customer dimension."""
     sales = cleaned.filter(F.col("customer_phone").isNotNull()).select(
         "customer_phone", *CUSTOMER_ATTRIBUTES, *ORDER_VERSION)
-    latest = latest_per_key(sales, "customer_phone", ORDER_VERSION).drop(*ORDER_VERSION)
+    latest = materialize(latest_per_key(sales, "customer_phone", ORDER_VERSION).drop(*ORDER_VERSION))
     return upsert_members(loaded, latest, "customer_phone", "customer_id", CUSTOMER_ATTRIBUTES,
                           "loaded_at", run_time)
 
@@ -48,7 +60,7 @@ def merge_customer_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     loaded = spark.read.parquet(f"{data_dir}/loaded_customers.parquet")
     valid, _ = validate(read_raw(spark, data_dir))
     run_time = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
-    merged = merge_customers(loaded, clean(valid), run_time)
+    merged = merge_customers(loaded, clean(valid, mileage=False), run_time)
     store = TableStore(spark, new_run_folder(spark, "customer-dimension"))
     version = store.new_version()
     store.write("dim_customer", merged, version, count=False)

@@ -187,4 +187,4 @@ def forecast_monthly_orders_of(transformed: DataFrame, horizon: int = 3) -> Data
 
 def forecast_monthly_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Next three months' orders per showroom from a linear trend of its history."""
-    return forecast_monthly_orders_of(transformed_sales(spark, data_dir))
+    return forecast_monthly_orders_of(transformed_sales(spark, data_dir, mileage=False))

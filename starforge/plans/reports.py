@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from starforge.functions import columns as C
 from starforge.operators.cleaning import group_floor_mean
+from starforge.operators.merge import latest_per_key
 from starforge.operators.relational import align_to_schema, distinct_count, preview_rows
 from starforge.operators.quality import profile_columns
 from starforge.plans.sales import read_raw, transformed_sales, validate, with_transformed
@@ -28,7 +29,7 @@ def orders_by_showroom_status_of(transformed: DataFrame) -> DataFrame:
 
 def sales_by_showroom_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders and total discount given, by showroom and order status."""
-    return orders_by_showroom_status_of(transformed_sales(spark, data_dir))
+    return orders_by_showroom_status_of(transformed_sales(spark, data_dir, mileage=False))
 
 
 SALES_BY_SHOWROOM_STATUS_SQL = with_transformed("""
@@ -44,7 +45,7 @@ def monthly_sales_by_model_of(transformed: DataFrame) -> DataFrame:
 
 def monthly_sales_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly units, list value and discount given per car model."""
-    return monthly_sales_by_model_of(transformed_sales(spark, data_dir))
+    return monthly_sales_by_model_of(transformed_sales(spark, data_dir, mileage=False))
 
 
 MONTHLY_SALES_BY_MODEL_SQL = with_transformed("""
@@ -72,7 +73,7 @@ def top_sales_reps_of(transformed: DataFrame, n: int = 10) -> DataFrame:
 
 def top_sales_reps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten reps with the most completed orders and the amount they brought in."""
-    return top_sales_reps_of(transformed_sales(spark, data_dir))
+    return top_sales_reps_of(transformed_sales(spark, data_dir, mileage=False))
 
 
 TOP_SALES_REPS_SQL = with_transformed("""
@@ -100,7 +101,7 @@ def repeat_customers_of(transformed: DataFrame) -> DataFrame:
 
 def repeat_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers (by phone) with at least two orders, with first and last order dates."""
-    return repeat_customers_of(transformed_sales(spark, data_dir))
+    return repeat_customers_of(transformed_sales(spark, data_dir, mileage=False))
 
 
 REPEAT_CUSTOMERS_SQL = with_transformed("""
@@ -118,7 +119,7 @@ def discount_rate_by_model_of(transformed: DataFrame) -> DataFrame:
 
 def discount_rate_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean discount rate per model over sales that recorded a discount."""
-    return discount_rate_by_model_of(transformed_sales(spark, data_dir))
+    return discount_rate_by_model_of(transformed_sales(spark, data_dir, mileage=False))
 
 
 DISCOUNT_RATE_BY_MODEL_SQL = with_transformed("""
@@ -135,7 +136,7 @@ def delivery_lead_time_by_showroom_of(transformed: DataFrame) -> DataFrame:
 
 def delivery_lead_time_by_showroom(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days from order to expected delivery, per showroom."""
-    return delivery_lead_time_by_showroom_of(transformed_sales(spark, data_dir))
+    return delivery_lead_time_by_showroom_of(transformed_sales(spark, data_dir, mileage=False))
 
 
 DELIVERY_LEAD_TIME_BY_SHOWROOM_SQL = with_transformed("""
@@ -154,7 +155,7 @@ def warranty_expiring_orders_of(transformed: DataFrame, start: str = "2026-01-01
 
 def warranty_expiring_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders whose warranty expires in the first half of 2026, by expiry month and showroom."""
-    return warranty_expiring_orders_of(transformed_sales(spark, data_dir))
+    return warranty_expiring_orders_of(transformed_sales(spark, data_dir, mileage=False))
 
 
 WARRANTY_EXPIRING_ORDERS_SQL = with_transformed("""
@@ -172,7 +173,7 @@ def cancellation_rate_by_payment_of(transformed: DataFrame) -> DataFrame:
 
 def cancellation_rate_by_payment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of cancelled orders per payment method, after status and payment inference."""
-    return cancellation_rate_by_payment_of(transformed_sales(spark, data_dir))
+    return cancellation_rate_by_payment_of(transformed_sales(spark, data_dir, mileage=False))
 
 
 CANCELLATION_RATE_BY_PAYMENT_SQL = with_transformed("""
@@ -217,7 +218,7 @@ def showroom_monthly_rank_of(transformed: DataFrame) -> DataFrame:
 
 def showroom_monthly_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank showrooms by orders within each month, with each showroom's running total."""
-    return showroom_monthly_rank_of(transformed_sales(spark, data_dir))
+    return showroom_monthly_rank_of(transformed_sales(spark, data_dir, mileage=False))
 
 
 SHOWROOM_MONTHLY_RANK_SQL = with_transformed("""
@@ -412,7 +413,7 @@ def approx_distinct_customers_by_showroom_of(transformed: DataFrame, rsd: float
 
 def approx_distinct_customers_by_showroom(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct customers per showroom, in small memory per group."""
-    return approx_distinct_customers_by_showroom_of(transformed_sales(spark, data_dir))
+    return approx_distinct_customers_by_showroom_of(transformed_sales(spark, data_dir, mileage=False))
 
 
 def approx_discount_quantiles_by_model_of(transformed: DataFrame, accuracy: int = 10000) -> DataFrame:
@@ -425,7 +426,7 @@ def approx_discount_quantiles_by_model_of(transformed: DataFrame, accuracy: int
 
 def approx_discount_quantiles_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate discounted-price percentiles per model."""
-    return approx_discount_quantiles_by_model_of(transformed_sales(spark, data_dir))
+    return approx_discount_quantiles_by_model_of(transformed_sales(spark, data_dir, mileage=False))
 
 
 def approx_distinct_customers_by_month_of(transformed: DataFrame, rsd: float = 0.01) -> DataFrame:
@@ -437,22 +438,23 @@ def approx_distinct_customers_by_month_of(transformed: DataFrame, rsd: float = 0
 
 def approx_distinct_customers_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct buying customers per month, with exact order counts."""
-    return approx_distinct_customers_by_month_of(transformed_sales(spark, data_dir))
+    return approx_distinct_customers_by_month_of(transformed_sales(spark, data_dir, mileage=False))
 
 
 def commission_by_rep_month_of(transformed: DataFrame) -> DataFrame:
     """Commission earned per rep and order month on completed orders.
 
     The sale value is the discounted price when one was recorded, else the
-    list price; the commission is the recorded rate times that value. Each
-    (order, car) counts once, so a re-delivered record is not paid twice.
+    list price; the commission is the recorded rate times that value. Only an
+    order's latest record counts, so re-deliveries and corrections aren't paid twice.
     """
     value = F.when(F.col("discounted_price") > 0, F.col("discounted_price")).otherwise(
         F.col("price").cast(MONEY))
-    rows = (transformed.filter((F.col("order_status") == "Completed") & F.col("sales_rep_name").isNotNull())
-            .select(C.month_start("order_date").alias("month"), "sales_rep_name", "sales_rep_phone", "order_id",
-                    "car_id", value.alias("value"), F.col("commission_obtained").alias("rate"))
-            .dropDuplicates(["order_id", "car_id"]))
+    records = transformed.select(
+        C.month_start("order_date").alias("month"), "sales_rep_name", "sales_rep_phone", "order_id", "car_id",
+        "ingested_at", "order_status", value.alias("value"), F.col("commission_obtained").alias("rate"))
+    rows = latest_per_key(records, "order_id", ["ingested_at", "car_id"]) \
+        .filter((F.col("order_status") == "Completed") & F.col("sales_rep_name").isNotNull())
     return (rows.groupBy("month", "sales_rep_name", "sales_rep_phone")
             .agg(F.count_distinct("order_id").alias("orders"),
                  F.sum("value").cast("decimal(20,2)").alias("sales_value"),
@@ -461,16 +463,17 @@ def commission_by_rep_month_of(transformed: DataFrame) -> DataFrame:
 
 def commission_by_rep_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Commission earned per sales rep and month on completed orders."""
-    return commission_by_rep_month_of(transformed_sales(spark, data_dir))
+    return commission_by_rep_month_of(transformed_sales(spark, data_dir, mileage=False))
 
 
 COMMISSION_BY_REP_MONTH_SQL = with_transformed("""
 , rows AS (
-  SELECT DISTINCT ON (order_id, car_id) CAST(date_trunc('month', order_date) AS DATE) AS month,
+  SELECT CAST(date_trunc('month', order_date) AS DATE) AS month,
     sales_rep_name, sales_rep_phone, order_id, car_id,
     CASE WHEN discounted_price > 0 THEN discounted_price ELSE CAST(price AS DECIMAL(10,2)) END AS value,
     commission_obtained AS rate
-  FROM transformed WHERE order_status = 'Completed' AND sales_rep_name IS NOT NULL)
+  FROM (SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY ingested_at DESC, car_id DESC) AS place
+    FROM transformed) WHERE place = 1 AND order_status = 'Completed' AND sales_rep_name IS NOT NULL)
 SELECT month, sales_rep_name, sales_rep_phone, count(DISTINCT order_id) AS orders,
   CAST(sum(value) AS DECIMAL(20,2)) AS sales_value, CAST(sum(value * rate) AS DECIMAL(20,2)) AS commission
 FROM rows GROUP BY ALL""")

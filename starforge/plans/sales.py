@@ -38,17 +38,21 @@ def validate(raw: DataFrame, keep_unknown: bool = False) -> tuple[DataFrame, Dat
     return kept.drop(*DROPPED_AT_VALIDATION), rejected.drop(*DROPPED_AT_VALIDATION)
 
 
-def clean(valid: DataFrame) -> DataFrame:
+def clean(valid: DataFrame, dedupe: bool = False, mileage: bool = True) -> DataFrame:
     """Repair price-valid rows: money as decimals, defaults, warranty years,
-    mileage from the model's mean, then status and payment inference."""
-    df = valid.withColumns({c: C.money(c) for c in MONEY_COLUMNS})
+    mileage from the model's mean, then status and payment inference.
+
+    ``dedupe`` first keeps one copy of each whole row. Without ``mileage`` the
+    column is left out, which saves the scan for the means.
+    """
+    df = (valid.distinct() if dedupe else valid).withColumns({c: C.money(c) for c in MONEY_COLUMNS})
     df = df.withColumn("warranty_period", C.parse_quantity("warranty_period"))
-    df = impute_group_mean(df, "mileage", ["model"])
+    df = impute_group_mean(df, "mileage", ["model"]) if mileage else df.drop("mileage")
     df = fill_defaults(df, CLEAN_DEFAULTS)
     df = df.withColumn("order_status", C.inferred_order_status())
     df = df.withColumn("payment_method", C.inferred_payment_method())
     df = replace_values(df, "color", COLOR_SENTINEL)
-    return df.select(*VALID_COLUMNS)
+    return df.select(*[c for c in VALID_COLUMNS if c in df.columns])
 
 
 def transform(cleaned: DataFrame) -> DataFrame:
@@ -57,20 +61,23 @@ def transform(cleaned: DataFrame) -> DataFrame:
     df = df.withColumnsRenamed(RENAMES)
     df = df.withColumn("warranty_expiration_date",
                        C.add_years("expected_delivery_date", "warranty_period"))
-    return df.select(*TRANSFORMED_COLUMNS)
+    return df.select(*[c for c in TRANSFORMED_COLUMNS if c in df.columns])
 
 
-def transformed_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw sales to transformed sales, as one plan (no writes)."""
+def transformed_sales(spark: SparkSession, data_dir: str, mileage: bool = True) -> DataFrame:
+    """Raw sales to transformed sales, as one plan; without ``mileage`` for jobs that don't read it."""
     valid, _ = validate(read_raw(spark, data_dir))
-    return transform(clean(valid))
+    return transform(clean(valid, mileage=mileage))
 
 
 # ---- stages with writes and audit rows ------------------------------------------------
 
-# Headed CSV that reads back unchanged: quoted fields may span lines, white space is kept.
+# Headed CSV that reads back unchanged: quoted fields may span lines, white space and microseconds
+# are kept, and NULL is told from empty text.
 REJECT_CSV_OPTIONS = {"header": "true", "escape": '"', "quote": '"', "multiLine": "true",
-                      "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+                      "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
+                      "nullValue": r"\N", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+                      "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
 def validation_stage(raw: DataFrame, store: TableStore, audit: AuditLog, version: str,
@@ -92,10 +99,10 @@ def validation_stage(raw: DataFrame, store: TableStore, audit: AuditLog, version
 
 
 def cleaning_stage(valid: DataFrame, store: TableStore, audit: AuditLog, version: str,
-                   commit: bool = True) -> DataFrame:
+                   commit: bool = True, dedupe: bool = False) -> DataFrame:
     """Write the cleaned table as a new version (committed unless the caller commits later)."""
     with audit.stage("Data Cleaning") as st:
-        st.records = store.write("cleaned", clean(valid), version)
+        st.records = store.write("cleaned", clean(valid, dedupe), version)
         st.file_name = store.version_path("cleaned", version)
         if commit:
             store.commit(["cleaned"], version)
@@ -188,6 +195,13 @@ def clean_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning_stage(valid, store, audit, version)
 
 
+def clean_distinct_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned sales with each record once, however often it was delivered; written and audited."""
+    store, audit, version = _stage_store(spark, "clean-distinct-sales")
+    valid, _ = validate(read_raw(spark, data_dir))
+    return cleaning_stage(valid, store, audit, version, dedupe=True)
+
+
 def transform_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transformed sales, written as a new table version and audited."""
     store, audit, version = _stage_store(spark, "transform-sales")

@@ -8,9 +8,9 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, functions as F
 
-from starforge.operators.keys import dense_keys_of_materialized, lookup_key
+from starforge.operators.keys import lookup_key, number_members
 from starforge.operators.quality import ForeignKey
-from starforge.operators.sizing import Sized, materialize_grouped
+from starforge.operators.sizing import Sized, sized
 from starforge.schemas import FACT_COLUMNS
 
 
@@ -111,11 +111,12 @@ DEFAULT_MAX_LENGTH = 255
 
 
 class Dimension:
-    """A keyed dimension in flight: natural columns kept for lookups, materialised."""
+    """A keyed dimension: its members with their natural values, and the dimensions they refer to."""
 
-    def __init__(self, spec: DimensionSpec, keyed: Sized):
+    def __init__(self, spec: DimensionSpec, keyed: Sized, others: dict[str, Dimension]):
         self.spec = spec
         self.keyed = keyed
+        self.parents = {name: others[name] for _, name, _ in spec.lookups}
 
     @property
     def rows(self) -> int:
@@ -123,7 +124,11 @@ class Dimension:
 
     def stored(self) -> DataFrame:
         """The dimension as stored: key, attributes and keys of other dimensions."""
-        return self.keyed.df.select(*self.spec.stored_columns)
+        df = self.keyed.df
+        for column, name, key in self.spec.lookups:
+            parent = self.parents[name]
+            df = lookup_key(df, parent.keyed, {column: parent.spec.natural[0]}, key, null_safe=False, keep=True)
+        return df.select(*self.spec.stored_columns)
 
 
 def any_present(cols: list[str]):
@@ -144,49 +149,51 @@ def build_dimension(transformed: DataFrame, spec: DimensionSpec,
     return build_dimensions(transformed, [spec], built)[spec.name]
 
 
-def dimension_members(transformed: DataFrame, specs: list[DimensionSpec]) -> dict[str, Sized]:
-    """Distinct members of several dimensions from one scan, materialised once.
+def keyed_members(transformed: DataFrame, specs: list[DimensionSpec]) -> dict[str, Sized]:
+    """Distinct, densely keyed members of several dimensions from one scan and one numbering.
 
     A grouping set per dimension computes every dimension's distinct tuples in
-    a single aggregation (partial aggregation collapses repeated tuples before
-    the shuffle); members are written once, with each dimension's row count
-    and size observed during that write.
+    a single aggregation; partial aggregation collapses repeated tuples before
+    the shuffle. Columns of wide dimensions come first, so the common sort order
+    is each dimension's natural one.
     """
-    sources = []
+    sources = list(dict.fromkeys(c for spec in sorted(specs, key=lambda s: -len(s.columns)) for c in spec.columns))
+    bit = {c: 1 << (len(sources) - 1 - i) for i, c in enumerate(sources)}
+    ids = {spec.name: sum(bit[c] for c in sources if c not in spec.columns) for spec in specs}
+    members = transformed.groupingSets([list(spec.columns) for spec in specs], *sources).agg(
+        F.grouping_id().alias("_gid"))
     for spec in specs:
-        for src in spec.columns:
-            if src not in sources:
-                sources.append(src)
-    sets = [list(spec.columns) for spec in specs]
-    bit_of = {c: len(sources) - 1 - i for i, c in enumerate(sources)}
-    gids = [sum(1 << bit_of[c] for c in sources if c not in spec.columns) for spec in specs]
-    members = transformed.groupingSets(sets, *sources).agg(F.grouping_id().alias("_gid"))
-    table, stats = materialize_grouped(members, "_gid", "dimension-members", gids)
-    out = {}
-    for spec, gid in zip(specs, gids):
-        rows = table.filter(F.col("_gid") == gid).select(*[F.col(s).alias(t) for s, t in spec.columns.items()])
         if spec.drop_all_null:
-            rows = rows.filter(any_present(spec.natural))
-        out[spec.name] = Sized(rows, *stats[gid])
-    return out
+            members = members.filter((F.col("_gid") != ids[spec.name]) | any_present(list(spec.columns)))
+    numbered, stats = number_members(members, sources, "_key", "_gid", list(ids.values()))
+    return {spec.name: Sized(numbered.filter(F.col("_gid") == ids[spec.name]).select(
+        F.col("_key").alias(spec.key), *[F.col(s).alias(t) for s, t in spec.columns.items()]),
+        *stats[ids[spec.name]]) for spec in specs}
 
 
 def build_dimensions(transformed: DataFrame, specs: list[DimensionSpec],
                      built: dict[str, Dimension] | None = None) -> dict[str, Dimension]:
     """Key several dimensions; parents named in ``lookups`` must be in ``built`` or ``specs``."""
-    members = dimension_members(transformed, specs)
+    members = keyed_members(transformed, specs)
     done = dict(built or {})
-    order = [s for s in specs if not s.lookups] + [s for s in specs if s.lookups]
-    for spec in order:
-        keyed = dense_keys_of_materialized(members[spec.name], spec.natural, spec.key)
-        df = keyed.df
-        for column, dim_name, key in spec.lookups:
-            parent = done[dim_name]
-            df = lookup_key(df, parent.keyed, {column: parent.spec.natural[0]}, key, null_safe=False, keep=True)
-        done[spec.name] = Dimension(spec, Sized(df, keyed.rows, keyed.size_bytes + 8 * keyed.rows))
+    for spec in sorted(specs, key=lambda s: len(s.lookups)):
+        done[spec.name] = Dimension(spec, members[spec.name], done)
     return {s.name: done[s.name] for s in specs}
 
 
+def restored_dimensions(stored: dict[str, DataFrame], built: dict[str, Dimension] | None = None) -> dict[str, Dimension]:
+    """Stored dimensions with the natural values behind their keys, ready for lookups."""
+    done = dict(built or {})
+    for spec in sorted((SPECS[name] for name in stored), key=lambda s: len(s.lookups)):
+        df = stored[spec.name]
+        for column, name, key in spec.lookups:
+            parent = done[name].keyed.for_join()
+            parent = parent.select(F.col(key).alias("_parent"), F.col(done[name].spec.natural[0]).alias(column))
+            df = df.join(parent, F.col(key) == F.col("_parent"), "left").drop("_parent", key)
+        done[spec.name] = Dimension(spec, sized(df.select(spec.key, *spec.natural)), done)
+    return {name: done[name] for name in stored}
+
+
 def build_simple_dimensions(transformed: DataFrame, names: list[str] | None = None) -> dict[str, Dimension]:
     wanted = names or [s.name for s in SIMPLE_DIMENSIONS]
     return build_dimensions(transformed, [s for s in SIMPLE_DIMENSIONS if s.name in wanted])

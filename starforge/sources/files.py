@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+import uuid
+
+from pyspark.sql import DataFrame, Observation, SparkSession, functions as F
 from pyspark.sql import types as T
 
 from starforge.schemas import EXTRACT_FIELDS, MONEY, MONEY_COLUMNS, struct_of
-from starforge.sources.store import TableStore
 
 # Options of the extract CSV: header line, quoted fields spanning lines, doubled quotes.
 EXTRACT_CSV_OPTIONS = {
@@ -33,7 +34,8 @@ def read_extract_csv(spark: SparkSession, paths: list[str] | str, schema: T.Stru
 
 def with_source_file(df: DataFrame, root: str | None = None) -> DataFrame:
     """Add the path of the file each row came from, relative to ``root`` when given."""
-    path = F.col("_metadata.file_path")
+    # Spark reports paths URL-encoded, but leaves + as it is.
+    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
     if root:
         prefix = root.rstrip("/") + "/"
         path = F.regexp_replace(path, r"^(file:)?/*" + _regex_escape(prefix.lstrip("/")), "")
@@ -67,24 +69,24 @@ def list_objects(spark: SparkSession, root: str) -> DataFrame:
     return files.filter(is_data_object(F.col("path"), F.col("size_bytes")))
 
 
-def is_sales_extract(path: F.Column) -> F.Column:
-    return path.startswith("landing/sales/") & path.endswith(".csv") & ~F.regexp_extract(
-        path, r"([^/]*)$", 1).startswith("_")
-
-
-def publish_dataset(spark: SparkSession, source: str, target: str, table: str = "published",
-                    with_count: bool = False):
-    """Copy every Parquet file under ``source`` (any subfolder) to ``target`` as a new
-    publication, replacing the previous one for readers; returns the rows read back
-    (and the published row count, observed during the copy, when asked)."""
-    data = (spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", "*.parquet")
-            .parquet(source))
-    store = TableStore(spark, target)
-    version = store.new_version()
-    rows = store.write(table, data, version, count=with_count)
-    store.commit([table], version)
-    published = store.read(table)
-    return (published, rows) if with_count else published
+def publish_dataset(spark: SparkSession, source: str, target: str) -> tuple[DataFrame, int]:
+    """Publish the Parquet files under ``source`` (any subfolder) at ``target``; returns its rows and their number.
+
+    The copy is written beside the target and takes its place by renaming. The
+    previous publication stays under a name that begins with an underscore.
+    """
+    data = spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", "*.parquet").parquet(source)
+    folder, _, name = target.rstrip("/").rpartition("/")
+    run = uuid.uuid4().hex
+    new, old = f"{folder}/_{name}-new-{run}", f"{folder}/_{name}-replaced-{run}"
+    seen = Observation(f"published_{run[:8]}")
+    data.observe(seen, F.count(F.lit(1)).alias("rows")).write.parquet(new)
+    path = spark._jvm.org.apache.hadoop.fs.Path
+    files = path(target).getFileSystem(spark._jsc.hadoopConfiguration())
+    for source_path, place in ((target, old), (new, target)):
+        if files.exists(path(source_path)) and not files.rename(path(source_path), path(place)):
+            raise OSError(f"can't rename {source_path} to {place}")
+    return spark.read.parquet(target), int(seen.get["rows"])
 
 
 def landing_file_manifest(spark: SparkSession, data_dir: str) -> DataFrame:

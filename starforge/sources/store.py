@@ -2,8 +2,9 @@
 
 Every write goes to a folder this run creates (``<root>/tables/<name>/<version>``)
 and is published by appending a commit row to ``<root>/_commits``. Readers see
-the latest committed version of each table, so a full refresh replaces what
-readers see atomically and a failed run never exposes half-written tables.
+the latest committed version of each table and what was appended to it since, so
+a full refresh replaces what readers see atomically and a failed run never exposes
+half-written tables.
 Nothing is deleted; old versions stay until an operator removes them.
 """
 
@@ -12,6 +13,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession, functions as F
 
 
@@ -48,34 +50,43 @@ class TableStore:
 
     def commit(self, tables: list[str], version: str) -> None:
         """Publish ``version`` of each table by appending to the commit log."""
+        self.commit_versions(dict.fromkeys(tables, version))
+
+    def commit_versions(self, versions: dict[str, str], added: dict[str, str] | None = None) -> None:
+        """Publish a version of each table, and versions ``added`` to what their tables hold, all in one append."""
         now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        rows = [(t, version, now) for t in tables]
-        (self.spark.createDataFrame(rows, "table string, version string, committed_at timestamp_ntz")
+        rows = [(table, version, now, more) for part, more in ((versions, False), (added or {}, True))
+                for table, version in part.items()]
+        (self.spark.createDataFrame(rows, "table string, version string, committed_at timestamp_ntz, added boolean")
          .coalesce(1).write.mode("append").parquet(self.commits_path))
 
-    def current_version(self, table: str) -> str | None:
+    def current_versions(self, table: str) -> list[str]:
+        """The latest whole version of a table, then those added to it since."""
         try:
             log = self.spark.read.parquet(self.commits_path)
-        except Exception:
-            return None
-        row = (log.filter(F.col("table") == table)
-               .agg(F.max_by("version", F.struct("committed_at", "version")).alias("v")).first())
-        return row["v"] if row else None
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return []
+        versions: list[str] = []
+        for row in log.filter(F.col("table") == table).orderBy("committed_at", "version").collect():
+            versions = [*versions, row["version"]] if row["added"] else [row["version"]]
+        return versions
 
     def read(self, table: str, fmt: str = "parquet", schema=None, **options) -> DataFrame:
-        version = self.current_version(table)
-        if version is None:
+        versions = self.current_versions(table)
+        if not versions:
             raise FileNotFoundError(f"table {table} has no committed version under {self.root}")
         reader = self.spark.read.format(fmt)
         if schema is not None:
             reader = reader.schema(schema)
         for k, v in options.items():
             reader = reader.option(k, v)
-        return reader.load(self.version_path(table, version))
+        return reader.load([self.version_path(table, version) for version in versions])
 
     def read_version(self, table: str, version: str, fmt: str = "parquet") -> DataFrame:
         """A written, possibly not yet committed, version (for checks before a commit)."""
         return self.spark.read.format(fmt).load(self.version_path(table, version))
 
     def exists(self, table: str) -> bool:
-        return self.current_version(table) is not None
+        return bool(self.current_versions(table))

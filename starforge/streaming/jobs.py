@@ -1,184 +1,117 @@
 """Structured Streaming jobs over the extract stream, the landing area and the audit log.
 
 Every job keeps its progress in a checkpoint folder, so a stop and restart
-neither loses nor repeats input. Results that are merged per batch are written
-as new table versions (see ``sources.store``); the merges are idempotent, so a
-batch replayed after a failure changes nothing.
+neither loses nor repeats input. A batch only adds rows to the job's table; which
+record of an order, which failure of a stage or how many orders of a day count is
+settled when the table is read. So nothing stored is rewritten, records may come
+however late, and a batch that is replayed after a failure changes no result.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from starforge.operators.merge import latest_per_key
-from starforge.schemas import EXTRACT_COLUMNS, RAW_SCHEMA
-from starforge.sources.files import LANDED_EXTRACT_SCHEMA, EXTRACT_CSV_OPTIONS, with_source_file
-from starforge.sources.landing import EXTRACT_LISTING_OPTIONS, extract_folder
-from starforge.sources.store import TableStore
+from starforge.schemas import RAW_SCHEMA
+from starforge.sources.landing import parse_extracts
+
+LANDING_SCHEMA = "path string, modified_at timestamp_ntz, content string"
+AUDIT_SCHEMA = ("log_id bigint, run_id bigint, process_name string, start_time timestamp_ntz, "
+                "end_time timestamp_ntz, status string, error_message string, file_name string, "
+                "records_processed bigint, remarks string")
+ORDER_VERSION = ["ingested_at", "car_id"]
 
 
-def read_raw_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """Raw sales records arriving as Parquet files in ``folder``."""
-    reader = spark.readStream.schema(RAW_SCHEMA)
+def read_stream(spark: SparkSession, folder: str, schema: StructType | str = RAW_SCHEMA,
+                files_per_batch: int | None = None) -> DataFrame:
+    """Rows arriving as Parquet files in ``folder``, older files first."""
+    reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(folder)
 
 
-def _start(df: DataFrame, checkpoint: str, available_now: bool = True, path: str | None = None,
-           output_mode: str = "append", foreach_batch=None) -> StreamingQuery:
-    """Start ``df`` into a Parquet folder (``path``) or a ``foreach_batch`` sink.
+def _start(stream: DataFrame, table: str, checkpoint: str, available_now: bool,
+           each: Callable[[DataFrame], DataFrame] | None = None, partition: str | None = None) -> StreamingQuery:
+    """Append the stream, or what ``each`` makes of a batch, to ``table``.
 
     ``available_now`` processes what has arrived, in batches, then stops;
     otherwise the query keeps running until stopped.
     """
-    writer = df.writeStream.option("checkpointLocation", checkpoint).outputMode(output_mode)
-    if foreach_batch is not None:
-        writer = writer.foreachBatch(foreach_batch)
+    writer = stream.writeStream.option("checkpointLocation", checkpoint)
+    if each:
+        def write(batch: DataFrame, _: int) -> None:
+            rows = each(batch)
+            if partition:
+                rows.hint("rebalance", partition).write.mode("append").partitionBy(partition).parquet(table)
+            else:
+                rows.write.mode("append").parquet(table)
+        writer = writer.foreachBatch(write)
     else:
-        writer = writer.format("parquet").option("path", path)
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
-
-
-# ---- landing ingestion ---------------------------------------------------------------------
-
-def landing_stream(spark: SparkSession, root: str, files_per_batch: int | None = None) -> DataFrame:
-    """Extract records of objects as they land; each object is read once."""
-    reader = (spark.readStream.schema(LANDED_EXTRACT_SCHEMA).options(**EXTRACT_CSV_OPTIONS)
-              .options(**EXTRACT_LISTING_OPTIONS))
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return with_source_file(reader.csv(extract_folder(root)), root).select(*EXTRACT_COLUMNS, "source_file")
-
-
-def start_landing_ingest(spark: SparkSession, root: str, table_path: str, checkpoint: str,
-                         files_per_batch: int | None = None, available_now: bool = True) -> StreamingQuery:
-    """Append parsed extract rows to the raw sales table (exactly once per object)."""
-    return _start(landing_stream(spark, root, files_per_batch), checkpoint, available_now, path=table_path)
-
-
-# ---- re-delivered records ------------------------------------------------------------------
-
-def dedupe_records(stream: DataFrame, key: str = "car_id", event_time: str = "ingested_at",
-                   delay: str = "1 day") -> DataFrame:
-    """Pass each record the first time it arrives.
+        writer = writer.format("parquet").option("path", table)
+    return (writer.trigger(availableNow=True) if available_now else writer).start()
 
-    Copies of a record share its landing time, so the landing time joins the
-    key and the watermark bounds the state: a key is forgotten once the stream
-    has moved ``delay`` past its landing time.
-    """
-    evented = stream.withColumn("_event", F.col(event_time).cast("timestamp"))
-    return (evented.withWatermark("_event", delay).dropDuplicates([key, "_event"]).drop("_event"))
-
-
-def start_dedupe(stream: DataFrame, table_path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    return _start(dedupe_records(stream), checkpoint, available_now, path=table_path)
 
+def start_landing_ingest(objects: DataFrame, table: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Append the parsed rows of newly landed sales extracts (exactly once per object)."""
+    return _start(parse_extracts(objects), table, checkpoint, available_now)
 
-# ---- merged tables ---------------------------------------------------------------------------
 
-class MergeIntoTable:
-    """``foreachBatch`` sink that merges each batch into a versioned table.
+def start_dedupe(stream: DataFrame, table: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Append each record (car_id) the first time it arrives.
 
-    ``combine(current, batch)`` returns the new table; it must be idempotent
-    (merging a batch twice equals merging it once) so replays are harmless.
+    Copies of a record share its landing time, so a batch is compared only with
+    the stored records of its own landing months, however old these are.
     """
+    session = stream.sparkSession
+    schema = StructType(stream.schema.fields).add("landed_in", "string")
+    session.createDataFrame([], schema).write.mode("append").parquet(table)
 
-    def __init__(self, store: TableStore, table: str, combine):
-        self.store = store
-        self.table = table
-        self.combine = combine
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        current = self.store.read(self.table) if self.store.exists(self.table) else None
-        merged = self.combine(current, batch)
-        version = self.store.new_version()
-        self.store.write(self.table, merged, version, count=False)
-        self.store.commit([self.table], version)
-
-
-def latest_orders_combine(current: DataFrame | None, batch: DataFrame) -> DataFrame:
-    rows = batch if current is None else current.unionByName(batch)
-    return latest_per_key(rows, "order_id", ["ingested_at", "car_id"])
+    def new_records(batch: DataFrame) -> DataFrame:
+        rows = batch.dropDuplicates(["car_id"]).withColumn("landed_in", F.date_format("ingested_at", "yyyy-MM"))
+        months = [row[0] for row in rows.select("landed_in").distinct().collect()]
+        seen = batch.sparkSession.read.schema(schema).parquet(table).filter(F.col("landed_in").isin(months))
+        return rows.join(seen.select("car_id", "landed_in"), ["car_id", "landed_in"], "left_anti")
 
+    return _start(stream, table, checkpoint, available_now, new_records, "landed_in")
 
-def start_latest_orders(stream: DataFrame, store: TableStore, checkpoint: str,
-                        available_now: bool = True) -> StreamingQuery:
-    """Keep the current version of every order: later landing, then greater car_id, wins."""
-    return _start(stream, checkpoint, available_now,
-                  foreach_batch=MergeIntoTable(store, "orders", latest_orders_combine))
 
+def start_latest_orders(stream: DataFrame, table: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Merge each batch's latest record per order into the orders table that ``latest_orders`` reads."""
+    return _start(stream, table, checkpoint, available_now,
+                  lambda batch: latest_per_key(batch, "order_id", ORDER_VERSION))
 
-def daily_distinct_orders(stream: DataFrame, delay: str = "401 days") -> DataFrame:
-    """Distinct orders per (order_date, showroom) over the stream, late records included.
 
-    Each (day, showroom, order) is counted once; the watermark on the order
-    date keeps ``delay`` of days open, so records landing up to that long after
-    their order still count while older state is dropped.
-    """
-    dated = (stream.filter(F.col("order_date").isNotNull())
-             .withColumn("_day", F.col("order_date").cast("timestamp")))
-    firsts = dated.withWatermark("_day", delay).dropDuplicates(["_day", "showroom_name", "order_id"])
-    return firsts.groupBy("_day", "showroom_name").agg(F.count(F.lit(1)).alias("orders"))
-
-
-def daily_counts_combine(current: DataFrame | None, batch: DataFrame) -> DataFrame:
-    updated = batch.select(F.to_date("_day").alias("order_date"), "showroom_name", "orders")
-    if current is None:
-        return updated
-    keep = current.join(updated.select("order_date", "showroom_name"),
-                        (current["order_date"] == updated["order_date"])
-                        & current["showroom_name"].eqNullSafe(updated["showroom_name"]), "left_anti")
-    return keep.unionByName(updated)
+def latest_orders(stored: DataFrame) -> DataFrame:
+    """The current record of every order: later landing, then greater car_id, wins."""
+    return latest_per_key(stored, "order_id", ORDER_VERSION)
 
 
-def start_daily_orders(stream: DataFrame, store: TableStore, checkpoint: str,
-                       available_now: bool = True) -> StreamingQuery:
-    """Maintain daily order counts per showroom; each batch replaces the counts it changed."""
-    return _start(daily_distinct_orders(stream), checkpoint, available_now, output_mode="update",
-                  foreach_batch=MergeIntoTable(store, "daily_orders", daily_counts_combine))
+def start_daily_orders(stream: DataFrame, table: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Add each batch's orders by day and showroom to the table that ``daily_orders`` counts."""
+    def dated(batch: DataFrame) -> DataFrame:
+        return batch.filter("order_date is not null").select("order_date", "showroom_name", "order_id").distinct() \
+            .withColumn("month", F.date_format("order_date", "yyyy-MM"))
 
+    return _start(stream, table, checkpoint, available_now, dated, "month")
 
-# ---- stage failure alerts -----------------------------------------------------------------
 
-AUDIT_STREAM_SCHEMA = ("log_id bigint, run_id bigint, process_name string, start_time timestamp_ntz, "
-                       "end_time timestamp_ntz, status string, error_message string, file_name string, "
-                       "records_processed bigint, remarks string")
+def daily_orders(stored: DataFrame) -> DataFrame:
+    """Distinct orders per day and showroom, late ones included."""
+    return stored.groupBy("order_date", "showroom_name").agg(F.count_distinct("order_id").alias("orders"))
 
 
-def read_audit_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    reader = spark.readStream.schema(AUDIT_STREAM_SCHEMA)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+def start_stage_alerts(stream: DataFrame, table: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Add the failed stages among arriving audit rows to the table that ``stage_alerts`` reads."""
+    return _start(stream.filter("status = 'Failed'"), table, checkpoint, available_now)
 
 
-def first_failures(rows: DataFrame) -> DataFrame:
-    """One alert per (run, stage): the earliest Failed row, least log_id on ties."""
-    failed = rows.filter(F.col("status") == "Failed")
-    return (failed.groupBy("run_id", "process_name")
-            .agg(F.min_by(F.struct("start_time", "error_message"), F.struct("start_time", "log_id")).alias("_f"))
-            .select("run_id", "process_name", F.col("_f.start_time").alias("failed_at"),
-                    F.col("_f.error_message").alias("error_message")))
-
-
-def alerts_combine(current: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """Add alerts for new (run, stage) pairs; a pair already alerted keeps its alert."""
-    new = first_failures(batch)
-    if current is None:
-        return new
-    fresh = new.join(current.select("run_id", "process_name"), ["run_id", "process_name"], "left_anti")
-    earlier = new.join(current.select("run_id", "process_name", F.col("failed_at").alias("_at")),
-                       ["run_id", "process_name"]).filter(F.col("failed_at") < F.col("_at")).drop("_at")
-    kept = current.join(earlier.select("run_id", "process_name"), ["run_id", "process_name"], "left_anti")
-    return kept.unionByName(earlier).unionByName(fresh)
-
-
-def start_stage_alerts(stream: DataFrame, store: TableStore, checkpoint: str,
-                       available_now: bool = True) -> StreamingQuery:
-    """Raise one alert per failed stage of a run as audit rows arrive."""
-    return _start(stream, checkpoint, available_now,
-                  foreach_batch=MergeIntoTable(store, "stage_alerts", alerts_combine))
+def stage_alerts(stored: DataFrame) -> DataFrame:
+    """One alert per failed (run, stage): its earliest failure, least log_id on ties."""
+    first = F.min_by(F.struct("start_time", "error_message"), F.struct("start_time", "log_id"))
+    return stored.groupBy("run_id", "process_name").agg(first.alias("first")).select(
+        "run_id", "process_name", F.col("first.start_time").alias("failed_at"), "first.error_message")

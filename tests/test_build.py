@@ -1,5 +1,8 @@
 """Whole warehouse runs: audit rows, reruns, failures, rejects and publication."""
 
+import datetime as dt
+
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -64,10 +67,50 @@ def test_publication_replaces_previous(spark, scratch):
     spark.range(10).write.parquet(f"{src}/a")
     spark.range(5).write.parquet(f"{src}/nested/b")
     spark.range(3).write.json(f"{src}/not-parquet")
-    first = publish_dataset(spark, src, f"{scratch}/pub-target")
-    assert first.count() == 15
-    second = publish_dataset(spark, f"{src}/a", f"{scratch}/pub-target")
-    assert second.count() == 10
+    first, rows = publish_dataset(spark, src, f"{scratch}/pub-target")
+    assert first.count() == rows == 15
+    for _ in range(2):
+        publish_dataset(spark, f"{src}/a", f"{scratch}/pub-target")
+    assert pq.read_table(f"{scratch}/pub-target").num_rows == 10
+
+
+def test_rejects_keep_empty_text_and_microseconds(spark, sf001, scratch):
+    store = TableStore(spark, f"{scratch}/odd-rejects")
+    landed = dt.datetime(2024, 1, 2, 3, 4, 5, 123456)
+    rejected = validate(read_raw(spark, sf001).limit(3).withColumns({
+        "price": F.lit(None).cast("int"), "color": F.lit(""), "make": F.lit(None).cast("string"),
+        "customer_address": F.lit('1 Made-up Road,\n"North"'), "ingested_at": F.lit(landed).cast("timestamp_ntz")}))[1]
+    store.write("rejects", rejected, "v", fmt="csv", **REJECT_CSV_OPTIONS)
+    store.commit(["rejects"], "v")
+    back = read_rejects(store)
+    assert back.count() == 3 and back.exceptAll(rejected).count() == 0
+
+
+@pytest.mark.parametrize("broken, stage", [("build_dimensions", "Dimension Creation"), ("build_fact", "Fact Creation")])
+def test_any_failed_stage_leaves_one_row(spark, sf001, scratch, monkeypatch, broken, stage):
+    root = f"{scratch}/fail-{broken}"
+    audit = AuditLog(spark, f"{root}/process_log")
+
+    def fail(*_args, **_kwargs):
+        raise RuntimeError("interrupted")
+
+    with monkeypatch.context() as m:
+        m.setattr(B.W, broken, fail)
+        with pytest.raises(RuntimeError):
+            B.run_build(spark, read_raw(spark, sf001), root, f"{root}/pub", audit=audit)
+    assert [r[2] for r in audit.rows if r[5] == "Failed"] == [stage] and audit.rows[-1][2] == stage
+
+
+def test_restart_at_publication_builds_no_dimension(spark, sf001, scratch, monkeypatch):
+    root = f"{scratch}/restart-upload"
+    audit = AuditLog(spark, f"{root}/process_log", run_id=1)
+    raw = read_raw(spark, sf001)
+    B.run_build(spark, raw, root, f"{root}/pub", audit=audit)
+    version = TableStore(spark, f"{root}/warehouse").current_versions("fact_orders")[0]
+    monkeypatch.delattr(B.W, "build_dimensions")
+    restart = AuditLog(spark, f"{root}/process_log", run_id=2)
+    B.run_build(spark, raw, root, f"{root}/pub", audit=restart, resume_stage="S3 Upload", resume_version=version)
+    assert [r[2] for r in restart.rows] == ["S3 Upload"]
 
 
 def test_restart_skips_completed_stages(spark, odd, scratch, monkeypatch):

@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from starforge.operators.audit import AuditLog
@@ -11,7 +13,7 @@ from starforge.plans.sales import read_raw, transformed_sales
 from starforge.sources.store import TableStore
 
 
-def test_increment_appends_fact_rows(spark, sf001, scratch):
+def test_increment_appends_fact_rows(spark, sf001, scratch, monkeypatch):
     raw = read_raw(spark, sf001)
     cut = dt.datetime(2024, 1, 1)
     early = raw.filter(F.col("ingested_at") < F.lit(cut))
@@ -26,11 +28,18 @@ def test_increment_appends_fact_rows(spark, sf001, scratch):
     log = spark.createDataFrame([(1, 1, "Data Reading", cut, cut, "Success")],
                                 "log_id long, run_id long, process_name string, start_time timestamp_ntz, "
                                 "end_time timestamp_ntz, status string")
-    added = incremental_load(spark, raw, log, root)
+    from starforge.plans import incremental as I
+    with monkeypatch.context() as m:  # a load that fails before its facts are published
+        m.setattr(I, "require_integrity", lambda tables: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            incremental_load(spark, raw, log, root)
+    added = incremental_load(spark, raw, log, root).count()
+    again = AuditLog(spark, f"{root}/process_log", run_id=9)
+    assert incremental_load(spark, raw, log, root, again).count() == added  # the log row was lost, not the load
+    assert [(r[2], r[4]) for r in again.rows] == [("Data Reading", raw.agg(F.max("ingested_at")).first()[0])]
     fact = store.read("fact_orders")
-    assert fact.count() == transformed_sales(spark, sf001).count()
-    assert added["fact_orders"] == transformed_sales(spark, sf001).count() - transformed_sales(spark, sf001).filter(
-        F.col("ingested_at") < F.lit(cut)).count()
+    late = transformed_sales(spark, sf001).filter(F.col("ingested_at") >= F.lit(cut)).count()
+    assert added == late and fact.count() == transformed_sales(spark, sf001).count()
     tables = {n: store.read(n) for n in ["dim_car", "dim_customer", "dim_order_status", "dim_sales_rep",
                                          "dim_payment_method", "dim_showroom", "dim_color", "dim_gender",
                                          "dim_marital_status", "dim_department"]}

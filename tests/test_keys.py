@@ -6,10 +6,8 @@ from pyspark.sql import functions as F
 from starforge.operators import keys as K
 
 
-@pytest.mark.parametrize("single_task_max", [0, 10_000])
 @pytest.mark.parametrize("partitions", [1, 3, 7])
-def test_dense_keys_follow_natural_order(spark, monkeypatch, single_task_max, partitions):
-    monkeypatch.setattr(K, "SINGLE_TASK_MAX_ROWS", single_task_max)
+def test_dense_keys_follow_natural_order(spark, partitions):
     rows = [("Red",), ("Blue",), ("Red",), ("Custom",), (None,), ("blue",), (" Blue",)] * 3
     df = spark.createDataFrame(rows, "color string").repartition(partitions).distinct()
     keyed = K.assign_dense_keys(df, ["color"], "color_id", partitions=partitions)
@@ -19,9 +17,7 @@ def test_dense_keys_follow_natural_order(spark, monkeypatch, single_task_max, pa
     assert keyed.rows == 6
 
 
-@pytest.mark.parametrize("single_task_max", [0, 10_000])
-def test_dense_keys_composite_and_large(spark, monkeypatch, single_task_max):
-    monkeypatch.setattr(K, "SINGLE_TASK_MAX_ROWS", single_task_max)
+def test_dense_keys_composite_and_large(spark):
     df = spark.range(5000).select((F.col("id") % 97).alias("a"), F.when(F.col("id") % 5 == 0, None)
                                   .otherwise(F.col("id") % 11).alias("b")).distinct()
     keyed = K.assign_dense_keys(df.repartition(9), ["a", "b"], "k", partitions=5).df

@@ -1,40 +1,60 @@
-"""Per-batch merges of the streaming jobs are idempotent, so a replayed batch changes nothing."""
+"""Streams: late, repeated and replayed records change no result, and a restart goes on where it stopped."""
 
 import datetime as dt
 
-from starforge.streaming.jobs import alerts_combine, daily_counts_combine, latest_orders_combine
+from pyspark.sql import functions as F
+
+from starforge.operators.merge import latest_per_key
+from starforge.plans.sales import read_raw
+from starforge.schemas import RAW_SCHEMA
+from starforge.streaming import jobs
+from starforge.streaming.replay import replay
 
 
 def _rows(df):
     return sorted((tuple(r) for r in df.collect()), key=str)
 
 
-def test_alerts_keep_the_first_failure(spark):
-    schema = "log_id long, run_id long, process_name string, start_time timestamp, status string, error_message string"
-    def t(minute):
-        return dt.datetime(2024, 1, 1, 0, minute)
-    # Made-up audit rows for the test.
-    first = spark.createDataFrame([(2, 1, "Data Cleaning", t(5), "Failed", "late"),
-                                   (1, 1, "Data Cleaning", t(5), "Failed", "first"),
-                                   (3, 1, "Data Reading", t(1), "Success", None)], schema)
-    later = spark.createDataFrame([(9, 1, "Data Cleaning", t(9), "Failed", "again"),
-                                   (8, 2, "Fact Creation", t(7), "Failed", "boom")], schema)
-    table = alerts_combine(None, first)
-    assert _rows(table) == [(1, "Data Cleaning", t(5), "first")]
-    assert _rows(alerts_combine(table, first)) == _rows(table)
-    merged = alerts_combine(table, later)
-    assert _rows(merged) == sorted([(1, "Data Cleaning", t(5), "first"), (2, "Fact Creation", t(7), "boom")], key=str)
-    assert _rows(alerts_combine(merged, later)) == _rows(merged)
-
-
-def test_latest_orders_and_daily_counts_replay(spark):
-    orders = spark.createDataFrame([(1, 5, "a", dt.datetime(2024, 1, 1)), (1, 6, "b", dt.datetime(2024, 1, 2)),
-                                    (2, 7, "c", dt.datetime(2024, 1, 1))],
-                                   "order_id long, car_id long, v string, ingested_at timestamp")
-    table = latest_orders_combine(None, orders)
-    assert _rows(latest_orders_combine(table, orders)) == _rows(table)
-    counts = spark.createDataFrame([(dt.datetime(2024, 1, 1), "North", 3), (dt.datetime(2024, 1, 1), None, 1)],
-                                   "_day timestamp, showroom_name string, orders long")
-    daily = daily_counts_combine(None, counts)
-    again = daily_counts_combine(daily, counts)
-    assert _rows(again) == _rows(daily) and again.count() == 2
+def _record(car_id, order_id, landed, ordered="2024-01-05"):
+    # Made-up sales records.
+    values = {"car_id": car_id, "order_id": order_id, "ingested_at": landed, "showroom_name": "North",
+              "order_date": dt.date.fromisoformat(ordered), "source_file": "a.csv"}
+    return tuple(values.get(name) for name in RAW_SCHEMA.names)
+
+
+def test_late_and_misdated_records_count(spark, tmp_path):
+    start = dt.datetime(2024, 3, 1)
+    batches = [
+        [_record(1, 1, start), _record(2, 2, start + dt.timedelta(days=90), "2099-01-01")],
+        [_record(3, 3, start - dt.timedelta(days=60)), _record(1, 1, start)],
+        [_record(4, 1, start + dt.timedelta(days=2)), _record(3, 3, start - dt.timedelta(days=60))],
+    ]
+    feed, names = str(tmp_path / "feed"), ("dedupe", "latest", "daily")
+    starts = dict(zip(names, (jobs.start_dedupe, jobs.start_latest_orders, jobs.start_daily_orders)))
+    for batch in batches:
+        spark.createDataFrame(batch, RAW_SCHEMA).coalesce(1).write.mode("append").parquet(feed)
+        for name, run in starts.items():  # each run restarts from the saved progress
+            run(jobs.read_stream(spark, feed), str(tmp_path / name), str(tmp_path / f"{name}-progress")).awaitTermination()
+    table = {name: spark.read.parquet(str(tmp_path / name)) for name in names}
+    assert _rows(table["dedupe"].select("car_id")) == [(1,), (2,), (3,), (4,)]
+    assert _rows(jobs.latest_orders(table["latest"]).select("order_id", "car_id")) == [(1, 4), (2, 2), (3, 3)]
+    assert _rows(jobs.daily_orders(table["daily"])) == [
+        (dt.date(2024, 1, 5), "North", 2), (dt.date(2099, 1, 1), "North", 1)]
+
+
+def test_alert_is_the_first_failure(spark):
+    schema = "log_id long, run_id long, process_name string, start_time timestamp, error_message string"
+    at = [dt.datetime(2024, 1, 1, 0, minute) for minute in range(10)]
+    # Made-up audit rows: the tie between logs 1 and 2 goes to the smaller number, whichever batch it came in.
+    stored = spark.createDataFrame([(2, 1, "Data Cleaning", at[5], "late"), (1, 1, "Data Cleaning", at[5], "first"),
+                                    (9, 1, "Data Cleaning", at[9], "again"), (8, 2, "Fact Creation", at[7], "boom")], schema)
+    assert _rows(jobs.stage_alerts(stored.unionByName(stored))) == [
+        (1, "Data Cleaning", at[5], "first"), (2, "Fact Creation", at[7], "boom")]
+
+
+def test_replay_in_slices_gives_all_rows(spark, sf001):
+    raw = read_raw(spark, sf001)
+    back = spark.read.parquet(replay(raw, "ingested_at", 3))
+    assert back.count() == raw.count() and back.exceptAll(raw).count() == 0
+    latest = latest_per_key(raw, "order_id", jobs.ORDER_VERSION)
+    assert latest.filter(F.col("order_id").isNull()).count() == 0

@@ -44,12 +44,12 @@ def test_fact_one_row_per_sale_and_law(spark, odd):
     assert B.warehouse_key_report(tables).count() == 0
 
 
-def test_range_and_window_keys_agree(spark, sf001, monkeypatch):
+def test_keys_agree_over_any_number_of_ranges(spark, sf001, monkeypatch):
     from starforge.operators import keys as K
     from starforge.plans import warehouse as W
     transformed = transformed_sales(spark, sf001)
     small = {n: sorted(map(tuple, d.stored().collect()), key=str) for n, d in W.build_all_dimensions(transformed).items()}
-    monkeypatch.setattr(K, "SINGLE_TASK_MAX_ROWS", 0)
+    monkeypatch.setattr(K, "TARGET_PARTITION_BYTES", 1000)
     ranged = {n: sorted(map(tuple, d.stored().collect()), key=str)
               for n, d in W.build_all_dimensions(transformed.repartition(5)).items()}
     assert small == ranged
