@@ -14,12 +14,12 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from starforge.operators.audit import AuditLog
-from starforge.operators.keys import assign_dense_keys
-from starforge.operators.sizing import materialize, sized
+from starforge.operators.keys import assign_dense_keys, lookup_key
+from starforge.operators.sizing import Sized, materialize, sized
 from starforge.plans import warehouse as W
 from starforge.plans.auditlog import read_log, read_watermark, rows_after
 from starforge.plans.build import require_integrity, run_build
-from starforge.plans.sales import REJECT_CSV_OPTIONS, clean, read_raw, transform, validate
+from starforge.plans.sales import REJECT_CSV_OPTIONS, clean, read_raw, transform, transformed_sales, validate
 from starforge.session import new_run_folder
 from starforge.sources.store import TableStore
 
@@ -32,9 +32,12 @@ def extend_dimension(existing: W.Dimension, batch: DataFrame, done: dict[str, W.
     """Existing members plus the batch's new members, keyed after the greatest existing key."""
     spec = existing.spec
     members = W.distinct_members(batch, spec)
-    new = members.join(existing.keyed.for_join(), _same_tuple(members, existing.keyed.df, spec.natural), "left_anti")
+    new = sized(members.join(existing.keyed.for_join(), _same_tuple(members, existing.keyed.df, spec.natural),
+                             "left_anti"))
+    if not new.rows:
+        return W.Dimension(spec, existing.keyed, done)
     top = existing.keyed.df.agg(F.max(spec.key)).first()[0] or 0
-    added = assign_dense_keys(new, spec.natural, spec.key).df.withColumn(spec.key, F.col(spec.key) + F.lit(top))
+    added = assign_dense_keys(new.df, spec.natural, spec.key).df.withColumn(spec.key, F.col(spec.key) + F.lit(top))
     return W.Dimension(spec, sized(existing.keyed.df.unionByName(added)), done)
 
 
@@ -84,22 +87,48 @@ def _append(store: TableStore, batch: DataFrame, marker: str, audit: AuditLog) -
                               added={"fact_orders": version, "rejects": version})
 
 
-def _load_after_log(spark: SparkSession, data_dir: str) -> tuple[TableStore, DataFrame]:
-    """A warehouse of the sales read before, per the audit log, with the later ones added."""
-    raw, log = read_raw(spark, data_dir), read_log(spark, data_dir)
-    root = new_run_folder(spark, "incremental-load")
-    watermark = read_watermark(log)
-    earlier = raw.limit(0) if watermark is None else raw.filter(F.col("ingested_at") <= F.lit(watermark))
-    run_build(spark, earlier, root, f"{root}/published")
-    return TableStore(spark, f"{root}/warehouse"), incremental_load(spark, raw, log, root)
+class _LoggedSales:
+    """The raw sales, the audit log of earlier reads, and a warehouse built from the sales read so far."""
+
+    def __init__(self, spark: SparkSession, data_dir: str):
+        self.raw, self.log = read_raw(spark, data_dir), read_log(spark, data_dir)
+        self.root = new_run_folder(spark, "incremental-load")
+        self.store = TableStore(spark, f"{self.root}/warehouse")
+        self.watermark = read_watermark(self.log)
+        read = F.lit(False) if self.watermark is None else F.col("ingested_at") <= F.lit(self.watermark)
+        run_build(spark, self.raw.filter(read), self.root, f"{self.root}/published")
+
+    def load(self) -> DataFrame:
+        return incremental_load(self.raw.sparkSession, self.raw, self.log, self.root)
 
 
 def incremental_extract_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw sales that landed after the last successful read in the audit log, added to the warehouse."""
-    _load_after_log(spark, data_dir)
-    return rows_after(read_raw(spark, data_dir), read_watermark(read_log(spark, data_dir)))
+    sales = _LoggedSales(spark, data_dir)
+    sales.load()
+    return rows_after(sales.raw, sales.watermark)
 
 
 def incremental_warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact rows that an incremental load adds to the existing warehouse."""
-    return _load_after_log(spark, data_dir)[1]
+    return _LoggedSales(spark, data_dir).load()
+
+
+def compare_keys(after: W.Dimension, before: W.Dimension, refreshed: W.Dimension) -> DataFrame:
+    """Each member of ``after`` with the keys that equal members have in the other two."""
+    spec, out = after.spec, after.keyed.df
+    for other, name in ((before, "existing_id"), (refreshed, "refreshed_id")):
+        known = Sized(other.keyed.df.withColumnRenamed(spec.key, name), other.keyed.rows, other.keyed.size_bytes)
+        out = lookup_key(out, known, spec.natural, name, keep=True)
+    return out.select(F.lit(spec.name).alias("dimension"), F.col(spec.key).alias("member_id"), "existing_id",
+                      "refreshed_id")
+
+
+def dimension_key_stability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every member's key before and after an incremental load, and after a full refresh."""
+    sales = _LoggedSales(spark, data_dir)
+    before = stored_dimensions(sales.store)
+    sales.load()
+    after = stored_dimensions(sales.store)
+    refreshed = W.build_all_dimensions(materialize(transformed_sales(spark, data_dir)))
+    return reduce(DataFrame.unionByName, [compare_keys(after[n], before[n], refreshed[n]) for n in W.SPECS])

@@ -9,12 +9,12 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import FeatureHasher, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from starforge.functions.columns import month_start
-from starforge.operators.sizing import sized
+from starforge.operators.sizing import materialize, sized
 from starforge.plans.sales import read_raw, transformed_sales, validate
 
 LABELLED_STATUSES = ["Pending", "Completed", "Cancelled"]
@@ -32,6 +32,7 @@ def is_holdout(col: str = "car_id") -> F.Column:
 # ---- cancellation ---------------------------------------------------------------------------
 
 CATEGORICAL = ["model", "fuel_type", "payment_method", "showroom_name", "engine_type"]
+CATEGORY_WIDTH = 512
 
 
 def cancellation_features(df: DataFrame) -> DataFrame:
@@ -54,14 +55,12 @@ def cancellation_features(df: DataFrame) -> DataFrame:
 def cancellation_pipeline(feature_df: DataFrame) -> Pipeline:
     numeric = [c for c in feature_df.columns if c.startswith("f_") or c.startswith("n_")]
     cats = [f"c_{c}" for c in CATEGORICAL]
-    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_i", handleInvalid="keep", stringOrderType="alphabetAsc")
-                for c in cats]
-    encoder = OneHotEncoder(inputCols=[f"{c}_i" for c in cats], outputCols=[f"{c}_v" for c in cats],
-                            handleInvalid="keep")
-    assembler = VectorAssembler(inputCols=numeric + [f"{c}_v" for c in cats], outputCol="features")
+    # Hashed to a fixed width: the model's size doesn't follow the number of showrooms or models.
+    hasher = FeatureHasher(inputCols=cats, outputCol="categories", numFeatures=CATEGORY_WIDTH)
+    assembler = VectorAssembler(inputCols=[*numeric, "categories"], outputCol="features")
     lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=0.001,
                             standardization=True)
-    return Pipeline(stages=[*indexers, encoder, assembler, lr])
+    return Pipeline(stages=[hasher, assembler, lr])
 
 
 def predict_cancellation_of(valid: DataFrame) -> DataFrame:
@@ -130,7 +129,7 @@ def predict_mileage_of(valid: DataFrame) -> DataFrame:
     measured table is small); predictions are clamped to the range of training
     mileages of the same fuel type.
     """
-    cars = one_per_car(valid)
+    cars = materialize(one_per_car(valid.select("car_id", "make", "model", "engine_type", "fuel_type", "price", "mileage")))
     train = cars.filter(F.col("mileage").isNotNull() & ~is_holdout())
     target = cars.filter(F.col("mileage").isNull() | is_holdout())
     out = target.select("car_id", "make", "model", "engine_type", "fuel_type", "price")

@@ -321,13 +321,13 @@ def duplicate_order_report_of(raw: DataFrame) -> DataFrame:
     """Orders seen more than once: records, distinct records, content versions, ingest span."""
     lineage = {"car_id", "source_file", "ingested_at"}
     content = [c for c in raw.columns if c not in lineage]
-    stats = (raw.groupBy("order_id")
-             .agg(rows_count().alias("records"), F.count_distinct("car_id").alias("distinct_records"),
-                  F.min("ingested_at").alias("first_ingested"), F.max("ingested_at").alias("last_ingested"))
-             .filter(F.col("records") > 1))
-    versions = raw.select(*content).distinct().groupBy("order_id").agg(rows_count().alias("versions"))
-    return (stats.join(versions, "order_id", "left")
-            .select("order_id", "records", "distinct_records", "versions", "first_ingested", "last_ingested"))
+    # A digest stands for the content, so whole records aren't shuffled.
+    return (raw.select("order_id", "car_id", "ingested_at", F.md5(F.to_json(F.struct(*content))).alias("content"))
+            .groupBy("order_id")
+            .agg(rows_count().alias("records"), F.count_distinct("car_id").alias("distinct_records"),
+                 F.count_distinct("content").alias("versions"), F.min("ingested_at").alias("first_ingested"),
+                 F.max("ingested_at").alias("last_ingested"))
+            .filter(F.col("records") > 1))
 
 
 def duplicate_order_report(spark: SparkSession, data_dir: str) -> DataFrame:
