@@ -110,13 +110,16 @@ def fit_on_labels(docs: DataFrame, labels: DataFrame, features: Features, size:
     lowest grade, and labels without a grade or a document are left out. Texts are
     turned into features where they lie; only the features come to the driver.
     """
-    @F.pandas_udf("index array<int>, value array<float>")
+    @F.pandas_udf("index binary, value binary")
     def extract(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([features(t or "") for t in texts], columns=["index", "value"])
+        found = (features(t or "") for t in texts)
+        return pd.DataFrame([(index.astype("<i4").tobytes(), value.astype("<f4").tobytes()) for index, value in found],
+                            columns=["index", "value"])
 
     graded = labels.filter("doc_id is not null and grade is not null").groupBy("doc_id").agg(F.min("grade").alias("grade"))
     drawn = hashed_sample(graded, "doc_id", sample_rows, graded.count(), seed)
     rows = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id") \
         .select("doc_id", "grade", extract("text").alias("f")).select("doc_id", "grade", "f.*").toPandas() \
         .sort_values("doc_id", kind="stable")
-    return OrdinalModel.fit(list(zip(rows["index"], rows["value"])), rows["grade"], size)
+    arrays = [(np.frombuffer(i, "<i4"), np.frombuffer(v, "<f4")) for i, v in zip(rows["index"], rows["value"])]
+    return OrdinalModel.fit(arrays, rows["grade"], size)
