@@ -92,8 +92,8 @@ moments AS (
   FROM seen WHERE customer_phone IS NOT NULL
   QUALIFY row_number() OVER (PARTITION BY customer_phone, seen_at ORDER BY sale DESC, id DESC) = 1),
 versions AS (
-  SELECT * FROM moments QUALIFY row_number() OVER w = 1 OR details IS DISTINCT FROM lag(details) OVER w
-  WINDOW w AS (PARTITION BY customer_phone ORDER BY seen_at))
+  SELECT * FROM moments WINDOW w AS (PARTITION BY customer_phone ORDER BY seen_at)
+  QUALIFY row_number() OVER w = 1 OR details IS DISTINCT FROM lag(details) OVER w)
 SELECT customer_phone, customer_name, customer_email, customer_address, gender, marital_status, seen_at AS valid_from,
   lead(seen_at) OVER w AS valid_to, lead(seen_at) OVER w IS NULL AS is_current
 FROM versions WINDOW w AS (PARTITION BY customer_phone ORDER BY seen_at)""")
