@@ -1,10 +1,10 @@
-"""Toxicity by severity grade: ordinal regression over the word stems a text contains."""
+"""Toxicity by severity grade: ordinal regression over how the words of a text begin."""
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from functools import lru_cache
-from itertools import chain
 from zlib import crc32
 
 import numpy as np
@@ -14,20 +14,26 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from starforge.llm.ordinal import SAMPLE_ROWS, OrdinalModel, fit_on_labels
 
 BUCKETS = 1 << 18
-STEM = re.compile(r"([^\W\d_]{1,5})[^\W\d_]*")
-SHORT_STEM = 4
+WORD = re.compile(r"[^\W\d_]+")
+#: Beginnings of these lengths stand for a word, so inflected and compound forms share weights in any language.
+BEGINNINGS = (2, 3, 4, 5)
 MIN_PROBABILITY = 0.3
 
 
 @lru_cache(maxsize=1 << 17)
-def _buckets(stem: str) -> tuple[int, int]:
-    return crc32(stem.encode("utf-8")) % BUCKETS, crc32(b"short " + stem[:SHORT_STEM].encode("utf-8")) % BUCKETS
+def _buckets(word: str) -> tuple[int, ...]:
+    return tuple(crc32(start.encode("utf-8")) % BUCKETS for start in {word[:n] for n in BEGINNINGS})
 
 
-def stems(text: str) -> tuple[np.ndarray, np.ndarray]:
-    """Which hashed word stems (the first five and four letters of a word, lower case) a text contains."""
-    found = set(chain.from_iterable(map(_buckets, set(STEM.findall(text.lower())))))
-    return np.fromiter(found, np.int32, len(found)), np.ones(len(found), np.float32)
+def beginnings(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """Hashed word beginnings (lower case) and, on a log scale, how many of 100 words have each."""
+    words = WORD.findall(text.lower())
+    counts: dict[int, int] = {}
+    for word, n in Counter(words).items():
+        for bucket in _buckets(word):
+            counts[bucket] = counts.get(bucket, 0) + n
+    rates = np.fromiter(counts.values(), np.float32, len(counts)) * np.float32(100 / max(len(words), 1))
+    return np.fromiter(counts, np.int32, len(counts)), np.log1p(rates)
 
 
 def grade_toxicity(docs: DataFrame, model: OrdinalModel, toxic_from: int = 1,
@@ -35,12 +41,12 @@ def grade_toxicity(docs: DataFrame, model: OrdinalModel, toxic_from: int = 1,
     """(doc_id, expected_severity, toxic_probability, toxic) for every row of ``docs``.
 
     ``toxic_probability`` is that of grade ``toxic_from`` or higher. NULL and empty
-    texts hold no stems and take the grades' base rates; repeated rows and rows
+    texts hold no words and take the grades' base rates; repeated rows and rows
     without an id are graded like others; other columns are not read.
     """
     @F.pandas_udf("expected_severity double, toxic_probability double")
     def grade(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([model.predict(*stems(t or ""), toxic_from) for t in texts],
+        return pd.DataFrame([model.predict(*beginnings(t or ""), toxic_from) for t in texts],
                             columns=["expected_severity", "toxic_probability"], dtype="float64")
 
     return docs.select("doc_id", grade("text").alias("g")).select("doc_id", "g.*") \
@@ -49,7 +55,7 @@ def grade_toxicity(docs: DataFrame, model: OrdinalModel, toxic_from: int = 1,
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> OrdinalModel:
     """Learn severity from ``labels`` (doc_id, grade from 0 for harmless upwards)."""
-    return fit_on_labels(docs, labels, stems, BUCKETS, sample_rows)
+    return fit_on_labels(docs, labels, beginnings, BUCKETS, sample_rows)
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
