@@ -141,8 +141,9 @@ def top_k(queries: DataFrame, vectors: DataFrame, k: int = TOP, shard_rows: int
     numbers; a shorter vector counts as ending in zeros. Vectors are dealt over
     shards and queries over blocks by a hash of their ids, and a task holds one of
     each, whatever their number. A vector isn't its own neighbour. Rows without an
-    id or vector take no part; a query without other vectors has no result. Ids are
-    expected once each.
+    id or vector take no part; a query without other vectors has no result. A query
+    repeated under one id is asked once, with its least vector; each row of repeated
+    ``vectors`` is a neighbour of its own.
     """
     def part(column: str, parts: int) -> Column:
         return F.pmod(F.xxhash64(column), F.lit(parts)).cast("int")
@@ -150,7 +151,8 @@ def top_k(queries: DataFrame, vectors: DataFrame, k: int = TOP, shard_rows: int
     vectors, count, _ = materialize_table(
         vectors.select("vec_id", "vector").filter("vec_id is not null and vector is not null"), "vectors")
     queries, asked, _ = materialize_table(
-        queries.select("query_id", "vector").filter("query_id is not null and vector is not null"), "queries")
+        queries.filter("query_id is not null and vector is not null").groupBy("query_id")
+        .agg(F.min("vector").alias("vector")), "queries")
     shards, blocks = max(1, -(-count // shard_rows)), max(1, -(-asked // block_rows))
     vectors = vectors.withColumn("shard", part("vec_id", shards)) \
         .withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))).groupBy("shard", "block")
