@@ -70,9 +70,10 @@ def format_conversations(turns: DataFrame, definition: str, trained_role: str =
     """(conv_id, ids, loss_mask) per conversation of ``turns`` (conv_id, turn, role, text).
 
     ``definition`` is that of a byte-level tokenizer; the marks take the ids after
-    its vocabulary. Turns stand by number, those without one last, equal ones by role and text. A NULL
-    role or text counts as empty. Repeated rows are turns of their own, rows
-    without a conv_id form one conversation, and other columns are not read.
+    its vocabulary. Turns stand by number, those without one last, equal ones by
+    role and text. A NULL role or text counts as empty. Repeated rows are turns of
+    their own, rows without a conv_id form one conversation, and other columns are
+    not read.
     """
     shared = turns.sparkSession.sparkContext.broadcast(definition)
 
@@ -86,7 +87,8 @@ def format_conversations(turns: DataFrame, definition: str, trained_role: str =
             rows.append(assemble(ids[:len(names)], ids[len(names):], [n == trained_role for n in names], first_mark))
         return pd.DataFrame(rows, columns=["ids", "loss_mask"])
 
-    told = F.struct(F.col("turn").isNull().alias("unnumbered"), "turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
+    told = F.struct(F.col("turn").isNull().alias("unnumbered"), "turn",
+                    F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
     grouped = turns.groupBy("conv_id").agg(F.array_sort(F.collect_list(told)).alias("told"))
     return grouped.select("conv_id", encode("told.role", "told.text").alias("f")).select("conv_id", "f.*")
 
