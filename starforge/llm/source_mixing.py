@@ -65,19 +65,20 @@ def mix_sources(docs: DataFrame, weights: DataFrame | None = None, flattening: f
     Every column stays as it is. Each source's expected characters match its target
     share, whatever the sizes of sources. A source whose texts are all empty or
     NULL can't gain any share and is left out, as are sources without weight.
-    Repeated rows draw the same count. An empty table stays empty.
+    Repeated rows draw the same count; rows without a doc_id draw by their text. An
+    empty table stays empty.
     """
     rates = source_rates(docs, weights, flattening, volume).filter("rate > 0") \
         .withColumn("parts", F.greatest(F.ceil(F.col("rate") / PART_MEAN), F.lit(1)).cast("int"))
     rates = rates.select(F.col("source").alias("name"), "parts", _distribution(F.col("rate") / F.col("parts")).alias("below"))
-    rows = docs.select(F.struct("*").alias("row"))
+    rows = docs.select(F.struct("*").alias("row"), F.coalesce("doc_id", F.xxhash64("text")).alias("key"))
     drawn = F.aggregate(
         F.sequence(F.lit(1), F.col("parts")), F.lit(0),
-        lambda n, part: n + F.size(F.filter("below", lambda p: p <= _uniform(F.lit(seed), F.col("row.doc_id"), part))))
+        lambda n, part: n + F.size(F.filter("below", lambda p: p <= _uniform(F.lit(seed), F.col("key"), part))))
     copies = rows.join(sized(rates).for_join(), F.col("row.source").eqNullSafe(F.col("name"))) \
-        .select("row", drawn.alias("copies")).filter("copies > 0") \
-        .select("row", F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("copy")) \
-        .select("row", F.xxhash64(F.lit(seed + 1), F.col("row.doc_id"), F.col("copy")).alias("place"))
+        .select("row", "key", drawn.alias("copies")).filter("copies > 0") \
+        .select("row", "key", F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("copy")) \
+        .select("row", F.xxhash64(F.lit(seed + 1), F.col("key"), F.col("copy")).alias("place"))
     return copies.repartition("place").sortWithinPartitions("place").select("row.*")
 
 

@@ -76,6 +76,9 @@ def test_search_and_chat_on_odd_rows(spark):
                                     "vec_id long, vector array<long>")
     got = top_k_search.top_k(vectors.filter("vec_id = 1").withColumnRenamed("vec_id", "query_id"), vectors, k=9)
     assert sorted(map(tuple, got.collect())) == [(1, 1, 2, 2), (1, 2, 5, 2), (1, 3, 3, 0)]
+    twice = vectors.filter("vec_id < 3").unionAll(vectors.filter("vec_id < 3"))
+    got = top_k_search.top_k(twice.filter("vec_id = 1").withColumnRenamed("vec_id", "query_id"), twice, k=9)
+    assert sorted(map(tuple, got.collect())) == [(1, 1, 2, 2), (1, 2, 2, 2)]
     tokens = tokenizer_definition("byte_bpe_50k.json")
     turns = spark.createDataFrame([(1, None, "user", "last"), (1, 0, None, None), (1, 0, None, None), (None, 1, "x", "")],
                                   "conv_id long, turn long, role string, text string")
@@ -84,3 +87,9 @@ def test_search_and_chat_on_odd_rows(spark):
     assert read[1].roles == ["", "", "user"] and read[1].texts == ["", "", "last"] and read[1].trained == ""
     assert read[None].roles == ["x"]
     assert chat_format.conversation_digests(turns.limit(0), tokens).count() == 0
+
+
+def test_documents_without_an_id_are_mixed_apart(spark):
+    docs = _docs(spark, [(None, f"text {i}", "a") for i in range(400)])
+    got = [r.text for r in source_mixing.mix_sources(docs).collect()]
+    assert 300 < len(got) < 500 and 200 < len(set(got)) < 300
