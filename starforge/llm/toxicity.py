@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from functools import lru_cache
 from zlib import crc32
 
@@ -14,25 +14,25 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from starforge.llm.ordinal import SAMPLE_ROWS, OrdinalModel, fit_on_labels
 
 BUCKETS = 1 << 18
-WORD = re.compile(r"[^\W\d_]+")
 #: Beginnings of these lengths stand for a word, so inflected and compound forms share weights in any language.
 BEGINNINGS = (2, 3, 4, 5)
+STEM = re.compile(r"([^\W\d_]{1,5})[^\W\d_]*")
 MIN_PROBABILITY = 0.3
 
 
 @lru_cache(maxsize=1 << 17)
-def _buckets(word: str) -> tuple[int, ...]:
-    return tuple(crc32(start.encode("utf-8")) % BUCKETS for start in {word[:n] for n in BEGINNINGS})
+def _buckets(stem: str) -> tuple[int, ...]:
+    return tuple(crc32(start.encode("utf-8")) % BUCKETS for start in {stem[:n] for n in BEGINNINGS})
 
 
 def beginnings(text: str) -> tuple[np.ndarray, np.ndarray]:
     """Hashed word beginnings (lower case) and, on a log scale, how many of 100 words have each."""
-    words = WORD.findall(text.lower())
-    counts: dict[int, int] = {}
-    for word, n in Counter(words).items():
-        for bucket in _buckets(word):
-            counts[bucket] = counts.get(bucket, 0) + n
-    rates = np.fromiter(counts.values(), np.float32, len(counts)) * np.float32(100 / max(len(words), 1))
+    stems = STEM.findall(text.lower())
+    counts: dict[int, int] = defaultdict(int)
+    for stem, n in Counter(stems).items():
+        for bucket in _buckets(stem):
+            counts[bucket] += n
+    rates = np.fromiter(counts.values(), np.float32, len(counts)) * np.float32(100 / max(len(stems), 1))
     return np.fromiter(counts, np.int32, len(counts)), np.log1p(rates)
 
 
