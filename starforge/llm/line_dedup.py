@@ -1,32 +1,46 @@
-"""Remove passages that repeat across documents, line by line.
+"""Remove passages that repeat across documents, wherever in a line they begin or end.
 
-Lines are compared by a digest of their normalised text. The first occurrence of a
-line stays; later ones are removed where lines in a row that all occurred before
-hold enough words to be a passage.
+Every stretch of as many words as a passage needs is compared with all others, and
+neighbouring ones that occurred before are joined to whole passages. Most stretches
+occur once. They are left out early by their least gram: equal stretches have the
+same one, so only those whose least gram occurs twice need a digest of their own.
+
+Lines that all occurred before, though not next to each other, are found by a digest
+of each line.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
 import pandas as pd
 import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import types as T
 
-from starforge.operators.sizing import materialize
+from starforge.operators.sizing import materialize, sized
 
 MIN_WORDS = 50
 LINES = "array<struct<line:int,start:bigint,end:bigint,n_words:int,digest:binary>>"
+BLANKS = " \t\n\r\v\f"
+_IS_BLANK = np.isin(np.arange(256), list(BLANKS.encode()))
+_FACTORS = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)
+_BLOCK = 1 << 17
 
 
 def text_lines(text: str | None) -> list[dict]:
     """The lines of a text that hold words: number, place in code points (end exclusive), words and digest.
 
-    Letters A-Z count as small, and white space between words as one space.
+    Letters A-Z count as small, and white space between words as one space. A line's
+    place is that of its words, without the white space around them.
     """
     out, start = [], 0
     for line in (text or "").split("\n"):
         words = line.encode("utf-8").lower().split()
         if words:
-            out.append({"line": len(out), "start": start, "end": start + len(line), "n_words": len(words),
+            out.append({"line": len(out), "start": start + len(line) - len(line.lstrip(BLANKS)),
+                        "end": start + len(line.rstrip(BLANKS)), "n_words": len(words),
                         "digest": xxhash.xxh3_128_digest(b" ".join(words))})
         start += len(line) + 1
     return out
@@ -36,16 +50,105 @@ def _lines(texts: pd.Series) -> pd.Series:
     return pd.Series([text_lines(t) for t in texts], dtype=object)
 
 
-def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """(doc_id, start, end, n_words, kept_doc_id, kept_start): the lines to remove and where each one stays.
-
-    A line's first occurrence is that of the smallest doc_id, then the smallest
-    offset. Later ones are listed if they and the repeated lines next to them hold
-    at least ``min_words`` words together; blank lines don't part them. NULL and
-    empty texts have no lines. Rows repeated under one doc_id count as one
-    document; rows without a doc_id are left alone, as are other columns.
-    """
-    lines = materialize(docs.filter("doc_id is not null").select("doc_id", F.inline(F.pandas_udf(_lines, LINES)("text"))))
+def _word_hashes(text: str | None) -> np.ndarray:
+    return np.array([xxhash.xxh3_64_intdigest(w) for w in (text or "").encode("utf-8").lower().split()], np.uint64)
+
+
+def _word_places(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """Where each word starts and ends, in code points."""
+    data = np.frombuffer(text.encode("utf-8"), np.uint8)
+    edges = np.flatnonzero(np.diff(~_IS_BLANK[data], prepend=False, append=False))
+    points = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])[edges]
+    return points[::2], points[1::2]
+
+
+def _stretch_hashes(words: np.ndarray, size: int, factor: int = _FACTORS[0]) -> np.ndarray:
+    """A hash of every ``size`` words in a row, put together from those of 1, 2, 4, ... words."""
+    def joined(left, right):
+        mixed = left[:len(right)] * np.uint64(factor) + right
+        mixed = (mixed ^ (mixed >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+        return mixed ^ (mixed >> np.uint64(32))
+
+    if len(words) < size:
+        return words[:0]
+    out, done, part, width = None, 0, words, 1
+    while True:
+        if size & width:
+            out = part if out is None else joined(out, part[done:])
+            done += width
+        if done == size:
+            return out[:len(words) - size + 1]
+        part, width = joined(part, part[width:]), 2 * width
+
+
+def _least_grams(words: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of all grams of half a passage, and the least of them in every stretch of ``min_words``."""
+    gram = (min_words + 1) // 2
+    grams = _stretch_hashes(words, gram)
+    least, width, span = grams, 1, min_words - gram + 1
+    while 2 * width <= span:
+        least, width = np.minimum(least[:-width], least[width:]), 2 * width
+    count = len(words) - min_words + 1
+    return grams, np.minimum(least[:count], least[span - width:][:count])
+
+
+def _repeated_stretches(docs: DataFrame, min_words: int) -> DataFrame:
+    """(doc_id, word, start, end, kept): each stretch of ``min_words`` words that occurred before, and where first."""
+    @F.pandas_udf("array<bigint>")
+    def least_grams(texts: pd.Series) -> pd.Series:
+        def one(text):
+            words = _word_hashes(text)
+            if len(words) < min_words:
+                return []
+            grams, least = _least_grams(words, min_words)
+            values, counts = np.unique(grams, return_counts=True)
+            used = np.isin(values, least)
+            return np.repeat(values[used], np.minimum(counts[used], 2)).view(np.int64)
+        return pd.Series([one(t) for t in texts], dtype=object)
+
+    def stretches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rows, parts, held = [], [], 0
+            for row, (text, shared) in enumerate(zip(batch["text"], batch["grams"])):
+                words = _word_hashes(text)
+                at = np.flatnonzero(np.isin(_least_grams(words, min_words)[1], np.asarray(shared, np.int64).view(np.uint64)))
+                starts, ends = _word_places(text)
+                digests = [_stretch_hashes(words, min_words, factor)[at].view(np.int64) for factor in _FACTORS]
+                rows.append(np.full(len(at), row))
+                parts.append(np.stack([at, starts[at], ends[at + min_words - 1], *digests]))
+                held += len(at)
+                if held >= _BLOCK or row == len(batch) - 1:
+                    ids = batch["doc_id"].take(np.concatenate(rows)).reset_index(drop=True)
+                    columns = np.concatenate(parts, axis=1)
+                    yield pd.DataFrame({"doc_id": ids, **dict(zip(("word", "start", "end", "high", "low"), columns))})
+                    rows, parts, held = [], [], 0
+
+    grams = materialize(docs.select("doc_id", F.explode(least_grams("text")).alias("gram")))
+    shared = grams.groupBy("gram").count().filter("count > 1")
+    in_docs = sized(grams.join(shared, "gram", "left_semi").groupBy("doc_id").agg(F.collect_set("gram").alias("grams")))
+    schema = T.StructType([docs.schema["doc_id"], *(T.StructField(name, T.LongType()) for name in ("word", "start", "end", "high", "low"))])
+    found = materialize(docs.join(in_docs.for_join(), "doc_id").select("doc_id", "text", "grams").mapInPandas(stretches, schema))
+    place = F.struct("doc_id", "word", "start")
+    firsts = materialize(found.groupBy("high", "low").agg(F.min(place).alias("kept"), F.max(place).alias("last"))
+                         .filter("kept <> last").select("high", "low", "kept"))
+    return found.join(firsts, ["high", "low"]).filter(place != F.col("kept")).select("doc_id", "word", "start", "end", "kept")
+
+
+def _whole_passages(docs: DataFrame, min_words: int) -> DataFrame:
+    """Passages that occurred before as a whole: neighbouring stretches whose first places are neighbours too."""
+    later = _repeated_stretches(docs, min_words).repartition("doc_id").dropDuplicates(["doc_id", "word"])
+    in_doc = Window.partitionBy("doc_id").orderBy("word")
+    follows = F.lag(F.struct(F.col("word") + 1, F.col("kept.doc_id"), F.col("kept.word") + 1)).over(in_doc) \
+        .eqNullSafe(F.struct("word", "kept.doc_id", "kept.word"))
+    return later.withColumn("begins", F.when(follows, 0).otherwise(1)) \
+        .withColumn("run", F.sum("begins").over(in_doc)).groupBy("doc_id", "run") \
+        .agg(F.min("start").alias("start"), F.max("end").alias("end"),
+             (F.count("*") + min_words - 1).cast("long").alias("n_words"), F.min_by("kept", "word").alias("kept"))
+
+
+def _repeated_lines(docs: DataFrame, min_words: int) -> DataFrame:
+    """Lines that occurred before and hold ``min_words`` words with the repeated lines next to them."""
+    lines = materialize(docs.select("doc_id", F.inline(F.pandas_udf(_lines, LINES)("text"))))
     place = F.struct("doc_id", "start")
     firsts = materialize(lines.groupBy("digest").agg(F.min(place).alias("kept"), F.max(place).alias("last"))
                          .filter("kept <> last").select("digest", "kept"))
@@ -54,9 +157,28 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     in_doc = Window.partitionBy("doc_id")
     run = later.withColumn("run", F.col("line") - F.row_number().over(in_doc.orderBy("line")))
     return run.withColumn("run_words", F.sum("n_words").over(Window.partitionBy("doc_id", "run"))) \
-        .filter(F.col("run_words") >= min_words) \
-        .select("doc_id", "start", "end", "n_words", F.col("kept.doc_id").alias("kept_doc_id"),
-                F.col("kept.start").alias("kept_start"))
+        .filter(F.col("run_words") >= min_words)
+
+
+def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
+    """(doc_id, start, end, n_words, kept_doc_id, kept_start): the passages to remove and where each one stays.
+
+    A passage is ``min_words`` words or more that stood in the same order before, in
+    a document with a smaller doc_id or further up in the same one; line breaks, white
+    space and the case of A-Z don't matter. Lines that occurred before in different
+    places are listed one by one if those in a row hold ``min_words`` words together.
+    Passages first seen in different places may overlap. NULL and empty texts have
+    none. Rows repeated under one doc_id count as one document; rows without a doc_id
+    are left alone, as are other columns.
+    """
+    docs = docs.filter("doc_id is not null").select("doc_id", "text")
+    columns = ["doc_id", "start", "end", F.col("n_words").cast("long").alias("n_words"),
+               F.col("kept.doc_id").alias("kept_doc_id"), F.col("kept.start").alias("kept_start")]
+    found = _whole_passages(docs, min_words).select(*columns, F.lit(0).alias("part")) \
+        .unionByName(_repeated_lines(docs, min_words).select(*columns, F.lit(1).alias("part")))
+    before = Window.partitionBy("doc_id").orderBy("start", "part").rowsBetween(Window.unboundedPreceding, -1)
+    covered = F.max(F.when(F.col("part") == 0, F.col("end"))).over(before)
+    return found.withColumn("covered", covered).filter("part = 0 or covered is null or covered < end").drop("part", "covered")
 
 
 def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
@@ -69,7 +191,7 @@ def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
             out, at = [], 0
             for start, end in sorted(zip(begin, finish)):
                 out.append(text[at:start])
-                at = min(end + 1, len(text))  # with its line break
+                at = max(at, min(end + 1, len(text)))  # with the white space after it
             return "".join([*out, text[at:]])
         return pd.Series([one(*row) for row in zip(texts, starts, ends)], dtype=object)
 
@@ -80,5 +202,5 @@ def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
 
 
 def repeated_document_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lines of all documents that belong to passages of 50 words or more seen in an earlier document or place."""
+    """The passages of 50 words or more in all documents that were seen in an earlier document or place."""
     return repeated_passages(spark.read.parquet(f"{data_dir}/documents.parquet"))

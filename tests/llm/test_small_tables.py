@@ -52,7 +52,7 @@ def test_odd_rows(odd_docs, labels):
     for name in ("quality", "toxicity", "rules", "secrets", "redacted", "simhash"):
         assert sorted(map(str, (r.doc_id for r in got[name]))) == sorted(["1", "2", "3", "3", "4", "None", "5", "6"]), name
     assert {r.doc_id: r.component_id for r in got["simhash"] if r.doc_id != 6} == {1: 1, 2: 1, 5: 1, 3: 3, 4: 3, None: None}
-    assert {(r.doc_id, r.kept_doc_id) for r in got["lines"]} == {(4, 3)}
+    assert {(r.doc_id, r.kept_doc_id) for r in got["lines"]} == {(4, 3), (6, 3), (6, 6)}
     assert sum(r.length for r in got["packed"] if r.doc_id in (1, 2, 5)) == 3
     assert {r.kept for r in got["rules"] if r.doc_id in (None, 1, 2, 5)} == {False}
     assert got["mixed"][0].asDict().keys() == odd_docs.first().asDict().keys()
