@@ -3,7 +3,8 @@
 Assignments, access ids and long hex runs are found by pattern. Base64 and hex
 runs are also decoded, and reported when their content has the structure of a
 key (DER values whose nested lengths fit exactly, or an OpenSSH key's string
-lengths) or of a signed token's header.
+lengths) or of a signed token's header. Keys are read on over line breaks, also
+where these are escaped or part string literals, as in JSON and source code.
 """
 
 from __future__ import annotations
@@ -22,7 +23,15 @@ ASSIGNED = re.compile(
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{16,}")
 TOKEN = re.compile(r"eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]*")
-ARMOUR = re.compile(r"-----BEGIN ([A-Z ]*PRIVATE KEY)-----([A-Za-z0-9+/=\s]+)-----END \1-----")
+ARMOUR = re.compile(r"-----BEGIN ([A-Z ]*PRIVATE KEY)-----((?:(?!-----).)*+)-----END \1-----", re.S)
+ARMOUR_HEADER = re.compile(r"""(?<![A-Za-z-])[A-Za-z-]++:\x20*[^\r\n\\"']*""")
+PUBLIC_LABEL = re.compile(r"-----BEGIN (?![A-Z ]*PRIVATE KEY)[A-Z0-9 ]+-----[^A-Za-z0-9]*[nr]?\Z")
+#: What may part the lines of a key: white space, escapes, and the end and start of string literals.
+BREAK = r"""(?:\\[nr]?|["']\s*[+,.]?\s*["']|\s)"""
+BREAKS = re.compile(BREAK)
+CODED_LINE = re.compile(BREAK + r"*+([A-Za-z0-9+/_-]++)")
+#: Where a DER sequence or an OpenSSH key may begin: not within a run, but after an escaped line break.
+KEY_START = re.compile(r"[Mb](?:(?<![A-Za-z0-9+/_-].)|(?<=\\[nr].))[A-P3][A-Za-z0-9+/_-]{14}")
 ENCODED = re.compile(r"[A-Za-z0-9+/_-]{40,}={0,2}")
 ALL_HEX = re.compile(r"(?:[0-9a-f]{2}){20,}|(?:[0-9A-F]{2}){20,}")
 BASE_KINDS = ("assign", "access", "hex")
@@ -70,6 +79,28 @@ def is_openssh_key(data: bytes) -> bool:
     return at + 4 <= len(data) and int.from_bytes(data[at:at + 4], "big") >= 1
 
 
+def _key_size(data: bytes) -> int | None:
+    """How many bytes the key that begins with ``data`` has, or must have for its size to be read; None if it is no key."""
+    if data[:1] == b"\x30":
+        span = _der_length(data, 0)
+        return span and span[1]
+    if not data.startswith(_OPENSSH[:len(data)]):
+        return None
+    at, left = len(_OPENSSH), 3
+    while left:
+        if at + 4 > len(data):
+            return at + 4
+        at, left = at + 4 + int.from_bytes(data[at:at + 4], "big"), left - 1
+    if at + 4 > len(data):
+        return at + 4
+    left, at = int.from_bytes(data[at:at + 4], "big") + 1, at + 4  # public keys, then the private part
+    while left:
+        if at + 4 > len(data):
+            return at + 4
+        at, left = at + 4 + int.from_bytes(data[at:at + 4], "big"), left - 1
+    return at
+
+
 def _decoded(run: str) -> bytes | None:
     """The bytes of a base64 run in either alphabet, or None if it isn't one."""
     body = re.sub(r"[\s=]", "", run).replace("-", "+").replace("_", "/")
@@ -83,6 +114,43 @@ def _is_key(data: bytes | None) -> bool:
     return data is not None and (is_der_key(data) or is_openssh_key(data))
 
 
+def _is_armoured_key(body: str) -> bool:
+    """Whether the text between the marks of a private key holds one, in the clear or encrypted as its headers say."""
+    headers = " ".join(ARMOUR_HEADER.findall(body))
+    data = _decoded(BREAKS.sub("", ARMOUR_HEADER.sub("", body)).strip("\"'+,."))
+    if "ENCRYPTED" in headers and "DEK-Info" in headers:
+        return data is not None and len(data) >= 24 and len(data) % 8 == 0
+    return _is_key(data)
+
+
+def _key_end(text: str, start: int) -> int | None:
+    """Where the key ends whose base64 form begins at ``start`` and may go on over lines, or None if there is none."""
+    lines, held, at, size = [], 0, start, 6
+    while True:
+        signs = -(-size * 4 // 3)
+        if signs > len(text) - start:
+            return None
+        while held < signs:
+            line = CODED_LINE.match(text, at)
+            if not line:
+                return None
+            lines.append(line[1])
+            held, at = held + len(line[1]), line.end()
+        lines = ["".join(lines)]
+        data = _decoded(lines[0][:signs])
+        needed = _key_size(data) if data else None
+        if needed is None:
+            return None
+        if needed <= size:
+            break
+        size = needed
+    if held != signs or not _is_key(data):
+        return None
+    while at < len(text) and text[at] == "=":
+        at += 1
+    return at
+
+
 def _is_token_header(part: str) -> bool:
     data = _decoded(part)
     try:
@@ -109,14 +177,21 @@ def _confirmed(text: str) -> Iterator[tuple[str, int, int]]:
         for m in TOKEN.finditer(text):
             if _is_token_header(m[0].partition(".")[0]):
                 yield "signed_token", m.start(), m.end()
-    armoured = []
+    found = []
     if "PRIVATE KEY-----" in text:
         for m in ARMOUR.finditer(text):
-            if _is_key(_decoded(m[2])):
-                armoured.append(m.span())
+            if _is_armoured_key(m[2]):
+                found.append(m.span())
                 yield "private_key", m.start(), m.end()
+    for m in KEY_START.finditer(text):
+        if any(a <= m.start() < b for a, b in found) or PUBLIC_LABEL.search(text[max(0, m.start() - 80):m.start()]):
+            continue
+        end = _key_end(text, m.start())
+        if end:
+            found.append((m.start(), end))
+            yield "key", m.start(), end
     for m in ENCODED.finditer(text):
-        if any(a <= m.start() < b for a, b in armoured):
+        if any(a <= m.start() < b for a, b in found):
             continue
         if ALL_HEX.fullmatch(m[0]):
             data = bytes.fromhex(m[0])
