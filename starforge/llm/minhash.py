@@ -160,25 +160,28 @@ def _rest_pairs(members: DataFrame, hubs: DataFrame, sets: DataFrame, similarity
     """Pairs of members of one bucket that are still in different components and may be similar.
 
     ``members`` have a ``component``. In every bucket those outside the hub's component are paired
-    with all others. A partner holds most of a document's shingles, so documents with too many
-    shingles that occur in no other candidate are left out.
+    with all others. Two documents can't share a shingle that occurs in only one candidate, which
+    rules out most pairs of copies that were changed in different places.
     """
     hub_of = members.select("band", "key", F.col("set_id").alias("right"), F.col("component").alias("main"))
     mixed = materialize(members.join(hubs.select("band", "key", "right").join(hub_of, ["band", "key", "right"]).drop("right"),
                                      ["band", "key"]))
-    apart = mixed.filter("component <> main")
-    open_buckets = apart.select("band", "key").distinct()
-    rest = materialize(mixed.join(open_buckets, ["band", "key"], "left_semi"))
-    own = sets.join(rest.select("set_id").distinct(), "set_id", "left_semi") \
+    apart = mixed.filter("component <> main").select("band", "key").distinct()
+    rest = materialize(mixed.join(apart, ["band", "key"], "left_semi"))
+    alone = sets.join(rest.select("set_id").distinct(), "set_id", "left_semi") \
         .select("set_id", F.explode("shingles").alias("shingle")) \
-        .groupBy("shingle").agg(F.count(F.lit(1)).alias("n"), F.min("set_id").alias("set_id")).filter("n = 1") \
+        .groupBy("shingle").agg(F.count(F.lit(1)).alias("seen"), F.min("set_id").alias("set_id")).filter("seen = 1") \
         .groupBy("set_id").agg(F.count(F.lit(1)).alias("alone"))
-    able = rest.filter("component <> main").join(own, "set_id", "left") \
-        .filter((F.col("n_shingles") - F.coalesce("alone", F.lit(0))) * 100 >= F.col("n_shingles") * similarity)
+    rest = materialize(rest.join(alone, "set_id", "left").withColumn(
+        "common", F.col("n_shingles") - F.coalesce("alone", F.lit(0))).drop("alone")
+        .filter(F.col("common") * 100 >= F.col("n_shingles") * similarity))
     others = rest.select("band", "key", F.col("set_id").alias("right"), F.col("rep").alias("right_id"),
-                         F.col("n_shingles").alias("right_size"), F.col("component").alias("right_component"))
-    return able.join(others, ["band", "key"]) \
-        .filter((F.col("component") != F.col("right_component")) & _near_in_size("n_shingles", "right_size", similarity)) \
+                         F.col("n_shingles").alias("right_size"), F.col("component").alias("right_component"),
+                         F.col("common").alias("right_common"))
+    most = F.least("common", "right_common")
+    return rest.filter("component <> main").join(others, ["band", "key"]) \
+        .filter((F.col("component") != F.col("right_component"))
+                & (most * 100 >= (F.col("n_shingles") + F.col("right_size") - most) * similarity)) \
         .select(F.col("set_id").alias("left"), F.col("rep").alias("left_id"), "right", "right_id").distinct()
 
 
