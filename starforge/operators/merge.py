@@ -2,29 +2,61 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from starforge.operators.keys import assign_dense_keys
+from starforge.operators.sizing import materialize, read_if_there
 
 
-def latest_per_key(df: DataFrame, key: str, order_by: list[str]) -> DataFrame:
+KEYS_PER_BLOCK = 1_000_000
+BLOCK = "key_block"
+
+
+def latest_per_key(df: DataFrame, key: str | list[str], order_by: list[str | Column]) -> DataFrame:
     """One row per ``key``: the row greatest in ``order_by`` (later wins).
 
     A ``max_by`` aggregate is combined map-side, so a key holding a large share
     of the rows is reduced before the shuffle, and merging batches in any
     order, or one twice, gives the same table.
     """
-    others = [c for c in df.columns if c != key]
-    agg = df.groupBy(key).agg(
-        F.max_by(F.struct(*[F.col(c) for c in others]), F.struct(*[F.col(c) for c in order_by])).alias("_row"))
-    return agg.select(*[F.col(key) if c == key else F.col(f"_row.{c}").alias(c) for c in df.columns])
+    keys = [key] if isinstance(key, str) else key
+    others = [c for c in df.columns if c not in keys]
+    order = [F.col(c) if isinstance(c, str) else c for c in order_by]
+    agg = df.groupBy(*keys).agg(F.max_by(F.struct(*others), F.struct(*order)).alias("_row"))
+    return agg.select(*[F.col(c) if c in keys else F.col(f"_row.{c}").alias(c) for c in df.columns])
 
 
-def merge_latest(current: DataFrame, batch: DataFrame, key: str, order_by: list[str]) -> DataFrame:
+def merge_latest(current: DataFrame, batch: DataFrame, key: str | list[str], order_by: list[str | Column]) -> DataFrame:
     """Upsert ``batch`` into ``current``: a newer row replaces, a new key inserts."""
     return latest_per_key(current.unionByName(batch), key, order_by)
 
 
+def read_merged(spark: SparkSession, path: str) -> DataFrame | None:
+    """The rows of a table that ``merge_into`` keeps; None before its first batch."""
+    table = read_if_there(spark, path)
+    return None if table is None else table.drop(BLOCK)
+
+
+def merge_into(path: str, batch: DataFrame, key: str | list[str], order_by: list[str | Column],
+               keys_per_block: int = KEYS_PER_BLOCK) -> None:
+    """Upsert ``batch`` into the table at ``path``: a later row replaces, a new key inserts.
+
+    The table is partitioned by blocks of neighbouring values of the first, numeric key
+    column. Only the blocks that the batch touches are read and replaced, so its cost follows
+    the batch and not the table. Merging a batch again changes nothing.
+    """
+    spark, first = batch.sparkSession, key if isinstance(key, str) else key[0]
+    block = F.coalesce(F.floor(F.col(first) / keys_per_block), F.lit(-1)).cast("bigint")
+    new = materialize(latest_per_key(batch, key, order_by).withColumn(BLOCK, block))
+    stored = read_if_there(spark, path)
+    if stored is not None:
+        touched = [row[0] for row in new.select(BLOCK).distinct().collect()]
+        known = stored.withColumn(BLOCK, F.col(BLOCK).cast("bigint")).filter(F.col(BLOCK).isin(touched))
+        new = merge_latest(known, new, key, order_by)
+    new.hint("rebalance", BLOCK).write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+        .partitionBy(BLOCK).parquet(path)
+
+
 def upsert_members(existing: DataFrame, updates: DataFrame, match: str, key: str,
                    attributes: dict[str, str], stamp_col: str, stamp) -> DataFrame:
     """Upsert ``updates`` (one row per ``match`` value) into a keyed dimension.

@@ -23,44 +23,30 @@ def check_foreign_keys(tables: dict[str, DataFrame], relationships: list[Foreign
     """One row per relationship: orphans (child rows whose non-NULL key has no parent)
     and distinct orphan keys.
 
-    All relationships of one child table are checked in a single scan of that
-    table: each parent's key set is left-joined (Spark broadcasts the small
-    ones by size) and orphans are counted in one aggregate. Distinct orphan
-    keys need a second pass, run only for relationships that have orphans.
+    The keys of all relationships of a child table are counted in one scan of it, and
+    only the distinct ones meet the parents' keys. So the size of the join follows the
+    parents, and a key with a third of all rows is one row in it.
     """
-    spark = next(iter(tables.values())).sparkSession
-    by_child: dict[str, list[ForeignKey]] = {}
-    for fk in relationships:
-        by_child.setdefault(fk.child_table, []).append(fk)
-    marked_tables, count_parts = {}, []
-    for child_name, fks in by_child.items():
-        marked = tables[child_name].select(*{fk.child_column for fk in fks})
-        for i, fk in enumerate(fks):
-            parent = tables[fk.parent_table].select(F.col(fk.parent_column).alias(f"_p{i}"),
-                                                    F.lit(True).alias(f"_m{i}")).dropDuplicates([f"_p{i}"])
-            marked = marked.join(parent, F.col(fk.child_column) == F.col(f"_p{i}"), "left")
-        marked_tables[child_name] = marked
-        counts = marked.agg(*[F.count_if(_orphan(fk, i)).alias(f"o{i}") for i, fk in enumerate(fks)])
-        stack = ", ".join(f"'{fk.child_column}', '{fk.parent_table}', o{i}" for i, fk in enumerate(fks))
-        count_parts.append(counts.selectExpr(f"'{child_name}' AS child_table",
-                                             f"stack({len(fks)}, {stack}) AS (child_column, parent_table, orphans)"))
-    # One row per relationship: bounded by the number of relationships.
-    counted = reduce(DataFrame.unionByName, count_parts).collect()
-    rows = []
-    for r in counted:
-        fks = by_child[r["child_table"]]
-        i = next(j for j, fk in enumerate(fks) if fk.child_column == r["child_column"])
-        distinct = 0
-        if r["orphans"]:
-            distinct = (marked_tables[r["child_table"]].filter(_orphan(fks[i], i))
-                        .select(fks[i].child_column).distinct().count())
-        rows.append((r["child_table"], r["child_column"], r["parent_table"], int(r["orphans"]), distinct))
-    return spark.createDataFrame(rows, "child_table string, child_column string, parent_table string, "
-                                       "orphans bigint, distinct_orphan_keys bigint")
-
-
-def _orphan(fk: ForeignKey, i: int):
-    return F.col(fk.child_column).isNotNull() & F.col(f"_m{i}").isNull()
+    by_child: dict[str, list[int]] = {}
+    for number, fk in enumerate(relationships):
+        by_child.setdefault(fk.child_table, []).append(number)
+
+    def keys(table: str, columns: dict[int, str]) -> DataFrame:
+        pairs = ", ".join(f"{number}, CAST({column} AS STRING)" for number, column in columns.items())
+        return tables[table].selectExpr(f"stack({len(columns)}, {pairs}) AS (fk, key)").filter("key IS NOT NULL")
+
+    children = reduce(DataFrame.unionByName, [
+        keys(table, {n: relationships[n].child_column for n in numbers}).groupBy("fk", "key").agg(F.count(F.lit(1)).alias("n"))
+        for table, numbers in by_child.items()])
+    parents = reduce(DataFrame.unionByName, [keys(fk.parent_table, {n: fk.parent_column}) for n, fk in enumerate(relationships)])
+    orphans = children.join(parents, ["fk", "key"], "left_anti").groupBy("fk") \
+        .agg(F.sum("n").alias("orphans"), F.count(F.lit(1)).alias("distinct_orphan_keys"))
+    names = tables[relationships[0].child_table].sparkSession.createDataFrame(
+        [(n, fk.child_table, fk.child_column, fk.parent_table) for n, fk in enumerate(relationships)],
+        "fk int, child_table string, child_column string, parent_table string")
+    return names.join(orphans, "fk", "left").select("child_table", "child_column", "parent_table",
+                                                    F.coalesce("orphans", F.lit(0)).cast("bigint").alias("orphans"),
+                                                    F.coalesce("distinct_orphan_keys", F.lit(0)).cast("bigint").alias("distinct_orphan_keys"))
 
 
 def check_column_constraints(tables: dict[str, DataFrame], not_null: dict[str, list[str]],

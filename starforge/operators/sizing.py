@@ -10,15 +10,13 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, Observation, SparkSession, functions as F
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, functions as F
 from pyspark.sql import types as T
 
 from starforge.session import checkpoint_dir
 
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
-_TEXT = (T.StringType, T.BinaryType)
-
-
 def broadcast_limit_bytes(spark: SparkSession) -> int:
     return int(spark.conf.get("starforge.broadcast.maxBytes", str(DEFAULT_BROADCAST_BYTES)))
 
@@ -39,11 +37,25 @@ class Sized:
         return F.broadcast(self.df) if self.small() else self.df
 
 
-def _size_expr(df: DataFrame):
-    fixed = 8 * (len(df.schema.fields) + 1)
-    text = [F.coalesce(F.octet_length(F.col(f.name)), F.lit(0)) for f in df.schema.fields
-            if isinstance(f.dataType, _TEXT)]
-    return F.lit(fixed) + (sum(text[1:], text[0]) if text else F.lit(0))
+def _value_bytes(value: Column, kind: T.DataType) -> Column:
+    """About how many bytes a value takes: text and binary by their length, collections and structs by what they hold."""
+    if isinstance(kind, (T.StringType, T.BinaryType)):
+        return 8 + F.coalesce(F.octet_length(value), F.lit(0))
+    if isinstance(kind, T.StructType):
+        return sum((_value_bytes(value.getField(f.name), f.dataType) for f in kind.fields), F.lit(8))
+    if isinstance(kind, T.MapType):
+        return _value_bytes(F.map_keys(value), T.ArrayType(kind.keyType)) + _value_bytes(F.map_values(value), T.ArrayType(kind.valueType))
+    if isinstance(kind, T.ArrayType):
+        if isinstance(kind.elementType, (T.StringType, T.BinaryType, T.StructType, T.MapType, T.ArrayType)):
+            held = F.aggregate(value, F.lit(0).cast("bigint"), lambda seen, x: seen + _value_bytes(x, kind.elementType).cast("bigint"))
+        else:
+            held = F.size(value) * 8
+        return 8 + F.coalesce(held, F.lit(0))
+    return F.lit(8)
+
+
+def _size_expr(df: DataFrame) -> Column:
+    return sum((_value_bytes(F.col(f"`{f.name}`"), f.dataType) for f in df.schema.fields), F.lit(8)).cast("bigint")
 
 
 def materialize_table(df: DataFrame, name: str = "table") -> tuple[DataFrame, int, int]:
@@ -83,3 +95,19 @@ def sized(df: DataFrame) -> Sized:
     """Materialise a derived table and measure it in the same pass."""
     table, rows, size = materialize_table(df)
     return Sized(table, rows, size)
+
+
+def measured(df: DataFrame) -> Sized:
+    """A stored table with its size, taken in a pass of its own; nothing is written."""
+    rows, size = df.agg(F.count(F.lit(1)), F.coalesce(F.sum(_size_expr(df)), F.lit(0))).first()
+    return Sized(df, rows, size)
+
+
+def read_if_there(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, None if nothing has been stored there."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        return None

@@ -1,8 +1,8 @@
 """Warehouse jobs: dimension and fact loads, integrity checks and the whole build.
 
-A build writes every table as a new version under a shared root, checks keys,
-references and column constraints, and only then commits the version, so a
-failed or rejected build never replaces what readers see.
+A build writes its tables to a folder of its own under a shared root, checks keys,
+references and column constraints, and only then publishes them, so a failed or
+rejected build never replaces what readers see.
 """
 
 from __future__ import annotations
@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, Row, SparkSession, functions as F
 from starforge.operators.audit import AuditLog
 from starforge.operators.quality import check_column_constraints, check_foreign_keys, check_primary_keys
 from starforge.plans import warehouse as W
-from starforge.plans.sales import (cleaning_stage, read_raw, transformation_stage, transformed_sales,
+from starforge.plans.auditlog import resume_failed_run_of
+from starforge.plans.sales import (clean, cleaning_stage, read_raw, transformation_stage, transformed_sales,
                                    validate, validation_stage)
 from starforge.schemas import STAGES
 from starforge.session import new_run_folder
@@ -168,88 +169,75 @@ def require_integrity(tables: dict[str, DataFrame]) -> list[Row]:
     return problems
 
 
+def restart_point(log: DataFrame, run_id: int) -> tuple[str, str]:
+    """The folder of the build that a run worked on, and the stage at which a restart goes on.
+
+    All runs that worked on the build count, so it makes no difference which of several restarts is named.
+    """
+    logged = log.filter((F.col("run_id") == run_id) & F.col("file_name").isNotNull()).select("file_name").first()
+    if logged is None:
+        raise ValueError(f"run {run_id} has logged no stage of a build")
+    stages = log.filter(F.col("file_name") == logged["file_name"]).withColumn("run_id", F.lit(run_id))
+    point = resume_failed_run_of(stages).first()
+    if point is None:
+        raise ValueError(f"the build of run {run_id} is complete")
+    return logged["file_name"], point["resume_stage"]
+
+
 def run_build(spark: SparkSession, raw: DataFrame, root: str, publish_to: str,
-              audit: AuditLog | None = None, resume_stage: str | None = None,
-              resume_version: str | None = None) -> AuditLog:
+              audit: AuditLog | None = None, resume_run: int | None = None) -> AuditLog:
     """Raw sales to rejects, ten dimensions, fact, publication and audit rows.
 
     Every stage logs Success with its row count, or Failed with the error, after
-    which the build stops and raises. All tables of the run are committed
-    together, and only after the primary-key and foreign-key checks pass, so
-    readers never see a partial or inconsistent warehouse.
-
-    A restart passes ``resume_stage`` (see ``resume_failed_run``) and the
-    ``resume_version`` the failed run wrote under the same root: stages before
-    ``resume_stage`` are not run again and their tables are taken from that
-    version; the restart logs under its own new run id.
+    which the build stops and raises. Readers see all tables of the build at once,
+    and only after the primary-key and foreign-key checks pass.
+
+    A restart passes the ``resume_run`` that failed (see ``resume_failed_run``): it
+    goes on with that run's tables at the first stage that isn't complete, and logs
+    under its own new run id. It can fail and be restarted in turn.
     """
     store = TableStore(spark, f"{root}/warehouse")
     audit = audit or AuditLog(spark, f"{root}/process_log")
-    version = store.new_version()
-    start_at = STAGES.index(resume_stage) if resume_stage else 0
-    if start_at and not resume_version:
-        raise ValueError("a restart needs the version written by the failed run")
-    reused: dict[str, str] = {}
+    if resume_run is None:
+        store, start_at = store.new_build(), 0
+    else:
+        folder, stage = restart_point(audit.read(), resume_run)
+        store, start_at = TableStore(spark, store.root, folder.rpartition("/")[2]), STAGES.index(stage)
 
     def runs(stage: str) -> bool:
         return STAGES.index(stage) >= start_at
 
-    def reuse(table: str) -> DataFrame:
-        reused[table] = resume_version
-        return store.read_version(table, resume_version)
-
     input_rows = None
     if runs("Data Reading"):
-        with audit.stage("Data Reading") as st:
+        with audit.stage("Data Reading", store.folder) as st:
             st.records = input_rows = raw.count()
-    if runs("Price Validation"):
-        kept = validation_stage(raw, store, audit, version, input_rows, commit=False)
-    else:
-        kept = validate(raw)[0]
-        reused["rejects"] = resume_version
+    kept = validation_stage(raw, store, audit, input_rows) if runs("Price Validation") else validate(raw)[0]
     if runs("Data Cleaning"):
-        cleaned = cleaning_stage(kept, store, audit, version, commit=False)
+        cleaned = cleaning_stage(kept, store, audit)
     elif runs("Data Transformation"):
-        cleaned = reuse("cleaned")
-    if runs("Data Transformation"):
-        transformed = transformation_stage(cleaned, store, audit, version, commit=False)
-    else:
-        reuse("cleaned")
-        transformed = reuse("transformed")
+        cleaned = store.read("cleaned")
+    transformed = transformation_stage(cleaned, store, audit) if runs("Data Transformation") else store.read("transformed")
     dims: dict[str, W.Dimension] = {}
     for stage, specs in (("Dimension Creation", W.SIMPLE_DIMENSIONS),
                          ("Custom Dimension Creation", W.SNOWFLAKED_DIMENSIONS)):
         if runs(stage):
-            with audit.stage(stage) as st:
+            with audit.stage(stage, store.folder) as st:
                 made = W.build_dimensions(transformed, specs, dims)
-                st.records = sum(store.write(n, d.stored(), version) for n, d in made.items())
+                st.records = sum(store.write(n, d.stored()) for n, d in made.items())
                 dims |= made
-        else:
-            kept_tables = {s.name: reuse(s.name) for s in specs}
-            if runs("Fact Creation"):
-                dims |= W.restored_dimensions(kept_tables, dims)
-    tables = ["rejects", "cleaned", "transformed", *W.SPECS, "fact_orders"]
-
-    def commit() -> None:
-        """Show readers all tables of the run at once."""
-        store.commit_versions({t: reused.get(t, version) for t in tables})
-
+        elif runs("Fact Creation"):
+            dims |= W.restored_dimensions({s.name: store.read(s.name) for s in specs}, dims)
     if runs("Fact Creation"):
-        with audit.stage("Fact Creation") as st:
-            st.records = store.write("fact_orders", W.build_fact(transformed, dims), version)
-            written = {n: store.read_version(n, reused.get(n, version)) for n in [*W.SPECS, "fact_orders"]}
-            problems = require_integrity(written)
+        with audit.stage("Fact Creation", store.folder) as st:
+            st.records = store.write("fact_orders", W.build_fact(transformed, dims))
+            problems = require_integrity({n: store.read(n) for n in [*W.SPECS, "fact_orders"]})
             st.remarks = "column constraint violations: " + ("; ".join(
                 f"{r['table_name']}.{r['column_name']} {r['detail']}={r['violations']}"
                 for r in problems) if problems else "none")
-            commit()
-    with audit.stage("S3 Upload") as st:
-        if not runs("Fact Creation"):
-            reuse("fact_orders")
-            commit()
-        source = store.version_path("transformed", reused.get("transformed", version))
-        _, st.records = publish_dataset(spark, source, publish_to)
-        st.file_name = publish_to
+            store.publish()
+    with audit.stage("S3 Upload", store.folder) as st:
+        _, st.records = publish_dataset(spark, store.path("transformed"), publish_to)
+        st.remarks = f"published to {publish_to}"
     return audit
 
 
@@ -260,42 +248,39 @@ def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.outcomes().select("process_name", "status", "records_processed")
 
 
+def _load_store(spark: SparkSession, purpose: str) -> tuple[TableStore, AuditLog]:
+    store = TableStore(spark, new_run_folder(spark, purpose)).new_build()
+    return store, AuditLog(spark, f"{store.root}/process_log")
+
+
 def load_simple_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and load the seven simple dimensions; one row per member."""
-    store = TableStore(spark, new_run_folder(spark, "simple-dimensions"))
-    audit = AuditLog(spark, f"{store.root}/process_log")
-    version = store.new_version()
-    with audit.stage("Dimension Creation") as st:
+    store, audit = _load_store(spark, "simple-dimensions")
+    with audit.stage("Dimension Creation", store.folder) as st:
         dims = W.build_simple_dimensions(transformed_sales(spark, data_dir, mileage=False))
-        st.records = sum(store.write(n, d.stored(), version) for n, d in dims.items())
-        store.commit(list(dims), version)
+        st.records = sum(store.write(n, d.stored()) for n, d in dims.items())
+        store.publish()
     return simple_members(dims)
 
 
 def load_snowflaked_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and load the sales-rep, car and customer dimensions; one row per dimension."""
-    store = TableStore(spark, new_run_folder(spark, "snowflaked-dimensions"))
-    audit = AuditLog(spark, f"{store.root}/process_log")
-    version = store.new_version()
-    transformed = transformed_sales(spark, data_dir)
-    with audit.stage("Custom Dimension Creation") as st:
-        dims = W.build_all_dimensions(transformed)
+    store, audit = _load_store(spark, "snowflaked-dimensions")
+    with audit.stage("Custom Dimension Creation", store.folder) as st:
+        dims = W.build_all_dimensions(transformed_sales(spark, data_dir))
         snow = {s.name: dims[s.name] for s in W.SNOWFLAKED_DIMENSIONS}
-        st.records = sum(store.write(n, d.stored(), version) for n, d in snow.items())
-        store.commit(list(snow), version)
+        st.records = sum(store.write(n, d.stored()) for n, d in snow.items())
+        store.publish()
     return snowflaked_summary(snow)
 
 
 def load_fact_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the orders fact by full refresh; returns the loaded rows."""
-    store = TableStore(spark, new_run_folder(spark, "fact-orders"))
-    audit = AuditLog(spark, f"{store.root}/process_log")
-    version = store.new_version()
+    store, audit = _load_store(spark, "fact-orders")
     transformed = transformed_sales(spark, data_dir)
-    with audit.stage("Fact Creation") as st:
-        fact = W.build_fact(transformed, build_dimensions(transformed))
-        st.records = store.write("fact_orders", fact, version)
-        store.commit(["fact_orders"], version)
+    with audit.stage("Fact Creation", store.folder) as st:
+        st.records = store.write("fact_orders", W.build_fact(transformed, build_dimensions(transformed)))
+        store.publish()
     return store.read("fact_orders")
 
 
@@ -344,17 +329,10 @@ def registry_table_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def publish_transformed_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write transformed sales, then publish its Parquet files to a target location."""
-    from starforge.plans.sales import clean, validate
-    root = new_run_folder(spark, "publication")
-    store = TableStore(spark, f"{root}/warehouse")
-    audit = AuditLog(spark, f"{root}/process_log")
-    version = store.new_version()
-    valid, _ = validate(read_raw(spark, data_dir))
-    transformation_stage(clean(valid), store, audit, version)
-    with audit.stage("S3 Upload") as st:
-        published, st.records = publish_dataset(spark, store.version_path("transformed", version),
-                                                f"{root}/published")
-        st.file_name = f"{root}/published"
+    store, audit = _load_store(spark, "publication")
+    transformation_stage(clean(validate(read_raw(spark, data_dir))[0]), store, audit)
+    with audit.stage("S3 Upload", store.folder) as st:
+        published, st.records = publish_dataset(spark, store.path("transformed"), f"{store.root}/dataset")
     return published
 
 

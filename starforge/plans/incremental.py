@@ -2,89 +2,154 @@
 the fact rows of a batch of newly landed sales to an existing warehouse.
 
 Existing members keep their keys; new members are numbered after the greatest
-existing key, in natural-key order among themselves. The extended dimensions and
-the added fact rows become visible in one commit, which also names the batch, so a
-load that failed anywhere and is repeated leaves every fact row exactly once.
+existing key, in natural-key order among themselves, and only they are stored; they
+keep their keys even if the load fails after that. The facts are stored last, under
+the landing time up to which they reach, and the next load starts there even if the
+log row of this one was lost, so every sale is loaded exactly once.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from starforge.operators.audit import AuditLog
 from starforge.operators.keys import assign_dense_keys, lookup_key
-from starforge.operators.sizing import Sized, materialize, sized
+from starforge.operators.merge import latest_per_key, merge_into, read_merged
+from starforge.operators.sizing import Sized, materialize
 from starforge.plans import warehouse as W
 from starforge.plans.auditlog import read_log, read_watermark, rows_after
 from starforge.plans.build import require_integrity, run_build
 from starforge.plans.sales import REJECT_CSV_OPTIONS, clean, read_raw, transform, transformed_sales, validate
+from starforge.schemas import FACT_COLUMNS
 from starforge.session import new_run_folder
-from starforge.sources.store import TableStore
+from starforge.sources.store import FULL_LOAD, LOAD, TableStore
+
+EPOCH = dt.datetime(1970, 1, 1)
+# What tells the versions of an order apart, the latest being the greatest.
+ORDER_VERSION = ["ingested_at", "record_id"]
+
+
+def _load_number(landed: dt.datetime | None) -> int:
+    """A landing time as the name of a load: microseconds since 1970; 1 for the beginning of time."""
+    return 1 if landed is None else (landed - EPOCH) // dt.timedelta(microseconds=1)
 
 
 def _same_tuple(left: DataFrame, right: DataFrame, columns: list[str]):
     return reduce(lambda a, b: a & b, [left[c].eqNullSafe(right[c]) for c in columns])
 
 
-def extend_dimension(existing: W.Dimension, batch: DataFrame, done: dict[str, W.Dimension]) -> W.Dimension:
-    """Existing members plus the batch's new members, keyed after the greatest existing key."""
+def new_members(existing: W.Dimension, batch: DataFrame) -> Sized:
+    """The members that only the batch has, keyed after the greatest existing key."""
     spec = existing.spec
     members = W.distinct_members(batch, spec)
-    new = sized(members.join(existing.keyed.for_join(), _same_tuple(members, existing.keyed.df, spec.natural),
-                             "left_anti"))
-    if not new.rows:
-        return W.Dimension(spec, existing.keyed, done)
+    new = members.join(existing.keyed.for_join(), _same_tuple(members, existing.keyed.df, spec.natural), "left_anti")
+    added = assign_dense_keys(new, spec.natural, spec.key)
     top = existing.keyed.df.agg(F.max(spec.key)).first()[0] or 0
-    added = assign_dense_keys(new.df, spec.natural, spec.key).df.withColumn(spec.key, F.col(spec.key) + F.lit(top))
-    return W.Dimension(spec, sized(existing.keyed.df.unionByName(added)), done)
+    return Sized(added.df.withColumn(spec.key, F.col(spec.key) + F.lit(top)), added.rows, added.size_bytes)
 
 
 def stored_dimensions(store: TableStore) -> dict[str, W.Dimension]:
     return W.restored_dimensions({name: store.read(name) for name in W.SPECS})
 
 
+def loaded_up_to(store: TableStore) -> dt.datetime | None:
+    """The landing time up to which earlier incremental loads have stored facts."""
+    last = store.read_loads("fact_orders").agg(F.max(LOAD)).first()[0] or FULL_LOAD
+    return None if last == FULL_LOAD else EPOCH + dt.timedelta(microseconds=last)
+
+
+class _Batch:
+    """Newly landed sales on their way into the warehouse."""
+
+    def __init__(self, store: TableStore, rows: DataFrame, after: dt.datetime | None, audit: AuditLog):
+        self.store, self.audit, self.load = store, audit, _load_number(after)
+        self.kept, self.rejected = validate(rows)
+
+    def extend_dimensions(self) -> tuple[DataFrame, dict[str, W.Dimension]]:
+        """Quarantine invalid prices and store new members; returns the transformed sales and all dimensions."""
+        with self.audit.stage("Price Validation") as st:
+            st.records = self.store.write("rejects", self.rejected, self.load, fmt="csv", **REJECT_CSV_OPTIONS)
+        transformed = materialize(transform(clean(self.kept)))
+        done: dict[str, W.Dimension] = {}
+        with self.audit.stage("Dimension Creation") as st:
+            st.records = 0
+            for name, known in stored_dimensions(self.store).items():
+                added, old = new_members(known, transformed), known.keyed
+                done[name] = W.Dimension(known.spec, Sized(old.df.unionByName(added.df), old.rows + added.rows,
+                                                           old.size_bytes + added.size_bytes), done)
+                if added.rows:
+                    st.records += self.store.write(name, W.Dimension(known.spec, added, done).stored(), self.load, add=True)
+        return transformed, done
+
+    def checked(self, fact: DataFrame) -> DataFrame:
+        """The fact rows, once their keys and those of all dimensions are known to be sound."""
+        fact = materialize(fact)
+        require_integrity({**{name: self.store.read(name) for name in W.SPECS}, "fact_orders": fact})
+        return fact
+
+
 def incremental_load(spark: SparkSession, raw: DataFrame, log: DataFrame, root: str,
                      audit: AuditLog | None = None) -> DataFrame:
-    """Add the rows landed after the log's watermark to the warehouse at ``root``; returns the added fact rows.
+    """Add the rows landed after the log's watermark to the warehouse at ``root``; returns their fact rows.
 
     ``Data Reading`` is logged once the facts are stored, and ends at the greatest
-    landing time read, so the next run starts right after this batch.
+    landing time read, so the next run starts right after this batch. If that row was
+    lost, a repeated load adds only what has landed since the facts were stored.
     """
     audit = audit or AuditLog(spark, f"{root}/process_log")
-    store = TableStore(spark, f"{root}/warehouse")
+    store = TableStore(spark, f"{root}/warehouse").current()
     watermark = read_watermark(log)
-    batch = materialize(rows_after(raw, watermark))
-    rows, newest = batch.agg(F.count(F.lit(1)), F.max("ingested_at")).first()
-    # A table without rows of its own: its committed version tells where this batch's facts are.
-    marker = f"increment {watermark} to {newest}"
-    if not store.exists(marker):
-        _append(store, batch, marker, audit)
+    start = max(filter(None, (watermark, loaded_up_to(store))), default=None)
+    batch = materialize(rows_after(raw, start))
+    newest = batch.agg(F.max("ingested_at")).first()[0]
+    if newest is not None:
+        loading = _Batch(store, batch, start, audit)
+        transformed, dimensions = loading.extend_dimensions()
+        with audit.stage("Fact Creation") as st:
+            st.records = store.write("fact_orders", loading.checked(W.build_fact(transformed, dimensions)), _load_number(newest))
+    _log_reading(audit, raw, watermark)
+    return store.read_loads("fact_orders").filter(F.col(LOAD) > (FULL_LOAD if watermark is None else _load_number(watermark))) \
+        .drop(LOAD)
+
+
+def _log_reading(audit: AuditLog, raw: DataFrame, watermark: dt.datetime | None) -> None:
     with audit.stage("Data Reading") as st:
-        st.records, st.end_time = rows, newest or watermark
+        st.records, newest = rows_after(raw, watermark).agg(F.count(F.lit(1)), F.max("ingested_at")).first()
+        st.end_time = newest or watermark
         st.remarks = f"watermark={watermark} new_watermark={newest}"
-    return store.read_version("fact_orders", store.current_versions(marker)[-1])
-
-
-def _append(store: TableStore, batch: DataFrame, marker: str, audit: AuditLog) -> None:
-    version = store.new_version()
-    kept, rejected = validate(batch)
-    with audit.stage("Price Validation") as st:
-        st.records = store.write("rejects", rejected, version, fmt="csv", **REJECT_CSV_OPTIONS)
-    transformed = materialize(transform(clean(kept)))
-    done: dict[str, W.Dimension] = {}
-    with audit.stage("Dimension Creation") as st:
-        before = stored_dimensions(store)
-        for name, dimension in before.items():
-            done[name] = extend_dimension(dimension, transformed, done)
-            store.write(name, done[name].stored(), version, count=False)
-        st.records = sum(done[name].rows - before[name].rows for name in done)
+
+
+def merge_corrections(spark: SparkSession, raw: DataFrame, log: DataFrame, root: str,
+                      audit: AuditLog | None = None) -> DataFrame:
+    """Merge the rows landed after the log's watermark into the warehouse at ``root``, one fact row per order.
+
+    The row of an order is that of its latest price-valid record: a correction replaces
+    it and a redelivery adds none. Merging a batch again changes nothing, so a merge that failed
+    is simply repeated. Only the parts of the fact that hold orders of the batch are rewritten.
+    """
+    audit = audit or AuditLog(spark, f"{root}/process_log")
+    store = TableStore(spark, f"{root}/warehouse").current()
+    orders = store.path("fact_orders_latest")
+    if read_merged(spark, orders) is None:
+        merge_into(orders, _versions(store.read("transformed"), stored_dimensions(store)), "order_id", ORDER_VERSION)
+    watermark = read_watermark(log)
+    loading = _Batch(store, materialize(rows_after(raw, watermark)), watermark, audit)
+    transformed, dimensions = loading.extend_dimensions()
     with audit.stage("Fact Creation") as st:
-        st.records = store.write("fact_orders", W.build_fact(transformed, done), version)
-        require_integrity({name: store.read_version(name, version) for name in [*W.SPECS, "fact_orders"]})
-        store.commit_versions({**dict.fromkeys([*W.SPECS, marker], version)},
-                              added={"fact_orders": version, "rejects": version})
+        versions = loading.checked(_versions(transformed, dimensions))
+        st.records = versions.count()
+        merge_into(orders, versions, "order_id", ORDER_VERSION)
+    _log_reading(audit, raw, watermark)
+    return read_merged(spark, orders).select(*FACT_COLUMNS)
+
+
+def _versions(transformed: DataFrame, dimensions: dict[str, W.Dimension]) -> DataFrame:
+    """The fact row of each order's latest record, with what tells its versions apart."""
+    latest = latest_per_key(transformed.withColumn("record_id", F.col("car_id")), "order_id", ORDER_VERSION)
+    return W.build_fact(latest, dimensions, also=ORDER_VERSION)
 
 
 class _LoggedSales:
@@ -93,10 +158,10 @@ class _LoggedSales:
     def __init__(self, spark: SparkSession, data_dir: str):
         self.raw, self.log = read_raw(spark, data_dir), read_log(spark, data_dir)
         self.root = new_run_folder(spark, "incremental-load")
-        self.store = TableStore(spark, f"{self.root}/warehouse")
         self.watermark = read_watermark(self.log)
         read = F.lit(False) if self.watermark is None else F.col("ingested_at") <= F.lit(self.watermark)
         run_build(spark, self.raw.filter(read), self.root, f"{self.root}/published")
+        self.store = TableStore(spark, f"{self.root}/warehouse").current()
 
     def load(self) -> DataFrame:
         return incremental_load(self.raw.sparkSession, self.raw, self.log, self.root)
@@ -114,6 +179,12 @@ def incremental_warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return _LoggedSales(spark, data_dir).load()
 
 
+def merge_order_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored fact after newly landed sales are merged into it: every order once, in its latest version."""
+    sales = _LoggedSales(spark, data_dir)
+    return merge_corrections(spark, sales.raw, sales.log, sales.root)
+
+
 def compare_keys(after: W.Dimension, before: W.Dimension, refreshed: W.Dimension) -> DataFrame:
     """Each member of ``after`` with the keys that equal members have in the other two."""
     spec, out = after.spec, after.keyed.df

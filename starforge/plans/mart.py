@@ -33,9 +33,7 @@ def flatten_warehouse(store: TableStore) -> DataFrame:
 
 
 def _stored(store: TableStore, table: str, df: DataFrame) -> DataFrame:
-    version = store.new_version()
-    store.write(table, df, version, count=False)
-    store.commit([table], version)
+    store.write(table, df)
     return store.read(table)
 
 
@@ -73,7 +71,7 @@ def customer_dimension_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write and return every version of each customer's details."""
     cleaned = clean(validate(read_raw(spark, data_dir))[0], mileage=False)
     history = customer_history(spark.read.parquet(f"{data_dir}/loaded_customers.parquet"), cleaned)
-    return _stored(TableStore(spark, new_run_folder(spark, "customer-history")), "customer_history", history)
+    return _stored(TableStore(spark, new_run_folder(spark, "customer-history")).new_build(), "customer_history", history)
 
 
 WAREHOUSE_SALES_MART_SQL = with_transformed("SELECT " + ", ".join(

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from starforge.functions.columns import normalize_text
 from starforge.operators.graph import connected_components
-from starforge.operators.merge import latest_per_key, merge_latest, upsert_members
+from starforge.operators.merge import latest_per_key, merge_into, read_merged, upsert_members
 from starforge.operators.sizing import materialize
 from starforge.plans.sales import clean, read_raw, validate
 from starforge.session import new_run_folder
@@ -20,18 +20,9 @@ ORDER_VERSION = ["ingested_at", "car_id"]
 
 def upsert_latest_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the extracts into an orders table, where the record landed last (then the greatest car_id) stays."""
-    store = TableStore(spark, new_run_folder(spark, "orders"))
-    merge_orders(store, read_raw(spark, data_dir))
-    return store.read("orders")
-
-
-def merge_orders(store: TableStore, records: DataFrame) -> None:
-    """Update the stored orders that have newer records and insert new ones, in one commit."""
-    merged = merge_latest(store.read("orders"), records, "order_id", ORDER_VERSION) if store.exists("orders") \
-        else latest_per_key(records, "order_id", ORDER_VERSION)
-    version = store.new_version()
-    store.write("orders", merged, version, count=False)
-    store.commit(["orders"], version)
+    table = f"{new_run_folder(spark, 'orders')}/orders"
+    merge_into(table, read_raw(spark, data_dir), "order_id", ORDER_VERSION)
+    return read_merged(spark, table)
 
 
 UPSERT_LATEST_ORDERS_SQL = """
@@ -61,10 +52,9 @@ def merge_customer_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     valid, _ = validate(read_raw(spark, data_dir))
     run_time = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
     merged = merge_customers(loaded, clean(valid, mileage=False), run_time)
-    store = TableStore(spark, new_run_folder(spark, "customer-dimension"))
-    version = store.new_version()
-    store.write("dim_customer", merged, version, count=False)
-    store.commit(["dim_customer"], version)
+    store = TableStore(spark, new_run_folder(spark, "customer-dimension")).new_build()
+    store.write("dim_customer", merged)
+    store.publish()
     return store.read("dim_customer")
 
 

@@ -12,8 +12,10 @@ from starforge.functions import columns as C
 from starforge.operators.audit import AuditLog
 from starforge.operators.cleaning import fill_defaults, impute_group_mean, replace_values, split_by_rule
 from starforge.schemas import DROPPED_AT_VALIDATION, MONEY_COLUMNS, RENAMES, TRANSFORMED_COLUMNS, VALID_COLUMNS
+from starforge.session import new_run_folder
 from starforge.sources.store import TableStore
 
+
 def price_rule():
     """A price is valid when present and not negative; zero is valid."""
     return F.col("price") >= 0
@@ -80,44 +82,33 @@ REJECT_CSV_OPTIONS = {"header": "true", "escape": '"', "quote": '"', "multiLine"
                       "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
-def validation_stage(raw: DataFrame, store: TableStore, audit: AuditLog, version: str,
-                     input_rows: int | None = None, commit: bool = True) -> DataFrame:
+def validation_stage(raw: DataFrame, store: TableStore, audit: AuditLog, input_rows: int | None = None) -> DataFrame:
     """Write the rejects as headed CSV (always, so none linger) and log kept and rejected.
 
     The kept count is the input count less the rejected count (valid plus
     invalid rows equal the input), so the kept rows are not scanned twice.
     """
     kept, rejected = validate(raw)
-    with audit.stage("Price Validation") as st:
+    with audit.stage("Price Validation", store.folder) as st:
         total = raw.count() if input_rows is None else input_rows
-        n_rejected = store.write("rejects", rejected, version, fmt="csv", **REJECT_CSV_OPTIONS)
-        if commit:
-            store.commit(["rejects"], version)
+        n_rejected = store.write("rejects", rejected, fmt="csv", **REJECT_CSV_OPTIONS)
         st.records = total - n_rejected
         st.remarks = f"kept={st.records} rejected={n_rejected}"
     return kept
 
 
-def cleaning_stage(valid: DataFrame, store: TableStore, audit: AuditLog, version: str,
-                   commit: bool = True, dedupe: bool = False) -> DataFrame:
-    """Write the cleaned table as a new version (committed unless the caller commits later)."""
-    with audit.stage("Data Cleaning") as st:
-        st.records = store.write("cleaned", clean(valid, dedupe), version)
-        st.file_name = store.version_path("cleaned", version)
-        if commit:
-            store.commit(["cleaned"], version)
-    return store.read_version("cleaned", version)
+def cleaning_stage(valid: DataFrame, store: TableStore, audit: AuditLog, dedupe: bool = False) -> DataFrame:
+    """Write the cleaned table and log its rows."""
+    with audit.stage("Data Cleaning", store.folder) as st:
+        st.records = store.write("cleaned", clean(valid, dedupe))
+    return store.read("cleaned")
 
 
-def transformation_stage(cleaned: DataFrame, store: TableStore, audit: AuditLog, version: str,
-                         commit: bool = True) -> DataFrame:
-    """Write the transformed table as a new version (committed unless the caller commits later)."""
-    with audit.stage("Data Transformation") as st:
-        st.records = store.write("transformed", transform(cleaned), version)
-        st.file_name = store.version_path("transformed", version)
-        if commit:
-            store.commit(["transformed"], version)
-    return store.read_version("transformed", version)
+def transformation_stage(cleaned: DataFrame, store: TableStore, audit: AuditLog) -> DataFrame:
+    """Write the transformed table and log its rows."""
+    with audit.stage("Data Transformation", store.folder) as st:
+        st.records = store.write("transformed", transform(cleaned))
+    return store.read("transformed")
 
 
 def read_rejects(store: TableStore) -> DataFrame:
@@ -176,37 +167,29 @@ def with_transformed(sql: str) -> str:
     return f"WITH transformed AS ({TRANSFORMED_SALES_SQL})\n{sql}"
 
 
-def _stage_store(spark: SparkSession, purpose: str) -> tuple[TableStore, AuditLog, str]:
-    from starforge.session import new_run_folder
-    store = TableStore(spark, new_run_folder(spark, purpose))
-    return store, AuditLog(spark, f"{store.root}/process_log"), store.new_version()
+def _stage_store(spark: SparkSession, purpose: str) -> tuple[TableStore, AuditLog]:
+    store = TableStore(spark, new_run_folder(spark, purpose)).new_build()
+    return store, AuditLog(spark, f"{store.root}/process_log")
 
 
 def validate_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Price-valid raw rows; rejects are written as CSV and the outcome is audited."""
-    store, audit, version = _stage_store(spark, "price-validation")
-    return validation_stage(read_raw(spark, data_dir), store, audit, version)
+    return validation_stage(read_raw(spark, data_dir), *_stage_store(spark, "price-validation"))
 
 
 def clean_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cleaned sales, written as a new table version and audited."""
-    store, audit, version = _stage_store(spark, "clean-sales")
-    valid, _ = validate(read_raw(spark, data_dir))
-    return cleaning_stage(valid, store, audit, version)
+    """Cleaned sales, written and audited."""
+    return cleaning_stage(validate(read_raw(spark, data_dir))[0], *_stage_store(spark, "clean-sales"))
 
 
 def clean_distinct_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned sales with each record once, however often it was delivered; written and audited."""
-    store, audit, version = _stage_store(spark, "clean-distinct-sales")
-    valid, _ = validate(read_raw(spark, data_dir))
-    return cleaning_stage(valid, store, audit, version, dedupe=True)
+    return cleaning_stage(validate(read_raw(spark, data_dir))[0], *_stage_store(spark, "clean-distinct-sales"), dedupe=True)
 
 
 def transform_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Transformed sales, written as a new table version and audited."""
-    store, audit, version = _stage_store(spark, "transform-sales")
-    valid, _ = validate(read_raw(spark, data_dir))
-    return transformation_stage(clean(valid), store, audit, version)
+    """Transformed sales, written and audited."""
+    return transformation_stage(clean(validate(read_raw(spark, data_dir))[0]), *_stage_store(spark, "transform-sales"))
 
 
 VALIDATE_PRICES_SQL = "SELECT * EXCLUDE (sales_rep_experience_years, order_amount) FROM car_sales_raw WHERE price >= 0"

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from starforge.operators.keys import lookup_key, number_members
 from starforge.operators.quality import ForeignKey
-from starforge.operators.sizing import Sized, sized
+from starforge.operators.sizing import Sized, measured
 from starforge.schemas import FACT_COLUMNS
 
 
@@ -143,12 +143,6 @@ def distinct_members(transformed: DataFrame, spec: DimensionSpec) -> DataFrame:
     return members
 
 
-def build_dimension(transformed: DataFrame, spec: DimensionSpec,
-                    built: dict[str, Dimension] | None = None) -> Dimension:
-    """Distinct members, keys of referenced dimensions, dense keys in natural order."""
-    return build_dimensions(transformed, [spec], built)[spec.name]
-
-
 def keyed_members(transformed: DataFrame, specs: list[DimensionSpec]) -> dict[str, Sized]:
     """Distinct, densely keyed members of several dimensions from one scan and one numbering.
 
@@ -190,7 +184,7 @@ def restored_dimensions(stored: dict[str, DataFrame], built: dict[str, Dimension
             parent = done[name].keyed.for_join()
             parent = parent.select(F.col(key).alias("_parent"), F.col(done[name].spec.natural[0]).alias(column))
             df = df.join(parent, F.col(key) == F.col("_parent"), "left").drop("_parent", key)
-        done[spec.name] = Dimension(spec, sized(df.select(spec.key, *spec.natural)), done)
+        done[spec.name] = Dimension(spec, measured(df.select(spec.key, *spec.natural)), done)
     return {name: done[name] for name in stored}
 
 
@@ -199,19 +193,13 @@ def build_simple_dimensions(transformed: DataFrame, names: list[str] | None = No
     return build_dimensions(transformed, [s for s in SIMPLE_DIMENSIONS if s.name in wanted])
 
 
-def build_snowflaked_dimensions(transformed: DataFrame, simple: dict[str, Dimension],
-                                names: list[str] | None = None) -> dict[str, Dimension]:
-    wanted = names or [s.name for s in SNOWFLAKED_DIMENSIONS]
-    return build_dimensions(transformed, [s for s in SNOWFLAKED_DIMENSIONS if s.name in wanted], simple)
-
-
 def build_all_dimensions(transformed: DataFrame) -> dict[str, Dimension]:
     """All ten dimensions from one scan of the transformed sales."""
     return build_dimensions(transformed, SIMPLE_DIMENSIONS + SNOWFLAKED_DIMENSIONS)
 
 
-def build_fact(transformed: DataFrame, dims: dict[str, Dimension]) -> DataFrame:
-    """One fact row per transformed row with six dimension keys.
+def build_fact(transformed: DataFrame, dims: dict[str, Dimension], also: list[str] | None = None) -> DataFrame:
+    """One fact row per transformed row with six dimension keys, and the columns that ``also`` names.
 
     Composite tuples match NULL-safely on the whole natural tuple, so a row
     finds at most one member; a wholly NULL tuple gets a NULL key. Small
@@ -234,7 +222,7 @@ def build_fact(transformed: DataFrame, dims: dict[str, Dimension]) -> DataFrame:
         if "_has_tuple" in df.columns:
             df = df.drop("_has_tuple")
     return df.select(*[F.col(c).cast("string").alias(c) if c == "warranty_period" else F.col(c)
-                       for c in FACT_COLUMNS])
+                       for c in [*FACT_COLUMNS, *(also or [])]])
 
 
 def fact_lookup_tables(dims: dict[str, Dimension], fact: DataFrame) -> dict[str, DataFrame]:

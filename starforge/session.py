@@ -72,6 +72,3 @@ def new_run_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh folder under the shared root, unique to this call."""
     return f"{shared_root(spark)}/{purpose}/{uuid.uuid4().hex}"
 
-
-def shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))

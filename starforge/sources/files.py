@@ -69,11 +69,17 @@ def list_objects(spark: SparkSession, root: str) -> DataFrame:
     return files.filter(is_data_object(F.col("path"), F.col("size_bytes")))
 
 
+def _rename(files, source, target) -> None:
+    if not files.rename(source, target):
+        raise OSError(f"can't rename {source.toString()} to {target.toString()}")
+
+
 def publish_dataset(spark: SparkSession, source: str, target: str) -> tuple[DataFrame, int]:
     """Publish the Parquet files under ``source`` (any subfolder) at ``target``; returns its rows and their number.
 
     The copy is written beside the target and takes its place by renaming. The
-    previous publication stays under a name that begins with an underscore.
+    previous publication stays under a name that begins with an underscore, and comes
+    back if the new one can't take its place.
     """
     data = spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", "*.parquet").parquet(source)
     folder, _, name = target.rstrip("/").rpartition("/")
@@ -83,9 +89,15 @@ def publish_dataset(spark: SparkSession, source: str, target: str) -> tuple[Data
     data.observe(seen, F.count(F.lit(1)).alias("rows")).write.parquet(new)
     path = spark._jvm.org.apache.hadoop.fs.Path
     files = path(target).getFileSystem(spark._jsc.hadoopConfiguration())
-    for source_path, place in ((target, old), (new, target)):
-        if files.exists(path(source_path)) and not files.rename(path(source_path), path(place)):
-            raise OSError(f"can't rename {source_path} to {place}")
+    replaced = files.exists(path(target))
+    if replaced:
+        _rename(files, path(target), path(old))
+    try:
+        _rename(files, path(new), path(target))
+    except Exception:
+        if replaced:
+            _rename(files, path(old), path(target))
+        raise
     return spark.read.parquet(target), int(seen.get["rows"])
 
 

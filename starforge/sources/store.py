@@ -1,11 +1,9 @@
-"""Versioned table storage under a shared root.
-
-Every write goes to a folder this run creates (``<root>/tables/<name>/<version>``)
-and is published by appending a commit row to ``<root>/_commits``. Readers see
-the latest committed version of each table and what was appended to it since, so
-a full refresh replaces what readers see atomically and a failed run never exposes
-half-written tables.
-Nothing is deleted; old versions stay until an operator removes them.
+"""Warehouse tables: Parquet folders partitioned by the load that stored the rows.
+
+A full refresh fills a folder of its own, and readers change over to it in one step
+when it is published, so a failed one changes nothing for them. A later load adds a
+partition to each table it has rows for. A load that is repeated replaces its own
+rejects and facts and leaves all others alone. Earlier builds stay until an operator removes them.
 """
 
 from __future__ import annotations
@@ -13,80 +11,68 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession, functions as F
 
+from starforge.operators.sizing import read_if_there
+
+FULL_LOAD = 0
+LOAD = "load"
+
 
 class TableStore:
-    def __init__(self, spark: SparkSession, root: str):
+    """The tables of one build under ``root``; of the last published one if none is named."""
+
+    def __init__(self, spark: SparkSession, root: str, build: str | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.build = build
 
-    @property
-    def commits_path(self) -> str:
-        return f"{self.root}/_commits"
+    def new_build(self) -> TableStore:
+        """An empty set of tables that readers don't see until it is published."""
+        return TableStore(self.spark, self.root, f"build-{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}")
+
+    def publish(self) -> None:
+        """Let readers see this build's tables from now on."""
+        now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+        self.spark.createDataFrame([(self.build, now)], "build string, published_at timestamp_ntz") \
+            .coalesce(1).write.mode("append").parquet(f"{self.root}/published")
+
+    def published(self) -> str | None:
+        """The build that readers see, None before the first one is published."""
+        builds = read_if_there(self.spark, f"{self.root}/published")
+        return None if builds is None else builds.agg(F.max_by("build", "published_at")).first()[0]
+
+    def current(self) -> TableStore:
+        """The tables that readers see now, whatever is published later."""
+        return TableStore(self.spark, self.root, self.folder.rpartition("/")[2])
 
-    def new_version(self) -> str:
-        now = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
-        return f"{now}-{uuid.uuid4().hex[:8]}"
+    @property
+    def folder(self) -> str:
+        build = self.build or self.published()
+        if build is None:
+            raise FileNotFoundError(f"no tables have been published under {self.root}")
+        return f"{self.root}/{build}"
 
-    def version_path(self, table: str, version: str) -> str:
-        return f"{self.root}/tables/{table}/{version}"
+    def path(self, table: str) -> str:
+        return f"{self.folder}/{table}"
 
-    def write(self, table: str, df: DataFrame, version: str, fmt: str = "parquet",
-              count: bool = True, **options) -> int | None:
-        """Write ``df`` as a new version of ``table``; returns the row count when asked.
+    def write(self, table: str, df: DataFrame, load: int = FULL_LOAD, fmt: str = "parquet", add: bool = False,
+              **options) -> int:
+        """Store ``df`` as the rows of one load, in place of what an earlier try of it stored or added to that.
 
-        The count is observed during the write, so no second pass is made.
+        Returns the number of rows.
+It is observed during the write, so no second pass is made.
         """
-        path = self.version_path(table, version)
-        obs = Observation(f"rows_{table}_{uuid.uuid4().hex[:6]}") if count else None
-        out = df.observe(obs, F.count(F.lit(1)).alias("rows")) if obs else df
-        writer = out.write.mode("errorifexists").format(fmt)
-        for k, v in options.items():
-            writer = writer.option(k, v)
-        writer.save(path)
-        return int(obs.get["rows"]) if obs else None
-
-    def commit(self, tables: list[str], version: str) -> None:
-        """Publish ``version`` of each table by appending to the commit log."""
-        self.commit_versions(dict.fromkeys(tables, version))
-
-    def commit_versions(self, versions: dict[str, str], added: dict[str, str] | None = None) -> None:
-        """Publish a version of each table, and versions ``added`` to what their tables hold, all in one append."""
-        now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        rows = [(table, version, now, more) for part, more in ((versions, False), (added or {}, True))
-                for table, version in part.items()]
-        (self.spark.createDataFrame(rows, "table string, version string, committed_at timestamp_ntz, added boolean")
-         .coalesce(1).write.mode("append").parquet(self.commits_path))
-
-    def current_versions(self, table: str) -> list[str]:
-        """The latest whole version of a table, then those added to it since."""
-        try:
-            log = self.spark.read.parquet(self.commits_path)
-        except AnalysisException as error:
-            if error.getCondition() != "PATH_NOT_FOUND":
-                raise
-            return []
-        versions: list[str] = []
-        for row in log.filter(F.col("table") == table).orderBy("committed_at", "version").collect():
-            versions = [*versions, row["version"]] if row["added"] else [row["version"]]
-        return versions
+        seen = Observation(f"rows_{table}_{uuid.uuid4().hex[:6]}")
+        df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("append" if add else "overwrite").format(fmt).options(**options) \
+            .save(f"{self.path(table)}/{LOAD}={load}")
+        return int(seen.get["rows"])
+
+    def read_loads(self, table: str, fmt: str = "parquet", schema=None, **options) -> DataFrame:
+        """The rows of a table with the load that stored them in column ``load``."""
+        reader = self.spark.read.format(fmt).options(**options)
+        return (reader if schema is None else reader.schema(schema)).load(self.path(table)) \
+            .withColumn(LOAD, F.col(LOAD).cast("bigint"))
 
     def read(self, table: str, fmt: str = "parquet", schema=None, **options) -> DataFrame:
-        versions = self.current_versions(table)
-        if not versions:
-            raise FileNotFoundError(f"table {table} has no committed version under {self.root}")
-        reader = self.spark.read.format(fmt)
-        if schema is not None:
-            reader = reader.schema(schema)
-        for k, v in options.items():
-            reader = reader.option(k, v)
-        return reader.load([self.version_path(table, version) for version in versions])
-
-    def read_version(self, table: str, version: str, fmt: str = "parquet") -> DataFrame:
-        """A written, possibly not yet committed, version (for checks before a commit)."""
-        return self.spark.read.format(fmt).load(self.version_path(table, version))
-
-    def exists(self, table: str) -> bool:
-        return bool(self.current_versions(table))
+        return self.read_loads(table, fmt, schema, **options).drop(LOAD)

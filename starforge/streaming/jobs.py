@@ -1,10 +1,10 @@
 """Structured Streaming jobs over the extract stream, the landing area and the audit log.
 
 Every job keeps its progress in a checkpoint folder, so a stop and restart
-neither loses nor repeats input. A batch only adds rows to the job's table; which
-record of an order, which failure of a stage or how many orders of a day count is
-settled when the table is read. So nothing stored is rewritten, records may come
-however late, and a batch that is replayed after a failure changes no result.
+neither loses nor repeats input. After each batch the job's table holds its result:
+one row per order, per day and showroom, or per alert. Only the partitions that a batch
+touches are rewritten, records may come however late, and a batch that is replayed
+after a failure changes nothing.
 """
 
 from __future__ import annotations
@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from starforge.operators.merge import latest_per_key
+from starforge.operators.merge import merge_into
+from starforge.operators.sizing import materialize
 from starforge.schemas import RAW_SCHEMA
 from starforge.sources.landing import parse_extracts
 
@@ -24,6 +25,8 @@ AUDIT_SCHEMA = ("log_id bigint, run_id bigint, process_name string, start_time t
                 "end_time timestamp_ntz, status string, error_message string, file_name string, "
                 "records_processed bigint, remarks string")
 ORDER_VERSION = ["ingested_at", "car_id"]
+# Run ids are milliseconds since 1970, so a block holds the runs of about a month.
+RUNS_PER_BLOCK = 1 << 31
 
 
 def read_stream(spark: SparkSession, folder: str, schema: StructType | str = RAW_SCHEMA,
@@ -56,6 +59,11 @@ def _start(stream: DataFrame, table: str, checkpoint: str, available_now: bool,
     return (writer.trigger(availableNow=True) if available_now else writer).start()
 
 
+def _start_merge(stream: DataFrame, checkpoint: str, available_now: bool, merge: Callable[[DataFrame], None]) -> StreamingQuery:
+    writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(lambda batch, _: merge(batch))
+    return (writer.trigger(availableNow=True) if available_now else writer).start()
+
+
 def start_landing_ingest(objects: DataFrame, table: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Append the parsed rows of newly landed sales extracts (exactly once per object)."""
     return _start(parse_extracts(objects), table, checkpoint, available_now)
@@ -81,37 +89,36 @@ def start_dedupe(stream: DataFrame, table: str, checkpoint: str, available_now:
 
 
 def start_latest_orders(stream: DataFrame, table: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Merge each batch's latest record per order into the orders table that ``latest_orders`` reads."""
-    return _start(stream, table, checkpoint, available_now,
-                  lambda batch: latest_per_key(batch, "order_id", ORDER_VERSION))
-
-
-def latest_orders(stored: DataFrame) -> DataFrame:
-    """The current record of every order: later landing, then greater car_id, wins."""
-    return latest_per_key(stored, "order_id", ORDER_VERSION)
+    """Merge each batch into the orders table: later landing, then greater car_id, wins."""
+    return _start_merge(stream, checkpoint, available_now, lambda batch: merge_into(table, batch, "order_id", ORDER_VERSION))
 
 
 def start_daily_orders(stream: DataFrame, table: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Add each batch's orders by day and showroom to the table that ``daily_orders`` counts."""
-    def dated(batch: DataFrame) -> DataFrame:
-        return batch.filter("order_date is not null").select("order_date", "showroom_name", "order_id").distinct() \
-            .withColumn("month", F.date_format("order_date", "yyyy-MM"))
+    """Keep the distinct orders per day and showroom up to date, late ones included.
 
-    return _start(stream, table, checkpoint, available_now, dated, "month")
+    Which orders have been counted is remembered beside the counts, so a correction or redelivery
+    adds none. Each batch recounts the months that it has orders of.
+    """
+    seen = f"{table.rstrip('/')}-orders"
 
+    def count(batch: DataFrame) -> None:
+        orders = materialize(batch.filter("order_date is not null").select("order_date", "showroom_name", "order_id").distinct()
+                             .withColumn("month", F.date_format("order_date", "yyyy-MM")))
+        orders.hint("rebalance", "month").write.mode("append").partitionBy("month").parquet(seen)
+        months = [row[0] for row in orders.select("month").distinct().collect()]
+        known = batch.sparkSession.read.schema(orders.schema).parquet(seen).filter(F.col("month").isin(months))
+        known.groupBy("month", "order_date", "showroom_name").agg(F.count_distinct("order_id").alias("orders")) \
+            .hint("rebalance", "month").write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+            .partitionBy("month").parquet(table)
 
-def daily_orders(stored: DataFrame) -> DataFrame:
-    """Distinct orders per day and showroom, late ones included."""
-    return stored.groupBy("order_date", "showroom_name").agg(F.count_distinct("order_id").alias("orders"))
+    return _start_merge(stream, checkpoint, available_now, count)
 
 
 def start_stage_alerts(stream: DataFrame, table: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Add the failed stages among arriving audit rows to the table that ``stage_alerts`` reads."""
-    return _start(stream.filter("status = 'Failed'"), table, checkpoint, available_now)
-
+    """Keep one alert per failed (run, stage): its earliest failure, least log_id on ties."""
+    def alert(batch: DataFrame) -> None:
+        merge_into(table, batch.select("run_id", "process_name", F.col("start_time").alias("failed_at"), "error_message", "log_id"),
+                   ["run_id", "process_name"], [-F.unix_micros(F.col("failed_at").cast("timestamp")), -F.col("log_id")],
+                   RUNS_PER_BLOCK)
 
-def stage_alerts(stored: DataFrame) -> DataFrame:
-    """One alert per failed (run, stage): its earliest failure, least log_id on ties."""
-    first = F.min_by(F.struct("start_time", "error_message"), F.struct("start_time", "log_id"))
-    return stored.groupBy("run_id", "process_name").agg(first.alias("first")).select(
-        "run_id", "process_name", F.col("first.start_time").alias("failed_at"), "first.error_message")
+    return _start_merge(stream.filter("status = 'Failed'"), checkpoint, available_now, alert)

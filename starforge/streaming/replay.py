@@ -50,20 +50,20 @@ def stream_dedupe_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_latest_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current record of every order after all extracts have streamed in."""
-    return jobs.latest_orders(_run(spark, f"{data_dir}/car_sales_raw.parquet", "ingested_at", RAW_SCHEMA,
-                                   jobs.start_latest_orders))
+    return _run(spark, f"{data_dir}/car_sales_raw.parquet", "ingested_at", RAW_SCHEMA, jobs.start_latest_orders) \
+        .select(*RAW_SCHEMA.names)
 
 
 def stream_daily_orders_by_showroom(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders per day and showroom after all extracts have streamed in."""
-    return jobs.daily_orders(_run(spark, f"{data_dir}/car_sales_raw.parquet", "ingested_at", RAW_SCHEMA,
-                                  jobs.start_daily_orders))
+    return _run(spark, f"{data_dir}/car_sales_raw.parquet", "ingested_at", RAW_SCHEMA, jobs.start_daily_orders) \
+        .select("order_date", "showroom_name", "orders")
 
 
 def stream_stage_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """One alert per failed stage of a run after all audit rows have streamed in."""
-    return jobs.stage_alerts(_run(spark, f"{data_dir}/process_log.parquet", "start_time", jobs.AUDIT_SCHEMA,
-                                  jobs.start_stage_alerts))
+    return _run(spark, f"{data_dir}/process_log.parquet", "start_time", jobs.AUDIT_SCHEMA, jobs.start_stage_alerts) \
+        .select("run_id", "process_name", "failed_at", "error_message")
 
 
 STREAM_DEDUPE_RECORDS_SQL = "SELECT DISTINCT * FROM car_sales_raw"

@@ -50,15 +50,11 @@ def test_failed_stage_is_logged_and_raised(spark, sf001, scratch):
 def test_clean_rerun_replaces_rejects(spark, sf001, scratch):
     store = TableStore(spark, f"{scratch}/rejects-store")
     raw = read_raw(spark, sf001)
-    _, dirty = validate(raw)
-    assert dirty.count() > 0
-    v1 = store.new_version()
-    store.write("rejects", dirty, v1, fmt="csv", **REJECT_CSV_OPTIONS)
-    store.commit(["rejects"], v1)
-    _, clean_rejects = validate(raw.filter(F.col("price") >= 0))
-    v2 = store.new_version()
-    store.write("rejects", clean_rejects, v2, fmt="csv", **REJECT_CSV_OPTIONS)
-    store.commit(["rejects"], v2)
+    assert validate(raw)[1].count() > 0
+    for rows in (raw, raw.filter(F.col("price") >= 0)):
+        build = store.new_build()
+        build.write("rejects", validate(rows)[1], fmt="csv", **REJECT_CSV_OPTIONS)
+        build.publish()
     assert read_rejects(store).count() == 0
 
 
@@ -74,14 +70,31 @@ def test_publication_replaces_previous(spark, scratch):
     assert pq.read_table(f"{scratch}/pub-target").num_rows == 10
 
 
+def test_failed_publication_leaves_the_previous_one(spark, scratch, monkeypatch):
+    from starforge.sources import files
+    target, rename = f"{scratch}/pub-undo", files._rename
+    spark.range(4).write.parquet(f"{scratch}/undo-src")
+    publish_dataset(spark, f"{scratch}/undo-src", target)
+
+    def fail_once(hadoop, source, place):
+        if "-new-" in source.toString():
+            raise OSError("storage is away")
+        rename(hadoop, source, place)
+
+    with monkeypatch.context() as m:
+        m.setattr(files, "_rename", fail_once)
+        with pytest.raises(OSError):
+            publish_dataset(spark, f"{scratch}/undo-src", target)
+    assert pq.read_table(target).num_rows == 4
+
+
 def test_rejects_keep_empty_text_and_microseconds(spark, sf001, scratch):
-    store = TableStore(spark, f"{scratch}/odd-rejects")
+    store = TableStore(spark, f"{scratch}/odd-rejects").new_build()
     landed = dt.datetime(2024, 1, 2, 3, 4, 5, 123456)
     rejected = validate(read_raw(spark, sf001).limit(3).withColumns({
         "price": F.lit(None).cast("int"), "color": F.lit(""), "make": F.lit(None).cast("string"),
         "customer_address": F.lit('1 Made-up Road,\n"North"'), "ingested_at": F.lit(landed).cast("timestamp_ntz")}))[1]
-    store.write("rejects", rejected, "v", fmt="csv", **REJECT_CSV_OPTIONS)
-    store.commit(["rejects"], "v")
+    store.write("rejects", rejected, fmt="csv", **REJECT_CSV_OPTIONS)
     back = read_rejects(store)
     assert back.count() == 3 and back.exceptAll(rejected).count() == 0
 
@@ -101,43 +114,38 @@ def test_any_failed_stage_leaves_one_row(spark, sf001, scratch, monkeypatch, bro
     assert [r[2] for r in audit.rows if r[5] == "Failed"] == [stage] and audit.rows[-1][2] == stage
 
 
-def test_restart_at_publication_builds_no_dimension(spark, sf001, scratch, monkeypatch):
-    root = f"{scratch}/restart-upload"
-    audit = AuditLog(spark, f"{root}/process_log", run_id=1)
-    raw = read_raw(spark, sf001)
-    B.run_build(spark, raw, root, f"{root}/pub", audit=audit)
-    version = TableStore(spark, f"{root}/warehouse").current_versions("fact_orders")[0]
-    monkeypatch.delattr(B.W, "build_dimensions")
-    restart = AuditLog(spark, f"{root}/process_log", run_id=2)
-    B.run_build(spark, raw, root, f"{root}/pub", audit=restart, resume_stage="S3 Upload", resume_version=version)
-    assert [r[2] for r in restart.rows] == ["S3 Upload"]
-
-
-def test_restart_skips_completed_stages(spark, odd, scratch, monkeypatch):
-    from starforge.plans import warehouse as W
-    raw = read_raw(spark, odd)
-    root = f"{scratch}/build-restart"
-    audit = AuditLog(spark, f"{root}/process_log", run_id=1)
-
-    def broken_fact(*_args, **_kwargs):
-        raise RuntimeError("fact load interrupted")
-    with monkeypatch.context() as m:
-        m.setattr(W, "build_fact", broken_fact)
-        with pytest.raises(RuntimeError):
-            B.run_build(spark, raw, root, f"{root}/pub", audit=audit)
-    from starforge.plans.auditlog import resume_failed_run_of
-    resume = resume_failed_run_of(audit.read()).first()
-    assert (resume["run_id"], resume["resume_stage"], resume["failed_stage"]) == (1, "Fact Creation", "Fact Creation")
-    failed_version = TableStore(spark, f"{root}/warehouse").version_path("transformed", "x").rsplit("/", 1)[0]
-    import os
-    version = sorted(os.listdir(failed_version))[0]
-    restart = AuditLog(spark, f"{root}/process_log", run_id=2)
-    B.run_build(spark, raw, root, f"{root}/pub", audit=restart, resume_stage=resume["resume_stage"],
-                resume_version=version)
-    assert [r[2] for r in restart.rows] == ["Fact Creation", "S3 Upload"]
+def _stop(*_args, **_kwargs):
+    raise RuntimeError("interrupted")
+
+
+def test_restarted_restarts_finish_the_build(spark, odd, scratch, monkeypatch):
+    raw, root = read_raw(spark, odd), f"{scratch}/build-restart"
+
+    def run(run_id, broken=None, resume_run=None):
+        audit = AuditLog(spark, f"{root}/process_log", run_id=run_id)
+        with monkeypatch.context() as m:
+            if broken:
+                m.setattr(*broken, _stop)
+                with pytest.raises(RuntimeError):
+                    B.run_build(spark, raw, root, f"{root}/pub", audit=audit, resume_run=resume_run)
+            else:
+                B.run_build(spark, raw, root, f"{root}/pub", audit=audit, resume_run=resume_run)
+        return [(r[2], r[5]) for r in audit.rows]
+
+    assert run(1, (B.W, "build_fact"))[-1] == ("Fact Creation", "Failed")
+    assert run(2, (B.W, "build_fact"), resume_run=1) == [("Fact Creation", "Failed")]
+    assert run(3, (B, "publish_dataset"), resume_run=2) == [("Fact Creation", "Success"), ("S3 Upload", "Failed")]
+    monkeypatch.delattr(B.W, "build_dimensions")  # no later restart may need it
+    assert run(4, resume_run=1) == [("S3 Upload", "Success")]  # any run of the build can be named
+    with pytest.raises(ValueError, match="complete"):
+        B.run_build(spark, raw, root, f"{root}/pub", resume_run=3)
+    with pytest.raises(ValueError, match="no stage"):
+        B.run_build(spark, raw, root, f"{root}/pub", resume_run=99)
+    monkeypatch.undo()
     full = f"{scratch}/build-full-for-restart"
     B.run_build(spark, raw, full, f"{full}/pub")
     assert _tables(TableStore(spark, f"{root}/warehouse")) == _tables(TableStore(spark, f"{full}/warehouse"))
+    assert pq.read_table(f"{root}/pub").num_rows == pq.read_table(f"{full}/pub").num_rows
 
 
 def test_integrity_report_finds_planted_violations(spark, sf001):

@@ -1,25 +1,36 @@
-"""Versioned tables: only committed versions are visible, and the latest commit wins."""
+"""Stored tables: only published builds are visible, the latest wins, and a load replaces its own rows alone."""
 
 import pytest
 
 from starforge.sources.store import TableStore
 
 
-def test_commits_control_visibility(spark, tmp_path):
+def test_publishing_controls_visibility(spark, tmp_path):
     store = TableStore(spark, str(tmp_path / "store"))
-    assert not store.exists("t")
+    assert store.published() is None
     with pytest.raises(FileNotFoundError):
         store.read("t")
-    v1 = store.new_version()
-    assert store.write("t", spark.range(3), v1) == 3
-    assert not store.exists("t")
-    store.commit(["t"], v1)
+    first = store.new_build()
+    assert first.write("t", spark.range(3)) == 3
+    assert store.published() is None
+    first.publish()
     assert store.read("t").count() == 3
-    v2 = store.new_version()
-    store.write("t", spark.range(7), v2)
+    seen = store.current()
+    second = store.new_build()
+    second.write("t", spark.range(7))
     assert store.read("t").count() == 3
-    assert store.read_version("t", v2).count() == 7
-    store.commit(["t"], v2)
-    assert store.read("t").count() == 7
-    with pytest.raises(Exception):
-        store.write("t", spark.range(1), v2)
+    assert second.read("t").count() == 7
+    second.publish()
+    assert store.read("t").count() == 7 and seen.read("t").count() == 3
+
+
+def test_repeated_load_replaces_its_own_rows(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path / "store")).new_build()
+    store.write("t", spark.range(0))
+    assert store.read("t").count() == 0
+    for rows in (5, 2):
+        store.write("t", spark.range(rows), load=17)
+    store.write("t", spark.range(100, 103), load=18)
+    store.write("t", spark.range(200, 201), load=18, add=True)
+    assert sorted(r.id for r in store.read("t").collect()) == [0, 1, 100, 101, 102, 200]
+    assert store.read_loads("t").filter("load = 18").count() == 4

@@ -35,20 +35,29 @@ def test_late_and_misdated_records_count(spark, tmp_path):
         spark.createDataFrame(batch, RAW_SCHEMA).coalesce(1).write.mode("append").parquet(feed)
         for name, run in starts.items():  # each run restarts from the saved progress
             run(jobs.read_stream(spark, feed), str(tmp_path / name), str(tmp_path / f"{name}-progress")).awaitTermination()
+        # After every batch the tables hold one row per order and per day and showroom.
+        for name, keys in (("latest", ["order_id"]), ("daily", ["order_date", "showroom_name"])):
+            stored = spark.read.parquet(str(tmp_path / name))
+            assert stored.count() == stored.select(*keys).distinct().count()
     table = {name: spark.read.parquet(str(tmp_path / name)) for name in names}
     assert _rows(table["dedupe"].select("car_id")) == [(1,), (2,), (3,), (4,)]
-    assert _rows(jobs.latest_orders(table["latest"]).select("order_id", "car_id")) == [(1, 4), (2, 2), (3, 3)]
-    assert _rows(jobs.daily_orders(table["daily"])) == [
+    assert _rows(table["latest"].select("order_id", "car_id")) == [(1, 4), (2, 2), (3, 3)]
+    assert _rows(table["daily"].select("order_date", "showroom_name", "orders")) == [
         (dt.date(2024, 1, 5), "North", 2), (dt.date(2099, 1, 1), "North", 1)]
 
 
-def test_alert_is_the_first_failure(spark):
-    schema = "log_id long, run_id long, process_name string, start_time timestamp, error_message string"
+def test_each_alert_is_stored_once(spark, tmp_path):
     at = [dt.datetime(2024, 1, 1, 0, minute) for minute in range(10)]
-    # Made-up audit rows: the tie between logs 1 and 2 goes to the smaller number, whichever batch it came in.
-    stored = spark.createDataFrame([(2, 1, "Data Cleaning", at[5], "late"), (1, 1, "Data Cleaning", at[5], "first"),
-                                    (9, 1, "Data Cleaning", at[9], "again"), (8, 2, "Fact Creation", at[7], "boom")], schema)
-    assert _rows(jobs.stage_alerts(stored.unionByName(stored))) == [
+    # Made-up audit rows: an outcome logged twice, an earlier failure that comes later, and a tie that the smaller log_id wins.
+    batches = [[(2, 1, "Data Cleaning", at[5], "late"), (3, 1, "Data Cleaning", at[5], "late")],
+               [(1, 1, "Data Cleaning", at[5], "first"), (9, 1, "Data Cleaning", at[9], "again"), (8, 2, "Fact Creation", at[7], "boom")]]
+    feed, table = str(tmp_path / "feed"), str(tmp_path / "alerts")
+    for number, batch in enumerate(batches):
+        rows = [(log, run, stage, start, start, "Failed", error, None, None, None) for log, run, stage, start, error in batch]
+        spark.createDataFrame(rows, jobs.AUDIT_SCHEMA).coalesce(1).write.mode("append").parquet(feed)
+        jobs.start_stage_alerts(jobs.read_stream(spark, feed, jobs.AUDIT_SCHEMA), table, str(tmp_path / "progress")).awaitTermination()
+        assert spark.read.parquet(table).count() == number + 1
+    assert _rows(spark.read.parquet(table).select("run_id", "process_name", "failed_at", "error_message")) == [
         (1, "Data Cleaning", at[5], "first"), (2, "Fact Creation", at[7], "boom")]
 
 
