@@ -48,13 +48,21 @@ def merge_into(path: str, batch: DataFrame, key: str | list[str], order_by: list
     spark, first = batch.sparkSession, key if isinstance(key, str) else key[0]
     block = F.coalesce(F.floor(F.col(first) / keys_per_block), F.lit(-1)).cast("bigint")
     new = materialize(latest_per_key(batch, key, order_by).withColumn(BLOCK, block))
+    touched = [row[0] for row in new.select(BLOCK).distinct().collect()]
     stored = read_if_there(spark, path)
     if stored is not None:
-        touched = [row[0] for row in new.select(BLOCK).distinct().collect()]
         known = stored.withColumn(BLOCK, F.col(BLOCK).cast("bigint")).filter(F.col(BLOCK).isin(touched))
         new = merge_latest(known, new, key, order_by)
-    new.hint("rebalance", BLOCK).write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-        .partitionBy(BLOCK).parquet(path)
+    replace_partitions(new, path, BLOCK, touched)
+
+
+def replace_partitions(df: DataFrame, path: str, column: str, values: list) -> None:
+    """Put ``df`` in place of the stored partitions that have one of its ``values`` in ``column``; others stay."""
+    if values:
+        df.hint("rebalance", column).write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+            .partitionBy(column).parquet(path)
+    elif read_if_there(df.sparkSession, path) is None:  # an empty table still has its columns
+        df.drop(column).write.mode("append").parquet(f"{path}/{column}=__HIVE_DEFAULT_PARTITION__")
 
 
 def upsert_members(existing: DataFrame, updates: DataFrame, match: str, key: str,

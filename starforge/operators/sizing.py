@@ -105,9 +105,12 @@ def measured(df: DataFrame) -> Sized:
 
 def read_if_there(spark: SparkSession, path: str) -> DataFrame | None:
     """The Parquet table at ``path``, None if nothing has been stored there."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    if not place.getFileSystem(spark._jsc.hadoopConfiguration()).exists(place):
+        return None
     try:
         return spark.read.parquet(path)
     except AnalysisException as error:
-        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":  # a folder without files
             raise
         return None

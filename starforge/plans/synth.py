@@ -58,10 +58,9 @@ def assign_reps_round_robin(spark: SparkSession, data_dir: str, seed: int = 42)
     return assign_round_robin(reps, ["sales_rep_name", "sales_rep_phone"], rooms, "showroom_name", seed)
 
 
-# Value lists drawn from when a catalogue has none.
-STATUSES = ["Pending", "Completed", "Cancelled"]
-PAYMENTS = ["Credit Card", "Cash", "Bank Transfer"]
-COLORS = ["Red", "Blue", "Black", "White", "Silver"]
+# Columns with few values, drawn as often as the existing sales have them.
+CATEGORIES = ["color", "order_status", "payment_method", "warranty_period", "customer_gender", "customer_marital_status"]
+# What people are drawn from where no sales exist to follow.
 GENDERS = ["Male", "Female"]
 MARITAL = ["Single", "Married"]
 
@@ -71,6 +70,32 @@ def _pick(values: list[str], seed: int, *parts) -> F.Column:
     return F.element_at(arr, (D.below(seed, len(values), *parts) + 1).cast("int"))
 
 
+def category_draws(raw: DataFrame, seed: int, row_id: str, columns: list[str] = CATEGORIES) -> dict[str, F.Column]:
+    """For each column an expression that draws a value with the share it has in ``raw``.
+
+    NULL is drawn like any value, except in columns that ``inject_missing_of`` blanks afterwards.
+    All shares come from one aggregate; its rows are the values of a few categories.
+    """
+    values = ", ".join(f"'{c}', CAST({c} AS STRING)" for c in columns)
+    counted = raw.selectExpr(f"stack({len(columns)}, {values}) AS (name, value)").groupBy("name", "value").count() \
+        .orderBy("name", F.col("value").asc_nulls_first()).collect()
+    draws = {}
+    for column in columns:
+        shares = [(r["value"], r["count"]) for r in counted
+                  if r["name"] == column and (r["value"] is not None or column not in MISSING_COLUMNS)]
+        place = D.uniform(seed, row_id, F.lit(column)) * sum(n for _, n in shares)
+        drawn, passed = F.lit(None).cast("string"), 0
+        # From the last value to the first, so that the first limit above the draw decides.
+        limits = []
+        for value, n in shares:
+            passed += n
+            limits.append((value, passed))
+        for value, limit in reversed(limits):
+            drawn = F.when(place < limit, F.lit(value).cast("string")).otherwise(drawn)
+        draws[column] = drawn.cast(RAW_SCHEMA[column].dataType)
+    return draws
+
+
 def with_people(rows: DataFrame, id_col: str, firsts: Sized, lasts: Sized, seed: int,
                 country_code: str = "+1") -> DataFrame:
     """Add a person to each row: unique lower-case name and phone, address, gender, status.
@@ -138,13 +163,13 @@ def generate_sales_of(raw: DataFrame, n: int, seed: int, first_order_id: int | N
         "_rep": D.below(seed, reps.rows, "_i", F.lit("rep")) + 1,
         "_lag": lag.cast("int"), "year": year})
         .join(cars.for_join(), "_car").join(reps.for_join(), "_rep"))
-    rows = with_people(rows, "_i", firsts, lasts, seed)
+    rows = with_people(rows, "_i", firsts, lasts, seed).withColumns(category_draws(raw, seed, "_i"))
     discount = F.when(D.uniform(seed, "_i", F.lit("nodisc")) < 4 / 33, F.lit(0.0)).otherwise(
         F.round(F.col("price") * (1 - (5 + D.below(seed, 21, "_i", F.lit("disc"))) / 100.0), 2))
     order_id = F.lit(order0) + F.col("_i")
     car_id = F.lit(car0) + F.col("_i")
     out = rows.select(
-        car_id.alias("car_id"), "make", "model", "year", _pick(COLORS, seed, "_i", F.lit("color")).alias("color"),
+        car_id.alias("car_id"), "make", "model", "year", "color",
         "price", discount.cast("float").alias("discounted_price"),
         F.concat_ws("-", F.md5(F.concat_ws(":", F.lit(seed), F.col("_i").cast("string"))),
                     car_id.cast("string"), order_id.cast("string")).alias("vin"),
@@ -158,10 +183,7 @@ def generate_sales_of(raw: DataFrame, n: int, seed: int, first_order_id: int | N
         "customer_name", (18 + D.below(seed, 63, "_i", F.lit("age"))).cast("int").alias("customer_age"),
         "customer_email", "customer_phone", "customer_address", "customer_gender", "customer_marital_status",
         F.col("price").alias("order_amount"),
-        F.when(D.uniform(seed, "_i", F.lit("nostatus")) >= 1 / 3,
-               _pick(STATUSES, seed, "_i", F.lit("status"))).alias("order_status"),
-        _pick(PAYMENTS, seed, "_i", F.lit("pay")).alias("payment_method"),
-        F.concat((1 + D.below(seed, 5, "_i", F.lit("warranty"))).cast("string"), F.lit(" years")).alias("warranty_period"),
+        "order_status", "payment_method", "warranty_period",
         F.concat(F.lit("synthetic/"), F.date_format(F.date_add("year", F.col("_lag") * 2), "yyyy-MM-dd"),
                  F.lit("/extract.csv")).alias("source_file"),
         F.date_add("year", F.col("_lag") * 2).cast("timestamp_ntz").alias("ingested_at"),

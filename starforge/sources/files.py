@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, Observation, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, functions as F
 from pyspark.sql import types as T
 
 from starforge.schemas import EXTRACT_FIELDS, MONEY, MONEY_COLUMNS, struct_of
@@ -20,33 +20,33 @@ LANDED_EXTRACT_SCHEMA = struct_of([(n, MONEY if n in MONEY_COLUMNS else t) for n
 
 
 def read_extract_csv(spark: SparkSession, paths: list[str] | str, schema: T.StructType = LANDED_EXTRACT_SCHEMA,
-                     enforce_schema: bool = True, listing: dict[str, str] | None = None) -> DataFrame:
+                     enforce_schema: bool = True, listing: dict[str, str] | None = None,
+                     multi_line: bool = True) -> DataFrame:
     """Typed read of extract CSVs: fields bind by position, bad fields become NULL.
 
     Missing trailing fields are NULL and surplus fields dropped. With
     ``enforce_schema=False`` a header that does not name the schema's columns fails.
+    With ``multi_line`` each file is read by one task (``records.csv_records`` spreads it over many);
+    files without line breaks in fields don't need it.
     """
-    reader = spark.read.schema(schema).options(**EXTRACT_CSV_OPTIONS).options(**(listing or {}))
+    reader = spark.read.schema(schema).options(**EXTRACT_CSV_OPTIONS).options(**(listing or {})).option("multiLine", multi_line)
     if not enforce_schema:
         reader = reader.option("enforceSchema", "false")
     return reader.csv(paths)
 
 
-def with_source_file(df: DataFrame, root: str | None = None) -> DataFrame:
-    """Add the path of the file each row came from, relative to ``root`` when given."""
+def relative_path(path: Column, root: str) -> Column:
+    """A path as Spark reports it, decoded and relative to ``root``."""
     # Spark reports paths URL-encoded, but leaves + as it is.
-    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
-    if root:
-        prefix = root.rstrip("/") + "/"
-        path = F.regexp_replace(path, r"^(file:)?/*" + _regex_escape(prefix.lstrip("/")), "")
-    return df.withColumn("source_file", path)
+    decoded = F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
+    return F.regexp_replace(decoded, r"^(file:)?/*" + _regex_escape(root.strip("/") + "/"), "")
 
 
 def _regex_escape(text: str) -> str:
     return "".join("\\" + ch if ch in r".^$*+?{}[]\|()" else ch for ch in text)
 
 
-def is_data_object(path: F.Column, size: F.Column) -> F.Column:
+def is_data_object(path: Column, size: Column) -> Column:
     """Non-empty objects whose file name starts with neither ``_`` nor ``.``."""
     name = F.regexp_extract(path, r"([^/]*)$", 1)
     return (size > 0) & ~name.startswith("_") & ~name.startswith(".")

@@ -13,7 +13,8 @@ from pyspark.sql.types import StringType
 from starforge.operators.audit import AuditLog
 from starforge.schemas import EXTRACT_COLUMNS, struct_of
 from starforge.session import new_run_folder
-from starforge.sources.files import EXTRACT_CSV_OPTIONS, LANDED_EXTRACT_SCHEMA, read_extract_csv, with_source_file
+from starforge.sources.files import EXTRACT_CSV_OPTIONS, LANDED_EXTRACT_SCHEMA, relative_path
+from starforge.sources.records import csv_records
 
 # Sales extracts are the *.csv objects at any depth under landing/sales/ of the landing root.
 SALES_EXTRACT_FOLDER = "landing/sales"
@@ -32,10 +33,11 @@ def read_landed_extracts(spark: SparkSession, root: str) -> DataFrame:
 
     Only ``*.csv`` objects under the sales folder are read, at any depth;
     temporary (``.tmp``) objects, ``_``-prefixed markers and other folders are
-    not, and empty files give no rows.
+    not, and empty files give no rows. A large file is read by several tasks.
     """
-    rows = read_extract_csv(spark, extract_folder(root), listing=EXTRACT_LISTING_OPTIONS)
-    return with_source_file(rows, root).select(*EXTRACT_COLUMNS, "source_file")
+    records = csv_records(spark, extract_folder(root), EXTRACT_LISTING_OPTIONS)
+    return records.select(_parsed(LANDED_EXTRACT_SCHEMA).alias("r"), relative_path(F.col("path"), root).alias("source_file")) \
+        .select("r.*", "source_file")
 
 
 def extract_records(objects: DataFrame) -> DataFrame:

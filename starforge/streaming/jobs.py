@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from starforge.operators.merge import merge_into
+from starforge.operators.merge import merge_into, replace_partitions
 from starforge.operators.sizing import materialize
 from starforge.schemas import RAW_SCHEMA
 from starforge.sources.landing import parse_extracts
@@ -107,9 +107,8 @@ def start_daily_orders(stream: DataFrame, table: str, checkpoint: str, available
         orders.hint("rebalance", "month").write.mode("append").partitionBy("month").parquet(seen)
         months = [row[0] for row in orders.select("month").distinct().collect()]
         known = batch.sparkSession.read.schema(orders.schema).parquet(seen).filter(F.col("month").isin(months))
-        known.groupBy("month", "order_date", "showroom_name").agg(F.count_distinct("order_id").alias("orders")) \
-            .hint("rebalance", "month").write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-            .partitionBy("month").parquet(table)
+        counts = known.groupBy("month", "order_date", "showroom_name").agg(F.count_distinct("order_id").alias("orders"))
+        replace_partitions(counts, table, "month", months)
 
     return _start_merge(stream, checkpoint, available_now, count)
 

@@ -2,8 +2,11 @@
 
 import datetime as dt
 import os
+import random
 from decimal import Decimal
 
+from pyspark.sql import functions as F
+
 from starforge.schemas import EXTRACT_COLUMNS
 from starforge.sources.landing import read_landed_extracts
 
@@ -58,3 +61,30 @@ def test_object_listing_skips_empty_and_marker_objects(spark, tmp_path):
     _write(root, "landing/misc/c.txt", "hello")
     got = sorted((r["path"].rsplit("/objects/", 1)[1], r["size_bytes"]) for r in list_objects(spark, root).collect())
     assert got == [("landing/misc/c.txt", 5), ("landing/sales/d/a.csv", 8), ("landing/sales/d/deep/b.csv", 2)]
+
+
+def test_large_file_is_read_by_several_tasks(spark, tmp_path):
+    from starforge.sources.files import read_extract_csv
+    from starforge.sources.records import csv_records
+    rng = random.Random(8)
+    # Made-up addresses with line breaks, doubled quotes and commas; one is longer than a task's part of the file.
+    records = [_record(car_id=str(i), make=f"M{i}", warranty_period="1 year", customer_address='"' + "".join(
+        rng.choices(["a", "\n", "\r\n", '""', ",", "Street "], k=9000 if i == 70 else rng.randrange(12))) + '"') for i in range(400)]
+    folder = tmp_path / "large"
+    _write(str(folder), "landing/sales/a.csv", "\ufeff" + HEADER + "\r\n" + "\r\n".join(records[:399]) + "\n\n" + records[399])
+    with_parts = {"spark.sql.files.maxPartitionBytes": "4000", "spark.sql.files.openCostInBytes": "1"}
+    before = {key: spark.conf.get(key) for key in with_parts}
+    try:
+        for key, value in with_parts.items():
+            spark.conf.set(key, value)
+        assert spark.read.text(str(folder / "landing/sales")).rdd.getNumPartitions() > 10
+        found = sorted((r.record for r in csv_records(spark, str(folder / "landing/sales")).collect()), key=lambda x: int(x.split(",")[0]))
+        assert found == records
+        got = read_landed_extracts(spark, str(folder)).drop("source_file")
+        whole = read_extract_csv(spark, str(folder / "landing/sales"))
+        # Reading a whole file turns CRLF in quotes into LF.
+        plain = got.withColumn("customer_address", F.replace("customer_address", F.lit("\r\n"), F.lit("\n")))
+        assert got.count() == 400 and plain.exceptAll(whole).count() == 0
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)

@@ -1,6 +1,7 @@
 import pytest
 
 from starforge.plans import build as B
+from starforge.plans import cube as C
 from starforge.plans import merges as M
 from starforge.plans import reports as R
 from starforge.sources import registry as REG
@@ -18,6 +19,8 @@ CASES = [
     (B.build_warehouse, B.BUILD_WAREHOUSE_SQL),
     (R.derive_email_query, R.DERIVE_EMAIL_SQL),
     (REG.dimension_load_order, REG.DIMENSION_LOAD_ORDER_SQL),
+    (C.sales_cube, C.SALES_CUBE_SQL),
+    (C.status_inference_accuracy, C.STATUS_INFERENCE_ACCURACY_SQL),
     (M.customer_entity_resolution, M.CUSTOMER_ENTITY_RESOLUTION_SQL),
 ]
 

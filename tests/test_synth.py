@@ -46,6 +46,18 @@ def test_generated_sales_are_valid_extracts(spark, sf001):
     assert gen.exceptAll(again).count() == 0
 
 
+def test_categories_follow_their_shares(spark):
+    # Made-up sales: three of four cars are teal, and half of the orders have no status.
+    raw = spark.createDataFrame([("teal", None), ("teal", "Returned"), ("teal", None), ("grey", "Pending"), (None, None), (None, "Pending")],
+                                "color string, order_status string")
+    draws = S.category_draws(raw, 3, "i", ["color", "order_status"])
+    drawn = spark.range(8000).withColumnRenamed("id", "i").withColumns(draws)
+    shares = {(c, r[0]): r[1] / 8000 for c in draws for r in drawn.groupBy(c).count().collect()}
+    expected = {("color", "teal"): 3 / 4, ("color", "grey"): 1 / 4, ("order_status", None): 1 / 2,
+                ("order_status", "Returned"): 1 / 6, ("order_status", "Pending"): 1 / 3}
+    assert shares.keys() == expected.keys() and all(abs(shares[k] - expected[k]) < 0.03 for k in expected)
+
+
 def test_people_have_unique_names_and_phones(spark):
     from starforge.operators.keys import assign_dense_keys
     firsts = assign_dense_keys(spark.createDataFrame([("Ana",), ("bo",), ("Cy",)], "first string"), ["first"], "_f")

@@ -58,3 +58,11 @@ def test_faulty_landed_records(spark):
     assert [tuple(r) for r in faulty_records(objects).collect()] == [
         (path, 2, width, "price,order_date", records[1]), (path, 3, 3, "", records[2]),
         (path, 4, width + 1, "", records[3])]
+
+
+def test_large_arrays_are_not_broadcast(spark):
+    from starforge.operators.sizing import sized
+    few = spark.range(40).selectExpr("id", "array_repeat(id, 300000) AS held", "map('a', struct(id, 'text')) AS more")
+    table = sized(few)
+    assert table.rows == 40 and table.size_bytes > 40 * 300_000 * 8 and not table.small()
+    assert sized(few.drop("held")).small() and sized(few.selectExpr("id", "cast(null AS array<string>) AS held")).size_bytes < 2000
