@@ -22,12 +22,16 @@ ASSIGNED = re.compile(
     r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{16,}")
-TOKEN = re.compile(r"eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]*")
+#: A signed token has three parts with dots between them. Each part is read from its beginning only, so long runs are read once.
+TOKEN_PART = re.compile(r"(?<![A-Za-z0-9_-])([A-Za-z0-9_-]++)\.")
+TOKEN_REST = re.compile(r"[A-Za-z0-9_-]++\.[A-Za-z0-9_-]*+")
+TOKEN_HEADER = "eyJ"
+TOKEN_HEADER_SIGNS = 11
 ARMOUR = re.compile(r"-----BEGIN ([A-Z ]*PRIVATE KEY)-----((?:(?!-----).)*+)-----END \1-----", re.S)
 ARMOUR_HEADER = re.compile(r"""(?<![A-Za-z-])[A-Za-z-]++:\x20*[^\r\n\\"']*""")
 PUBLIC_LABEL = re.compile(r"-----BEGIN (?![A-Z ]*PRIVATE KEY)[A-Z0-9 ]+-----[^A-Za-z0-9]*[nr]?\Z")
 #: What may part the lines of a key: white space, escapes, and the end and start of string literals.
-BREAK = r"""(?:\\[nr]?|["']\s*[+,.]?\s*["']|\s)"""
+BREAK = r"""(?:\\[nr]?|["']\s*+(?:[+,.]\s*+)?["']|\s)"""
 BREAKS = re.compile(BREAK)
 CODED_LINE = re.compile(BREAK + r"*+([A-Za-z0-9+/_-]++)")
 #: Where a DER sequence or an OpenSSH key may begin: not within a run, but after an escaped line break.
@@ -172,11 +176,24 @@ def _base(text: str) -> Iterator[tuple[str, int, int]]:
         yield "hex", m.start(), m.end()
 
 
+def _token_forms(text: str) -> Iterator[tuple[int, int, int]]:
+    """(start, first dot, end) of everything written like a signed token."""
+    done = 0
+    for m in TOKEN_PART.finditer(text):
+        if m.start() >= done:
+            last = m.end(1) - TOKEN_HEADER_SIGNS  # where a header can begin at the latest
+            start = text.find(TOKEN_HEADER, m.start(), last + len(TOKEN_HEADER)) if last >= m.start() else -1
+            rest = TOKEN_REST.match(text, m.end()) if start >= 0 else None
+            if rest:
+                done = rest.end()
+                yield start, m.end(1), done
+
+
 def _confirmed(text: str) -> Iterator[tuple[str, int, int]]:
-    if "eyJ" in text:
-        for m in TOKEN.finditer(text):
-            if _is_token_header(m[0].partition(".")[0]):
-                yield "signed_token", m.start(), m.end()
+    if TOKEN_HEADER in text:
+        for start, dot, end in _token_forms(text):
+            if _is_token_header(text[start:dot]):
+                yield "signed_token", start, end
     found = []
     if "PRIVATE KEY-----" in text:
         for m in ARMOUR.finditer(text):
