@@ -112,8 +112,8 @@ def _shingle_sets(docs: DataFrame, wanted: DataFrame, shingle_words: int) -> Dat
                        .groupBy("set_id").agg(F.first("h.shingles").alias("shingles")))
 
 
-def _similar(pairs: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
-    """The links (left_id, right_id) among ``pairs`` whose sets share enough.
+def _compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """``pairs`` with the number of shingles that both sets have (``shared``) and the sum of their ``sizes``.
 
     Many pairs may name the same set on the right, so its row is repeated and the pairs spread over the copies.
     """
@@ -127,10 +127,12 @@ def _similar(pairs: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
         .select("right", F.col("shingles").alias("right_set"), F.explode(F.sequence(F.lit(0), F.col("copies") - 1)).alias("copy"))
     dealt = pairs.join(copies, "right").withColumn("copy", F.pmod(F.xxhash64("left"), "copies"))
     both = dealt.join(sets.withColumnRenamed("set_id", "left"), "left").join(named, ["right", "copy"])
-    shared = both.select("left_id", "right_id", (F.size("shingles") + F.size("right_set")).alias("sizes"),
-                         common("shingles", "right_set").alias("shared"))
-    return materialize(shared.filter(F.col("shared") * 100 >= (F.col("sizes") - F.col("shared")) * similarity)
-                       .select("left_id", "right_id"))
+    return materialize(both.select("left", "left_id", "right", "right_id", (F.size("shingles") + F.size("right_set")).alias("sizes"),
+                                   common("shingles", "right_set").alias("shared")))
+
+
+def _links(compared: DataFrame, similarity: int) -> DataFrame:
+    return compared.filter(F.col("shared") * 100 >= (F.col("sizes") - F.col("shared")) * similarity).select("left_id", "right_id")
 
 
 def _near_in_size(one: str, other: str, similarity: int) -> Column:
@@ -156,16 +158,17 @@ def _hub_pairs(members: DataFrame, similarity: int) -> tuple[DataFrame, DataFram
     return hubs, pairs.select(F.col("set_id").alias("left"), F.col("rep").alias("left_id"), "right", "right_id").distinct()
 
 
-def _rest_pairs(members: DataFrame, hubs: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
+def _rest_pairs(members: DataFrame, hubs: DataFrame, compared: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
     """Pairs of members of one bucket that are still in different components and may be similar.
 
     ``members`` have a ``component``. In every bucket those outside the hub's component are paired
-    with all others. Two documents can't share a shingle that occurs in only one candidate, which
-    rules out most pairs of copies that were changed in different places.
+    with all others. Two documents can't share a shingle that occurs in only one candidate. Nor can they
+    share more of the hub's shingles than the one that has fewer of them (known from ``compared``), or more of
+    the others than the one that has fewer of those. This rules out most copies that were changed in different places.
     """
     hub_of = members.select("band", "key", F.col("set_id").alias("right"), F.col("component").alias("main"))
-    mixed = materialize(members.join(hubs.select("band", "key", "right").join(hub_of, ["band", "key", "right"]).drop("right"),
-                                     ["band", "key"]))
+    mixed = materialize(members.join(hubs.select("band", "key", "right").join(hub_of, ["band", "key", "right"])
+                                     .withColumnRenamed("right", "hub"), ["band", "key"]))
     apart = mixed.filter("component <> main").select("band", "key").distinct()
     rest = materialize(mixed.join(apart, ["band", "key"], "left_semi"))
     alone = sets.join(rest.select("set_id").distinct(), "set_id", "left_semi") \
@@ -174,11 +177,17 @@ def _rest_pairs(members: DataFrame, hubs: DataFrame, sets: DataFrame, similarity
         .groupBy("set_id").agg(F.count(F.lit(1)).alias("alone"))
     rest = materialize(rest.join(alone, "set_id", "left").withColumn(
         "common", F.col("n_shingles") - F.coalesce("alone", F.lit(0))).drop("alone")
-        .filter(F.col("common") * 100 >= F.col("n_shingles") * similarity))
+        .filter(F.col("common") * 100 >= F.col("n_shingles") * similarity)
+        .join(compared.select(F.col("left").alias("set_id"), F.col("right").alias("hub"), F.col("shared").alias("of_hub")),
+              ["set_id", "hub"], "left")
+        .withColumn("of_hub", F.when(F.col("set_id") == F.col("hub"), F.col("n_shingles")).otherwise(F.col("of_hub"))))
     others = rest.select("band", "key", F.col("set_id").alias("right"), F.col("rep").alias("right_id"),
                          F.col("n_shingles").alias("right_size"), F.col("component").alias("right_component"),
-                         F.col("common").alias("right_common"))
-    most = F.least("common", "right_common")
+                         F.col("common").alias("right_common"), F.col("of_hub").alias("right_of_hub"))
+    besides = F.greatest(F.lit(0), F.least(F.col("common") - F.col("of_hub"), F.col("right_common") - F.col("right_of_hub")))
+    # A set too different in size from the hub wasn't compared with it.
+    apart_from_hub = F.when(F.col("of_hub").isNotNull() & F.col("right_of_hub").isNotNull(), F.least("of_hub", "right_of_hub") + besides)
+    most = F.least(F.col("common"), F.col("right_common"), apart_from_hub)
     return rest.filter("component <> main").join(others, ["band", "key"]) \
         .filter((F.col("component") != F.col("right_component"))
                 & (most * 100 >= (F.col("n_shingles") + F.col("right_size") - most) * similarity)) \
@@ -204,9 +213,11 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, similar
     members = materialize(banded.join(sized(shared).for_join(), ["band", "key"]))
     hubs, pairs = _hub_pairs(members, similarity)
     shingles = _shingle_sets(docs, members.select("set_id", "rep").distinct(), shingle_words)
-    links = _similar(pairs, shingles, similarity)
+    compared = _compared(pairs, shingles)
+    links = _links(compared, similarity)
     members = materialize(_labelled(members, links))
-    links = links.unionByName(_similar(_rest_pairs(members, hubs, shingles, similarity), shingles, similarity))
+    rest = _compared(_rest_pairs(members, hubs, compared, shingles, similarity), shingles)
+    links = links.unionByName(_links(rest, similarity))
     classes = _labelled(sets.select("set_id", "rep"), links).select("set_id", "component")
     return found.join(classes, "set_id", "left").select(
         "doc_id", "n_shingles", F.when(F.col("set_id").isNull(), F.col("doc_id")).otherwise(F.col("component"))
