@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from starforge.operators.sizing import sized
+from starforge.operators.sizing import Sized, sized
 
 
 def split_by_rule(df: DataFrame, rule: Column, keep_unknown: bool = False) -> tuple[DataFrame, DataFrame]:
@@ -32,14 +32,15 @@ def group_floor_mean(df: DataFrame, value: str, by: list[str], name: str) -> Dat
             .agg(F.floor(F.avg(value)).alias(name)))
 
 
-def impute_group_mean(df: DataFrame, value: str, by: list[str]) -> DataFrame:
+def impute_group_mean(df: DataFrame, value: str, by: list[str], means: Sized | None = None) -> DataFrame:
     """Fill NULL ``value`` with the floor of its group's mean.
 
     The means are aggregated (partial, then final) and materialised; the table
     of means is broadcast when its row count is small, so the large side is
-    never shuffled for the repair. A NULL group key finds no mean.
+    never shuffled for the repair. A NULL group key finds no mean. ``means`` of other rows
+    (``group_floor_mean`` with the name ``_fill``) take the place of the rows' own.
     """
-    means = sized(group_floor_mean(df, value, by, "_fill"))
+    means = means or sized(group_floor_mean(df, value, by, "_fill"))
     cond = None
     right = means.for_join()
     renamed = right.select(*[F.col(b).alias(f"_g_{b}") for b in by], "_fill")

@@ -185,7 +185,7 @@ def restart_point(log: DataFrame, run_id: int) -> tuple[str, str]:
 
 
 def run_build(spark: SparkSession, raw: DataFrame, root: str, publish_to: str,
-              audit: AuditLog | None = None, resume_run: int | None = None) -> AuditLog:
+              audit: AuditLog | None = None, resume_run: int | None = None, lineage: list[str] | None = None) -> AuditLog:
     """Raw sales to rejects, ten dimensions, fact, publication and audit rows.
 
     Every stage logs Success with its row count, or Failed with the error, after
@@ -194,7 +194,8 @@ def run_build(spark: SparkSession, raw: DataFrame, root: str, publish_to: str,
 
     A restart passes the ``resume_run`` that failed (see ``resume_failed_run``): it
     goes on with that run's tables at the first stage that isn't complete, and logs
-    under its own new run id. It can fail and be restarted in turn.
+    under its own new run id. It can fail and be restarted in turn. The fact also keeps
+    the ``lineage`` columns of the sales.
     """
     store = TableStore(spark, f"{root}/warehouse")
     audit = audit or AuditLog(spark, f"{root}/process_log")
@@ -229,7 +230,7 @@ def run_build(spark: SparkSession, raw: DataFrame, root: str, publish_to: str,
             dims |= W.restored_dimensions({s.name: store.read(s.name) for s in specs}, dims)
     if runs("Fact Creation"):
         with audit.stage("Fact Creation", store.folder) as st:
-            st.records = store.write("fact_orders", W.build_fact(transformed, dims))
+            st.records = store.write("fact_orders", W.build_fact(transformed, dims, lineage))
             problems = require_integrity({n: store.read(n) for n in [*W.SPECS, "fact_orders"]})
             st.remarks = "column constraint violations: " + ("; ".join(
                 f"{r['table_name']}.{r['column_name']} {r['detail']}={r['violations']}"

@@ -10,10 +10,12 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from starforge.functions import columns as C
 from starforge.operators.audit import AuditLog
-from starforge.operators.cleaning import fill_defaults, impute_group_mean, replace_values, split_by_rule
-from starforge.schemas import DROPPED_AT_VALIDATION, MONEY_COLUMNS, RENAMES, TRANSFORMED_COLUMNS, VALID_COLUMNS
+from starforge.operators.cleaning import fill_defaults, group_floor_mean, impute_group_mean, replace_values, split_by_rule
+from starforge.operators.sizing import Sized, sized
+from starforge.schemas import (DROPPED_AT_VALIDATION, MONEY_COLUMNS, RAW_FIELDS, RENAMES, TRANSFORMED_COLUMNS, VALID_COLUMNS,
+                               struct_of)
 from starforge.session import new_run_folder
-from starforge.sources.store import TableStore
+from starforge.sources.store import LOAD, TableStore
 
 
 def price_rule():
@@ -40,16 +42,21 @@ def validate(raw: DataFrame, keep_unknown: bool = False) -> tuple[DataFrame, Dat
     return kept.drop(*DROPPED_AT_VALIDATION), rejected.drop(*DROPPED_AT_VALIDATION)
 
 
-def clean(valid: DataFrame, dedupe: bool = False, mileage: bool = True) -> DataFrame:
+def mileage_means(valid: DataFrame) -> Sized:
+    """The mean mileage of each model, as cleaning fills it in."""
+    return sized(group_floor_mean(valid, "mileage", ["model"], "_fill"))
+
+
+def clean(valid: DataFrame, dedupe: bool = False, mileage: bool = True, means: Sized | None = None) -> DataFrame:
     """Repair price-valid rows: money as decimals, defaults, warranty years,
     mileage from the model's mean, then status and payment inference.
 
     ``dedupe`` first keeps one copy of each whole row. Without ``mileage`` the
-    column is left out, which saves the scan for the means.
+    column is left out, which saves the scan for the means; ``means`` gives those of other rows.
     """
     df = (valid.distinct() if dedupe else valid).withColumns({c: C.money(c) for c in MONEY_COLUMNS})
     df = df.withColumn("warranty_period", C.parse_quantity("warranty_period"))
-    df = impute_group_mean(df, "mileage", ["model"]) if mileage else df.drop("mileage")
+    df = impute_group_mean(df, "mileage", ["model"], means) if mileage else df.drop("mileage")
     df = fill_defaults(df, CLEAN_DEFAULTS)
     df = df.withColumn("order_status", C.inferred_order_status())
     df = df.withColumn("payment_method", C.inferred_payment_method())
@@ -111,10 +118,14 @@ def transformation_stage(cleaned: DataFrame, store: TableStore, audit: AuditLog)
     return store.read("transformed")
 
 
-def read_rejects(store: TableStore) -> DataFrame:
-    from starforge.schemas import RAW_FIELDS, struct_of
+def reject_loads(store: TableStore) -> DataFrame:
+    """The quarantined rows with the load that stored them."""
     schema = struct_of([f for f in RAW_FIELDS if f[0] not in DROPPED_AT_VALIDATION])
-    return store.read("rejects", fmt="csv", schema=schema, **REJECT_CSV_OPTIONS)
+    return store.read_loads("rejects", fmt="csv", schema=schema, **REJECT_CSV_OPTIONS)
+
+
+def read_rejects(store: TableStore) -> DataFrame:
+    return reject_loads(store).drop(LOAD)
 
 
 # ---- reference SQL (DuckDB dialect) used by the tests ------------------------------------
@@ -167,29 +178,29 @@ def with_transformed(sql: str) -> str:
     return f"WITH transformed AS ({TRANSFORMED_SALES_SQL})\n{sql}"
 
 
-def _stage_store(spark: SparkSession, purpose: str) -> tuple[TableStore, AuditLog]:
+def stage_store(spark: SparkSession, purpose: str) -> tuple[TableStore, AuditLog]:
     store = TableStore(spark, new_run_folder(spark, purpose)).new_build()
     return store, AuditLog(spark, f"{store.root}/process_log")
 
 
 def validate_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Price-valid raw rows; rejects are written as CSV and the outcome is audited."""
-    return validation_stage(read_raw(spark, data_dir), *_stage_store(spark, "price-validation"))
+    return validation_stage(read_raw(spark, data_dir), *stage_store(spark, "price-validation"))
 
 
 def clean_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned sales, written and audited."""
-    return cleaning_stage(validate(read_raw(spark, data_dir))[0], *_stage_store(spark, "clean-sales"))
+    return cleaning_stage(validate(read_raw(spark, data_dir))[0], *stage_store(spark, "clean-sales"))
 
 
 def clean_distinct_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned sales with each record once, however often it was delivered; written and audited."""
-    return cleaning_stage(validate(read_raw(spark, data_dir))[0], *_stage_store(spark, "clean-distinct-sales"), dedupe=True)
+    return cleaning_stage(validate(read_raw(spark, data_dir))[0], *stage_store(spark, "clean-distinct-sales"), dedupe=True)
 
 
 def transform_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transformed sales, written and audited."""
-    return transformation_stage(clean(validate(read_raw(spark, data_dir))[0]), *_stage_store(spark, "transform-sales"))
+    return transformation_stage(clean(validate(read_raw(spark, data_dir))[0]), *stage_store(spark, "transform-sales"))
 
 
 VALIDATE_PRICES_SQL = "SELECT * EXCLUDE (sales_rep_experience_years, order_amount) FROM car_sales_raw WHERE price >= 0"

@@ -75,13 +75,19 @@ def _rename(files, source, target) -> None:
 
 
 def publish_dataset(spark: SparkSession, source: str, target: str) -> tuple[DataFrame, int]:
-    """Publish the Parquet files under ``source`` (any subfolder) at ``target``; returns its rows and their number.
+    """Publish the Parquet files under ``source`` (any subfolder) at ``target``; returns its rows and their number."""
+    data = spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", "*.parquet").parquet(source)
+    return publish_rows(data, target)
+
 
-    The copy is written beside the target and takes its place by renaming. The
+def publish_rows(data: DataFrame, target: str) -> tuple[DataFrame, int]:
+    """Publish ``data`` as the Parquet dataset at ``target``; returns its rows and their number.
+
+    The dataset is written beside the target and takes its place by renaming. The
     previous publication stays under a name that begins with an underscore, and comes
     back if the new one can't take its place.
     """
-    data = spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", "*.parquet").parquet(source)
+    spark = data.sparkSession
     folder, _, name = target.rstrip("/").rpartition("/")
     run = uuid.uuid4().hex
     new, old = f"{folder}/_{name}-new-{run}", f"{folder}/_{name}-replaced-{run}"

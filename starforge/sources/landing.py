@@ -40,13 +40,17 @@ def read_landed_extracts(spark: SparkSession, root: str) -> DataFrame:
         .select("r.*", "source_file")
 
 
+def sales_extracts(objects: DataFrame) -> DataFrame:
+    """The sales extracts among ``objects``, empty ones included."""
+    path = F.col("path")
+    return objects.filter(path.startswith(f"{SALES_EXTRACT_FOLDER}/") & path.endswith(".csv")
+                          & ~F.regexp_extract(path, r"([^/]*)$", 1).startswith("_"))
+
+
 def extract_records(objects: DataFrame) -> DataFrame:
     """(source_file, record_number, record): the data records of the sales extracts among ``objects``, as landed."""
-    path = F.col("path")
-    extracts = objects.filter(path.startswith(f"{SALES_EXTRACT_FOLDER}/") & path.endswith(".csv")
-                              & ~F.regexp_extract(path, r"([^/]*)$", 1).startswith("_"))
     text = F.regexp_replace("content", "^\uFEFF", "")
-    return extracts.select(path.alias("source_file"), F.posexplode(F.regexp_extract_all(text, F.lit(RECORD), F.lit(0)))) \
+    return sales_extracts(objects).select(F.col("path").alias("source_file"), F.posexplode(F.regexp_extract_all(text, F.lit(RECORD), F.lit(0)))) \
         .filter("pos > 0").select("source_file", F.col("pos").cast("bigint").alias("record_number"), F.col("col").alias("record"))
 
 
