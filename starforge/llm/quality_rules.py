@@ -1,8 +1,10 @@
 """Rule statistics of texts, judged by fixed rules and by an isolation forest.
 
-The forest isolates each document by random splits of its statistics. Documents
+A forest isolates each document by random splits of its statistics. Documents
 that few splits set apart are unusual; how unusual a document may be before it is
-dropped is calibrated on rows labelled good or bad.
+dropped is calibrated on rows labelled good or bad. One forest sees how far the
+statistics lie outside their usual ranges, which short texts do not blur. The other
+sees the statistics themselves, and so finds unusual combinations of usual values.
 """
 
 from __future__ import annotations
@@ -28,9 +30,9 @@ BINS = 2000
 MIN_PRECISION = 0.99
 #: Usual ranges: characters per word, symbols per word, and shares of lines or words.
 TOLERATED = {"word_length": (3, 10), "symbols": (0, 0.1), "repeated_lines": (0, 0.3), "repeated_words": (0, 0.2),
-             "capitals": (0, 0.1)}
+             "capitals": (0, 0.1), "stutters": (0, 0.1)}
 STATS = "n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, n_repeat_words bigint, " \
-        "n_upper bigint, n_lines bigint"
+        "n_upper bigint, n_lines bigint, n_stutters bigint"
 
 
 def _repeated_words(codes: np.ndarray) -> int:
@@ -59,7 +61,8 @@ def text_stats(text: str | None) -> tuple[int, ...]:
     codes = np.fromiter((numbers.setdefault(w, len(numbers)) for w in words), np.int64, len(words))
     lines = [line for line in text.split("\n") if line.strip(WHITE)]
     return (len(words), len(text) - sum(map(text.count, WHITE)), sum(map(text.count, SYMBOLS)),
-            len(lines) - len(set(lines)), _repeated_words(codes), sum(map(bytes.isupper, words)), len(lines))
+            len(lines) - len(set(lines)), _repeated_words(codes), sum(map(bytes.isupper, words)), len(lines),
+            int(np.count_nonzero(codes[1:] == codes[:-1])))
 
 
 def _stats(texts: pd.Series) -> pd.DataFrame:
@@ -78,14 +81,22 @@ def rule_statistics(docs: DataFrame) -> DataFrame:
         (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")))
 
 
-def _features(stats: pd.DataFrame) -> np.ndarray:
-    """How far each statistic lies outside its tolerated range, one row per document."""
+def _shares(stats: pd.DataFrame) -> np.ndarray:
+    """The statistics as shares of the text's words or lines, in the order of TOLERATED; one row per document."""
     words, lines = np.maximum(stats["n_words"], 1), np.maximum(stats["n_lines"], 1)
-    shares = {"word_length": stats["word_chars"] / words, "symbols": stats["n_symbols"] / words,
-              "repeated_lines": stats["n_dup_lines"] / lines, "repeated_words": stats["n_repeat_words"] / words,
-              "capitals": stats["n_upper"] / words}
-    return np.column_stack([np.maximum(low - shares[name], 0) + np.maximum(shares[name] - high, 0)
-                            for name, (low, high) in TOLERATED.items()]).astype(np.float64)
+    return np.column_stack([stats["word_chars"] / words, stats["n_symbols"] / words, stats["n_dup_lines"] / lines,
+                            stats["n_repeat_words"] / words, stats["n_upper"] / words, stats["n_stutters"] / words]).astype(np.float64)
+
+
+def _excess(stats: pd.DataFrame) -> np.ndarray:
+    """How far each share lies outside its tolerated range."""
+    low, high = np.array(list(TOLERATED.values()), np.float64).T
+    shares = _shares(stats)
+    return np.maximum(low - shares, 0) + np.maximum(shares - high, 0)
+
+
+#: The column of each forest's scores, and what it sees of the statistics.
+VIEWS = {"anomaly": _excess, "combination_anomaly": _shares}
 
 
 def _usual_depth(rows: np.ndarray) -> np.ndarray:
@@ -141,14 +152,14 @@ class IsolationForest:
         return 2.0 ** (-total / len(self.depth) / self.usual)
 
 
-def _threshold(scored: DataFrame, labels: DataFrame, min_precision: float) -> float:
-    """The least score from which at least ``min_precision`` of the labelled documents above are bad.
+def _threshold(scored: DataFrame, score: str, labels: DataFrame, min_precision: float) -> float:
+    """The least value of ``score`` from which at least ``min_precision`` of the labelled documents above are bad.
 
     Counts come from all labelled rows, in BINS steps of the score, so good and bad
     documents weigh as they occur. With no such score, nothing is anomalous.
     """
     graded = labels.filter("quality is not null").groupBy("doc_id").agg(F.min("quality").alias("quality"))
-    bins = scored.filter("not base_failed").join(graded, "doc_id").groupBy(F.floor(F.col("anomaly") * BINS).alias("bin")) \
+    bins = scored.filter("not base_failed").join(graded, "doc_id").groupBy(F.floor(F.col(score) * BINS).alias("bin")) \
         .agg(F.count_if(F.col("quality") == 0).alias("bad"), F.count_if(F.col("quality") > 0).alias("good")).toPandas() \
         .sort_values("bin", ascending=False)
     bad, good = bins["bad"].cumsum(), bins["good"].cumsum()
@@ -158,11 +169,11 @@ def _threshold(scored: DataFrame, labels: DataFrame, min_precision: float) -> fl
 
 def judge(docs: DataFrame, labels: DataFrame, trees: int = TREES, tree_rows: int = TREE_ROWS,
           min_precision: float = MIN_PRECISION, seed: int = SEED) -> DataFrame:
-    """(doc_id, the statistics, base_failed, anomaly, kept) for every row of ``docs``.
+    """(doc_id, the statistics, base_failed, anomaly, combination_anomaly, kept) for every row of ``docs``.
 
-    The forest learns from those of ``trees * tree_rows`` documents, drawn by a hash
+    Both forests learn from those of ``trees * tree_rows`` documents, drawn by a hash
     of their id, that pass the fixed rules; every document is scored. A document
-    is kept when it passes the fixed rules and its anomaly lies below the threshold
+    is kept when it passes the fixed rules and both anomalies lie below the thresholds
     that ``labels`` (doc_id, quality with 0 for bad) set. Without labels, or with
     fewer than two documents to learn from, the fixed rules decide alone. NULL and
     empty texts fail the fixed rules; repeated rows and rows without an id are
@@ -172,21 +183,23 @@ def judge(docs: DataFrame, labels: DataFrame, trees: int = TREES, tree_rows: int
     sample = hashed_sample(stats, "doc_id", trees * tree_rows, count, seed).filter("not base_failed") \
         .drop("doc_id", "base_failed").toPandas()
     if len(sample) < 2:
-        return stats.select("*", F.lit(0.0).alias("anomaly"), (~F.col("base_failed")).alias("kept"))
-    forest = IsolationForest.fit(_features(sample), trees, tree_rows, seed)
+        return stats.select("*", *[F.lit(0.0).alias(score) for score in VIEWS], (~F.col("base_failed")).alias("kept"))
+    forests = {score: IsolationForest.fit(view(sample), trees, tree_rows, seed) for score, view in VIEWS.items()}
     names = list(sample.columns)
 
-    @F.pandas_udf("double")
-    def anomaly(values: pd.DataFrame) -> pd.Series:
-        return pd.Series(forest.score(_features(values)))
+    @F.pandas_udf(", ".join(f"{score} double" for score in VIEWS))
+    def scores(values: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame({score: forests[score].score(view(values)) for score, view in VIEWS.items()})
 
-    scored = materialize(stats.withColumn("anomaly", anomaly(F.struct(*names))))
-    limit = _threshold(scored, labels, min_precision)
-    return scored.withColumn("kept", ~F.col("base_failed") & (F.col("anomaly") < limit))
+    scored = materialize(stats.withColumn("scores", scores(F.struct(*names))).select(*stats.columns, "scores.*"))
+    kept = ~F.col("base_failed")
+    for score in VIEWS:
+        kept &= F.col(score) < _threshold(scored, score, labels, min_precision)
+    return scored.withColumn("kept", kept)
 
 
 def document_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rule statistics and the verdict on every document."""
     return judge(spark.read.parquet(f"{data_dir}/documents.parquet"), spark.read.parquet(f"{data_dir}/labels.parquet")) \
         .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
-                "anomaly")
+                *VIEWS)
