@@ -14,9 +14,11 @@ import pandas as pd
 from pyspark.sql import DataFrame, functions as F
 
 from starforge.llm.sampling import hashed_sample
+from starforge.operators.sizing import materialize
 
 Features = Callable[[str], tuple[np.ndarray, np.ndarray]]
 SAMPLE_ROWS = 12_000
+SAMPLE_BYTES = 256 * 1024 * 1024
 STEPS = 200
 RATE = 0.1
 PENALTY = 1e-4
@@ -103,8 +105,8 @@ class OrdinalModel:
 
 
 def fit_on_labels(docs: DataFrame, labels: DataFrame, features: Features, size: int,
-                  sample_rows: int = SAMPLE_ROWS, seed: int = 11) -> OrdinalModel:
-    """Fit on at most ``sample_rows`` labelled documents, drawn by a hash of their id.
+                  sample_rows: int = SAMPLE_ROWS, seed: int = 11, sample_bytes: int = SAMPLE_BYTES) -> OrdinalModel:
+    """Fit on at most ``sample_rows`` labelled documents with ``sample_bytes`` of features, drawn by a hash of their id.
 
     ``labels`` has ``doc_id`` and ``grade``; a document labelled twice takes its
     lowest grade, and labels without a grade or a document are left out. Texts are
@@ -119,7 +121,10 @@ def fit_on_labels(docs: DataFrame, labels: DataFrame, features: Features, size:
     graded = labels.filter("doc_id is not null and grade is not null").groupBy("doc_id").agg(F.min("grade").alias("grade"))
     drawn = hashed_sample(graded, "doc_id", sample_rows, graded.count(), seed)
     rows = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id") \
-        .select("doc_id", "grade", extract("text").alias("f")).select("doc_id", "grade", "f.*").toPandas() \
-        .sort_values("doc_id", kind="stable")
+        .select("doc_id", "grade", F.xxhash64(F.lit(seed), "doc_id").alias("draw"), extract("text").alias("f"))
+    table = materialize(rows.select("doc_id", "grade", "draw", "f.*"))
+    sizes = table.select("draw", (F.length("index") + F.length("value")).alias("bytes")).toPandas().groupby("draw")["bytes"].sum()
+    fitting = sizes.index[sizes.cumsum() <= sample_bytes]
+    rows = table.filter(F.col("draw") <= (int(fitting[-1]) if len(fitting) else -2 ** 63)).toPandas().sort_values("doc_id", kind="stable")
     arrays = [(np.frombuffer(i, "<i4"), np.frombuffer(v, "<f4")) for i, v in zip(rows["index"], rows["value"])]
     return OrdinalModel.fit(arrays, rows["grade"], size)

@@ -13,13 +13,13 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from starforge.llm.ordinal import SAMPLE_ROWS, OrdinalModel, fit_on_labels
+from starforge.llm.stems import word_stems
 
 BUCKETS = 1 << 16
 MIN_PROBABILITY = 0.5
 ACCEPTED_GRADE = 1
 SCALE = 8.0
 LOWER, UPPER, DIGITS = (re.compile(p) for p in (r"[^\W\d_A-Z]+", r"[A-Z]+", r"\d+"))
-STEM = re.compile(r"([^\W\d_]{1,5})[^\W\d_]*")
 
 
 @lru_cache(maxsize=1 << 17)
@@ -37,13 +37,14 @@ def looks(text: str) -> tuple[np.ndarray, np.ndarray]:
         return np.array([_bucket("sign", "empty")], np.int32), np.array([SCALE], np.float32)
     shapes = DIGITS.sub("0", UPPER.sub("A", LOWER.sub("a", text))).split()
     counts = {_bucket("shape", shape): n for shape, n in Counter(shapes).items()}
-    for stem, n in Counter(STEM.findall(text)).items():
+    stems, unspaced = word_stems(text)
+    for stem, n in Counter(stems).items():
         bucket = _bucket("stem", stem)
         counts[bucket] = counts.get(bucket, 0) + n
     counts[_bucket("sign", "same as the word before")] = sum(map(eq, words, words[1:]))
     counts[_bucket("sign", "seen before")] = len(words) - len(set(words))
     index = np.fromiter(counts, np.int32, len(counts))
-    return index, np.fromiter(counts.values(), np.float32, len(counts)) * np.float32(SCALE / len(words))
+    return index, np.fromiter(counts.values(), np.float32, len(counts)) * np.float32(SCALE / (len(words) + unspaced))
 
 
 def _grader(model: OrdinalModel, accepted: int):

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from collections import Counter, defaultdict
 from functools import lru_cache
 from zlib import crc32
@@ -12,11 +11,11 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from starforge.llm.ordinal import SAMPLE_ROWS, OrdinalModel, fit_on_labels
+from starforge.llm.stems import word_stems
 
 BUCKETS = 1 << 18
 #: Beginnings of these lengths stand for a word, so inflected and compound forms share weights in any language.
 BEGINNINGS = (2, 3, 4, 5)
-STEM = re.compile(r"([^\W\d_]{1,5})[^\W\d_]*")
 MIN_PROBABILITY = 0.3
 
 
@@ -27,7 +26,7 @@ def _buckets(stem: str) -> tuple[int, ...]:
 
 def beginnings(text: str) -> tuple[np.ndarray, np.ndarray]:
     """Hashed word beginnings (lower case) and, on a log scale, how many of 100 words have each."""
-    stems = STEM.findall(text.lower())
+    stems, _ = word_stems(text.lower())
     counts: dict[int, int] = defaultdict(int)
     for stem, n in Counter(stems).items():
         for bucket in _buckets(stem):
