@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from starforge.operators.keys import assign_dense_keys
-from starforge.operators.sizing import materialize, read_if_there
+from starforge.operators.sizing import materialize, read_if_there, sized
 
 
 KEYS_PER_BLOCK = 1_000_000
+#: A block is brought together by this many tasks, so it is stored in no more files at first.
+PARTS_PER_BLOCK = 8
 BLOCK = "key_block"
 
 
@@ -42,24 +46,58 @@ def merge_into(path: str, batch: DataFrame, key: str | list[str], order_by: list
     """Upsert ``batch`` into the table at ``path``: a later row replaces, a new key inserts.
 
     The table is partitioned by blocks of neighbouring values of the first, numeric key
-    column. Only the blocks that the batch touches are read and replaced, so its cost follows
-    the batch and not the table. Merging a batch again changes nothing.
+    column. Stored rows are compared by key and version only. New keys are added to their blocks, and
+    just the blocks that hold replaced rows are written again. Merging a batch again changes nothing.
     """
-    spark, first = batch.sparkSession, key if isinstance(key, str) else key[0]
-    block = F.coalesce(F.floor(F.col(first) / keys_per_block), F.lit(-1)).cast("bigint")
-    new = materialize(latest_per_key(batch, key, order_by).withColumn(BLOCK, block))
+    spark, keys = batch.sparkSession, [key] if isinstance(key, str) else key
+    new = materialize(_latest_by_block(batch, keys, order_by, keys_per_block))
     touched = [row[0] for row in new.select(BLOCK).distinct().collect()]
     stored = read_if_there(spark, path)
-    if stored is not None:
-        known = stored.withColumn(BLOCK, F.col(BLOCK).cast("bigint")).filter(F.col(BLOCK).isin(touched))
-        new = merge_latest(known, new, key, order_by)
-    replace_partitions(new, path, BLOCK, touched)
-
-
-def replace_partitions(df: DataFrame, path: str, column: str, values: list) -> None:
-    """Put ``df`` in place of the stored partitions that have one of its ``values`` in ``column``; others stay."""
+    if stored is None or not touched:
+        replace_partitions(new, path, BLOCK, touched, moved=False)
+        return
+    known = stored.withColumn(BLOCK, F.col(BLOCK).cast("bigint")).filter(F.col(BLOCK).isin(touched)).select(*new.columns)
+    version = F.struct(*[F.col(c) if isinstance(c, str) else c for c in order_by])
+    before, after = (df.select(BLOCK, *keys, version.alias("_version")) for df in (known, new))
+    met = sized(after.join(before, _same_key(after, before, keys)).select(
+        after[BLOCK], *[after[k] for k in keys], (after["_version"] > before["_version"]).alias("_newer")))
+    replaced, stale = met.df.filter("_newer"), met.df.filter("not _newer")
+    rewritten = [row[0] for row in replaced.select(BLOCK).distinct().collect()]
+    again = F.col(BLOCK).isin(rewritten)
+    added = _without(new, stale, keys, met.small())
+    kept = _without(known.filter(again), replaced, keys, met.small())
+    # Blocks are added to first: if the merge stops in between, its repetition finds these rows stored.
+    if len(rewritten) < len(touched):
+        rows = added.filter(~again)
+        (rows if met.small() else rows.hint("rebalance", BLOCK)).write.mode("append").partitionBy(BLOCK).parquet(path)
+    if rewritten:
+        replace_partitions(kept.unionByName(added.filter(again)), path, BLOCK, rewritten, moved=not met.small())
+
+
+def _latest_by_block(batch: DataFrame, keys: list[str], order_by: list[str | Column], keys_per_block: int) -> DataFrame:
+    """The latest row of each key with its block; rows move once, to where neighbouring keys are written together."""
+    first = F.col(keys[0])
+    part = F.coalesce(F.floor(first / max(keys_per_block // PARTS_PER_BLOCK, 1)), F.lit(-1)).cast("bigint")
+    block = F.coalesce(F.floor(first / keys_per_block), F.lit(-1)).cast("bigint")
+    placed = batch.withColumn(BLOCK, block).withColumn("_part", part).repartition("_part")
+    return latest_per_key(placed, [BLOCK, "_part", *keys], order_by).drop("_part")
+
+
+def _same_key(left: DataFrame, right: DataFrame, keys: list[str]) -> Column:
+    return reduce(lambda a, b: a & b, [left[k].eqNullSafe(right[k]) for k in keys], left[BLOCK] == right[BLOCK])
+
+
+def _without(rows: DataFrame, gone: DataFrame, keys: list[str], small: bool) -> DataFrame:
+    return rows.join(F.broadcast(gone) if small else gone, _same_key(rows, gone, keys), "left_anti")
+
+
+def replace_partitions(df: DataFrame, path: str, column: str, values: list, moved: bool = True) -> None:
+    """Put ``df`` in place of the stored partitions that have one of its ``values`` in ``column``; others stay.
+
+    Rows that have ``moved`` away from others of their partition are first brought together again.
+    """
     if values:
-        df.hint("rebalance", column).write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+        (df.hint("rebalance", column) if moved else df).write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
             .partitionBy(column).parquet(path)
     elif read_if_there(df.sparkSession, path) is None:  # an empty table still has its columns
         df.drop(column).write.mode("append").parquet(f"{path}/{column}=__HIVE_DEFAULT_PARTITION__")

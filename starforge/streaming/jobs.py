@@ -2,8 +2,8 @@
 
 Every job keeps its progress in a checkpoint folder, so a stop and restart
 neither loses nor repeats input. After each batch the job's table holds its result:
-one row per order, per day and showroom, or per alert. Only the partitions that a batch
-touches are rewritten, records may come however late, and a batch that is replayed
+one row per order, per day and showroom, or per alert. Only the partitions in which a batch
+changes rows are rewritten, records may come however late, and a batch that is replayed
 after a failure changes nothing.
 """
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
@@ -28,11 +29,16 @@ def replay(table: DataFrame, time: str, slices: int = SLICES, folder: str | None
     return folder
 
 
+def files_per_batch(spark: SparkSession, feed: str, slices: int = SLICES) -> int:
+    """How many files make up a slice: a long history comes in larger batches, not in more of them."""
+    return max(FILES_PER_BATCH, math.ceil(len(spark.read.parquet(feed).inputFiles()) / slices))
+
+
 def _run(spark: SparkSession, path: str, time: str, schema: StructType | str, start: Callable) -> DataFrame:
     """Replay a stored table through a job until all of it has been processed; returns the job's table."""
     out = new_run_folder(spark, "stream")
     feed = replay(spark.read.parquet(path), time)
-    start(jobs.read_stream(spark, feed, schema, FILES_PER_BATCH), f"{out}/table", f"{out}/checkpoint").awaitTermination()
+    start(jobs.read_stream(spark, feed, schema, files_per_batch(spark, feed)), f"{out}/table", f"{out}/checkpoint").awaitTermination()
     return spark.read.parquet(f"{out}/table")
 
 

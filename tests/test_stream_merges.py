@@ -4,11 +4,11 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from starforge.operators.merge import latest_per_key
+from starforge.operators.merge import latest_per_key, merge_into, read_merged
 from starforge.plans.sales import read_raw
 from starforge.schemas import RAW_SCHEMA
 from starforge.streaming import jobs
-from starforge.streaming.replay import replay
+from starforge.streaming.replay import files_per_batch, replay
 
 
 def _rows(df):
@@ -67,3 +67,27 @@ def test_replay_in_slices_gives_all_rows(spark, sf001):
     assert back.count() == raw.count() and back.exceptAll(raw).count() == 0
     latest = latest_per_key(raw, "order_id", jobs.ORDER_VERSION)
     assert latest.filter(F.col("order_id").isNull()).count() == 0
+
+
+def test_merge_rewrites_only_blocks_with_replaced_rows(spark, tmp_path):
+    table = str(tmp_path / "orders")
+
+    def merge(*rows):
+        merge_into(table, spark.createDataFrame(rows, "id bigint, version int, text string"), "id", ["version"], 10)
+        return set(spark.read.parquet(table).inputFiles()), _rows(read_merged(spark, table))
+
+    first, _ = merge((1, 1, "a"), (2, 1, "b"), (11, 1, "c"), (None, 1, "d"))
+    second, rows = merge((3, 1, "e"), (12, 1, "f"), (12, 2, "g"))
+    assert first < second and len(rows) == 6  # new keys leave the stored files alone
+    third, rows = merge((1, 2, "h"), (4, 1, "i"), (11, 0, "old"), (13, None, "j"), (None, 2, "k"))
+    kept = {f for f in second if "key_block=1/" in f}
+    assert kept and kept < third and not any("key_block=0/" in f for f in second & third)
+    assert rows == sorted([(1, 2, "h"), (2, 1, "b"), (3, 1, "e"), (4, 1, "i"), (11, 1, "c"), (12, 2, "g"), (13, None, "j"),
+                           (None, 2, "k")], key=str)
+    assert merge((1, 2, "h"), (4, 1, "i"), (13, None, "j"), (None, 2, "k")) == (third, rows)
+
+
+def test_long_history_comes_in_as_few_batches_as_a_short_one(spark, tmp_path):
+    feed = str(tmp_path / "feed")
+    spark.range(60).repartition(30).write.parquet(feed)
+    assert files_per_batch(spark, feed, 4) == 8
