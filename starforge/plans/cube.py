@@ -8,11 +8,14 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from starforge.functions.columns import inferred_order_status, month_start
 from starforge.operators.merge import latest_per_key
+from starforge.operators.sizing import sized
 from starforge.plans.sales import read_raw, transformed_sales, validate, with_transformed
 
 CUBE_COLUMNS = ["order_month", "showroom_name", "model", "order_status", "payment_method"]
 ORDER_VERSION = ["ingested_at", "car_id"]
 TOTAL = "decimal(20,2)"
+#: Each of these rows is counted in 32 groupings, which bounds the memory of a task.
+ROWS_PER_TASK = 25_000
 
 
 def order_amount() -> Column:
@@ -20,29 +23,37 @@ def order_amount() -> Column:
     return F.when(F.col("discounted_price") > 0, F.col("discounted_price")).otherwise(F.col("price")).cast(TOTAL)
 
 
-def _grouped_by(grouping: str) -> Column:
-    """The names of the columns that a row is grouped by, from the grouping number's bits."""
-    bits = len(CUBE_COLUMNS) - 1
-    names = [F.when(F.shiftright(grouping, bits - i).bitwiseAND(F.lit(1)) == 0, F.lit(c)) for i, c in enumerate(CUBE_COLUMNS)]
-    return F.concat_ws(",", *names)
+def _inside(column: str) -> Column:
+    """Whether a row is grouped by ``column``: each has a bit of the grouping number."""
+    return F.col("grouping").bitwiseAND(F.lit(1 << CUBE_COLUMNS.index(column))) != 0
 
 
-def cube_of(transformed: DataFrame) -> DataFrame:
+def cube_of(transformed: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
     """Orders, customers and money for every combination of month, showroom, model, status and payment method.
 
-    Each order counts once, in its latest version. Customers are first reduced to one row per
-    finest combination and phone, so only these, not all sales, are repeated for the 32 groupings.
+    Each order counts once, in its latest version. Sales are first reduced to one row per finest
+    combination and phone. All rows of a phone then go to one task, which counts each customer once
+    in every grouping, so no repeated rows are moved. A task gets about ``rows_per_task`` rows however many there are.
     """
     orders = latest_per_key(transformed.select("order_id", "ingested_at", "car_id", "customer_phone", "profit_margin",
                                                month_start("order_date").alias("order_month"), *CUBE_COLUMNS[1:],
                                                order_amount().alias("amount")), "order_id", ORDER_VERSION)
-    finest = orders.groupBy(*CUBE_COLUMNS, "customer_phone").agg(
-        F.count(F.lit(1)).alias("orders"), F.sum("amount").alias("amount"), F.sum("profit_margin").alias("discount"))
-    by_customer = finest.cube(*CUBE_COLUMNS).agg(
-        F.grouping_id().alias("grouping"), F.sum("orders").alias("orders"), F.count_distinct("customer_phone").alias("customers"),
+    finest = sized(orders.groupBy(*CUBE_COLUMNS, "customer_phone").agg(
+        F.count(F.lit(1)).alias("orders"), F.sum("amount").alias("amount"), F.sum("profit_margin").alias("discount")))
+    # Sales without a phone count for no customer, so they may go anywhere.
+    place = F.when(F.col("customer_phone").isNull(), F.xxhash64(*CUBE_COLUMNS)).otherwise(F.xxhash64("customer_phone"))
+    spread = finest.df.withColumn("place", place).repartition(finest.rows // rows_per_task + 1, "place")
+    groupings = F.explode(F.array(*[F.lit(n) for n in range(2 ** len(CUBE_COLUMNS))]))
+    by_customer = spread.withColumn("grouping", groupings) \
+        .select("place", "grouping", "customer_phone", "orders", "amount", "discount",
+                *[F.when(_inside(c), F.col(c)).alias(c) for c in CUBE_COLUMNS]) \
+        .groupBy("place", "grouping", *CUBE_COLUMNS, "customer_phone") \
+        .agg(F.sum("orders").alias("orders"), F.sum("amount").alias("amount"), F.sum("discount").alias("discount"))
+    totals = by_customer.groupBy("grouping", *CUBE_COLUMNS).agg(
+        F.sum("orders").alias("orders"), F.count("customer_phone").alias("customers"),
         F.sum("amount").cast(TOTAL).alias("amount"), F.sum("discount").cast(TOTAL).alias("total_discount"))
-    return by_customer.select(_grouped_by("grouping").alias("grouped_by"), *CUBE_COLUMNS, "orders", "customers", "amount",
-                              "total_discount")
+    return totals.select(F.concat_ws(",", *[F.when(_inside(c), F.lit(c)) for c in CUBE_COLUMNS]).alias("grouped_by"), *CUBE_COLUMNS,
+                         "orders", "customers", "amount", "total_discount")
 
 
 def sales_cube(spark: SparkSession, data_dir: str) -> DataFrame:
