@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from starforge.operators.merge import merge_into, replace_partitions
-from starforge.operators.sizing import materialize
+from starforge.operators.sizing import materialize, sized
 from starforge.schemas import RAW_SCHEMA
 from starforge.sources.landing import parse_extracts
 
@@ -27,6 +27,8 @@ AUDIT_SCHEMA = ("log_id bigint, run_id bigint, process_name string, start_time t
 ORDER_VERSION = ["ingested_at", "car_id"]
 # Run ids are milliseconds since 1970, so a block holds the runs of about a month.
 RUNS_PER_BLOCK = 1 << 31
+# Tasks that bring together the new records of one landing month.
+PARTS_PER_MONTH = 16
 
 
 def read_stream(spark: SparkSession, folder: str, schema: StructType | str = RAW_SCHEMA,
@@ -50,7 +52,7 @@ def _start(stream: DataFrame, table: str, checkpoint: str, available_now: bool,
         def write(batch: DataFrame, _: int) -> None:
             rows = each(batch)
             if partition:
-                rows.hint("rebalance", partition).write.mode("append").partitionBy(partition).parquet(table)
+                rows.write.mode("append").partitionBy(partition).parquet(table)
             else:
                 rows.write.mode("append").parquet(table)
         writer = writer.foreachBatch(write)
@@ -80,10 +82,14 @@ def start_dedupe(stream: DataFrame, table: str, checkpoint: str, available_now:
     session.createDataFrame([], schema).write.mode("append").parquet(table)
 
     def new_records(batch: DataFrame) -> DataFrame:
-        rows = batch.dropDuplicates(["car_id"]).withColumn("landed_in", F.date_format("ingested_at", "yyyy-MM"))
+        keys = ["landed_in", "car_id"]
+        rows = batch.withColumn("landed_in", F.date_format("ingested_at", "yyyy-MM"))
         months = [row[0] for row in rows.select("landed_in").distinct().collect()]
-        seen = batch.sparkSession.read.schema(schema).parquet(table).filter(F.col("landed_in").isin(months))
-        return rows.join(seen.select("car_id", "landed_in"), ["car_id", "landed_in"], "left_anti")
+        stored = batch.sparkSession.read.schema(schema).parquet(table).filter(F.col("landed_in").isin(months))
+        # Whole records move once, to where they are stored; what has been seen is found by the ids alone.
+        seen = sized(rows.select(*keys).join(stored.select(*keys), keys, "left_semi").distinct())
+        return rows.join(seen.for_join(), keys, "left_anti").withColumn("_part", F.pmod(F.xxhash64("car_id"), F.lit(PARTS_PER_MONTH))) \
+            .repartition("landed_in", "_part").dropDuplicates(["landed_in", "_part", "car_id"]).drop("_part")
 
     return _start(stream, table, checkpoint, available_now, new_records, "landed_in")
 
