@@ -50,11 +50,15 @@ def merge_into(path: str, batch: DataFrame, key: str | list[str], order_by: list
     just the blocks that hold replaced rows are written again. Merging a batch again changes nothing.
     """
     spark, keys = batch.sparkSession, [key] if isinstance(key, str) else key
-    new = materialize(_latest_by_block(batch, keys, order_by, keys_per_block))
+    latest, stored = _latest_by_block(batch, keys, order_by, keys_per_block), read_if_there(spark, path)
+    if stored is None:
+        latest.write.mode("append").partitionBy(BLOCK).parquet(path)
+        if read_if_there(spark, path) is None:
+            replace_partitions(latest, path, BLOCK, [])
+        return
+    new = materialize(latest)
     touched = [row[0] for row in new.select(BLOCK).distinct().collect()]
-    stored = read_if_there(spark, path)
-    if stored is None or not touched:
-        replace_partitions(new, path, BLOCK, touched, moved=False)
+    if not touched:
         return
     known = stored.withColumn(BLOCK, F.col(BLOCK).cast("bigint")).filter(F.col(BLOCK).isin(touched)).select(*new.columns)
     version = F.struct(*[F.col(c) if isinstance(c, str) else c for c in order_by])

@@ -134,7 +134,7 @@ def merge_corrections(spark: SparkSession, raw: DataFrame, log: DataFrame, root:
     store = TableStore(spark, f"{root}/warehouse").current()
     orders = store.path("fact_orders_latest")
     if read_merged(spark, orders) is None:
-        merge_into(orders, _versions(store.read("transformed"), stored_dimensions(store)), "order_id", ORDER_VERSION)
+        merge_into(orders, _built_records(store), "order_id", ORDER_VERSION)
     watermark = read_watermark(log)
     loading = _Batch(store, materialize(rows_after(raw, watermark)), watermark, audit)
     transformed, dimensions = loading.extend_dimensions()
@@ -146,21 +146,31 @@ def merge_corrections(spark: SparkSession, raw: DataFrame, log: DataFrame, root:
     return read_merged(spark, orders).select(*FACT_COLUMNS)
 
 
+def _built_records(store: TableStore) -> DataFrame:
+    """The fact row of each record of the full build, with what tells the versions of its order apart.
+
+    A build that kept these columns in its fact is read as it is; otherwise the keys are looked up again.
+    """
+    fact = store.read_loads("fact_orders").filter(F.col(LOAD) == FULL_LOAD)
+    if set(ORDER_VERSION) <= set(fact.columns):
+        return fact.select(*FACT_COLUMNS, *ORDER_VERSION)
+    return W.build_fact(store.read("transformed"), stored_dimensions(store), also=ORDER_VERSION)
+
+
 def _versions(transformed: DataFrame, dimensions: dict[str, W.Dimension]) -> DataFrame:
-    """The fact row of each order's latest record, with what tells its versions apart."""
-    latest = latest_per_key(transformed.withColumn("record_id", F.col("car_id")), "order_id", ORDER_VERSION)
-    return W.build_fact(latest, dimensions, also=ORDER_VERSION)
+    """The fact row of each order's latest record. Fact rows are narrower than sales, so these are what is compared."""
+    return latest_per_key(W.build_fact(transformed, dimensions, also=ORDER_VERSION), "order_id", ORDER_VERSION)
 
 
 class _LoggedSales:
     """The raw sales, the audit log of earlier reads, and a warehouse built from the sales read so far."""
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    def __init__(self, spark: SparkSession, data_dir: str, lineage: list[str] | None = None):
         self.raw, self.log = read_raw(spark, data_dir), read_log(spark, data_dir)
         self.root = new_run_folder(spark, "incremental-load")
         self.watermark = read_watermark(self.log)
         read = F.lit(False) if self.watermark is None else F.col("ingested_at") <= F.lit(self.watermark)
-        run_build(spark, self.raw.filter(read), self.root, f"{self.root}/published")
+        run_build(spark, self.raw.filter(read), self.root, f"{self.root}/published", lineage=lineage)
         self.store = TableStore(spark, f"{self.root}/warehouse").current()
 
     def load(self) -> DataFrame:
@@ -181,7 +191,7 @@ def incremental_warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_order_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored fact after newly landed sales are merged into it: every order once, in its latest version."""
-    sales = _LoggedSales(spark, data_dir)
+    sales = _LoggedSales(spark, data_dir, lineage=ORDER_VERSION)
     return merge_corrections(spark, sales.raw, sales.log, sales.root)
 
 

@@ -199,14 +199,15 @@ def build_all_dimensions(transformed: DataFrame) -> dict[str, Dimension]:
 
 
 def build_fact(transformed: DataFrame, dims: dict[str, Dimension], also: list[str] | None = None) -> DataFrame:
-    """One fact row per transformed row with six dimension keys, and the columns that ``also`` names.
+    """One fact row per transformed row with six dimension keys, and the columns that ``also`` names
+    (``record_id`` is the sale's own number).
 
     Composite tuples match NULL-safely on the whole natural tuple, so a row
     finds at most one member; a wholly NULL tuple gets a NULL key. Small
     dimensions are broadcast by checked size; large ones shuffle-join.
     """
     # The raw car_id is an extract row counter; the fact's car_id is the dimension key.
-    df = transformed.drop("car_id")
+    df = transformed.withColumnRenamed("car_id", "record_id")
     # Broadcastable lookups first, the shuffled ones last.
     ordered = sorted(FACT_LOOKUPS, key=lambda l: (dims[l[0]].rows, l[0]))
     for dim_name, key, on, null_safe in ordered:

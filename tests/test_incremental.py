@@ -81,3 +81,13 @@ def test_corrections_replace_their_order(spark, sf001, scratch, monkeypatch):
     for row in first:
         order = latest[row[0]]
         assert row[-1] == order.vin and (order.order_status is None or status[row[3]] == order.order_status)
+
+
+def test_first_merge_takes_the_keys_that_the_build_has_stored(spark, tmp_path):
+    from starforge.plans.incremental import ORDER_VERSION, _built_records
+    from starforge.schemas import FACT_COLUMNS
+    store = TableStore(spark, str(tmp_path)).new_build()
+    fact = spark.range(3).select(*[F.col("id").alias(c) for c in [*FACT_COLUMNS, *ORDER_VERSION]])
+    store.write("fact_orders", fact)  # there are no sales and dimensions to look keys up in
+    store.write("fact_orders", fact.limit(1), load=5)
+    assert sorted(map(tuple, _built_records(store).collect())) == sorted(map(tuple, fact.collect()))
