@@ -14,6 +14,7 @@ member, unless too many of its shingles occur nowhere else for it to have a part
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -28,7 +29,8 @@ SIMILARITY = 80  # per cent
 BANDS = 32
 BAND_ROWS = 5
 PAIRS_PER_TASK_KEY = 256
-_KNOWN_WORDS = 1 << 20
+_KNOWN_WORDS = 1 << 17
+_TEXTS_AT_ONCE = 256
 _MIX = np.uint64(0xFF51AFD7ED558CCD)
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
@@ -97,19 +99,26 @@ def sketches(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, bands: int = B
     return docs.select("doc_id", sketch_texts("text").alias("s")).select("doc_id", "s.*")
 
 
+def _hashed_sets(batches: Iterator[pd.DataFrame], shingle_words: int) -> Iterator[pd.DataFrame]:
+    """(set_id, shingles) of the texts that have the set named beside them.
+
+    Sets can take more memory than their texts, so they leave the task a few at a time.
+    """
+    hashes = _WordHashes()
+    for batch in batches:
+        for at in range(0, len(batch), _TEXTS_AT_ONCE):
+            few = batch.iloc[at:at + _TEXTS_AT_ONCE]
+            found = [shingle_set(text, shingle_words, hashes) for text in few["text"]]
+            # Rows may share a doc_id; only those with the wanted set count, and one of them is enough.
+            wanted = [hashlib.md5(s.tobytes()).digest() == bytes(set_id) for s, set_id in zip(found, few["set_id"])]
+            yield pd.DataFrame({"set_id": few["set_id"], "shingles": [s.view(np.int64) for s in found]})[wanted]
+
+
 def _shingle_sets(docs: DataFrame, wanted: DataFrame, shingle_words: int) -> DataFrame:
     """(set_id, shingles) for the sets in ``wanted`` (set_id, rep), read from the documents that stand for them."""
-    @F.pandas_udf("struct<own:binary,shingles:array<bigint>>")
-    def hashed(texts: pd.Series) -> pd.DataFrame:
-        hashes = _WordHashes()
-        found = [shingle_set(text, shingle_words, hashes) for text in texts]
-        return pd.DataFrame({"own": [hashlib.md5(s.tobytes()).digest() for s in found],
-                             "shingles": [s.view(np.int64) for s in found]})
-
-    texts = docs.select(F.col("doc_id").alias("rep"), "text").join(sized(wanted).for_join(), "rep")
-    # Rows may share a doc_id; only those with the wanted set count, and one of them is enough.
-    return materialize(texts.select("set_id", hashed("text").alias("h")).filter("h.own = set_id")
-                       .groupBy("set_id").agg(F.first("h.shingles").alias("shingles")))
+    texts = docs.select(F.col("doc_id").alias("rep"), "text").join(sized(wanted).for_join(), "rep").select("set_id", "text")
+    return materialize(texts.mapInPandas(lambda batches: _hashed_sets(batches, shingle_words), "set_id binary, shingles array<bigint>")
+                       .groupBy("set_id").agg(F.first("shingles").alias("shingles")))
 
 
 def _compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -117,10 +126,6 @@ def _compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 
     Many pairs may name the same set on the right, so its row is repeated and the pairs spread over the copies.
     """
-    @F.pandas_udf("long")
-    def common(left: pd.Series, right: pd.Series) -> pd.Series:
-        return pd.Series([len(np.intersect1d(a, b, assume_unique=True)) for a, b in zip(left, right)], dtype="int64")
-
     pairs = materialize(pairs)
     copies = pairs.groupBy("right").agg(F.ceil(F.count(F.lit(1)) / PAIRS_PER_TASK_KEY).alias("copies"))
     named = sets.withColumnRenamed("set_id", "right").join(copies, "right") \
@@ -128,7 +133,7 @@ def _compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     dealt = pairs.join(copies, "right").withColumn("copy", F.pmod(F.xxhash64("left"), "copies"))
     both = dealt.join(sets.withColumnRenamed("set_id", "left"), "left").join(named, ["right", "copy"])
     return materialize(both.select("left", "left_id", "right", "right_id", (F.size("shingles") + F.size("right_set")).alias("sizes"),
-                                   common("shingles", "right_set").alias("shared")))
+                                   F.size(F.array_intersect("shingles", "right_set")).cast("bigint").alias("shared")))
 
 
 def _links(compared: DataFrame, similarity: int) -> DataFrame:

@@ -144,3 +144,18 @@ def test_sketches_fill_every_place_and_estimate_similarity():
         assert a.max() < np.iinfo(np.uint64).max
         alike = len(np.intersect1d(one, other)) / len(np.union1d(one, other))
         assert abs((a == b).mean() - alike) < 0.06
+
+
+def test_shingle_sets_leave_a_task_a_few_at_a_time():
+    import hashlib
+
+    import pandas as pd
+
+    from starforge.llm import minhash
+    texts = [f"a b c{i} d" for i in range(1000)]
+    ids = [hashlib.md5(minhash.shingle_set(t, 2, minhash._WordHashes()).tobytes()).digest() for t in texts]
+    ids[7] = b"another set"
+    got = list(minhash._hashed_sets(iter([pd.DataFrame({"set_id": ids, "text": texts})]), 2))
+    assert max(map(len, got)) <= 256
+    found = pd.concat(got)
+    assert list(found["set_id"]) == ids[:7] + ids[8:] and all(len(s) == 3 for s in found["shingles"])
