@@ -7,8 +7,8 @@ sketches agree in a coordinate as often as their documents share shingles.
 
 Documents whose sketches agree in a whole band meet in a bucket. There each is compared
 with one hub, the member that shares most buckets, so a group of copies costs one
-comparison per copy. What is then still apart within a bucket is compared member by
-member, unless too many of its shingles occur nowhere else for it to have a partner.
+comparison per copy. What is then still apart is compared with those members that differ
+from the hub in the same shingles, since no others can be similar to it.
 """
 
 from __future__ import annotations
@@ -121,8 +121,8 @@ def _shingle_sets(docs: DataFrame, wanted: DataFrame, shingle_words: int) -> Dat
                        .groupBy("set_id").agg(F.first("shingles").alias("shingles")))
 
 
-def _compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """``pairs`` with the number of shingles that both sets have (``shared``) and the sum of their ``sizes``.
+def _side_by_side(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """``pairs`` with the ``shingles`` of the set in ``left`` and the ``right_set`` of the one in ``right``.
 
     Many pairs may name the same set on the right, so its row is repeated and the pairs spread over the copies.
     """
@@ -131,9 +131,14 @@ def _compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     named = sets.withColumnRenamed("set_id", "right").join(copies, "right") \
         .select("right", F.col("shingles").alias("right_set"), F.explode(F.sequence(F.lit(0), F.col("copies") - 1)).alias("copy"))
     dealt = pairs.join(copies, "right").withColumn("copy", F.pmod(F.xxhash64("left"), "copies"))
-    both = dealt.join(sets.withColumnRenamed("set_id", "left"), "left").join(named, ["right", "copy"])
-    return materialize(both.select("left", "left_id", "right", "right_id", (F.size("shingles") + F.size("right_set")).alias("sizes"),
-                                   F.size(F.array_intersect("shingles", "right_set")).cast("bigint").alias("shared")))
+    return dealt.join(sets.withColumnRenamed("set_id", "left"), "left").join(named, ["right", "copy"])
+
+
+def _compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """``pairs`` with the number of shingles that both sets have (``shared``) and the sum of their ``sizes``."""
+    return materialize(_side_by_side(pairs, sets).select(
+        "left", "left_id", "right", "right_id", (F.size("shingles") + F.size("right_set")).alias("sizes"),
+        F.size(F.array_intersect("shingles", "right_set")).cast("bigint").alias("shared")))
 
 
 def _links(compared: DataFrame, similarity: int) -> DataFrame:
@@ -163,39 +168,43 @@ def _hub_pairs(members: DataFrame, similarity: int) -> tuple[DataFrame, DataFram
     return hubs, pairs.select(F.col("set_id").alias("left"), F.col("rep").alias("left_id"), "right", "right_id").distinct()
 
 
-def _rest_pairs(members: DataFrame, hubs: DataFrame, compared: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
-    """Pairs of members of one bucket that are still in different components and may be similar.
+def _rest_pairs(members: DataFrame, hubs: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
+    """Pairs of members around one hub that are still in different components and may be similar.
 
-    ``members`` have a ``component``. In every bucket those outside the hub's component are paired
-    with all others. Two documents can't share a shingle that occurs in only one candidate. Nor can they
-    share more of the hub's shingles than the one that has fewer of them (known from ``compared``), or more of
-    the others than the one that has fewer of those. This rules out most copies that were changed in different places.
+    ``members`` have a ``component``. A set's differences are the shingles that either it or the hub has, but not both.
+    Two sets differ from each other in all their differences except the common ones. At least one of a pair
+    is too different from the hub to be linked with it, so the pair can be similar only if the two have many
+    differences in common: more than ``needed``, about half of the other's. Then one of them is also among the other's
+    rarest, whatever ``needed`` others are left out, and only by these are pairs looked for. Copies that were
+    changed in different places have hardly any in common.
     """
     hub_of = members.select("band", "key", F.col("set_id").alias("right"), F.col("component").alias("main"))
-    mixed = materialize(members.join(hubs.select("band", "key", "right").join(hub_of, ["band", "key", "right"])
-                                     .withColumnRenamed("right", "hub"), ["band", "key"]))
+    mixed = materialize(members.join(hubs.select("band", "key", "right").join(hub_of, ["band", "key", "right"]), ["band", "key"]))
     apart = mixed.filter("component <> main").select("band", "key").distinct()
-    rest = materialize(mixed.join(apart, ["band", "key"], "left_semi"))
-    alone = sets.join(rest.select("set_id").distinct(), "set_id", "left_semi") \
-        .select("set_id", F.explode("shingles").alias("shingle")) \
-        .groupBy("shingle").agg(F.count(F.lit(1)).alias("seen"), F.min("set_id").alias("set_id")).filter("seen = 1") \
-        .groupBy("set_id").agg(F.count(F.lit(1)).alias("alone"))
-    rest = materialize(rest.join(alone, "set_id", "left").withColumn(
-        "common", F.col("n_shingles") - F.coalesce("alone", F.lit(0))).drop("alone")
-        .filter(F.col("common") * 100 >= F.col("n_shingles") * similarity)
-        .join(compared.select(F.col("left").alias("set_id"), F.col("right").alias("hub"), F.col("shared").alias("of_hub")),
-              ["set_id", "hub"], "left")
-        .withColumn("of_hub", F.when(F.col("set_id") == F.col("hub"), F.col("n_shingles")).otherwise(F.col("of_hub"))))
-    others = rest.select("band", "key", F.col("set_id").alias("right"), F.col("rep").alias("right_id"),
-                         F.col("n_shingles").alias("right_size"), F.col("component").alias("right_component"),
-                         F.col("common").alias("right_common"), F.col("of_hub").alias("right_of_hub"))
-    besides = F.greatest(F.lit(0), F.least(F.col("common") - F.col("of_hub"), F.col("right_common") - F.col("right_of_hub")))
-    # A set too different in size from the hub wasn't compared with it.
-    apart_from_hub = F.when(F.col("of_hub").isNotNull() & F.col("right_of_hub").isNotNull(), F.least("of_hub", "right_of_hub") + besides)
-    most = F.least(F.col("common"), F.col("right_common"), apart_from_hub)
-    return rest.filter("component <> main").join(others, ["band", "key"]) \
+    around = mixed.join(apart, ["band", "key"], "left_semi").filter("set_id <> right") \
+        .select(F.col("set_id").alias("left"), "rep", "component", "main", "right").distinct()
+    differences = F.concat(F.array_except("shingles", "right_set"), F.array_except("right_set", "shingles"))
+    near, far = 100 + similarity, 100 - similarity  # sets are similar if near * differences <= far * sum of sizes
+    differing = materialize(_side_by_side(around, sets).select(
+        F.col("right").alias("hub"), F.col("left").alias("set_id"), "rep", "component", "main", F.size("shingles").alias("size"),
+        F.size("right_set").alias("hub_size"), differences.alias("differences")))
+    each = differing.select("hub", "set_id", F.explode("differences").alias("shingle"))
+    common = each.groupBy("hub", "shingle").agg(F.count(F.lit(1)).alias("seen")).filter("seen > 1")
+    rarest = each.join(common, ["hub", "shingle"]).groupBy("hub", "set_id") \
+        .agg(F.array_sort(F.collect_list(F.struct("seen", "shingle"))).alias("common"))
+    needed = F.floor((near * F.size("differences") + far * (F.col("hub_size") - F.col("size"))) / (2 * near))
+    rest = materialize(differing.join(rarest, ["hub", "set_id"]).select(
+        "hub", "set_id", "rep", "component", "main", F.col("common.shingle").alias("common"), needed.cast("int").alias("needed"),
+        (near * F.size("differences") - far * F.col("size")).alias("excess")))
+    others = rest.filter(F.size("common") > F.col("needed")).select(
+        "hub", F.col("set_id").alias("right"), F.col("rep").alias("right_id"), F.col("component").alias("right_component"),
+        F.size("common").alias("right_most"), F.col("excess").alias("right_excess"),
+        F.explode(F.slice("common", F.lit(1), F.size("common") - F.col("needed"))).alias("shingle"))
+    return rest.filter("component <> main") \
+        .select("hub", "set_id", "rep", "component", "excess", F.size("common").alias("most"), F.explode("common").alias("shingle")) \
+        .join(others, ["hub", "shingle"]) \
         .filter((F.col("component") != F.col("right_component"))
-                & (most * 100 >= (F.col("n_shingles") + F.col("right_size") - most) * similarity)) \
+                & (2 * near * F.least("most", "right_most") >= F.col("excess") + F.col("right_excess"))) \
         .select(F.col("set_id").alias("left"), F.col("rep").alias("left_id"), "right", "right_id").distinct()
 
 
@@ -221,7 +230,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, similar
     compared = _compared(pairs, shingles)
     links = _links(compared, similarity)
     members = materialize(_labelled(members, links))
-    rest = _compared(_rest_pairs(members, hubs, compared, shingles, similarity), shingles)
+    rest = _compared(_rest_pairs(members, hubs, shingles, similarity), shingles)
     links = links.unionByName(_links(rest, similarity))
     classes = _labelled(sets.select("set_id", "rep"), links).select("set_id", "component")
     return found.join(classes, "set_id", "left").select(

@@ -159,3 +159,25 @@ def test_shingle_sets_leave_a_task_a_few_at_a_time():
     assert max(map(len, got)) <= 256
     found = pd.concat(got)
     assert list(found["set_id"]) == ids[:7] + ids[8:] and all(len(s) == 3 for s in found["shingles"])
+
+
+def test_copies_changed_in_different_places_are_hardly_compared(spark, monkeypatch):
+    seen, pairs_of = [], minhash._rest_pairs
+
+    def counted(*args):
+        pairs = pairs_of(*args)
+        seen.append(pairs.count())
+        return pairs
+
+    monkeypatch.setattr(minhash, "_rest_pairs", counted)
+    plain = [f"w{i}" for i in range(100)]
+    copies = [plain]
+    for i in range(80):  # each has a passage of its own that shares a phrase with the next copy's and one with the last copy's
+        at = 1 + 37 * i % 88
+        own = [f"a{i}", f"b{i}", *[f"own{i}-{n}" for n in range(7)], f"a{i + 1}", f"b{i + 1}"]
+        copies.append(plain[:at] + own + plain[at + 11:])
+    copies.append(["one", "more", *copies[-1]])
+    docs = spark.createDataFrame([(i, " ".join(words)) for i, words in enumerate(copies)], "doc_id long, text string")
+    got = {r.doc_id: r.component_id for r in minhash.near_duplicates(docs).collect()}
+    assert got == {i: min(i, 80) for i in range(len(copies))}
+    assert seen[0] < 5 * len(copies)
