@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from starforge.operators.sizing import materialize
 from starforge.plans import anonymous, history, landed, recovery
 from starforge.plans.sales import clean, mileage_means, read_raw, read_rejects, stage_store, transform, transformed_sales, validate, validation_stage
 from starforge.sources.landing import faulty_records, parse_extracts
@@ -89,6 +90,22 @@ def test_anonymous_classes_hold_enough_customers_and_cannot_be_cut(spark, data_r
                    .toPandas(), published.toPandas(), 10)
 
 
+def test_anonymous_sales_are_cut_without_storing_them_again(spark, monkeypatch):
+    # Made-up blocks: many customers, nine of them (withheld), and twelve whose sales lie on all days (can't be cut).
+    buyers = [("F", f"f{i}", 20 + i % 50, i % 400) for i in range(2000)] + [("M", f"m{i % 9}", 30, i) for i in range(300)] \
+        + [(None, f"n{i % 12}" if i % 5 else None, 40, i // 12) for i in range(600)]
+    sales = spark.createDataFrame(buyers, "gender string, customer_phone string, customer_age int, day int").select(
+        "*", F.date_from_unix_date("day").alias("order_date"), F.lit(1).alias("showroom_pincode"),
+        *[F.lit(None).cast("string").alias(c) for c in anonymous.COPIED if c != "gender"])
+    stored = []
+    monkeypatch.setattr(anonymous, "materialize", lambda df: stored.append(df) or materialize(df))
+    published = anonymous.anonymous_sales(sales, 10, 100)
+    assert len(stored) == 1
+    assert {r.gender: r["count"] for r in published.groupBy("gender").count().collect()} == {"F": 2000, None: 600}
+    _check_classes(sales.select("gender", "marital_status", "customer_age", "order_date", "showroom_pincode", "customer_phone")
+                   .toPandas(), published.toPandas(), 10)
+
+
 def test_landed_extracts_are_accounted_for(spark, sf001, scratch):
     objects = spark.read.parquet(f"{sf001}/landing_files.parquet")
     root = f"{scratch}/landed"
