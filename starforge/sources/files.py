@@ -15,23 +15,38 @@ EXTRACT_CSV_OPTIONS = {
     "dateFormat": "yyyy-MM-dd", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
 }
 
+#: A record: anything up to a line end outside quotes. A quoted part may hold line ends; two in a row are a doubled quote.
+RECORD = r'(?:[^"\r\n]++|"[^"]*+"?)++'
+
 # Landed extracts carry money as decimal text, so it is parsed exactly.
 LANDED_EXTRACT_SCHEMA = struct_of([(n, MONEY if n in MONEY_COLUMNS else t) for n, t in EXTRACT_FIELDS])
 
 
+def parsed_record(schema: T.StructType) -> Column:
+    """The typed fields of the text in column ``record``."""
+    options = {k: v for k, v in EXTRACT_CSV_OPTIONS.items() if k not in ("header", "multiLine")}
+    return F.from_csv("record", schema.simpleString().removeprefix("struct<").removesuffix(">").replace(":", " "), options)
+
+
 def read_extract_csv(spark: SparkSession, paths: list[str] | str, schema: T.StructType = LANDED_EXTRACT_SCHEMA,
                      enforce_schema: bool = True, listing: dict[str, str] | None = None,
                      multi_line: bool = True) -> DataFrame:
     """Typed read of extract CSVs: fields bind by position, bad fields become NULL.
 
     Missing trailing fields are NULL and surplus fields dropped. With
-    ``enforce_schema=False`` a header that does not name the schema's columns fails.
+    ``enforce_schema=False`` a header that does not name the schema's columns fails; the lines of a file must then end alike.
     With ``multi_line`` each file is read by one task (``records.csv_records`` spreads it over many);
     files without line breaks in fields don't need it.
     """
     reader = spark.read.schema(schema).options(**EXTRACT_CSV_OPTIONS).options(**(listing or {})).option("multiLine", multi_line)
     if not enforce_schema:
         reader = reader.option("enforceSchema", "false")
+    elif multi_line:
+        # The CSV reader takes the first line end of a file for all of its line ends, so records are told apart before it reads them.
+        files = spark.read.options(**(listing or {})).text(paths, wholetext=True)
+        text = F.regexp_replace(F.replace("value", F.lit("\r\n"), F.lit("\n")), "^\uFEFF", "")
+        return files.select(F.posexplode(F.regexp_extract_all(text, F.lit(RECORD), F.lit(0))).alias("number", "record")) \
+            .filter("number > 0").select(parsed_record(schema).alias("r")).select("r.*")
     return reader.csv(paths)
 
 

@@ -7,20 +7,18 @@ runs alike on a table and on a stream, and objects are spread over all tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.types import StringType
 
 from starforge.operators.audit import AuditLog
 from starforge.schemas import EXTRACT_COLUMNS, struct_of
 from starforge.session import new_run_folder
-from starforge.sources.files import EXTRACT_CSV_OPTIONS, LANDED_EXTRACT_SCHEMA, relative_path
+from starforge.sources.files import LANDED_EXTRACT_SCHEMA, RECORD, parsed_record, relative_path
 from starforge.sources.records import csv_records
 
 # Sales extracts are the *.csv objects at any depth under landing/sales/ of the landing root.
 SALES_EXTRACT_FOLDER = "landing/sales"
 EXTRACT_LISTING_OPTIONS = {"recursiveFileLookup": "true", "pathGlobFilter": "*.csv"}
-#: A record: anything up to a line end outside quotes. A quoted part may hold line ends; two in a row are a doubled quote.
-RECORD = r'(?:[^"\r\n]++|"[^"]*+"?)++'
 QUOTED = r'"[^"]*+"?'
 
 
@@ -36,7 +34,7 @@ def read_landed_extracts(spark: SparkSession, root: str) -> DataFrame:
     not, and empty files give no rows. A large file is read by several tasks.
     """
     records = csv_records(spark, extract_folder(root), EXTRACT_LISTING_OPTIONS)
-    return records.select(_parsed(LANDED_EXTRACT_SCHEMA).alias("r"), relative_path(F.col("path"), root).alias("source_file")) \
+    return records.select(parsed_record(LANDED_EXTRACT_SCHEMA).alias("r"), relative_path(F.col("path"), root).alias("source_file")) \
         .select("r.*", "source_file")
 
 
@@ -54,17 +52,12 @@ def extract_records(objects: DataFrame) -> DataFrame:
         .filter("pos > 0").select("source_file", F.col("pos").cast("bigint").alias("record_number"), F.col("col").alias("record"))
 
 
-def _parsed(schema) -> Column:
-    options = {k: v for k, v in EXTRACT_CSV_OPTIONS.items() if k not in ("header", "multiLine")}
-    return F.from_csv("record", schema.simpleString().removeprefix("struct<").removesuffix(">").replace(":", " "), options)
-
-
 def parse_extracts(objects: DataFrame) -> DataFrame:
     """Typed rows of the sales extracts among ``objects``, with the object path as source_file.
 
     Fields bind by position; unreadable and missing ones are NULL, surplus ones are dropped.
     """
-    return extract_records(objects).select(_parsed(LANDED_EXTRACT_SCHEMA).alias("r"), "source_file") \
+    return extract_records(objects).select(parsed_record(LANDED_EXTRACT_SCHEMA).alias("r"), "source_file") \
         .select("r.*", "source_file")
 
 
@@ -73,8 +66,8 @@ def faulty_records(objects: DataFrame) -> DataFrame:
     texts = struct_of([(name, StringType()) for name in EXTRACT_COLUMNS])
     bare = F.regexp_replace("record", QUOTED, "")
     fields = (F.length(bare) - F.length(F.replace(bare, F.lit(","), F.lit(""))) + 1).cast("int")
-    read = extract_records(objects).select("*", fields.alias("fields"), _parsed(LANDED_EXTRACT_SCHEMA).alias("value"),
-                                           _parsed(texts).alias("text"))
+    read = extract_records(objects).select("*", fields.alias("fields"), parsed_record(LANDED_EXTRACT_SCHEMA).alias("value"),
+                                           parsed_record(texts).alias("text"))
     bad = F.concat_ws(",", *[F.when((F.col(f"text.{c}") != "") & F.col(f"value.{c}").isNull(), F.lit(c))
                              for c in EXTRACT_COLUMNS])
     return read.select("source_file", "record_number", "fields", bad.alias("bad_columns"), "record") \
